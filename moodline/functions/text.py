@@ -14,6 +14,8 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodline.functions.arrays import let
+
 BREAKS = "\t\n\v\f\r"
 WHITE_SPACE = " " + BREAKS
 WORD_CHARACTERS = ascii_letters + digits + "_"
@@ -32,10 +34,17 @@ def normalize(text: Column | str) -> Column:
 
 def delete_words(clean_text: Column | str, condition: str) -> Column:
     """Delete each letter run `w` for which the SQL `condition` holds. All white space stays."""
+
+    def from_padded(padded: Column) -> Column:
+        kept = F.call_function("transform", F.split(padded, " "), F.expr(f"w -> if({condition}, '', w)"))
+        has_breaks = F.octet_length(padded) > F.octet_length(clean_text)
+        return let(
+            F.array_join(kept, " "),
+            lambda text: F.when(has_breaks, F.regexp_replace(text, f" ([{BREAKS}]) ", "$1")).otherwise(text),
+        )
+
     # Padding tabs and line breaks lets the split use one plain character instead of a pattern.
-    pieces = F.split(F.regexp_replace(clean_text, f"[{BREAKS}]", " $0 "), " ")
-    kept = F.call_function("transform", pieces, F.expr(f"w -> if({condition}, '', w)"))
-    return F.regexp_replace(F.array_join(kept, " "), f" ([{BREAKS}]) ", "$1")
+    return let(F.regexp_replace(clean_text, f"[{BREAKS}]", " $0 "), from_padded)
 
 
 def tokens(keywords: Column) -> Column:

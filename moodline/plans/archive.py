@@ -26,7 +26,7 @@ def archive_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as `archive_results`, cheaper for jobs that read no text."""
     tables = Tables(spark, data_dir)
-    return current_scores(tables.read("tweets"), tables.word_lists())
+    return current_scores(tables.read_spread("tweets"), tables.word_lists())
 
 
 def score_texts(
@@ -40,7 +40,7 @@ def score_texts(
 def score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every English delivery in the archive by its shares of positive and negative words."""
     tables = Tables(spark, data_dir)
-    english = scorable(tables.read("tweets")).withColumnRenamed("text", "tweet_text")
+    english = scorable(tables.read_spread("tweets")).withColumnRenamed("text", "tweet_text")
     return score(english, tables.word_lists()).select(*RESULT_COLUMNS)
 
 
@@ -48,7 +48,7 @@ def text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English delivery's text after cleaning, and again after stop-word removal."""
     tables = Tables(spark, data_dir)
     removed = F.size(words("clean_text")) - F.size(words("tweet_keywords"))
-    return with_keywords(scorable(tables.read("tweets")), tables.word_lists(), "text").select(
+    return with_keywords(scorable(tables.read_spread("tweets")), tables.word_lists(), "text").select(
         "tweet_id",
         "received_at",
         "clean_text",
@@ -74,4 +74,5 @@ def lexicon_match_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the scoring rule to the long texts of `documents`, with lists of their own."""
     lists = WordLists.from_words(spark, DOCUMENT_POSITIVE, DOCUMENT_NEGATIVE, DOCUMENT_STOP)
-    return score_texts(Tables(spark, data_dir).read("documents"), lists, "doc_id", "text", "lang")
+    documents = Tables(spark, data_dir).read_spread("documents")
+    return score_texts(documents, lists, "doc_id", "text", "lang")

@@ -49,21 +49,21 @@ def text_versions(scored: DataFrame) -> DataFrame:
 
 def message_parse_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are well-formed English statuses, with their tweet id and text."""
-    messages = Tables(spark, data_dir).read("topic_messages")
+    messages = Tables(spark, data_dir).read_spread("topic_messages")
     return accepted(messages).select(*POSITION, "arrived_at", "tweet_id", "tweet_text")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that cannot be scored to a quarantine table, with the reason."""
     table = Quarantine(spark, new_folder(spark, "quarantine"))
-    table.replace(quarantined(triage(Tables(spark, data_dir).read("topic_messages"))))
+    table.replace(quarantined(triage(Tables(spark, data_dir).read_spread("topic_messages"))))
     return table.read()
 
 
 def sentiment_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history that upserts overwrite: each text version of a tweet, and its label."""
     tables = Tables(spark, data_dir)
-    scored = score(accepted(tables.read("topic_messages")), tables.word_lists())
+    scored = score(accepted(tables.read_spread("topic_messages")), tables.word_lists())
     history = SegmentedTable(spark, new_folder(spark, "history"), HISTORY_SCHEMA)
     history.replace(text_versions(scored))
     return history.read()

@@ -111,18 +111,19 @@ def languages_by_day(tweets: DataFrame) -> DataFrame:
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the raw feed: statuses, notices, broken lines and withheld statuses by the hour."""
-    return feed_health(Tables(spark, data_dir).read("feed_lines"))
+    return feed_health(Tables(spark, data_dir).read_spread("feed_lines"))
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tracked statuses that were lost or repeated between the feed and the topics."""
     tables = Tables(spark, data_dir)
-    return reconcile(tables.read("feed_lines"), tables.read("topic_messages"), tables.track_terms())
+    feed, messages = tables.read_spread("feed_lines"), tables.read_spread("topic_messages")
+    return reconcile(feed, messages, tables.track_terms())
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long messages take to arrive, to spot stalls and to choose a lateness limit."""
-    return delivery_lag(Tables(spark, data_dir).read("topic_messages"))
+    return delivery_lag(Tables(spark, data_dir).read_spread("topic_messages"))
 
 
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,4 +89,4 @@ def _members(objects: DataFrame) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect drift in the raw JSON: which members occur with which types, day by day."""
-    return field_profile(Tables(spark, data_dir).read("topic_messages"))
+    return field_profile(Tables(spark, data_dir).read_spread("topic_messages"))

@@ -107,7 +107,7 @@ def reply_sentiment_transitions(spark: SparkSession, data_dir: str) -> DataFrame
 def reply_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild whole reply threads, however deep, and sum up the sentiment of each."""
     tables = Tables(spark, data_dir)
-    return threads(tables.read("tweets"), tables.word_lists())
+    return threads(tables.read_spread("tweets"), tables.word_lists())
 
 
 def reply_circle_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

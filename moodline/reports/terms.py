@@ -125,7 +125,7 @@ def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked keywords each tweet matches, in any of its deliveries and in any language."""
     tables = Tables(spark, data_dir)
-    matched = with_terms(tables.read("tweets"), tables.track_terms(), "text")
+    matched = with_terms(tables.read_spread("tweets"), tables.track_terms(), "text")
     return matched.select("tweet_id", F.explode("terms").alias("term")).distinct()
 
 

@@ -30,6 +30,11 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
 }
 
+# Parsing or scoring this many bytes of Parquet keeps a core busy for longer than a task takes to start.
+WORTH_A_TASK_BYTES = 512 * 2**10
+# Spark never cuts a file into smaller splits than this by default.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -44,6 +49,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """`read` for jobs that parse or score before their first shuffle; see `spread_if_small`."""
+        return spread_if_small(self.read(name), self.path(name))
+
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name])
 
@@ -58,11 +67,24 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single Parquet file."""
-    if SharedPath(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so name the file by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
+    reader = spark.readStream.schema(schema).options(**(options or {}))
+    if not SharedPath(spark, path).is_file():
+        return reader.parquet(path)
+    # A file stream takes a folder or a pattern, so name the file by a pattern.
+    folder, slash, name = path.rpartition("/")
+    return spread_if_small(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a single file that is too small for Spark to split among the cores.
+
+    Folders and large files are returned as they are, without a shuffle.
+    """
+    file = SharedPath(rows.sparkSession, path)
+    size = file.size() if file.is_file() else 0
+    tasks = min(size // WORTH_A_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    splits = 1 + size // SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
