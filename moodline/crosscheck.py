@@ -8,10 +8,21 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_SHARED_RELATIONS = Path(__file__).parent / "operators" / "shared_relations.sql"
+_PACKAGE = Path(__file__).parent
+_SHARED_RELATIONS = _PACKAGE / "operators" / "shared_relations.sql"
+
+
+def statement_files() -> dict[str, Path]:
+    """The `.sql` file of each job that has one, by the job's name."""
+    paths = sorted(_PACKAGE.glob("*/*.sql"))
+    return {path.stem: path for path in paths if path != _SHARED_RELATIONS}
 
 
 def duckdb_sql(path: Path) -> str:
     """The statement in that file, made complete. It expects each input table as a view."""
-    shared = _SHARED_RELATIONS.read_text(encoding="utf-8")
-    return f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return complete_statement(path.read_text(encoding="utf-8"))
+
+
+def complete_statement(select: str) -> str:
+    """Put the shared relations in front of a SELECT that uses them."""
+    return f"{_SHARED_RELATIONS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{select})"

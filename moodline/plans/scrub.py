@@ -19,21 +19,25 @@ def scrub_bounds(feed: DataFrame) -> DataFrame:
     # Few lines are notices. The member's name is either spelled out or has an escaped character.
     candidates = feed.where(line.contains("scrub_geo") | line.contains("\\u00"))
     notices = with_object(candidates, "raw_line", _NOTICE, "json").select("json.scrub_geo.*")
-    return notices.dropna().groupBy("user_id").agg(F.max("up_to_status_id").alias("up_to_status_id"))
+    bound = F.max("up_to_status_id").alias("up_to_status_id")
+    return notices.dropna().groupBy("user_id").agg(bound)
 
 
 def scrub_archive(tweets: DataFrame, feed: DataFrame, target: str) -> DataFrame:
-    """Write a copy of the archive without the withdrawn locations, and report on each author."""
+    """Write a copy of the archive without the withdrawn locations, and report on each author.
+
+    Few rows have a location. The others are copied as they are and never enter a join.
+    """
     bounds = materialize(scrub_bounds(feed))
-    withdrawn = F.col("tweet_id") <= F.col("up_to_status_id")
-    scrubbed = lookup(tweets, bounds, "user_id").withColumn(
-        "geo", F.when(withdrawn, None).otherwise(F.col("geo"))
+    geo, withdrawn = F.col("geo"), F.col("tweet_id") <= F.col("up_to_status_id")
+    located = tweets.where(geo.isNotNull())
+    scrubbed = lookup(located, bounds, "user_id").withColumn(
+        "geo", F.when(withdrawn, None).otherwise(geo)
     )
-    scrubbed.select(*tweets.columns).write.parquet(target)
+    tweets.where(geo.isNull()).union(scrubbed.select(*tweets.columns)).write.parquet(target)
 
-    located = tweets.where(F.col("geo").isNotNull()).select("user_id", "tweet_id")
     counts = (
-        lookup(located, bounds, "user_id", "inner")
+        lookup(located.select("user_id", "tweet_id"), bounds, "user_id", "inner")
         .groupBy("user_id")
         .agg(
             F.count_if(withdrawn).alias("rows_scrubbed"),

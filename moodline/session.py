@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column operation slows each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Only ASCII is ever lower-cased, and ICU's case tables take each executor seconds to build.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from moodline.operators.picking import last_per_key
 from moodline.storage.segments import Batch, Segment, SegmentedTable
 
+# A segment that is this many times larger than all others together is not merged as a whole.
+BULK_RATIO = 10
+
 
 class UpsertTable(SegmentedTable):
     """The row with the greatest `version` holds its key; of equal versions, the one written last.
@@ -26,8 +29,8 @@ class UpsertTable(SegmentedTable):
         version: Sequence[str] = (),
     ):
         super().__init__(spark, path, f"{schema}, deleted boolean, write_no bigint")
-        self.key = tuple(key)
-        self.version = tuple(version)
+        self.key = list(key)
+        self.version = list(version)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
         """Insert or replace rows. `unique` promises that no key occurs twice among them."""
@@ -38,8 +41,21 @@ class UpsertTable(SegmentedTable):
     def merge(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, (*self.version, "write_no"))
 
-    def _merged(self, rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
-        return super()._merged(rows, segments).where(~F.col("deleted")).drop("deleted", "write_no")
+    def _current(self, segments: Sequence[Segment]) -> DataFrame:
+        """After a bulk load and a few upserts, only the keys that were touched are merged.
+
+        Spark broadcasts those keys if they are few, and the bulk is then never shuffled.
+        """
+        by_size = sorted(segments, key=lambda segment: segment.size, reverse=True)
+        if len(by_size) < 2 or by_size[0].size < BULK_RATIO * sum(s.size for s in by_size[1:]):
+            return super()._current(segments)
+        bulk, changes = self.scan(by_size[:1]), self.scan(by_size[1:])
+        touched = changes.select(*self.key)
+        contested = bulk.join(touched, self.key, "left_semi").unionByName(changes)
+        return bulk.join(touched, self.key, "left_anti").unionByName(self.merge(contested))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("deleted")).drop("deleted", "write_no")
 
 
 class TotalsTable(SegmentedTable):

@@ -32,7 +32,10 @@ class Batch(NamedTuple):
 
 
 class Segment(NamedTuple):
+    """The folder of one write. `size` is in bytes; `merges` counts how often it was rewritten."""
+
     folder: str
+    size: int
     merges: int = 0
     part: str | None = None
 
@@ -58,22 +61,22 @@ class SegmentedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        segments = self.segments()
-        return self._merged(self.scan(segments), segments)
+        return self._visible(self._current(self.segments()))
 
-    def read_matching(self, keys: DataFrame, column: str) -> DataFrame:
+    def read_matching(self, keys: DataFrame, column: str, where: Column | None = None) -> DataFrame:
         """The rows whose `column`, a part of the key, has a value that occurs in `keys`.
 
         The range of the wanted values is pushed into the scan. Tweet ids and hours rise with time,
-        so a batch of recent keys skips the row groups of the table's history.
+        so a batch of recent keys skips the row groups of the table's history. `where` is pushed in
+        as well; once it holds for a key, it must hold for all later writes of that key.
         """
         segments = self.segments()
-        rows = self.scan(segments)
+        rows = self.scan(segments) if where is None else self.scan(segments).where(where)
         if segments:
             least, greatest = keys.select(F.min(column), F.max(column)).first()
             rows = rows.where(F.col(column).between(least, greatest))
             rows = rows.join(keys.select(column).distinct(), column, "left_semi")
-        return self._merged(rows, segments)
+        return self._visible(self.merge(rows) if len(segments) > 1 else rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, merged: bool = False) -> None:
         """Add rows; a `batch` that is already in the table is skipped.
@@ -107,7 +110,7 @@ class SegmentedTable:
         labelled = rows.select(*self._columns(), part.cast("string").alias("part"))
         labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         new = [
-            Segment(f"{folder}/{name}", part=name.removeprefix("part="))
+            self._segment(f"{folder}/{name}", part=name.removeprefix("part="))
             for name in SharedPath(self.spark, f"{self.path}/{folder}").names()
             if name.startswith("part=")
         ]
@@ -117,7 +120,7 @@ class SegmentedTable:
         """Rewrite those segments, or all, as one with few files. Readers get the same rows."""
         old = self.segments() if segments is None else segments
         if len(old) > 1:
-            self.replace(self.merge(self.scan(old)).hint("rebalance"), old)
+            self.replace(self._current(old).hint("rebalance"), old)
 
     def segments(self) -> list[Segment]:
         return self._newest_commit().segments
@@ -149,9 +152,14 @@ class SegmentedTable:
             *(f"{data}/{name}" for name in data.names() if name not in used),
         ]
 
-    def _merged(self, rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+    def _current(self, segments: Sequence[Segment]) -> DataFrame:
+        """The merged rows of those segments. A single one was merged when it was written."""
+        rows = self.scan(segments)
         return self.merge(rows) if len(segments) > 1 else rows
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
@@ -161,7 +169,10 @@ class SegmentedTable:
     def _write(self, rows: DataFrame, merges: int = 0) -> Segment:
         folder = _new_segment_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        return Segment(folder, merges)
+        return self._segment(folder, merges)
+
+    def _segment(self, folder: str, merges: int = 0, part: str | None = None) -> Segment:
+        return Segment(folder, SharedPath(self.spark, f"{self.path}/{folder}").size(), merges, part)
 
     def _merge_small_segments(self) -> None:
         by_merges = defaultdict(list)

@@ -57,9 +57,12 @@ class SentimentTable(UpsertTable):
         return self.read().select(*RESULT_COLUMNS)
 
     def lookup(self, requests: DataFrame) -> DataFrame:
-        """One row per distinct requested `tweet_id`, with its result and whether it was `found`."""
-        wanted = requests.select("tweet_id").distinct()
-        answers = wanted.join(self.results(), "tweet_id", "left")
+        """One row per distinct requested `tweet_id`, with its result and whether it was `found`.
+
+        The table is narrowed to the requested ids first, so a short list does not shuffle it.
+        """
+        stored = self.read_matching(requests, "tweet_id").select(*RESULT_COLUMNS)
+        answers = requests.select("tweet_id").distinct().join(stored, "tweet_id", "left")
         return answers.withColumn("found", F.col("sentiment").isNotNull())
 
 
@@ -88,7 +91,8 @@ class ResultLog(SegmentedTable):
             return
         is_old = F.col("arrived_at") < F.lit(before)
         folder = F.regexp_extract("_metadata.file_path", r".*/(data/.+)/[^/]+", 1)
-        touched = {row[0] for row in self.scan(segments).where(is_old).select(folder).distinct().collect()}
+        folders = self.scan(segments).where(is_old).select(folder).distinct()
+        touched = {name for (name,) in folders.collect()}
         old = [segment for segment in segments if segment.folder in touched]
         if old:
             rows = self.scan(old)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from moodline.storage.segments import Batch, SegmentedTable
 from moodline.streaming.new_tweets import NewTweetsJob
 from moodline.workspace import materialize, new_folder
 
+_DELIVERY = ("tweet_id", "received_at", "user_id", "lang", "text")
 _SESSION_END = "struct<created_at: timestamp, tweet_id: bigint, sentiment: string>"
 
 
@@ -34,19 +37,23 @@ class AuthorSessions(NewTweetsJob):
         self.sessions = UpsertTable(spark, f"{folder}/sessions", schema, ["user_id", "first_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return scorable(stream).select("tweet_id", "received_at", "created_at", "user_id", "lang", "text")
+        return scorable(stream).select(*_DELIVERY, "created_at")
 
     def update(self, tweets: DataFrame, batch: Batch) -> None:
         # Tweets within one period as long as the gap always share a session. Folding them first
         # leaves an author at most one row per period, however much they write.
         end = F.struct("created_at", "tweet_id", "sentiment")
-        fragments = tweets.groupBy("user_id", period_no("created_at", self.gap_seconds).alias("period")).agg(
+        period = period_no("created_at", self.gap_seconds).alias("period")
+        fragments = tweets.groupBy("user_id", period).agg(
             F.min(end).alias("first"),
             F.max(end).alias("last"),
             F.count("*").alias("tweets"),
             F.count_if(is_negative()).alias("negative"),
         )
-        stored = self.sessions.read_matching(tweets, "user_id")
+        # Sessions that ended more than a gap before the batch's oldest tweet are not even read.
+        oldest = tweets.select(F.min("created_at") - F.lit(timedelta(seconds=self.gap_seconds)))
+        in_reach = F.col("last.created_at") >= oldest.scalar()
+        stored = self.sessions.read_matching(tweets, "user_id", in_reach)
         changed = self._join_up(fragments.unionByName(stored, allowMissingColumns=True))
         # A stored session that now begins earlier is withdrawn under its old key.
         keys = F.array_union(F.array("first.created_at"), "stored_keys")
@@ -70,7 +77,8 @@ class AuthorSessions(NewTweetsJob):
         """Merge new fragments and stored sessions that touch; keep the sessions with a new part."""
         in_order = Window.partitionBy("user_id").orderBy("first")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        pause = F.unix_micros("first.created_at") - F.unix_micros(F.max("last.created_at").over(earlier))
+        last_before = F.max("last.created_at").over(earlier)
+        pause = F.unix_micros("first.created_at") - F.unix_micros(last_before)
         return (
             pieces.withColumn("after_pause", pause > self.gap_seconds * MICROS)
             .withColumn("session", F.count_if("after_pause").over(in_order))
@@ -107,7 +115,7 @@ class NegativeStreaks(NewTweetsJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return scorable(stream).select("tweet_id", "received_at", "user_id", "lang", "text")
+        return scorable(stream).select(*_DELIVERY)
 
     def update(self, tweets: DataFrame, batch: Batch) -> None:
         known = materialize(self.authors.read_matching(tweets, "user_id"))

@@ -156,13 +156,19 @@ def _test(examples: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def train_on_gold(tables: Tables, lists: WordLists) -> str:
+    """Train a model on every archived tweet that has a gold label, and return where it is saved."""
+    examples = with_gold(current_tweets(tables.read("tweets")), tables.read("tweet_labels"))
+    model_path = new_folder(tables.spark, "naive-bayes")
+    NaiveBayes.train(with_keywords(examples, lists), "gold", model_path)
+    return model_path
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on all hand labels, save it, and serve it on the stream beside the word lists."""
     tables = Tables(spark, data_dir)
     lists = tables.word_lists()
-    examples = with_gold(current_tweets(tables.read("tweets")), tables.read("tweet_labels"))
-    model_path = new_folder(spark, "naive-bayes")
-    NaiveBayes.train(with_keywords(examples, lists), "gold", model_path)
+    model_path = train_on_gold(tables, lists)
     job = ModelScoring(spark, new_folder(spark, "model-scoring"), lists, model_path)
     return job.catch_up(tables.stream("topic_messages"))
 

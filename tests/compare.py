@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from moodline.crosscheck import complete_statement, duckdb_sql, statement_files
+
+
+def sql_of(job: str) -> str:
+    return duckdb_sql(statement_files()[job])
+
+
+def query_rows(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a SELECT over the relations that the jobs' statements share."""
+    return list(_tuples(_plain(run_duckdb(complete_statement(select), data_dir))))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -29,19 +48,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows as often, with NaN equal to itself and floats equal to nine digits."""
-    left, right = (
-        sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_order)
-        for side in (actual, expected)
-    )
+    left, right = (sorted(rows_of(side), key=_order) for side in (actual, expected))
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def rows_of(rows: DataFrame | Iterable) -> list[tuple]:
+    """Plain tuples. Unlike with `collect`, times come in UTC whatever the machine's time zone."""
+    return list(_tuples(_plain(rows.toArrow())) if isinstance(rows, DataFrame) else map(tuple, rows))
+
+
 def _plain(table: pa.Table) -> pa.Table:
     def plain_type(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):
-            return pa.timestamp("us")
+            return pa.timestamp("us", "UTC")
         return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
 
     return table.cast(pa.schema((field.name, plain_type(field.type)) for field in table.schema))
@@ -52,7 +73,7 @@ def _tuples(table: pa.Table) -> Iterable[tuple]:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6f}" for value in row if isinstance(value, float)]
 
 
