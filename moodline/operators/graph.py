@@ -6,9 +6,7 @@ most. Hubs are handled by `operators.joins`, and by aggregating before every shu
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.operators.joins import SkewedRows, fits_broadcast, lookup
@@ -97,27 +95,44 @@ def _are_stars(downward: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 8e-4) -> DataFrame:
     """(node, rank) for rows of (source, target, weight), scaled to mean 1.
 
     Every node starts with one unit, and each pass hands on only what arrived in the pass before.
     A rank is the sum of all that arrived. Nodes without outgoing links spread their rank evenly,
-    which only scales the solution, so the final scaling accounts for them. Once no node receives
-    more than `tolerance` in a pass, every rank has at most that relative error.
+    which only scales the solution, so the final scaling accounts for them.
     """
     totals = materialize(links.groupBy("source").agg(F.sum("weight").alias("total")))
     handed_on = (damping * F.col("weight") / F.col("total")).alias("part")
     flows = materialize(lookup(links, totals, "source").select("source", "target", handed_on))
-    by_source = SkewedRows(flows, "source")
-
-    arrived = totals.select("source", F.lit(1.0).alias("amount"))
-    arrivals = [arrived.withColumn("amount", F.lit(0.0))]
-    while not arrived.where(F.col("amount") > tolerance).isEmpty():
-        sent = by_source.join(arrived, "inner", fits_broadcast(arrived))
-        received = sent.groupBy("target").agg(F.sum(F.col("amount") * F.col("part")))
-        arrived = materialize(received.toDF("source", "amount"))
-        arrivals.append(arrived)
-
-    sums = reduce(DataFrame.union, arrivals).groupBy(F.col("source").alias("node"))
-    ranks = materialize(sums.agg((1 + F.sum("amount")).alias("rank")))
-    return ranks.withColumn("rank", F.col("rank") / ranks.select(F.avg("rank")).scalar())
+    amount, rank = F.col("amount"), F.col("rank")
+
+    first = flows.groupBy("target").agg(F.sum("part")).toDF("source", "amount")
+    receivers = materialize(first.withColumn("rank", 1 + amount))
+    small = fits_broadcast(receivers)
+    # Most links start at a node that receives nothing, and carry nothing after the first pass.
+    onward = SkewedRows(flows, "source").join(receivers.select("source"), "left_semi", small)
+    by_source = SkewedRows(materialize(onward), "source")
+
+    passes = 1
+    while not receivers.where(amount > _negligible(rank, passes, tolerance)).isEmpty():
+        moved = amount * F.col("part")
+        sent = by_source.join(receivers, "inner", small).select("target", moved, moved)
+        kept = receivers.withColumn("amount", F.lit(0.0))
+        summed = kept.union(sent).groupBy("source").sum("amount", "rank")
+        receivers = materialize(summed.toDF(*receivers.columns))
+        passes += 1
+
+    nodes = receivers.select("source", rank).union(totals.select("source", F.lit(1.0)))
+    ranks = materialize(nodes.groupBy("source").max("rank").toDF("node", "rank"))
+    return ranks.withColumn("rank", rank / ranks.select(F.avg(rank)).scalar())
+
+
+def _negligible(rank: Column, passes: int, tolerance: float) -> Column:
+    """If no node received more than this, all further passes change no rank by over `tolerance`.
+
+    An amount `a` at every node adds at most `a` times each final rank, and `b` times every rank so
+    far adds at most `b * (passes + 1)` times. The second part keeps a huge hub from needing more
+    passes than a small one.
+    """
+    return tolerance / 2 * (1 + rank / (passes + 1))

@@ -6,6 +6,8 @@ replay or a catch-up after downtime gives the same rows as a live run.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ class BatchPreview(LiveTable):
         with cached(rows):
             if not self.shown.holds(batch):
                 with cached(self._preview(rows)) as preview:
-                    self.shown.append(preview, batch)
                     _print_preview(preview)
+                    self.shown.append(preview, batch)
             self.sizes.append(rows.withColumn("batch_results", F.lit(1)), batch)
 
     def read(self) -> DataFrame:
@@ -81,15 +83,14 @@ class BatchPreview(LiveTable):
 def _print_preview(preview: DataFrame) -> None:
     """Print one block per batch, in order of time, fetching one partition at a time."""
     line = F.struct("preview_no", F.to_json(F.struct(*RESULT_COLUMNS)).alias("json"))
-    heading = F.concat(F.lit("Batch of "), _batch_start().cast("string"))
     blocks = (
         preview.groupBy("batch_no")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
         .orderBy("batch_no")
-        .select(F.concat_ws("\n", heading, "lines.json"))
+        .select("batch_no", F.array_join("lines.json", "\n"))
     )
-    for (block,) in blocks.toLocalIterator(prefetchPartitions=True):
-        print(block)
+    for batch_no, block in blocks.toLocalIterator(prefetchPartitions=True):
+        print(f"Batch of {datetime.fromtimestamp(batch_no * BATCH_SECONDS, UTC)}\n{block}")
 
 
 class PairedScores(LiveTable):
