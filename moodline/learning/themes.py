@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +19,47 @@ from moodline.workspace import materialize
 # Words are hashed, so the model has a fixed size and no word has to be left out of it.
 HASH_BUCKETS = 2**14
 
+# From a random start, k-means tends to split large themes and to lump small ones together. So it
+# looks for this many clusters per theme, and the most alike are joined afterwards.
+CLUSTERS_PER_TOPIC = 3
+
 
 def assign_topics(tweets: DataFrame, topics: int, seed: int = 1) -> DataFrame:
-    """Add the most likely LDA `topic` of each row's `words`; null for a row without any.
+    """Add the `topic` of each row's `words`; null for a row without any.
 
-    The model learns from distinct word sets, so that one much-copied text does not become a theme.
+    A tweet is too short to mix topics, so its TF-IDF vector is clustered by cosine k-means. The
+    model learns from distinct word sets, so that one much-copied text does not become a theme.
     """
     has_words = F.size("words") > 0
+    without_topic = tweets.where(~has_words).withColumn("topic", F.lit(None).cast("int"))
     texts = materialize(tweets.where(has_words).select("words").distinct())
     if texts.isEmpty():
-        return tweets.withColumn("topic", F.lit(None).cast("int"))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS)
-    lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.25, learningOffset=1.0)
-    mixes = lda.fit(hashing.transform(texts)).transform(hashing.transform(tweets))
-    mixes = mixes.withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    likeliest = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return mixes.select(*tweets.columns, F.when(has_words, likeliest).alias("topic"))
+        return without_topic
+
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASH_BUCKETS)
+    rarity = IDF(inputCol="counts").fit(hashing.transform(texts)).idf
+    # One is added so that no text, however common its words, becomes a vector without direction.
+    weighting = ElementwiseProduct(scalingVec=rarity + 1, inputCol="counts", outputCol="features")
+    vectors = PipelineModel([hashing, weighting])
+    clustering = KMeans(k=CLUSTERS_PER_TOPIC * topics, seed=seed, distanceMeasure="cosine", maxIter=10)
+    model = clustering.fit(vectors.transform(texts))
+    topic_of = F.lit(_join_alike(np.array(model.clusterCenters()), topics))
+    clustered = model.transform(vectors.transform(tweets.where(has_words)))
+    with_topic = clustered.select(*tweets.columns, topic_of[F.col("prediction")].alias("topic"))
+    return with_topic.union(without_topic)
+
+
+def _join_alike(centres: np.ndarray, groups: int) -> list[int]:
+    """The group of each unit vector, after joining those with the highest mean cosine step by step."""
+    cosines = centres @ centres.T
+    group_of = np.arange(len(centres))
+    for count in range(len(centres), groups, -1):
+        members = group_of == np.arange(count)[:, None]
+        weights = members / members.sum(axis=1, keepdims=True)
+        between = np.triu(1 + weights @ cosines @ weights.T, k=1)
+        kept, joined = np.unravel_index(between.argmax(), between.shape)
+        group_of = np.where(group_of == joined, kept, group_of - (group_of > joined))
+    return group_of.tolist()
 
 
 def telling_words(assigned: DataFrame, places: int) -> DataFrame:
@@ -50,7 +76,7 @@ def telling_words(assigned: DataFrame, places: int) -> DataFrame:
     )
 
 
-def complaint_themes(results: DataFrame, topics: int = 10, top_words: int = 10) -> DataFrame:
+def complaint_themes(results: DataFrame, topics: int = 20, top_words: int = 10) -> DataFrame:
     """Per theme and UTC day: its top words, its negative tweets, and their share of that day's.
 
     List words tell the mood, not the subject, and are left out. Tweets with nothing else have a null
