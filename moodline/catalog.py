@@ -1,15 +1,21 @@
-"""The ready-made jobs: every public function of the package that takes `(spark, data_dir)`."""
+"""What the command line can run by name.
+
+A ready-made job is any public function of the package that takes `(spark, data_dir)`, and a live
+table is any concrete subclass of `LiveTable`. Writing one is all it takes to have it listed.
+"""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Iterator
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodline.streaming.job import LiveTable
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("moodline.plans", "moodline.streaming", "moodline.reports", "moodline.learning")
@@ -17,21 +23,26 @@ _PACKAGES = ("moodline.plans", "moodline.streaming", "moodline.reports", "moodli
 
 def jobs() -> dict[str, Job]:
     """The jobs by name. Each reads its tables from `data_dir` and returns its result."""
+    return {name: job for name, job in _definitions(inspect.isfunction) if _is_job(job)}
+
+
+def live_tables() -> dict[str, type[LiveTable]]:
+    """The live tables by name: `TrendingHashtags` is 'trending_hashtags'."""
     return {
-        name: function
-        for module in _modules()
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and _is_job(function)
+        re.sub("(?<=.)(?=[A-Z])", "_", name).lower(): kind
+        for name, kind in _definitions(inspect.isclass)
+        if issubclass(kind, LiveTable) and not inspect.isabstract(kind)
     }
 
 
-def _modules() -> Iterator[ModuleType]:
+def _definitions(is_wanted: Callable[[object], bool]) -> Iterator[tuple[str, Callable]]:
     for package in map(importlib.import_module, _PACKAGES):
-        for module in pkgutil.iter_modules(package.__path__):
-            yield importlib.import_module(f"{package.__name__}.{module.name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in inspect.getmembers(importlib.import_module(found.name), is_wanted):
+                if member.__module__ == found.name and not name.startswith("_"):
+                    yield name, member
 
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    required = [each.name for each in parameters if each.default is each.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]

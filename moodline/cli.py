@@ -1,29 +1,36 @@
-"""The command line: the producer, the analyzer, and the batch jobs around the sentiment table."""
+"""The command line: the producer, the analyzer, the live tables and the batch jobs."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from moodline.catalog import jobs
+from moodline.catalog import jobs, live_tables
 from moodline.plans.cells import export_cells
 from moodline.plans.landing import replay_landing
 from moodline.plans.store import backfill
 from moodline.session import build_session
 from moodline.settings import AnalyzerSettings, ProducerSettings, SettingsError
+from moodline.sources.tables import Tables
+from moodline.sources.topics import read_topics, topic_names
 from moodline.sources.word_lists import WordListError, WordLists
 from moodline.storage.sentiment import SentimentTable
 from moodline.streaming.analyzer import Analyzer
+from moodline.streaming.job import BATCH_SECONDS, await_all
 from moodline.streaming.producer import Producer
 
 _LISTS_HELP = "a folder of pos.txt, neg.txt and stop.txt, or a Parquet table of the three lists"
+_DATA_HELP = "the folder that holds tweets.parquet and the other tables"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("moodline").setLevel(logging.INFO)
     try:
         options.action(options)
     except (SettingsError, WordListError, FileNotFoundError) as error:
@@ -78,9 +85,27 @@ def _compact(options: argparse.Namespace) -> None:
         print(path)
 
 
+def _live(options: argparse.Namespace) -> None:
+    """Keep a live table current in a folder, resuming where it stopped, or print what it holds."""
+    tables = Tables(build_session(f"moodline-{options.name}"), options.data_dir)
+    kind = live_tables()[options.name]
+    if kind.source != "topic_messages" and (options.source or options.topics):
+        raise SettingsError(f"{options.name} reads {kind.source}, not message topics")
+    job = kind.open(tables, options.folder)
+    if options.show:
+        job.read().show(truncate=60)
+        return
+    if options.source or options.topics:
+        topics = topic_names(options.topics) if options.topics else None
+        stream = read_topics(tables.spark, options.source or tables.path(kind.source), topics)
+    else:
+        stream = tables.stream(kind.source)
+    await_all([job.start(stream, None if options.drain else options.interval)])
+
+
 def _list(options: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
-    for name, job in jobs().items():
+    """List the ready-made jobs, or the live tables."""
+    for name, job in (live_tables() if options.live else jobs()).items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
@@ -111,11 +136,23 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    for program in (command("produce", _produce), command("analyze", _analyze)):
+    live = command("live", _live)
+    live.add_argument("name", choices=live_tables(), metavar="name", help="see `list --live`")
+    live.add_argument("data_dir", help=_DATA_HELP)
+    live.add_argument("folder", help="where the table and its checkpoint are kept")
+    live.add_argument("--source", help="kafka://host:9092 or a topic folder, to read instead")
+    live.add_argument("--topics", help="a comma list of topics; all are read without it")
+    live.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
+    live.add_argument("--show", action="store_true", help="only print the table's first rows")
+
+    programs = (command("produce", _produce), command("analyze", _analyze))
+    for program in programs:
         program.add_argument("settings", nargs="?", help="a TOML file; see moodline/conf")
-        program.add_argument("--drain", action="store_true", help="stop once the source is read")
+    for stream in (*programs, live):
+        stream.add_argument("--drain", action="store_true", help="stop once the source is read")
 
-    command("backfill", _backfill, "archive", "table").add_argument("--word-lists", help=_LISTS_HELP)
+    load = command("backfill", _backfill, "archive", "table")
+    load.add_argument("--word-lists", help=_LISTS_HELP)
 
     replay = command("replay", _replay, "landing", "output")
     replay.add_argument("--word-lists", help=_LISTS_HELP)
@@ -124,10 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     command("show", _show, "table").add_argument("ids", nargs="*", type=int, metavar="tweet_id")
     command("export", _export, "table", "output")
     command("compact", _compact, "table")
-    command("list", _list)
+    command("list", _list).add_argument("--live", action="store_true", help="list the live tables")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `moodline list`")
-    run.add_argument("data_dir", help="the folder that holds tweets.parquet and the other tables")
+    run.add_argument("data_dir", help=_DATA_HELP)
     run.add_argument("--output", help="a new Parquet folder for the result")
     return parser

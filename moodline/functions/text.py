@@ -3,6 +3,9 @@
 Character classes are spelled out letter by letter. Java compiles such a class to one bit set,
 whereas a union of ranges becomes a chain of predicates that is several times slower once many
 tasks share a JVM.
+
+The steps that consult a word list are SQL text. A stream builds them anew for every batch, and as
+`Column` calls they would take thousands of round trips to the JVM.
 """
 
 from __future__ import annotations
@@ -14,8 +17,6 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodline.functions.arrays import let
-
 BREAKS = "\t\n\v\f\r"
 WHITE_SPACE = " " + BREAKS
 WORD_CHARACTERS = ascii_letters + digits + "_"
@@ -32,29 +33,28 @@ def normalize(text: Column | str) -> Column:
     return F.lower(F.btrim(letters, F.lit(WHITE_SPACE)))
 
 
-def delete_words(clean_text: Column | str, condition: str) -> Column:
+def delete_words(clean_text: str, condition: str) -> Column:
     """Delete each letter run `w` for which the SQL `condition` holds. All white space stays."""
+    # Padding tabs and line breaks lets the split use one plain character instead of a pattern.
+    padded = f"regexp_replace({clean_text}, '[{BREAKS}]', ' $0 ')"
+    kept = f"array_join(transform(split(padded, ' '), w -> if({condition}, '', w)), ' ')"
+    has_breaks = f"octet_length(padded) > octet_length({clean_text})"
+    unpadded = f"if({has_breaks}, regexp_replace(kept, ' ([{BREAKS}]) ', '$1'), kept)"
+    return F.expr(_let("padded", padded, _let("kept", kept, unpadded)))
 
-    def from_padded(padded: Column) -> Column:
-        kept = F.call_function("transform", F.split(padded, " "), F.expr(f"w -> if({condition}, '', w)"))
-        has_breaks = F.octet_length(padded) > F.octet_length(clean_text)
-        return let(
-            F.array_join(kept, " "),
-            lambda text: F.when(has_breaks, F.regexp_replace(text, f" ([{BREAKS}]) ", "$1")).otherwise(text),
-        )
 
-    # Padding tabs and line breaks lets the split use one plain character instead of a pattern.
-    return let(F.regexp_replace(clean_text, f"[{BREAKS}]", " $0 "), from_padded)
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def tokens(keywords: Column) -> Column:
+def tokens(keywords: str) -> Column:
     """Split at each space, keeping empty tokens except trailing ones.
 
     The empty string has one token; a string of spaces has none.
     """
-    trimmed = F.rtrim(keywords)
-    only_spaces = (trimmed == "") & (keywords != "")
-    return F.when(only_spaces, F.array()).otherwise(F.split(trimmed, " "))
+    only_spaces = f"rtrim({keywords}) = '' AND {keywords} <> ''"
+    return F.expr(f"if({only_spaces}, array(), split(rtrim({keywords}), ' '))")
 
 
 def words(keywords: Column | str) -> Column:
@@ -75,7 +75,6 @@ def keep(strings: Column, condition: str) -> Column:
 def one_of(entries: Iterable[str]) -> str:
     """A condition for `keep` and `delete_words` that Spark evaluates as one hash-set lookup.
 
-    It is SQL text because `Column.isin` sends each of thousands of literals to the JVM by itself.
     Entries with characters that no token can hold are left out, so nothing needs escaping.
     """
     quoted = ", ".join(f"'{entry}'" for entry in sorted(entries) if _QUOTABLE.fullmatch(entry))

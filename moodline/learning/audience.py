@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.plans.archive import archive_scores
+from moodline.sources.tables import Tables
 from moodline.workspace import materialize
 
 SHARES = ("praise_share", "complaint_share", "retweet_share", "reply_share")
@@ -38,4 +39,4 @@ def segment_authors(shares: DataFrame, segments: int = 5, seed: int = 1) -> Data
 
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the authors with at least five tweets into five audience segments."""
-    return segment_authors(author_shares(archive_scores(spark, data_dir)))
+    return segment_authors(author_shares(archive_scores(Tables(spark, data_dir))))

@@ -67,8 +67,9 @@ class Calibration:
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the curve to the hand labels, save it, and give every tweet its probability."""
-    scores = materialize(archive_scores(spark, data_dir).select("tweet_id", "n_tokens", *SCORE_COLUMNS))
-    calibration = Calibration.fit(with_gold(scores, Tables(spark, data_dir).read("tweet_labels")))
+    tables = Tables(spark, data_dir)
+    scores = materialize(archive_scores(tables).select("tweet_id", "n_tokens", *SCORE_COLUMNS))
+    calibration = Calibration.fit(with_gold(scores, tables.read("tweet_labels")))
     if calibration is None:
         scores, probability = scores.limit(0), F.lit(None).cast("double")
     else:

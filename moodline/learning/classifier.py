@@ -19,8 +19,10 @@ from moodline.functions.arrays import let
 from moodline.functions.measures import is_positive, label
 from moodline.functions.text import words
 from moodline.learning.gold import is_held_out, with_gold
-from moodline.plans.archive import archive_results
+from moodline.operators.results import current_tweets
+from moodline.operators.scoring import score
 from moodline.sources.tables import Tables
+from moodline.sources.word_lists import WordLists
 from moodline.workspace import materialize, new_folder
 
 HASH_BUCKETS = 2**17
@@ -92,35 +94,43 @@ def accuracies(predictions: DataFrame) -> DataFrame:
     )
 
 
-def train_and_test(results: DataFrame, votes: DataFrame, held_out: Column, folder: str) -> DataFrame:
+def train_and_test(
+    tweets: DataFrame, lists: WordLists, votes: DataFrame, held_out: Column, folder: str
+) -> DataFrame:
     """Train on the labelled tweets that are not `held_out`, and predict all that are.
 
     The model is saved in `folder`/model. Its accuracy is printed and saved in `folder`/accuracy;
     retweets do not count for it, since they can repeat a text seen in training.
     """
-    rows = results.select(
-        "tweet_id",
-        "retweet_of_id",
-        held_out.alias("held_out"),
-        F.col("sentiment").alias("lexicon_sentiment"),
-        features().alias("terms"),
+    needed = with_gold(tweets, votes, "left").where(held_out | F.col("gold").isNotNull())
+    rows = materialize(
+        score(needed, lists).select(
+            "tweet_id",
+            "retweet_of_id",
+            "gold",
+            held_out.alias("held_out"),
+            F.col("sentiment").alias("lexicon_sentiment"),
+            features().alias("terms"),
+        )
     )
-    rows = materialize(with_gold(rows, votes, "left").where("held_out OR gold IS NOT NULL"))
     later = rows.where("held_out")
     classifier = SentimentClassifier.train(rows.where(~F.col("held_out")))
     if classifier is None:
-        unknown = {"p_positive": F.lit(None).cast("double"), "predicted": F.lit(None).cast("string")}
-        predictions = later.limit(0).withColumns(unknown)
+        predictions = later.limit(0).withColumns(
+            {"p_positive": F.lit(None).cast("double"), "predicted": F.lit(None).cast("string")}
+        )
     else:
         classifier.save(f"{folder}/model")
         predictions = classifier.predict(later)
-        accuracies(predictions.where(F.col("retweet_of_id").isNull())).write.parquet(f"{folder}/accuracy")
-        results.sparkSession.read.parquet(f"{folder}/accuracy").show()
+        originals = predictions.where(F.col("retweet_of_id").isNull())
+        accuracies(originals).write.parquet(f"{folder}/accuracy")
+        tweets.sparkSession.read.parquet(f"{folder}/accuracy").show()
     return predictions.select("tweet_id", "lexicon_sentiment", "p_positive", "predicted")
 
 
 def learned_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a classifier from the earlier hand labels, and test it on the later tweets."""
-    votes = Tables(spark, data_dir).read("tweet_labels")
-    results = archive_results(spark, data_dir)
-    return train_and_test(results, votes, is_held_out(), new_folder(spark, "classifier"))
+    tables = Tables(spark, data_dir)
+    tweets, votes = current_tweets(tables.read("tweets")), tables.read("tweet_labels")
+    folder = new_folder(spark, "classifier")
+    return train_and_test(tweets, tables.word_lists, votes, is_held_out(), folder)

@@ -174,6 +174,6 @@ def propose_entries(vectors: DataFrame, lists: WordLists, neighbours: int = 5) -
 def embedding_lexicon_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from all keywords, and propose unlisted words close to listed ones."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
+    lists = tables.word_lists
     tweets = with_keywords(current_tweets(tables.read("tweets")), lists)
     return propose_entries(word_vectors(tweets), lists)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodline.functions.clock import HOUR, period_no, start_of
 from moodline.functions.measures import SENTIMENTS
 from moodline.plans.archive import archive_scores
+from moodline.sources.tables import Tables
 
 TRAINING_START = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -55,4 +56,4 @@ def forecast_volume(
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast two days of hourly positive and negative volume from the twelve days before."""
-    return forecast_volume(archive_scores(spark, data_dir), TRAINING_START)
+    return forecast_volume(archive_scores(Tables(spark, data_dir)), TRAINING_START)

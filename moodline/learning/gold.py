@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import floor_div
 from moodline.functions.measures import SENTIMENTS, is_positive, label, ratio, share_within
-from moodline.plans.archive import archive_scores
+from moodline.operators.results import current_tweets
+from moodline.operators.scoring import score
 from moodline.sources.tables import Tables
 
 # Learned jobs train on the tweets written before this instant and are judged on the later ones.
@@ -39,6 +40,12 @@ def with_gold(results: DataFrame, votes: DataFrame, how: str = "inner") -> DataF
     return results.join(gold_labels(votes), "tweet_id", how)
 
 
+def labelled_results(tables: Tables) -> DataFrame:
+    """The current results that have a `gold` label. No other tweet is scored."""
+    labelled = with_gold(current_tweets(tables.read("tweets")), tables.read("tweet_labels"))
+    return score(labelled, tables.word_lists)
+
+
 def confusion(labelled: DataFrame) -> DataFrame:
     """The four cells of gold against given sentiment, each with its share of its row and column."""
     both = F.explode(F.lit(list(SENTIMENTS)))
@@ -81,11 +88,9 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
 
 def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the word-list labels against the hand labels."""
-    votes = Tables(spark, data_dir).read("tweet_labels")
-    return confusion(with_gold(archive_scores(spark, data_dir), votes))
+    return confusion(labelled_results(Tables(spark, data_dir)))
 
 
 def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how precision and recall move if a positive label needs a margin between the scores."""
-    votes = Tables(spark, data_dir).read("tweet_labels")
-    return threshold_sweep(with_gold(archive_scores(spark, data_dir), votes))
+    return threshold_sweep(labelled_results(Tables(spark, data_dir)))

@@ -16,6 +16,7 @@ from moodline.operators.results import current_tweets
 from moodline.operators.scoring import with_keywords
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
+from moodline.storage.segments import SegmentedTable
 from moodline.workspace import materialize, new_folder
 
 # Log probabilities closer than this are a tie, which is positive.
@@ -51,8 +52,14 @@ def log_weight(name: str) -> Column:
     return F.log(F.when(F.col("word") == EVERY_TEXT, F.col(name) / examples).otherwise(likelihood))
 
 
+def _model_table(spark: SparkSession, path: str) -> SegmentedTable:
+    return SegmentedTable(spark, path, "word string, positive bigint, negative bigint")
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
+    """A saved model. Training again replaces it in one step, so a reader never loads half of it."""
+
     counts: DataFrame
     totals: Row
 
@@ -63,12 +70,19 @@ class NaiveBayes:
             "positive": is_positive(label_column).cast("long"),
             "negative": is_negative(label_column).cast("long"),
         }
-        word_counts(examples.withColumns(classes)).write.parquet(path)
-        return cls.load(examples.sparkSession, path)
+        spark = examples.sparkSession
+        _model_table(spark, path).replace(word_counts(examples.withColumns(classes)))
+        return cls.load(spark, path)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return bool(_model_table(spark, path).segments())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NaiveBayes:
-        counts = spark.read.schema("word string, positive bigint, negative bigint").parquet(path)
+        if not cls.is_saved(spark, path):
+            raise FileNotFoundError(f"there is no model at {path}")
+        counts = _model_table(spark, path).read()
         vocabulary = F.count_if(F.col("word") != EVERY_TEXT).alias("vocabulary")
         return cls(counts, counts.select(*class_totals(), vocabulary).fillna(0).first())
 
@@ -116,7 +130,7 @@ def label_by_emoticons(tweets: DataFrame, lists: WordLists, model_path: str) ->
 def naive_bayes_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a word-count classifier on the earlier hand-labelled tweets, and label the later tweets."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
+    lists = tables.word_lists
     tweets = current_tweets(tables.read("tweets"))
     examples = with_gold(tweets.where(~is_held_out()), tables.read("tweet_labels"))
     model = NaiveBayes.train(with_keywords(examples, lists), "gold", new_folder(spark, "naive-bayes"))
@@ -128,4 +142,4 @@ def emoticon_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Learn sentiment without hand labels, taking emoticons as noisy labels."""
     tables = Tables(spark, data_dir)
     tweets = current_tweets(tables.read("tweets"))
-    return label_by_emoticons(tweets, tables.word_lists(), new_folder(spark, "emoticon-model"))
+    return label_by_emoticons(tweets, tables.word_lists, new_folder(spark, "emoticon-model"))

@@ -14,6 +14,7 @@ from moodline.functions.measures import is_negative, share_within
 from moodline.functions.text import words
 from moodline.operators.picking import top_per_group
 from moodline.plans.archive import archive_results
+from moodline.sources.tables import Tables
 from moodline.workspace import materialize
 
 # Words are hashed, so the model has a fixed size and no word has to be left out of it.
@@ -98,4 +99,4 @@ def complaint_themes(results: DataFrame, topics: int = 20, top_words: int = 10)
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the themes of negative tweets, with the top words and daily volume of each."""
-    return complaint_themes(archive_results(spark, data_dir))
+    return complaint_themes(archive_results(Tables(spark, data_dir)))

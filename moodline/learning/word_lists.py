@@ -87,7 +87,7 @@ def learned_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn positive and negative lists from the hand labels, in the form that the analyzer loads."""
     tables = Tables(spark, data_dir)
     earlier = current_tweets(tables.read("tweets")).where(~is_held_out())
-    examples = with_keywords(with_gold(earlier, tables.read("tweet_labels")), tables.word_lists())
+    examples = with_keywords(with_gold(earlier, tables.read("tweet_labels")), tables.word_lists)
     chosen = learn_lists(examples)
     write_list_files(chosen, new_folder(spark, "learned-lists"))
     return chosen
@@ -96,6 +96,6 @@ def learned_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_polarity_propagation(spark: SparkSession, data_dir: str, min_tweets: int = 5) -> DataFrame:
     """Spread polarity from listed words to unlisted ones through the tweets that they share."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
+    lists = tables.word_lists
     tweets = with_keywords(current_tweets(tables.read("tweets")), lists)
     return propagate_polarity(tweets, lists).where(F.col("tweets") >= min_tweets)

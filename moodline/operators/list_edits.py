@@ -44,7 +44,7 @@ def score_as_of(
 ) -> DataFrame:
     """Score each row with the lists as revised by the edits in effect at the row's own time."""
     tokens = F.col("tokens")
-    rows = with_keywords(rows, lists).withColumn("tokens", text.tokens(F.col("tweet_keywords")))
+    rows = with_keywords(rows, lists).withColumn("tokens", text.tokens("tweet_keywords"))
     rows = TokenTable.load(valid_edits(edits), "word", inline_limit).attach(rows, tokens, "_edits")
     in_effect = F.filter("_edits", lambda e: e["effective_micros"] <= F.unix_micros(time_column))
     rows = rows.withColumn("_edits", in_effect)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +20,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 def last_deliveries(tweets: DataFrame) -> DataFrame:
     """Each tweet by its row with the greatest received_at."""
-    return _one_delivery(tweets, F.max_by)
+    return _one_delivery(tweets, "max_by")
 
 
 def first_deliveries(tweets: DataFrame) -> DataFrame:
     """Each tweet by its row with the least received_at."""
-    return _one_delivery(tweets, F.min_by)
+    return _one_delivery(tweets, "min_by")
 
 
-def _one_delivery(tweets: DataFrame, pick: Callable[[str, str], Column]) -> DataFrame:
+def _one_delivery(tweets: DataFrame, pick: str) -> DataFrame:
     # Rows that tie are copies, so columns can be picked one by one. Spark then drops the columns
     # that nobody reads, and aggregates by hashing if the rest have a fixed width.
-    picked = (pick(name, "received_at").alias(name) for name in tweets.columns if name != "tweet_id")
+    others = (name for name in tweets.columns if name != "tweet_id")
+    picked = (F.expr(f"{pick}(`{name}`, received_at) AS `{name}`") for name in others)
     return tweets.groupBy("tweet_id").agg(*picked)
 
 

@@ -5,7 +5,8 @@ The two forms give the same rows and differ in what they send through their one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moodline.operators.picking import last_deliveries
 from moodline.operators.scoring import (
@@ -29,12 +30,16 @@ def current_results(tweets: DataFrame, lists: WordLists) -> DataFrame:
     return score(current_tweets(tweets), lists)
 
 
-def current_scores(tweets: DataFrame, lists: WordLists) -> DataFrame:
-    """Results without any text. Scoring comes first, so three counts are shuffled in its place."""
-    return with_scores(last_deliveries(counted_deliveries(tweets, lists)))
+def current_scores(tweets: DataFrame, lists: WordLists, where: Column | None = None) -> DataFrame:
+    """Results without any text. Scoring comes first, so three counts are shuffled in its place.
 
-
-def counted_deliveries(tweets: DataFrame, lists: WordLists) -> DataFrame:
-    """Every English delivery, with its counts of tokens and hits in place of its text."""
-    counted = with_hits(with_keywords(scorable(tweets), lists, "text"), lists)
-    return counted.select(*(name for name in tweets.columns if name != "text"), *COUNT_COLUMNS)
+    `where` selects results by the archive's other columns. Deliveries that fail it are not scored,
+    but stay until the last one is picked, since they still replace an earlier delivery.
+    """
+    english = scorable(tweets)
+    if where is not None:
+        english = english.withColumn("text", F.when(where, F.col("text")))
+    counted = with_hits(with_keywords(english, lists, "text"), lists)
+    kept = [name for name in tweets.columns if name != "text"]
+    scores = with_scores(last_deliveries(counted.select(*kept, *COUNT_COLUMNS)))
+    return scores if where is None else scores.where(where)

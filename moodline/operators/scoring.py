@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import text
 from moodline.functions.arrays import once, record
-from moodline.functions.measures import label, ratio
+from moodline.functions.measures import label
 from moodline.operators.joins import gather
 from moodline.sources.word_lists import INLINE_LIMIT, NEG, POS, STOP, WordLists
 
@@ -52,30 +52,30 @@ def with_keywords(rows: DataFrame, lists: WordLists, text_column: str = "tweet_t
     return rows.withColumn("tweet_keywords", once(keywords)).drop(f"_{STOP}")
 
 
-def with_hits(rows: DataFrame, lists: WordLists, keywords_column: str = "tweet_keywords") -> DataFrame:
-    """Add `tokens`, those of them that are `positive_words` and `negative_words`, and the counts."""
-    rows = rows.withColumn("tokens", text.tokens(F.col(keywords_column)))
-    rows, is_positive = membership(rows, F.col("tokens"), lists, POS)
-    rows, is_negative = membership(rows, F.col("tokens"), lists, NEG)
+def with_hits(rows: DataFrame, lists: WordLists, keywords: str = "tweet_keywords") -> DataFrame:
+    """Add `tokens`, the `positive_words` and `negative_words` among them, and the three counts."""
+    tokens = F.col("tokens")
+    rows = rows.withColumn("tokens", text.tokens(keywords))
+    rows, is_positive = membership(rows, tokens, lists, POS)
+    rows, is_negative = membership(rows, tokens, lists, NEG)
     return count_hits(rows, is_positive, is_negative)
 
 
 def count_hits(rows: DataFrame, is_positive: str, is_negative: str) -> DataFrame:
     """Find and count the hits among `tokens`, given two SQL conditions on a token `w`."""
-    tokens = F.col("tokens")
-    hits = F.struct(
-        F.size(tokens).alias("n_tokens"),
-        text.keep(tokens, is_positive).alias("positive"),
-        text.keep(tokens, is_negative).alias("negative"),
-    )
+    hits = F.expr(f"""struct(
+        size(tokens) AS n_tokens,
+        filter(tokens, w -> {is_positive}) AS positive,
+        filter(tokens, w -> {is_negative}) AS negative)""")
     columns = {
         "positive_words": F.col("_hits.positive"),
         "negative_words": F.col("_hits.negative"),
-        "n_tokens": F.col("_hits.n_tokens").cast("long"),
-        "positive_hits": F.size("_hits.positive").cast("long"),
-        "negative_hits": F.size("_hits.negative").cast("long"),
+        "n_tokens": F.expr("bigint(_hits.n_tokens)"),
+        "positive_hits": F.expr("bigint(size(_hits.positive))"),
+        "negative_hits": F.expr("bigint(size(_hits.negative))"),
     }
-    return rows.withColumn("_hits", once(hits)).withColumns(columns).drop("_hits", f"_{POS}", f"_{NEG}")
+    counted = rows.withColumn("_hits", once(hits)).withColumns(columns)
+    return counted.drop("_hits", f"_{POS}", f"_{NEG}")
 
 
 def with_scores(rows: DataFrame) -> DataFrame:
@@ -85,14 +85,13 @@ def with_scores(rows: DataFrame) -> DataFrame:
     """
 
     def share(hits: str) -> Column:
-        return F.coalesce(ratio(hits, "n_tokens"), F.lit(float("nan"))).cast("float")
+        return F.expr(f"float(coalesce(try_divide({hits}, n_tokens), double('NaN')))")
 
-    leans_positive = (F.col("n_tokens") > 0) & (F.col("positive_hits") >= F.col("negative_hits"))
     return rows.withColumns(
         {
             "positive_score": share("positive_hits"),
             "negative_score": share("negative_hits"),
-            "sentiment": label(leans_positive),
+            "sentiment": label(F.expr("n_tokens > 0 AND positive_hits >= negative_hits")),
         }
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.text import words
@@ -17,16 +17,14 @@ DOCUMENT_NEGATIVE = ("er", "ntble", "hehely", "en", "st", "a")
 DOCUMENT_STOP = tuple("the of and is by on in it that this with co co.".split())
 
 
-def archive_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_results(tables: Tables) -> DataFrame:
     """The current result of each archived tweet, with its text, words and the archive's columns."""
-    tables = Tables(spark, data_dir)
-    return current_results(tables.read("tweets"), tables.word_lists())
+    return current_results(tables.read("tweets"), tables.word_lists)
 
 
-def archive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows as `archive_results`, cheaper for jobs that read no text."""
-    tables = Tables(spark, data_dir)
-    return current_scores(tables.read_spread("tweets"), tables.word_lists())
+def archive_scores(tables: Tables, where: Column | None = None) -> DataFrame:
+    """The rows of `archive_results` that meet `where`, cheaper for jobs that read no text."""
+    return current_scores(tables.read_spread("tweets"), tables.word_lists, where)
 
 
 def score_texts(
@@ -41,14 +39,14 @@ def score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every English delivery in the archive by its shares of positive and negative words."""
     tables = Tables(spark, data_dir)
     english = scorable(tables.read_spread("tweets")).withColumnRenamed("text", "tweet_text")
-    return score(english, tables.word_lists()).select(*RESULT_COLUMNS)
+    return score(english, tables.word_lists).select(*RESULT_COLUMNS)
 
 
 def text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English delivery's text after cleaning, and again after stop-word removal."""
     tables = Tables(spark, data_dir)
     removed = F.size(words("clean_text")) - F.size(words("tweet_keywords"))
-    return with_keywords(scorable(tables.read_spread("tweets")), tables.word_lists(), "text").select(
+    return with_keywords(scorable(tables.read_spread("tweets")), tables.word_lists, "text").select(
         "tweet_id",
         "received_at",
         "clean_text",
@@ -60,7 +58,7 @@ def text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_match_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each tweet got its label: its token counts and the list words it hit."""
     empty_tokens = F.col("n_tokens") - F.size(F.array_remove("tokens", ""))
-    return archive_results(spark, data_dir).select(
+    return archive_results(Tables(spark, data_dir)).select(
         "tweet_id",
         "n_tokens",
         empty_tokens.alias("empty_tokens"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.binary import bytes_to_float, bytes_to_long, float_to_bytes, long_to_bytes
-from moodline.plans.store import new_backfilled_table
+from moodline.plans.store import backfilled_table
 from moodline.sources.tables import Tables
 from moodline.storage.sentiment import POSITION_SCHEMA
 from moodline.workspace import new_folder
@@ -68,7 +68,6 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def result_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sentiment table as cells for a bulk load, and show their bytes in hexadecimal."""
-    tables = Tables(spark, data_dir)
-    results = new_backfilled_table(tables, tables.word_lists()).results()
+    results = backfilled_table(Tables(spark, data_dir)).results()
     cells = export_cells(results, new_folder(spark, "cells"))
     return cells.withColumns({name: F.hex(name) for name in ("row_key", "cell_value")})

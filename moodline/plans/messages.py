@@ -63,7 +63,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history that upserts overwrite: each text version of a tweet, and its label."""
     tables = Tables(spark, data_dir)
-    scored = score(accepted(tables.read_spread("topic_messages")), tables.word_lists())
+    scored = score(accepted(tables.read_spread("topic_messages")), tables.word_lists)
     history = SegmentedTable(spark, new_folder(spark, "history"), HISTORY_SCHEMA)
     history.replace(text_versions(scored))
     return history.read()

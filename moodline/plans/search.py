@@ -65,5 +65,5 @@ class KeywordIndex:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored keywords and run each tracked keyword as a search for its 20 best tweets."""
-    index = KeywordIndex.build(archive_results(spark, data_dir), new_folder(spark, "keyword-index"))
+    index = KeywordIndex.build(archive_results(Tables(spark, data_dir)), new_folder(spark, "keyword-index"))
     return index.search(Tables(spark, data_dir).read("track_terms"))

@@ -51,28 +51,29 @@ def revise_lists(lists: WordLists, edits: DataFrame, target: str) -> WordLists:
     return WordLists.load(edits.sparkSession, target)
 
 
-def new_backfilled_table(tables: Tables, lists: WordLists) -> SentimentTable:
-    """A fresh sentiment table in the shared folder, loaded from the archive among `tables`."""
-    target = new_folder(tables.spark, "sentiment")
-    return backfill(tables.spark, tables.path("tweets"), lists, target)
+def backfilled_table(tables: Tables, target: str | None = None) -> SentimentTable:
+    """The sentiment table at `target`, or a fresh one, loaded from the archive if it is empty."""
+    table = SentimentTable(tables.spark, target or new_folder(tables.spark, "sentiment"))
+    if not table.segments():
+        backfill(tables.spark, tables.path("tweets"), tables.word_lists, table.path)
+    return table
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed sentiment table from the whole archive, and read it back."""
-    tables = Tables(spark, data_dir)
-    return new_backfilled_table(tables, tables.word_lists()).results()
+    return backfilled_table(Tables(spark, data_dir)).results()
 
 
 def store_lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the stored result of every hand-labelled tweet, telling which ids are unknown."""
     tables = Tables(spark, data_dir)
-    return new_backfilled_table(tables, tables.word_lists()).lookup(tables.read("tweet_labels"))
+    return backfilled_table(tables).lookup(tables.read("tweet_labels"))
 
 
 def rescore_after_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the sentiment table after the word lists were edited, and list the tweets affected."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    revised = revise_lists(lists, tables.read("lexicon_edits"), new_folder(spark, "word-lists"))
-    changed = rescore(new_backfilled_table(tables, lists), revised)
+    edits = tables.read("lexicon_edits")
+    revised = revise_lists(tables.word_lists, edits, new_folder(spark, "word-lists"))
+    changed = rescore(backfilled_table(tables), revised)
     return changed.select("tweet_id", "old_sentiment", *SCORE_COLUMNS)

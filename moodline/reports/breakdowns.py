@@ -11,6 +11,7 @@ from moodline.functions.measures import is_negative, is_positive, label, ratio
 from moodline.functions.text import ascii_lower
 from moodline.operators.runs import number_runs
 from moodline.plans.archive import archive_scores
+from moodline.sources.tables import Tables
 
 CUBE_DIMENSIONS = ("tweet_day", "client_app", "kind")
 
@@ -94,14 +95,19 @@ def by_entity(scores: DataFrame) -> DataFrame:
     )
 
 
-def by_grid_cell(scores: DataFrame) -> DataFrame:
-    """Tweets, authors and positive share per one-degree cell. (0, 0) counts as no location."""
+def is_located() -> Column:
+    """Whether a tweet names a place on Earth. (0, 0) counts as no location."""
     lon, lat = F.col("geo.lon"), F.col("geo.lat")
-    located = lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0))
+    return lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0))
+
+
+def by_grid_cell(scores: DataFrame) -> DataFrame:
+    """Tweets, authors and positive share per one-degree cell."""
     return (
-        scores.where(located)
+        scores.where(is_located())
         .groupBy(
-            F.floor(lon).cast("int").alias("lon_cell"), F.floor(lat).cast("int").alias("lat_cell")
+            F.floor("geo.lon").cast("int").alias("lon_cell"),
+            F.floor("geo.lat").cast("int").alias("lat_cell"),
         )
         .agg(
             F.count("*").alias("tweets"),
@@ -114,19 +120,20 @@ def by_grid_cell(scores: DataFrame) -> DataFrame:
 
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard table of sentiment by day, client program and kind of tweet, with all subtotals."""
-    return dashboard_cube(archive_scores(spark, data_dir))
+    return dashboard_cube(archive_scores(Tables(spark, data_dir)))
 
 
 def author_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each author's activity, negativity and changes of mood."""
-    return author_profiles(archive_scores(spark, data_dir))
+    return author_profiles(archive_scores(Tables(spark, data_dir)))
 
 
 def entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment around each hashtag, mentioned account and linked host."""
-    return by_entity(archive_scores(spark, data_dir))
+    has_entities = F.greatest(F.size("hashtags"), F.size("mentions"), F.size("urls")) > 0
+    return by_entity(archive_scores(Tables(spark, data_dir), has_entities))
 
 
 def geo_grid_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment map on a one-degree grid."""
-    return by_grid_cell(archive_scores(spark, data_dir))
+    return by_grid_cell(archive_scores(Tables(spark, data_dir), is_located()))

@@ -118,7 +118,7 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tracked statuses that were lost or repeated between the feed and the topics."""
     tables = Tables(spark, data_dir)
     feed, messages = tables.read_spread("feed_lines"), tables.read_spread("topic_messages")
-    return reconcile(feed, messages, tables.track_terms())
+    return reconcile(feed, messages, tables.track_terms)
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

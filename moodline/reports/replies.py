@@ -101,15 +101,16 @@ def circles(tweets: DataFrame, scores: DataFrame) -> DataFrame:
 
 def reply_sentiment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether replies keep the mood of the tweet they answer."""
-    return mood_transitions(archive_scores(spark, data_dir))
+    return mood_transitions(archive_scores(Tables(spark, data_dir)))
 
 
 def reply_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild whole reply threads, however deep, and sum up the sentiment of each."""
     tables = Tables(spark, data_dir)
-    return threads(tables.read_spread("tweets"), tables.word_lists())
+    return threads(tables.read_spread("tweets"), tables.word_lists)
 
 
 def reply_circle_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of authors who answer each other, and measure the mood of each group."""
-    return circles(Tables(spark, data_dir).read("tweets"), archive_scores(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return circles(tables.read("tweets"), archive_scores(tables))

@@ -10,6 +10,7 @@ from moodline.functions.measures import is_negative
 from moodline.operators.graph import page_rank
 from moodline.operators.joins import lookup
 from moodline.plans.archive import archive_scores
+from moodline.sources.tables import Tables
 from moodline.workspace import materialize
 
 
@@ -80,9 +81,9 @@ def influence(scores: DataFrame) -> DataFrame:
 
 def retweet_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each retweeted tweet spread, and with what sentiment."""
-    return amplification(archive_scores(spark, data_dir))
+    return amplification(archive_scores(Tables(spark, data_dir)))
 
 
 def retweet_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank authors by influence next to how negative they are, to find the critics that matter."""
-    return influence(archive_scores(spark, data_dir))
+    return influence(archive_scores(Tables(spark, data_dir)))

@@ -115,40 +115,40 @@ def reach_over(sketches: DataFrame, days: tuple[date, date] | None = None) -> Da
     )
 
 
-def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_matches(tables: Tables) -> DataFrame:
     """The current results that match a tracked term, with their `terms`. No others are scored."""
-    tables = Tables(spark, data_dir)
-    matching = tracked(current_tweets(tables.read("tweets")), tables.track_terms())
-    return score(matching, tables.word_lists())
+    matching = tracked(current_tweets(tables.read("tweets")), tables.track_terms)
+    return score(matching, tables.word_lists)
 
 
 def track_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked keywords each tweet matches, in any of its deliveries and in any language."""
     tables = Tables(spark, data_dir)
-    matched = with_terms(tables.read_spread("tweets"), tables.track_terms(), "text")
+    matched = with_terms(tables.read_spread("tweets"), tables.track_terms, "text")
     return matched.select("tweet_id", F.explode("terms").alias("term")).distinct()
 
 
 def term_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, sentiment and share of voice for each tracked keyword."""
-    return daily_sentiment(archive_matches(spark, data_dir))
+    return daily_sentiment(archive_matches(Tables(spark, data_dir)))
 
 
 def term_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten list words behind most praise, and most complaint, for each tracked keyword."""
-    return most_hit_words(archive_matches(spark, data_dir))
+    return most_hit_words(archive_matches(Tables(spark, data_dir)))
 
 
 def negative_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes in which negative tweets about a tracked keyword jump far above their recent level."""
-    tweets = current_tweets(Tables(spark, data_dir).read("tweets"))
+    tables = Tables(spark, data_dir)
+    tweets = current_tweets(tables.read("tweets"))
     first_hour_no = tweets.select(F.min(period_no("created_at", HOUR))).scalar()
-    return spike_episodes(archive_matches(spark, data_dir), first_hour_no)
+    return spike_episodes(archive_matches(tables), first_hour_no)
 
 
 def approx_term_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many authors praise or criticise each tracked keyword, by day and overall."""
-    sketches = write_author_sketches(archive_matches(spark, data_dir), new_folder(spark, "reach"))
+    sketches = write_author_sketches(archive_matches(Tables(spark, data_dir)), new_folder(spark, "reach"))
     daily = sketches.select(
         "term",
         "sentiment",

@@ -139,25 +139,25 @@ def sampled_share(
 
 def hourly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free hourly series of volume and positive share, with a trailing 24-hour figure."""
-    return hourly_trend(archive_scores(spark, data_dir))
+    return hourly_trend(archive_scores(Tables(spark, data_dir)))
 
 
 def local_hour_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by weekday and hour on the author's own clock."""
-    return weekly_rhythm(archive_scores(spark, data_dir))
+    return weekly_rhythm(archive_scores(Tables(spark, data_dir)))
 
 
 def top_tweets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most positive and the ten most negative tweets of each day."""
-    return daily_extremes(archive_results(spark, data_dir))
+    return daily_extremes(archive_results(Tables(spark, data_dir)))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily distribution of both scores, to notice drift."""
-    return daily_score_quantiles(archive_scores(spark, data_dir))
+    return daily_score_quantiles(archive_scores(Tables(spark, data_dir)))
 
 
 def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's positive share, with a margin of error, from a tenth of the tweets."""
     tables = Tables(spark, data_dir)
-    return sampled_share(tables.read("tweets"), tables.word_lists())
+    return sampled_share(tables.read("tweets"), tables.word_lists)

@@ -9,7 +9,6 @@ from moodline.functions.arrays import value_counts
 from moodline.functions.clock import utc_day
 from moodline.functions.measures import is_negative, is_positive, ratio, share_within
 from moodline.functions.text import EVERY_TEXT, words_and_marker
-from moodline.operators.results import current_results
 from moodline.operators.scoring import hit_words, with_hits, with_keywords, with_scores
 from moodline.plans.archive import archive_results, archive_scores
 from moodline.sources.tables import Tables
@@ -124,35 +123,32 @@ def suggest_entries(results: DataFrame, lists: WordLists, min_tweets: int = 5) -
 
 def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three word lists, failing if one is empty, and show their distinct entries."""
-    return list_entries(Tables(spark, data_dir).word_lists())
+    return list_entries(Tables(spark, data_dir).word_lists)
 
 
 def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find list entries that can never score, conflict or go unused, and count the others' hits."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    return audit_entries(current_results(tables.read("tweets"), lists), lists)
+    return audit_entries(archive_results(tables), tables.word_lists)
 
 
 def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many labels the stop list turns, since it also deletes some sentiment words."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    return compare_without_stop_list(current_results(tables.read("tweets"), lists), lists)
+    return compare_without_stop_list(archive_results(tables), tables.word_lists)
 
 
 def label_evidence_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate labels that rest on list words from ties and texts without hits."""
-    return evidence_by_day(archive_scores(spark, data_dir))
+    return evidence_by_day(archive_scores(Tables(spark, data_dir)))
 
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word that the stop list leaves, for word clouds and for upkeep of that list."""
-    return count_words(archive_results(spark, data_dir))
+    return count_words(archive_results(Tables(spark, data_dir)))
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest new list entries: unlisted words that lean towards one sentiment."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    return suggest_entries(current_results(tables.read("tweets"), lists), lists)
+    return suggest_entries(archive_results(tables), tables.word_lists)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +57,11 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name])
 
+    @cached_property
     def word_lists(self) -> WordLists:
         return WordLists.from_table(self.read("lexicon"))
 
+    @cached_property
     def track_terms(self) -> TrackTerms:
         return TrackTerms.from_table(self.read("track_terms"))
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodline.operators.scoring import COUNT_COLUMNS, RESULT_COLUMNS, score
 from moodline.operators.statuses import ACCEPTED, quarantined, triage
-from moodline.plans.store import new_backfilled_table
+from moodline.plans.store import backfilled_table
 from moodline.settings import BY_ARRIVAL, AnalyzerSettings
 from moodline.sources.tables import Tables
 from moodline.sources.topics import ARRIVAL_ORDER, EARLIEST, LATEST, is_kafka, read_topics, topic_names
@@ -130,7 +130,7 @@ def analyzer_sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_live_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a table that was filled from the archive, and tell what changed."""
     tables = Tables(spark, data_dir)
-    table = new_backfilled_table(tables, tables.word_lists())
+    table = backfilled_table(tables)
     before = table.read()
     Analyzer(spark, replay_settings(spark, data_dir, persist=True, table=table.path)).run(drain=True)
     return describe_changes(before, table.read())

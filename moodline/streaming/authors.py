@@ -17,7 +17,7 @@ from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import UpsertTable
 from moodline.storage.segments import Batch, SegmentedTable
 from moodline.streaming.new_tweets import NewTweetsJob
-from moodline.workspace import materialize, new_folder
+from moodline.workspace import materialize
 
 _DELIVERY = ("tweet_id", "received_at", "user_id", "lang", "text")
 _SESSION_END = "struct<created_at: timestamp, tweet_id: bigint, sentiment: string>"
@@ -174,13 +174,9 @@ class NegativeStreaks(NewTweetsJob):
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each author's tweets into bursts as they arrive, and show how the mood moved in each."""
-    tables = Tables(spark, data_dir)
-    job = AuthorSessions(spark, new_folder(spark, "sessions"), tables.word_lists())
-    return job.catch_up(tables.stream("tweets"))
+    return AuthorSessions.replay(Tables(spark, data_dir))
 
 
 def stream_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as an author sends a third negative tweet in a row."""
-    tables = Tables(spark, data_dir)
-    job = NegativeStreaks(spark, new_folder(spark, "streaks"), tables.word_lists())
-    return job.catch_up(tables.stream("tweets"))
+    return NegativeStreaks.replay(Tables(spark, data_dir))

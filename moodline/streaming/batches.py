@@ -23,7 +23,7 @@ from moodline.storage.segments import Batch, SegmentedTable
 from moodline.storage.sentiment import RESULT_SCHEMA
 from moodline.streaming.analyzer import PREVIEW_ROWS
 from moodline.streaming.job import BATCH_SECONDS, LiveTable
-from moodline.workspace import cached, new_folder
+from moodline.workspace import cached
 
 # One task writes at most this many copies of one row at a time.
 COPIES_PER_PIECE = 10_000
@@ -138,13 +138,9 @@ def repeat_rows(rows: DataFrame, times: Column, piece_size: int = COPIES_PER_PIE
 
 def analyzer_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print ten results of every 2-second batch, and write no sentiment table."""
-    tables = Tables(spark, data_dir)
-    job = BatchPreview(spark, new_folder(spark, "preview"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return BatchPreview.replay(Tables(spark, data_dir))
 
 
 def score_join_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair positive and negative scores within each batch, with the multiplicity of a join."""
-    tables = Tables(spark, data_dir)
-    job = PairedScores(spark, new_folder(spark, "paired-scores"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return PairedScores.replay(Tables(spark, data_dir))

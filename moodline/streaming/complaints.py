@@ -13,7 +13,7 @@ from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
 from moodline.storage.segments import Batch, SegmentedTable
 from moodline.streaming.new_tweets import NewTweetsJob
-from moodline.workspace import materialize, new_folder
+from moodline.workspace import materialize
 
 _COMPLAINT = ["tweet_id", "user_id", "created_at"]
 
@@ -70,6 +70,4 @@ class ComplaintResponses(NewTweetsJob):
 
 def stream_negative_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of negative tweets with the replies that each got within an hour."""
-    tables = Tables(spark, data_dir)
-    job = ComplaintResponses(spark, new_folder(spark, "complaints"), tables.word_lists())
-    return job.catch_up(tables.stream("tweets"))
+    return ComplaintResponses.replay(Tables(spark, data_dir))

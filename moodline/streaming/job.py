@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline.files import SharedPath
+from moodline.sources.tables import Tables
 from moodline.storage.segments import Batch
-from moodline.workspace import scratch_scope
+from moodline.workspace import new_folder, scratch_scope
 
 # The analyzer's batch interval, by which the per-batch tables also group arrival times.
 BATCH_SECONDS = 2
 
 _STREAM_ID_FILE = "stream_id"
 
+_log = logging.getLogger(__name__)
+
 
 def start_writer(writer: DataStreamWriter, checkpoint: str, interval: float | None) -> StreamingQuery:
     """Run a batch every `interval` seconds; without one, process what is there and stop."""
@@ -82,8 +88,11 @@ class StreamJob(ABC):
         stream_id = _stream_id(self.spark, self.checkpoint)
 
         def handle(rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             with scratch_scope():
                 self.process(rows, Batch(stream_id, number))
+            seconds = time.monotonic() - started
+            _log.info("%s wrote batch %d in %.1f s", type(self).__name__, number, seconds)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return start_writer(writer, self.checkpoint, interval)
@@ -92,9 +101,26 @@ class StreamJob(ABC):
 class LiveTable(StreamJob):
     """A job that keeps one result current, with its checkpoint and its tables in one folder."""
 
+    # The input table that the job streams.
+    source = "topic_messages"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> Self:
+        """The job in `folder`, new or as it was left, with what else it needs taken from `tables`.
+
+        Most jobs need just the word lists; the others override this.
+        """
+        return cls(tables.spark, folder, tables.word_lists)
+
+    @classmethod
+    def replay(cls, tables: Tables) -> DataFrame:
+        """Run a new job over all that its source holds, and return the result."""
+        job = cls.open(tables, new_folder(tables.spark, cls.__name__))
+        return job.catch_up(tables.stream(cls.source))
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far. It can be read while the job runs."""

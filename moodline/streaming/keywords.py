@@ -13,7 +13,7 @@ from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from moodline.storage.segments import Batch, SegmentedTable
 from moodline.streaming.job import LiveTable
-from moodline.workspace import cached, new_folder
+from moodline.workspace import cached
 
 
 class FrequentKeywords(LiveTable):
@@ -64,6 +64,4 @@ class FrequentKeywords(LiveTable):
 
 def stream_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the most frequent words of positive and of negative tweets in bounded space."""
-    tables = Tables(spark, data_dir)
-    job = FrequentKeywords(spark, new_folder(spark, "frequent-keywords"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return FrequentKeywords.replay(Tables(spark, data_dir))

@@ -12,7 +12,6 @@ from moodline.sources.word_lists import WordLists
 from moodline.storage.segments import Batch, SegmentedTable
 from moodline.storage.sentiment import POSITION_SCHEMA
 from moodline.streaming.job import LiveTable
-from moodline.workspace import new_folder
 
 
 class LiveEditScoring(LiveTable):
@@ -32,6 +31,10 @@ class LiveEditScoring(LiveTable):
             positive_score float, negative_score float, sentiment string""",
         )
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> LiveEditScoring:
+        return cls(tables.spark, folder, tables.word_lists, tables.path("lexicon_edits"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted(stream).select(*ARRIVAL_ORDER, "tweet_id", "tweet_text")
 
@@ -45,7 +48,4 @@ class LiveEditScoring(LiveTable):
 
 def stream_live_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the message stream while edits to the word lists take effect, each at its own time."""
-    tables = Tables(spark, data_dir)
-    folder = new_folder(spark, "live-edits")
-    job = LiveEditScoring(spark, folder, tables.word_lists(), tables.path("lexicon_edits"))
-    return job.catch_up(tables.stream("topic_messages"))
+    return LiveEditScoring.replay(Tables(spark, data_dir))

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from moodline.functions.clock import DAY, period_no
 from moodline.functions.measures import SENTIMENTS, is_negative, is_positive
 from moodline.functions.text import EVERY_TEXT, words_and_marker
-from moodline.learning.gold import with_gold
-from moodline.learning.naive_bayes import TIE_MARGIN, NaiveBayes, class_totals, log_weight, word_counts
+from moodline.learning.gold import labelled_results
+from moodline.learning.naive_bayes import (
+    TIE_MARGIN,
+    NaiveBayes,
+    class_totals,
+    log_weight,
+    word_counts,
+)
 from moodline.operators.joins import lookup
-from moodline.operators.results import current_tweets
-from moodline.operators.scoring import score, with_keywords
+from moodline.operators.scoring import score
 from moodline.operators.statuses import accepted
-from moodline.plans.store import new_backfilled_table
+from moodline.plans.store import backfilled_table
 from moodline.sources.tables import Tables
 from moodline.sources.topics import POSITION
 from moodline.sources.word_lists import WordLists
@@ -22,7 +27,7 @@ from moodline.storage.keyed import TotalsTable
 from moodline.storage.segments import Batch, SegmentedTable
 from moodline.storage.sentiment import POSITION_SCHEMA, SentimentTable
 from moodline.streaming.job import LiveTable
-from moodline.workspace import materialize, new_folder
+from moodline.workspace import materialize
 
 
 class ModelScoring(LiveTable):
@@ -38,6 +43,14 @@ class ModelScoring(LiveTable):
             f"{POSITION_SCHEMA}, tweet_id bigint, lexicon_sentiment string, model_sentiment string",
         )
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> ModelScoring:
+        """Before the first start, a model is trained in batch on all tweets with a gold label."""
+        model_path = f"{folder}/model"
+        if not NaiveBayes.is_saved(tables.spark, model_path):
+            NaiveBayes.train(labelled_results(tables), "gold", model_path)
+        return cls(tables.spark, folder, tables.word_lists, model_path)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted(stream).select(*POSITION, "tweet_id", "tweet_text")
 
@@ -57,6 +70,8 @@ class OnlineLearning(LiveTable):
     may hold many days or part of one, as long as batches follow `labeled_at`.
     """
 
+    source = "tweet_labels"
+
     def __init__(self, spark: SparkSession, folder: str, results: SentimentTable):
         super().__init__(spark, folder)
         self.results = results
@@ -80,6 +95,10 @@ class OnlineLearning(LiveTable):
             {"trained_on": F.max},
         )
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> OnlineLearning:
+        return cls(tables.spark, folder, backfilled_table(tables, f"{folder}/results"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(F.col("label").isin(*SENTIMENTS))
         return usable.withColumn("day_no", period_no("labeled_at", DAY))
@@ -156,26 +175,11 @@ def _test(examples: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def train_on_gold(tables: Tables, lists: WordLists) -> str:
-    """Train a model on every archived tweet that has a gold label, and return where it is saved."""
-    examples = with_gold(current_tweets(tables.read("tweets")), tables.read("tweet_labels"))
-    model_path = new_folder(tables.spark, "naive-bayes")
-    NaiveBayes.train(with_keywords(examples, lists), "gold", model_path)
-    return model_path
-
-
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on all hand labels, save it, and serve it on the stream beside the word lists."""
-    tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    model_path = train_on_gold(tables, lists)
-    job = ModelScoring(spark, new_folder(spark, "model-scoring"), lists, model_path)
-    return job.catch_up(tables.stream("topic_messages"))
+    return ModelScoring.replay(Tables(spark, data_dir))
 
 
 def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a model day by day as hand labels come in, testing it on each day before it learns."""
-    tables = Tables(spark, data_dir)
-    results = new_backfilled_table(tables, tables.word_lists())
-    job = OnlineLearning(spark, new_folder(spark, "online-learning"), results)
-    return job.catch_up(tables.stream("tweet_labels"))
+    return OnlineLearning.replay(Tables(spark, data_dir))

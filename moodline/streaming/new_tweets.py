@@ -21,6 +21,8 @@ class NewTweetsJob(LiveTable):
     prolific author's tweets in one task, and a tweet can come again after any length of time.
     """
 
+    source = "tweets"
+
     def __init__(self, spark: SparkSession, folder: str, lists: WordLists):
         super().__init__(spark, folder)
         self.lists = lists

@@ -15,7 +15,7 @@ from moodline.sources.word_lists import WordLists
 from moodline.storage.segments import Batch, SegmentedTable
 from moodline.storage.sentiment import POSITION_SCHEMA
 from moodline.streaming.job import LiveTable
-from moodline.workspace import cached, new_folder
+from moodline.workspace import cached
 
 _SAME_TWEET = ("tweet_id", "text_digest")
 
@@ -75,6 +75,4 @@ class RedeliveryFilter(LiveTable):
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass scored tweets on without the repeats of the last ten minutes, letting edits through."""
-    tables = Tables(spark, data_dir)
-    job = RedeliveryFilter(spark, new_folder(spark, "redeliveries"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return RedeliveryFilter.replay(Tables(spark, data_dir))

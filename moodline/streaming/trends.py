@@ -17,7 +17,7 @@ from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable, UpsertTable
 from moodline.storage.segments import Batch
 from moodline.streaming.job import LiveTable
-from moodline.workspace import materialize, new_folder
+from moodline.workspace import materialize
 
 _USE = ["hour_no", "hashtag", "tweet_id"]
 _LEADER = ("place", "hashtag", "tweets", "negative", "growth")
@@ -108,6 +108,4 @@ class TrendingHashtags(LiveTable):
 
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the five fastest-rising hashtags of each hour, with their sentiment."""
-    tables = Tables(spark, data_dir)
-    job = TrendingHashtags(spark, new_folder(spark, "trends"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return TrendingHashtags.replay(Tables(spark, data_dir))

@@ -10,7 +10,7 @@ from moodline.functions.strict_json import INTEGER
 from moodline.operators.picking import last_per_key
 from moodline.operators.scoring import COUNT_COLUMNS, RESULT_COLUMNS, score
 from moodline.operators.statuses import accepted, is_accepted, parse
-from moodline.plans.store import new_backfilled_table
+from moodline.plans.store import backfilled_table
 from moodline.sources.tables import Tables
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.sources.word_lists import WordLists
@@ -18,7 +18,7 @@ from moodline.storage.keyed import TotalsTable
 from moodline.storage.segments import Batch
 from moodline.storage.sentiment import SentimentTable
 from moodline.streaming.job import LiveTable
-from moodline.workspace import cached, new_folder
+from moodline.workspace import cached
 
 _DELETION_NOTICE = {"delete": {"status": {"id": INTEGER}}}
 
@@ -29,11 +29,18 @@ class FeedUpkeep(LiveTable):
     A deletion is stored as a marker that outranks every result, so the tweet cannot come back.
     """
 
+    source = "feed_lines"
+
     def __init__(self, spark: SparkSession, folder: str, lists: WordLists, table: SentimentTable):
         super().__init__(spark, folder)
         self.lists = lists
         self.table = table
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> FeedUpkeep:
+        table = backfilled_table(tables, f"{folder}/table")
+        return cls(tables.spark, folder, tables.word_lists, table)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         def change(tweet_id: Column, text: Column) -> Column:
             return F.struct(tweet_id.alias("tweet_id"), text.alias("tweet_text"))
@@ -108,14 +115,9 @@ def _summary_changes(results: DataFrame, stored: DataFrame) -> DataFrame:
 
 def store_apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the backfilled table, so that a deleted tweet is gone for good."""
-    tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    job = FeedUpkeep(spark, new_folder(spark, "upkeep"), lists, new_backfilled_table(tables, lists))
-    return job.catch_up(tables.stream("feed_lines"))
+    return FeedUpkeep.replay(Tables(spark, data_dir))
 
 
 def hourly_summary_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an hourly dashboard table in step with the upserted sentiment table."""
-    tables = Tables(spark, data_dir)
-    job = HourlySummary(spark, new_folder(spark, "hourly-summary"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return HourlySummary.replay(Tables(spark, data_dir))

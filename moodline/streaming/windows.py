@@ -55,6 +55,10 @@ class ConsumedOffsets(StatefulCounts):
             first_offset bigint, last_offset bigint, skipped_offsets bigint"""
         super().__init__(spark, folder, schema, ["topic", "partition_no"])
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> ConsumedOffsets:
+        return cls(tables.spark, folder)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         span = F.col("last_offset") - F.col("first_offset") + 1
         return (
@@ -70,36 +74,42 @@ class ConsumedOffsets(StatefulCounts):
         )
 
 
-class BatchMetrics(StatefulCounts):
-    """What became of the messages that arrived in each 2-second interval."""
+class BatchMetrics(LiveTable):
+    """What became of the messages that arrived in each 2-second interval.
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lists: WordLists, max_lag: str = MAX_PARTITION_LAG
-    ):
-        schema = """
-            batch_start timestamp, messages bigint, positive bigint, negative bigint,
-            quarantined bigint, other_language bigint, payload_bytes bigint"""
-        super().__init__(spark, folder, schema, ["batch_start"])
+    The counts must add up to all messages, so there is no watermark: an interval never closes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lists: WordLists):
+        super().__init__(spark, folder)
         self.lists = lists
-        self.max_lag = max_lag
+        self.metrics = TotalsTable(
+            spark,
+            f"{folder}/metrics",
+            """batch_start timestamp, messages bigint, positive bigint, negative bigint,
+            quarantined bigint, other_language bigint, payload_bytes bigint""",
+            ["batch_start"],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sized = stream.withColumn("bytes", F.coalesce(F.octet_length("msg_value"), F.lit(0)))
+        sized = stream.withColumn("payload_bytes", F.zeroifnull(F.octet_length("msg_value")))
+        return statuses.triage(sized).select("arrived_at", "outcome", "tweet_text", "payload_bytes")
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         accepted = F.col("outcome") == statuses.ACCEPTED
-        return (
-            score(statuses.triage(sized), self.lists)
-            .withWatermark("arrived_at", self.max_lag)
-            .groupBy(F.window("arrived_at", f"{BATCH_SECONDS} seconds"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(accepted & is_positive()).alias("positive"),
-                F.count_if(accepted & is_negative()).alias("negative"),
-                F.count_if(statuses.is_quarantined()).alias("quarantined"),
-                F.count_if(F.col("outcome") == statuses.OTHER_LANGUAGE).alias("other_language"),
-                F.sum("bytes").alias("payload_bytes"),
-            )
-            .withColumn("batch_start", F.col("window.start"))
+        counts = score(rows, self.lists).select(
+            period_start("arrived_at", BATCH_SECONDS).alias("batch_start"),
+            F.lit(1).alias("messages"),
+            (accepted & is_positive()).alias("positive"),
+            (accepted & is_negative()).alias("negative"),
+            statuses.is_quarantined().alias("quarantined"),
+            (F.col("outcome") == statuses.OTHER_LANGUAGE).alias("other_language"),
+            "payload_bytes",
         )
+        self.metrics.append(counts, batch)
+
+    def read(self) -> DataFrame:
+        return self.metrics.read()
 
 
 class SlidingTermSentiment(StatefulCounts):
@@ -121,6 +131,10 @@ class SlidingTermSentiment(StatefulCounts):
         self.terms = terms
         self.max_lag = max_lag
 
+    @classmethod
+    def open(cls, tables: Tables, folder: str) -> SlidingTermSentiment:
+        return cls(tables.spark, folder, tables.word_lists, tables.track_terms)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             score(tracked(statuses.accepted(stream), self.terms), self.lists)
@@ -197,21 +211,14 @@ def topic_subscription(spark: SparkSession, data_dir: str, topics: str = SUBSCRI
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message of each 2-second batch: scored, another language or quarantined."""
-    tables = Tables(spark, data_dir)
-    job = BatchMetrics(spark, new_folder(spark, "batch-metrics"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return BatchMetrics.replay(Tables(spark, data_dir))
 
 
 def stream_sliding_term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's sentiment for each tracked keyword, refreshed every quarter of an hour."""
-    tables = Tables(spark, data_dir)
-    folder = new_folder(spark, "term-windows")
-    job = SlidingTermSentiment(spark, folder, tables.word_lists(), tables.track_terms())
-    return job.catch_up(tables.stream("topic_messages"))
+    return SlidingTermSentiment.replay(Tables(spark, data_dir))
 
 
 def stream_window_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sentiment counts in five-minute windows of writing time, with late messages set aside."""
-    tables = Tables(spark, data_dir)
-    job = WritingTimeWindows(spark, new_folder(spark, "windows"), tables.word_lists())
-    return job.catch_up(tables.stream("topic_messages"))
+    return WritingTimeWindows.replay(Tables(spark, data_dir))

@@ -68,8 +68,9 @@ def test_the_classifier_learns_negation_and_not_from_held_out_labels(spark, list
     misleading = [vote(n, 1, "negative") for n in range(120, 126)]
     results, held_out = results_of(spark, lists, texts), F.col("tweet_id") >= 120
 
+    tweets = results.select("tweet_id", "tweet_text", "retweet_of_id")
     predictions = train_and_test(
-        results, frame(spark, "tweet_labels", votes + misleading), held_out, str(tmp_path)
+        tweets, lists, frame(spark, "tweet_labels", votes + misleading), held_out, str(tmp_path)
     )
 
     assert [row.predicted for row in sorted(predictions.collect())][:4] == list(truth.values())

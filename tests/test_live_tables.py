@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from moodline.plans.store import new_backfilled_table
 from moodline.sources.tables import Tables
 from moodline.sources.topics import topic_names
 from moodline.storage.segments import SegmentedTable
@@ -19,7 +18,7 @@ from moodline.streaming.complaints import ComplaintResponses
 from moodline.streaming.job import LiveTable
 from moodline.streaming.keywords import FrequentKeywords
 from moodline.streaming.live_edits import LiveEditScoring
-from moodline.streaming.models import ModelScoring, OnlineLearning, train_on_gold
+from moodline.streaming.models import ModelScoring, OnlineLearning
 from moodline.streaming.redeliveries import RedeliveryFilter
 from moodline.streaming.trends import TrendingHashtags
 from moodline.streaming.upkeep import FeedUpkeep, HourlySummary
@@ -36,31 +35,23 @@ from tests.rows import add_rows, at, edit, frame, message, status
 
 CRASH = "made-up crash right after a write"
 
-# For each job's statement: the table that is streamed, the job, and what else it is given.
+# The live tables whose result has a SQL statement, by that statement's name.
 LIVE_TABLES = {
-    "score_join_per_batch": ("topic_messages", PairedScores, ["lists"]),
-    "hourly_summary_upkeep": ("topic_messages", HourlySummary, ["lists"]),
-    "stream_batch_metrics": ("topic_messages", BatchMetrics, ["lists"]),
-    "stream_window_sentiment": ("topic_messages", WritingTimeWindows, ["lists"]),
-    "stream_sliding_term_sentiment": ("topic_messages", SlidingTermSentiment, ["lists", "terms"]),
-    "stream_drop_redeliveries": ("topic_messages", RedeliveryFilter, ["lists"]),
-    "stream_trending_hashtags": ("topic_messages", TrendingHashtags, ["lists"]),
-    "stream_live_lexicon_edits": ("topic_messages", LiveEditScoring, ["lists", "edits"]),
-    "stream_model_scoring": ("topic_messages", ModelScoring, ["lists", "model"]),
-    "topic_subscription": ("topic_messages", ConsumedOffsets, []),
-    "store_apply_deletions": ("feed_lines", FeedUpkeep, ["lists", "results"]),
-    "stream_author_sessions": ("tweets", AuthorSessions, ["lists"]),
-    "stream_negative_streaks": ("tweets", NegativeStreaks, ["lists"]),
-    "stream_negative_responses": ("tweets", ComplaintResponses, ["lists"]),
-    "stream_online_learning": ("tweet_labels", OnlineLearning, ["results"]),
-}
-
-ARGUMENTS = {
-    "lists": Tables.word_lists,
-    "terms": Tables.track_terms,
-    "edits": lambda tables: tables.path("lexicon_edits"),
-    "model": lambda tables: train_on_gold(tables, tables.word_lists()),
-    "results": lambda tables: new_backfilled_table(tables, tables.word_lists()),
+    "score_join_per_batch": PairedScores,
+    "hourly_summary_upkeep": HourlySummary,
+    "stream_batch_metrics": BatchMetrics,
+    "stream_window_sentiment": WritingTimeWindows,
+    "stream_sliding_term_sentiment": SlidingTermSentiment,
+    "stream_drop_redeliveries": RedeliveryFilter,
+    "stream_trending_hashtags": TrendingHashtags,
+    "stream_live_lexicon_edits": LiveEditScoring,
+    "stream_model_scoring": ModelScoring,
+    "topic_subscription": ConsumedOffsets,
+    "store_apply_deletions": FeedUpkeep,
+    "stream_author_sessions": AuthorSessions,
+    "stream_negative_streaks": NegativeStreaks,
+    "stream_negative_responses": ComplaintResponses,
+    "stream_online_learning": OnlineLearning,
 }
 
 
@@ -118,15 +109,13 @@ def test_result_survives_cuts_and_crashes(case, concurrently, spark, awkward_dir
     tables = Tables(spark, awkward_dir)
 
     def check(name):
-        streamed, job, given = LIVE_TABLES[name]
-        folder = tmp_path / name
-        arguments = [ARGUMENTS[each](tables) for each in given]
+        job, folder = LIVE_TABLES[name], tmp_path / name
         subscribed = f"topic IN {tuple(topic_names(SUBSCRIPTION))}"
         result = run_in_pieces(
             tables,
-            streamed,
+            job.source,
             folder,
-            lambda: job(spark, str(folder / "job"), *arguments),
+            lambda: job.open(tables, str(folder / "job")),
             subscribed if job is ConsumedOffsets else "true",
         )
         assert_matches_sql(result, sql_of(name), awkward_dir)
@@ -136,7 +125,7 @@ def test_result_survives_cuts_and_crashes(case, concurrently, spark, awkward_dir
 
 def test_preview_shows_the_first_ten_results_of_each_batch(spark, awkward_dir, tmp_path, capsys):
     tables = Tables(spark, awkward_dir)
-    lists = tables.word_lists()
+    lists = tables.word_lists
     shown = run_in_pieces(
         tables, "topic_messages", tmp_path, lambda: BatchPreview(spark, f"{tmp_path}/job", lists)
     )
@@ -153,7 +142,7 @@ def test_preview_shows_the_first_ten_results_of_each_batch(spark, awkward_dir, t
 
 def test_frequent_words_keep_their_bounds_in_a_summary_of_fixed_size(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
-    lists = tables.word_lists()
+    lists = tables.word_lists
 
     def new_job():
         return FrequentKeywords(spark, f"{tmp_path}/job", lists)
@@ -171,6 +160,15 @@ def test_frequent_words_keep_their_bounds_in_a_summary_of_fixed_size(spark, awkw
     assert new_job().summary.read().count() <= 2_000 < len(truth)
 
 
+def test_batch_metrics_count_a_partition_that_lags_by_days(spark, lists, tmp_path):
+    job, week = BatchMetrics(spark, str(tmp_path / "job"), lists), 7 * 24 * 3600
+    for offset, second in enumerate((week, week, 0)):
+        add_rows(tmp_path, "topic_messages", [message(offset, None, at(second))])
+        metrics = job.catch_up(Tables(spark, str(tmp_path)).stream("topic_messages"))
+
+    assert_same_rows(metrics, [(at(0), 1, 0, 0, 1, 0, 0), (at(week), 2, 0, 0, 2, 0, 0)])
+
+
 def test_late_messages_go_to_a_side_output(spark, lists, tmp_path):
     written = {"timestamp_ms": str(int(at(0).timestamp() * 1_000))}
     arrivals = [message(600, status(1, "bad", **written)), message(601, status(2, "ok", **written))]

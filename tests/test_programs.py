@@ -234,3 +234,20 @@ def test_command_line_runs_and_lists_jobs(spark, sample_dir, tmp_path, monkeypat
     with pytest.raises(SystemExit) as refusal:
         main(["show", f"{tmp_path}/nothing"])
     assert refusal.value.code == 1 and "no sentiment table" in capsys.readouterr().err
+
+
+def test_command_line_resumes_a_live_table(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("moodline.cli.build_session", lambda *arguments: spark)
+    command = ["live", "consumed_offsets", str(tmp_path), f"{tmp_path}/offsets"]
+
+    for offset in (3, 7):
+        add_rows(tmp_path, "topic_messages", [message(offset, None, topic=each) for each in "ab"])
+        main([*command, "--topics", "b", "--drain"])
+    main([*command, "--show"])
+    main(["list", "--live"])
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|b|0|2|0|3|7|3|" in printed and "|a|" not in printed
+    assert "trending_hashtags" in printed
+    with pytest.raises(SystemExit):
+        main(["live", "author_sessions", *command[2:], "--topics", "b"])
