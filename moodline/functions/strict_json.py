@@ -62,6 +62,14 @@ def with_object(rows: DataFrame, source: str, members: dict[str, Shape], name: s
     )
 
 
+def may_name(json_text: Column, *members: str) -> Column:
+    """A cheap test that holds for every text with one of those members, to parse no others.
+
+    An ASCII name is either spelled out or has an escaped character.
+    """
+    return reduce(operator.or_, (json_text.contains(each) for each in (*members, "\\u00")))
+
+
 def _type(shape: Shape) -> str:
     if isinstance(shape, dict):
         fields = ", ".join(f"`{name}`: {_type(member)}" for name, member in shape.items())

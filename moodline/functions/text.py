@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,12 @@ def normalize(text: Column | str) -> Column:
     return F.lower(F.btrim(letters, F.lit(WHITE_SPACE)))
 
 
+def separate_words(text: Column | str) -> Column:
+    """Turn tabs, line breaks and ASCII signs other than the apostrophe into spaces."""
+    signs = re.escape(punctuation.replace("'", ""))
+    return F.regexp_replace(text, f"[{BREAKS}{signs}]", " ")
+
+
 def delete_words(clean_text: str, condition: str) -> Column:
     """Delete each letter run `w` for which the SQL `condition` holds. All white space stays."""
     # Padding tabs and line breaks lets the split use one plain character instead of a pattern.

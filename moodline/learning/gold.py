@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from moodline.functions.clock import floor_div
 from moodline.functions.measures import SENTIMENTS, is_positive, label, ratio, share_within
 from moodline.operators.results import current_tweets
-from moodline.operators.scoring import score
+from moodline.operators.scoring import hit_words, score
 from moodline.sources.tables import Tables
+from moodline.sources.word_lists import POS
 
 # Learned jobs train on the tweets written before this instant and are judged on the later ones.
 HOLDOUT_START = datetime(2024, 3, 14, tzinfo=UTC)
@@ -86,6 +87,22 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
     )
 
 
+def entry_precision(labelled: DataFrame) -> DataFrame:
+    """Per list entry with a hit: in how many of its tweets the gold label is that of its list.
+
+    An entry is `misleading` if it does worse than a coin by over two standard deviations.
+    """
+    tweets, agreeing = F.col("tweets"), F.col("agreeing")
+    agrees = (F.col("polarity") == POS) == is_positive("gold")
+    return (
+        labelled.select("gold", F.inline(F.array_distinct(hit_words())))
+        .groupBy("polarity", "word")
+        .agg(F.count("*").alias("tweets"), F.count_if(agrees).alias("agreeing"))
+        .withColumn("agreement", ratio(agreeing, tweets))
+        .withColumn("misleading", tweets - 2 * agreeing > 2 * F.sqrt(tweets))
+    )
+
+
 def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the word-list labels against the hand labels."""
     return confusion(labelled_results(Tables(spark, data_dir)))
@@ -94,3 +111,8 @@ def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how precision and recall move if a positive label needs a margin between the scores."""
     return threshold_sweep(labelled_results(Tables(spark, data_dir)))
+
+
+def lexicon_entry_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each list entry against the hand labels, to find those that mislead the rule."""
+    return entry_precision(labelled_results(Tables(spark, data_dir)))

@@ -27,14 +27,28 @@ def valid_edits(edits: DataFrame) -> DataFrame:
 
 def revised_entries(lists: WordLists, edits: DataFrame) -> DataFrame:
     """The lists' rows once each entry's last edit has decided. Added entries have no line_no."""
-    decisions = last_per_key(valid_edits(edits), _ENTRY, ["effective_micros", "edit_no"])
     return (
-        lists.entries.join(decisions, _ENTRY, "full")
+        lists.entries.join(_decisions(edits), _ENTRY, "full")
         .where(F.coalesce("listed", F.lit(True)))
         .select("word", "polarity", "line_no")
     )
 
 
+def changed_entries(lists: WordLists, edits: DataFrame) -> DataFrame:
+    """The entries that the edits do add or remove in the end, and whether each is `listed` then."""
+    present = lists.entries.select(*_ENTRY, F.lit(True).alias("present")).distinct()
+    return (
+        _decisions(edits)
+        .join(present, _ENTRY, "left")
+        .where(F.col("listed") == F.col("present").isNull())
+        .select(*_ENTRY, "listed")
+    )
+
+
+def _decisions(edits: DataFrame) -> DataFrame:
+    return last_per_key(valid_edits(edits), _ENTRY, ["effective_micros", "edit_no"])
+
+
 def score_as_of(
     rows: DataFrame,
     lists: WordLists,

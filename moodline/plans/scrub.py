@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.strict_json import INTEGER, with_object
+from moodline.functions.strict_json import INTEGER, may_name, with_object
 from moodline.operators.joins import lookup
 from moodline.sources.tables import Tables
 from moodline.workspace import materialize, new_folder
@@ -15,9 +15,7 @@ _NOTICE = {"scrub_geo": {"user_id": INTEGER, "up_to_status_id": INTEGER}}
 
 def scrub_bounds(feed: DataFrame) -> DataFrame:
     """Per `user_id` with a notice, the greatest `up_to_status_id` that was asked for."""
-    line = F.col("raw_line")
-    # Few lines are notices. The member's name is either spelled out or has an escaped character.
-    candidates = feed.where(line.contains("scrub_geo") | line.contains("\\u00"))
+    candidates = feed.where(may_name(F.col("raw_line"), *_NOTICE))
     notices = with_object(candidates, "raw_line", _NOTICE, "json").select("json.scrub_geo.*")
     bound = F.max("up_to_status_id").alias("up_to_status_id")
     return notices.dropna().groupBy("user_id").agg(bound)

@@ -49,6 +49,37 @@ def daily_sentiment(matches: DataFrame) -> DataFrame:
     return daily.withColumn("share_of_voice", ratio("tweets", day_tweets)).drop("first_matches")
 
 
+def mood_shifts(daily: DataFrame, baseline_days: int = 7, min_z: float = 3.0) -> DataFrame:
+    """Compare each row of `daily_sentiment` with the same term's days before it.
+
+    `z_score` is that of a two-proportion test, and null without a baseline or without both labels.
+    `shift` is 'up' or 'down' where the difference is at least `min_z` standard errors.
+    """
+    by_day = Window.partitionBy("term").orderBy(F.unix_date("tweet_day"))
+    before = by_day.rangeBetween(-baseline_days, -1)
+    baseline = {
+        "baseline_tweets": F.coalesce(F.sum("tweets").over(before), F.lit(0)),
+        "baseline_positive": F.sum("positive").over(before),
+    }
+    tweets, earlier = F.col("tweets"), F.col("baseline_tweets")
+    share, usual = ratio("positive", tweets), ratio("baseline_positive", earlier)
+    pooled = ratio(F.col("positive") + F.col("baseline_positive"), tweets + earlier)
+    variance = pooled * (1 - pooled) * (1 / tweets + ratio(F.lit(1), earlier))
+    z_score = ratio(share - usual, F.sqrt(variance))
+    # Small counts can land exactly on the limit, where the last digit should not decide.
+    rounded = F.round(z_score, 9)
+    return daily.withColumns(baseline).select(
+        "term",
+        "tweet_day",
+        tweets,
+        share.alias("positive_share"),
+        earlier,
+        usual.alias("baseline_share"),
+        z_score.alias("z_score"),
+        F.when(rounded >= min_z, "up").when(rounded <= -min_z, "down").alias("shift"),
+    )
+
+
 def most_hit_words(matches: DataFrame, places: int = 10) -> DataFrame:
     """The list words with most hits per term and polarity, with their share of all such hits."""
     hits = (
@@ -133,6 +164,11 @@ def term_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_sentiment(archive_matches(Tables(spark, data_dir)))
 
 
+def term_mood_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell real changes in a keyword's daily positive share from the noise of small numbers."""
+    return mood_shifts(term_daily_sentiment(spark, data_dir))
+
+
 def term_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten list words behind most praise, and most complaint, for each tracked keyword."""
     return most_hit_words(archive_matches(Tables(spark, data_dir)))

@@ -78,6 +78,27 @@ def weekly_rhythm(scores: DataFrame) -> DataFrame:
     )
 
 
+def one_vote_per_author(scores: DataFrame) -> DataFrame:
+    """Each UTC day's positive share by tweet, beside the mean of its authors' own shares.
+
+    The two part ways when few accounts write much, which `top_author_share` shows.
+    """
+    day = utc_day("created_at").alias("tweet_day")
+    tweets = F.sum("tweets")
+    return (
+        scores.groupBy(day, "user_id")
+        .agg(*_volume())
+        .groupBy("tweet_day")
+        .agg(
+            tweets.alias("tweets"),
+            F.count("*").alias("authors"),
+            ratio(F.sum("positive"), tweets).alias("positive_share"),
+            F.avg(ratio("positive", "tweets")).alias("author_positive_share"),
+            ratio(F.max("tweets"), tweets).alias("top_author_share"),
+        )
+    )
+
+
 def daily_extremes(results: DataFrame, places: int = 10) -> DataFrame:
     """Each UTC day's most positive and most negative tweets by net score, retweets aside."""
     lean = F.col("positive_hits") - F.col("negative_hits")
@@ -147,6 +168,11 @@ def local_hour_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_rhythm(archive_scores(Tables(spark, data_dir)))
 
 
+def author_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment with one vote per author, so that an automated account cannot sway it."""
+    return one_vote_per_author(archive_scores(Tables(spark, data_dir)))
+
+
 def top_tweets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most positive and the ten most negative tweets of each day."""
     return daily_extremes(archive_results(Tables(spark, data_dir)))

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from moodline.functions.arrays import value_counts
 from moodline.functions.clock import utc_day
 from moodline.functions.measures import is_negative, is_positive, ratio, share_within
-from moodline.functions.text import EVERY_TEXT, words_and_marker
-from moodline.operators.scoring import hit_words, with_hits, with_keywords, with_scores
+from moodline.functions.text import EVERY_TEXT, separate_words, words_and_marker
+from moodline.operators.list_edits import changed_entries
+from moodline.operators.scoring import hit_words, score, with_hits, with_keywords, with_scores
+from moodline.operators.token_table import TokenTable
 from moodline.plans.archive import archive_results, archive_scores
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import NEG, POS, WordLists
 from moodline.workspace import materialize
 
+_HITS = ("positive_hits", "negative_hits")
+
 
 def list_entries(lists: WordLists) -> DataFrame:
     """Each distinct entry of each list, with its first line and the number of lines that hold it."""
@@ -49,16 +53,48 @@ def audit_entries(results: DataFrame, lists: WordLists) -> DataFrame:
 
 def compare_without_stop_list(results: DataFrame, lists: WordLists) -> DataFrame:
     """Cross each label with the one it would be without a stop list, and sum the hits it costs."""
-    stopped = F.struct("sentiment", "positive_hits", "negative_hits").alias("stopped")
+    stopped = F.struct("sentiment", *_HITS).alias("stopped")
     unstopped = with_scores(with_hits(results.select("clean_text", stopped), lists, "clean_text"))
-    losses = (
-        F.sum(F.col(hits) - F.col("stopped")[hits]).alias(f"{hits}_lost")
-        for hits in ("positive_hits", "negative_hits")
-    )
+    losses = (F.sum(F.col(hits) - F.col("stopped")[hits]).alias(f"{hits}_lost") for hits in _HITS)
     labels = unstopped.groupBy("stopped.sentiment", F.col("sentiment").alias("sentiment_unstopped"))
     return labels.agg(F.count("*").alias("tweets"), *losses)
 
 
+def compare_with_separated_words(results: DataFrame, lists: WordLists) -> DataFrame:
+    """Cross each label with the one it would be if signs and line breaks separated words.
+
+    Cleaning deletes signs without leaving a gap, so 'good,bad' becomes one word that hits nothing.
+    """
+    glued = F.struct("sentiment", *_HITS).alias("glued")
+    separated = score(results.select(glued, separate_words("tweet_text").alias("tweet_text")), lists)
+    gains = (F.sum(F.col(hits) - F.col("glued")[hits]).alias(f"{hits}_gained") for hits in _HITS)
+    labels = separated.groupBy("glued.sentiment", F.col("sentiment").alias("sentiment_separated"))
+    return labels.agg(F.count("*").alias("tweets"), *gains)
+
+
+def effect_of_each_edit(results: DataFrame, lists: WordLists, edits: DataFrame) -> DataFrame:
+    """Per added or removed entry: the tweets that hold it, and the labels that it alone turns."""
+    changes = materialize(changed_entries(lists, edits))
+    entry = ["polarity", "word", "listed"]
+    repeats = F.size("tokens") - F.size(F.array_remove("tokens", F.col("word")))
+    adds_praise = F.col("listed") == (F.col("polarity") == POS)
+    step = F.when(adds_praise, repeats).otherwise(-repeats)
+    then_positive = F.col("positive_hits") - F.col("negative_hits") + step >= 0
+    effects = (
+        TokenTable.load(changes, "word")
+        .attach(results, F.col("tokens"), "changes")
+        .select("tokens", "sentiment", *_HITS, F.inline("changes"))
+        .groupBy(*entry)
+        .agg(
+            F.count("*").alias("tweets"),
+            F.count_if(then_positive != is_positive()).alias("labels_turned"),
+        )
+    )
+    edit_kind = F.when(F.col("listed"), "add").otherwise("remove").alias("edit_kind")
+    every_change = changes.join(effects, entry, "left").fillna(0)
+    return every_change.select("polarity", "word", edit_kind, "tweets", "labels_turned")
+
+
 def evidence_by_day(scores: DataFrame) -> DataFrame:
     """Per UTC day, how many labels rest on a majority of list words and how many are defaults."""
     positive, negative = F.col("positive_hits"), F.col("negative_hits")
@@ -138,6 +174,19 @@ def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_without_stop_list(archive_results(tables), tables.word_lists)
 
 
+def word_boundary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many hits and labels are lost because cleaning glues words together."""
+    tables = Tables(spark, data_dir)
+    return compare_with_separated_words(archive_results(tables), tables.word_lists)
+
+
+def lexicon_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what each edit of the word lists would do to the labels, before rescoring."""
+    tables = Tables(spark, data_dir)
+    edits = tables.read("lexicon_edits")
+    return effect_of_each_edit(archive_results(tables), tables.word_lists, edits)
+
+
 def label_evidence_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate labels that rest on list words from ties and texts without hits."""
     return evidence_by_day(archive_scores(Tables(spark, data_dir)))
