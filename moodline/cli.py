@@ -5,18 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+
+from pyspark.errors import AnalysisException
 
 from moodline.catalog import jobs, live_tables
 from moodline.plans.cells import export_cells
 from moodline.plans.landing import replay_landing
-from moodline.plans.store import backfill
+from moodline.plans.store import backfill, rescore
 from moodline.session import build_session
 from moodline.settings import AnalyzerSettings, ProducerSettings, SettingsError
 from moodline.sources.tables import Tables
 from moodline.sources.topics import read_topics, topic_names
 from moodline.sources.word_lists import WordListError, WordLists
+from moodline.storage.manifest import RETENTION, Manifest
 from moodline.storage.sentiment import SentimentTable
 from moodline.streaming.analyzer import Analyzer
 from moodline.streaming.job import BATCH_SECONDS, await_all
@@ -24,6 +28,7 @@ from moodline.streaming.producer import Producer
 
 _LISTS_HELP = "a folder of pos.txt, neg.txt and stop.txt, or a Parquet table of the three lists"
 _DATA_HELP = "the folder that holds tweets.parquet and the other tables"
+_DRAIN_HELP = "stop once the source is read"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,6 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(options)
     except (SettingsError, WordListError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(1, f"{parser.prog}: {error.getMessage()}\n")
 
 
 def _produce(options: argparse.Namespace) -> None:
@@ -62,6 +71,13 @@ def _replay(options: argparse.Namespace) -> None:
     replay_landing(spark, options.landing, options.output, lists, options.days)
 
 
+def _rescore(options: argparse.Namespace) -> None:
+    """Bring the sentiment table in line with new positive and negative lists."""
+    table = _existing_table(options.table)
+    changed = rescore(table, WordLists.load(table.spark, options.word_lists))
+    changed.groupBy("old_sentiment", "sentiment").count().show()
+
+
 def _show(options: argparse.Namespace) -> None:
     """Print the stored results of some tweets, or the first rows of the sentiment table."""
     table = _existing_table(options.table)
@@ -78,10 +94,14 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the sentiment table as few files, and print the paths that it no longer needs."""
-    table = _existing_table(options.table)
-    table.compact()
-    for path in table.unused_paths():
+    """Rewrite the sentiment table as few files, without the results that were replaced."""
+    _existing_table(options.table).compact()
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """Print the paths that a table no longer needs, in the order in which to remove them."""
+    manifest = Manifest(build_session("moodline-table"), options.table)
+    for path in manifest.unused_paths(options.retention):
         print(path)
 
 
@@ -95,11 +115,13 @@ def _live(options: argparse.Namespace) -> None:
     if options.show:
         job.read().show(truncate=60)
         return
+    reader_options = dict(options.reader_options)
     if options.source or options.topics:
+        source = options.source or tables.path(kind.source)
         topics = topic_names(options.topics) if options.topics else None
-        stream = read_topics(tables.spark, options.source or tables.path(kind.source), topics)
+        stream = read_topics(tables.spark, source, topics, options=reader_options)
     else:
-        stream = tables.stream(kind.source)
+        stream = tables.stream(kind.source, reader_options)
     await_all([job.start(stream, None if options.drain else options.interval)])
 
 
@@ -111,7 +133,11 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of input tables, and print or save its result."""
-    result = jobs()[options.job](build_session(f"moodline-{options.job}"), options.data_dir)
+    job, parameters = jobs()[options.job], dict(options.parameters)
+    known = list(inspect.signature(job).parameters)[2:]
+    if not parameters.keys() <= set(known):
+        raise SettingsError(f"the parameters of {options.job} are: {', '.join(known) or 'none'}")
+    result = job(build_session(f"moodline-{options.job}"), options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -125,6 +151,19 @@ def _existing_table(path: str) -> SentimentTable:
     return table
 
 
+def _assignment(argument: str) -> tuple[str, object]:
+    """NAME=VALUE, where the value is read as in a TOML file, or else is a plain string."""
+    name, text = argument.split("=", 1)
+    try:
+        return name, tomllib.loads(f"value = {text}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, text
+
+
+def _hours(argument: str) -> timedelta:
+    return timedelta(hours=float(argument))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -136,21 +175,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
+    def assignments(added: argparse.ArgumentParser, flag: str, dest: str, about: str) -> None:
+        repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+        added.add_argument(flag, dest=dest, type=_assignment, help=about, **repeatable)
+
+    for program in (command("produce", _produce), command("analyze", _analyze)):
+        program.add_argument("settings", nargs="?", help="a TOML file; see moodline/conf")
+        program.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
+
     live = command("live", _live)
     live.add_argument("name", choices=live_tables(), metavar="name", help="see `list --live`")
     live.add_argument("data_dir", help=_DATA_HELP)
     live.add_argument("folder", help="where the table and its checkpoint are kept")
     live.add_argument("--source", help="kafka://host:9092 or a topic folder, to read instead")
     live.add_argument("--topics", help="a comma list of topics; all are read without it")
+    assignments(live, "--option", "reader_options", "for Spark's reader: maxFilesPerTrigger=100")
     live.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
+    live.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
     live.add_argument("--show", action="store_true", help="only print the table's first rows")
 
-    programs = (command("produce", _produce), command("analyze", _analyze))
-    for program in programs:
-        program.add_argument("settings", nargs="?", help="a TOML file; see moodline/conf")
-    for stream in (*programs, live):
-        stream.add_argument("--drain", action="store_true", help="stop once the source is read")
-
     load = command("backfill", _backfill, "archive", "table")
     load.add_argument("--word-lists", help=_LISTS_HELP)
 
@@ -158,13 +201,22 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--word-lists", help=_LISTS_HELP)
     replay.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
+    command("rescore", _rescore, "table").add_argument("word_lists", help=_LISTS_HELP)
     command("show", _show, "table").add_argument("ids", nargs="*", type=int, metavar="tweet_id")
     command("export", _export, "table", "output")
     command("compact", _compact, "table")
-    command("list", _list).add_argument("--live", action="store_true", help="list the live tables")
+    command("unused", _unused, "table").add_argument(
+        "--retention",
+        type=_hours,
+        default=RETENTION,
+        metavar="HOURS",
+        help="longer than any read or write of the table takes; a day by default",
+    )
 
+    command("list", _list).add_argument("--live", action="store_true", help="list the live tables")
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `moodline list`")
     run.add_argument("data_dir", help=_DATA_HELP)
     run.add_argument("--output", help="a new Parquet folder for the result")
+    assignments(run, "--set", "parameters", "a job parameter: holdout_start=2024-03-10T00:00:00Z")
     return parser

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,17 +13,20 @@ class SharedPath:
     """A path that is resolved with the session's Hadoop settings, as Spark's own paths are."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._text = path.rstrip("/")
+        self._java_path = self._java("org.apache.hadoop.fs.Path")
+        self._path = self._java_path(path)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text = f"{self}/{name}"
+        child._path = self._java_path(child._text)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -37,10 +42,15 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._fs.listStatus(self._path)
+        )
+        if not len(paths):
+            return []
+        # As the one string "{a,b,c}" the paths take one call to fetch, instead of several each.
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{joined[1:-1]}".split(f",{folder}/")[1:])
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -51,17 +61,18 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+        draft = self._java_path(f"{self}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            self._fs.delete(draft._path, False)
-            raise FileExistsError(str(self))
+        if self.exists() or not self._fs.rename(draft, self._path):
+            self._fs.delete(draft, False)
+            raise FileExistsError(str(self)) if self.exists() else OSError(f"cannot create {self}")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._jvm, class_name)
 
 
 class ScratchFolder(SharedPath):
@@ -69,7 +80,7 @@ class ScratchFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
-        self.make_folder()
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:

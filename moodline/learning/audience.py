@@ -37,6 +37,6 @@ def segment_authors(shares: DataFrame, segments: int = 5, seed: int = 1) -> Data
     return model.transform(points).drop("features")
 
 
-def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the authors with at least five tweets into five audience segments."""
-    return segment_authors(author_shares(archive_scores(Tables(spark, data_dir))))
+def author_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+    """Sort the authors with at least five tweets into audience segments."""
+    return segment_authors(author_shares(archive_scores(Tables(spark, data_dir))), segments)

@@ -7,6 +7,7 @@ hit. The last lets it learn negation, which the rule misses because negators are
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from moodline.functions.arrays import let
 from moodline.functions.measures import is_positive, label
 from moodline.functions.text import words
-from moodline.learning.gold import is_held_out, with_gold
+from moodline.learning.gold import HOLDOUT_START, is_held_out, with_gold
 from moodline.operators.results import current_tweets
 from moodline.operators.scoring import score
 from moodline.sources.tables import Tables
@@ -128,9 +129,11 @@ def train_and_test(
     return predictions.select("tweet_id", "lexicon_sentiment", "p_positive", "predicted")
 
 
-def learned_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_sentiment_classifier(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
+) -> DataFrame:
     """Learn a classifier from the earlier hand labels, and test it on the later tweets."""
     tables = Tables(spark, data_dir)
     tweets, votes = current_tweets(tables.read("tweets")), tables.read("tweet_labels")
     folder = new_folder(spark, "classifier")
-    return train_and_test(tweets, tables.word_lists, votes, is_held_out(), folder)
+    return train_and_test(tweets, tables.word_lists, votes, is_held_out(holdout_start), folder)

@@ -54,6 +54,8 @@ def forecast_volume(
     )
 
 
-def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, training_start: datetime = TRAINING_START
+) -> DataFrame:
     """Forecast two days of hourly positive and negative volume from the twelve days before."""
-    return forecast_volume(archive_scores(Tables(spark, data_dir)), TRAINING_START)
+    return forecast_volume(archive_scores(Tables(spark, data_dir)), training_start)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.measures import SENTIMENTS, is_negative, is_positive, label, logistic
 from moodline.functions.text import EVERY_TEXT, words_and_marker
-from moodline.learning.gold import is_held_out, with_gold
+from moodline.learning.gold import HOLDOUT_START, is_held_out, with_gold
 from moodline.operators.joins import lookup
 from moodline.operators.results import current_tweets
 from moodline.operators.scoring import with_keywords
@@ -127,14 +128,16 @@ def label_by_emoticons(tweets: DataFrame, lists: WordLists, model_path: str) ->
     )
 
 
-def naive_bayes_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_sentiment(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
+) -> DataFrame:
     """Train a word-count classifier on the earlier hand-labelled tweets, and label the later tweets."""
     tables = Tables(spark, data_dir)
     lists = tables.word_lists
-    tweets = current_tweets(tables.read("tweets"))
-    examples = with_gold(tweets.where(~is_held_out()), tables.read("tweet_labels"))
-    model = NaiveBayes.train(with_keywords(examples, lists), "gold", new_folder(spark, "naive-bayes"))
-    later = with_keywords(tweets.where(is_held_out()), lists)
+    tweets, held_out = current_tweets(tables.read("tweets")), is_held_out(holdout_start)
+    examples = with_keywords(with_gold(tweets.where(~held_out), tables.read("tweet_labels")), lists)
+    model = NaiveBayes.train(examples, "gold", new_folder(spark, "naive-bayes"))
+    later = with_keywords(tweets.where(held_out), lists)
     return model.predict(later, ["tweet_id"]).dropna(subset="predicted")
 
 

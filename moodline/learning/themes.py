@@ -97,6 +97,6 @@ def complaint_themes(results: DataFrame, topics: int = 20, top_words: int = 10)
     )
 
 
-def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> DataFrame:
     """Discover the themes of negative tweets, with the top words and daily volume of each."""
-    return complaint_themes(archive_results(Tables(spark, data_dir)))
+    return complaint_themes(archive_results(Tables(spark, data_dir)), topics)

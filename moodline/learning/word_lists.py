@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.files import SharedPath
 from moodline.functions.measures import is_negative, is_positive
 from moodline.functions.text import words
-from moodline.learning.gold import is_held_out, with_gold
+from moodline.learning.gold import HOLDOUT_START, is_held_out, with_gold
 from moodline.operators.joins import SkewedRows, fits_broadcast, lookup
 from moodline.operators.picking import top_per_group
 from moodline.operators.results import current_tweets
 from moodline.operators.scoring import with_keywords
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import NEG, POS, WordLists
-from moodline.workspace import cached, materialize, new_folder
+from moodline.workspace import Passes, cached, materialize, new_folder
 
 # Examples added to each class of every word, which pull rare words towards no opinion.
 PSEUDO_EXAMPLES = 2
@@ -70,10 +72,10 @@ def propagate_polarity(tweets: DataFrame, lists: WordLists, passes: int = 10) ->
     value = F.coalesce("seed", "positivity")
     tweet_mean = F.avg(value).over(Window.partitionBy("tweet_id"))
     with cached(pairs):
-        by_word = SkewedRows(pairs, "word")
+        by_word, written = SkewedRows(pairs, "word"), Passes()
         valued = pairs.withColumn("positivity", F.lit(0.5))
         for _ in range(passes):
-            values = materialize(
+            values = written.materialize(
                 valued.withColumn("tweet_mean", tweet_mean)
                 .where(F.col("seed").isNull())
                 .groupBy("word")
@@ -83,10 +85,12 @@ def propagate_polarity(tweets: DataFrame, lists: WordLists, passes: int = 10) ->
     return values
 
 
-def learned_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_word_lists(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
+) -> DataFrame:
     """Learn positive and negative lists from the hand labels, in the form that the analyzer loads."""
     tables = Tables(spark, data_dir)
-    earlier = current_tweets(tables.read("tweets")).where(~is_held_out())
+    earlier = current_tweets(tables.read("tweets")).where(~is_held_out(holdout_start))
     examples = with_keywords(with_gold(earlier, tables.read("tweet_labels")), tables.word_lists)
     chosen = learn_lists(examples)
     write_list_files(chosen, new_folder(spark, "learned-lists"))

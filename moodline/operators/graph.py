@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.operators.joins import SkewedRows, fits_broadcast, lookup
-from moodline.workspace import materialize
+from moodline.workspace import Passes, materialize
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -53,11 +53,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). They never add edges, and shorten long chains geometrically.
     """
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    downward = materialize(downward.where(F.col("node") != F.col("other")).distinct())
+    passes = Passes()
+    downward = passes.materialize(downward.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(downward):
         # The tables of least neighbours have at most two rows for each of these edges.
         small = fits_broadcast(downward)
-        downward = materialize(_small_star(_large_star(downward, small), small))
+        downward = passes.materialize(_small_star(_large_star(downward, small), small))
     centres = downward.select("other").distinct().select("other", "other")
     return downward.union(centres).toDF("node", "component")
 
@@ -108,20 +109,21 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 8e-4)
     amount, rank = F.col("amount"), F.col("rank")
 
     first = flows.groupBy("target").agg(F.sum("part")).toDF("source", "amount")
-    receivers = materialize(first.withColumn("rank", 1 + amount))
+    passes = Passes()
+    receivers = passes.materialize(first.withColumn("rank", 1 + amount))
     small = fits_broadcast(receivers)
     # Most links start at a node that receives nothing, and carry nothing after the first pass.
     onward = SkewedRows(flows, "source").join(receivers.select("source"), "left_semi", small)
     by_source = SkewedRows(materialize(onward), "source")
 
-    passes = 1
-    while not receivers.where(amount > _negligible(rank, passes, tolerance)).isEmpty():
+    pass_no = 1
+    while not receivers.where(amount > _negligible(rank, pass_no, tolerance)).isEmpty():
         moved = amount * F.col("part")
         sent = by_source.join(receivers, "inner", small).select("target", moved, moved)
         kept = receivers.withColumn("amount", F.lit(0.0))
         summed = kept.union(sent).groupBy("source").sum("amount", "rank")
-        receivers = materialize(summed.toDF(*receivers.columns))
-        passes += 1
+        receivers = passes.materialize(summed.toDF(*receivers.columns))
+        pass_no += 1
 
     nodes = receivers.select("source", rank).union(totals.select("source", F.lit(1.0)))
     ranks = materialize(nodes.groupBy("source").max("rank").toDF("node", "rank"))

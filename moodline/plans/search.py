@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.arrays import value_counts
 from moodline.functions.text import normalize, words
-from moodline.operators.joins import lookup
+from moodline.operators.joins import among_few, lookup
 from moodline.operators.picking import top_per_group
 from moodline.plans.archive import archive_results
 from moodline.sources.tables import Tables
@@ -17,9 +17,6 @@ from moodline.workspace import materialize, new_folder
 
 POSTING_SCHEMA = "tweet_id bigint, sentiment string, word string, occurrences int"
 
-# Up to this many search words are pushed into the scan of the index as a filter.
-PUSHDOWN_WORDS = 500
-
 
 @dataclass(frozen=True)
 class KeywordIndex:
@@ -59,8 +56,7 @@ class KeywordIndex:
 
     def _postings(self, wanted: DataFrame) -> DataFrame:
         postings = self.spark.read.schema(POSTING_SCHEMA).parquet(self.path)
-        head = [row.word for row in wanted.select("word").take(PUSHDOWN_WORDS + 1)]
-        return postings.where(F.col("word").isin(head)) if len(head) <= PUSHDOWN_WORDS else postings
+        return postings.where(among_few(wanted, "word"))
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:

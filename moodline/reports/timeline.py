@@ -183,7 +183,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_score_quantiles(archive_scores(Tables(spark, data_dir)))
 
 
-def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_sentiment_share(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Estimate each day's positive share, with a margin of error, from a tenth of the tweets."""
     tables = Tables(spark, data_dir)
-    return sampled_share(tables.read("tweets"), tables.word_lists)
+    return sampled_share(tables.read("tweets"), tables.word_lists, fraction)

@@ -54,8 +54,8 @@ class Tables:
         """`read` for jobs that parse or score before their first shuffle; see `spread_if_small`."""
         return spread_if_small(self.read(name), self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(name), SCHEMAS[name])
+    def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        return stream_parquet(self.spark, self.path(name), SCHEMAS[name], options)
 
     @cached_property
     def word_lists(self) -> WordLists:

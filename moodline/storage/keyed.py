@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.operators.picking import last_per_key
-from moodline.storage.segments import Batch, Segment, SegmentedTable
+from moodline.storage.manifest import Batch, Segment
+from moodline.storage.segments import SegmentedTable
 
 # A segment that is this many times larger than all others together is not merged as a whole.
 BULK_RATIO = 10
@@ -36,7 +37,8 @@ class UpsertTable(SegmentedTable):
         """Insert or replace rows. `unique` promises that no key occurs twice among them."""
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        self.append(rows.withColumn("write_no", F.lit(self._newest_commit().number)), batch, unique)
+        write_no = F.lit(self.manifest.newest().number)
+        self.append(rows.withColumn("write_no", write_no), batch, unique)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, (*self.version, "write_no"))

@@ -1,60 +1,37 @@
-"""A Parquet table to which `foreachBatch` can write exactly once.
+"""A Parquet table to which `foreachBatch` can write exactly once; see `storage.manifest`.
 
-Every write goes to a new folder, a segment, and counts only once a small numbered commit file lists
-it. So readers never see half a write, a retried batch is recognised, and a compaction that dies
-changes nothing. Nothing is overwritten or deleted; `unused_paths` tells what may be cleared away.
+Nothing is overwritten or deleted. `Manifest.unused_paths` tells what may be cleared away.
 """
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.files import SharedPath
+from moodline.storage.manifest import Batch, Manifest, Segment, new_segment_folder
 
 # A stream merges its segments whenever this many have been merged equally often. Their number, and
 # how often a row is rewritten, then grow only with the logarithm of the number of batches.
 MERGE_FAN_IN = 16
 
 
-class Batch(NamedTuple):
-    """One micro-batch of one stream."""
-
-    stream: str
-    number: int
-
-
-class Segment(NamedTuple):
-    """The folder of one write. `size` is in bytes; `merges` counts how often it was rewritten."""
-
-    folder: str
-    size: int
-    merges: int = 0
-    part: str | None = None
-
-
-class _Commit(NamedTuple):
-    number: int
-    segments: list[Segment]
-    last_batches: dict[str, int]
-
-
 class SegmentedTable:
-    """An append-only table. Subclasses say in `merge` how rows of different writes combine."""
+    """An append-only table. Subclasses say in `merge` how rows of different writes combine.
+
+    The schema's first column should be the one by which rows are looked up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._commits = SharedPath(spark, f"{path}/commits")
-        self._last_seen = _Commit(0, [], {})
+        self.manifest = Manifest(spark, path)
+        self._folder = SharedPath(spark, path)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -86,7 +63,7 @@ class SegmentedTable:
         if self.holds(batch):
             return
         rows = self._conform(rows)
-        self._commit([self._write(rows if merged else self.merge(rows))], [], batch)
+        self.manifest.commit([self._write(rows if merged else self.merge(rows))], [], batch)
         if batch is not None:
             self._merge_small_segments()
 
@@ -98,7 +75,7 @@ class SegmentedTable:
             return
         old = self.segments() if segments is None else segments
         merges = max((segment.merges + 1 for segment in old), default=0)
-        self._commit([self._write(self._conform(rows), merges)], old, batch)
+        self.manifest.commit([self._write(self._conform(rows), merges)], old, batch)
 
     def replace_parts(
         self, rows: DataFrame, part: Column, parts: Iterable[str] | None = None
@@ -106,51 +83,39 @@ class SegmentedTable:
         """Write a segment for each value of `part`, in the place of the named `parts` or of all."""
         named = None if parts is None else set(parts)
         old = [segment for segment in self.segments() if named is None or segment.part in named]
-        folder = _new_segment_folder()
-        labelled = rows.select(*self._columns(), part.cast("string").alias("part"))
+        folder = new_segment_folder()
+        labelled = self._conform(rows.withColumn("part", part.cast("string")), "part")
         labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         new = [
             self._segment(f"{folder}/{name}", part=name.removeprefix("part="))
-            for name in SharedPath(self.spark, f"{self.path}/{folder}").names()
+            for name in (self._folder / folder).names()
             if name.startswith("part=")
         ]
-        self._commit(new, old)
+        self.manifest.commit(new, old)
 
     def compact(self, segments: Sequence[Segment] | None = None) -> None:
-        """Rewrite those segments, or all, as one with few files. Readers get the same rows."""
+        """Rewrite those segments, or all, as one with few files. Readers get the same rows.
+
+        Each file is sorted by the first column, so that `read_matching` can skip most of it.
+        """
         old = self.segments() if segments is None else segments
         if len(old) > 1:
-            self.replace(self._current(old).hint("rebalance"), old)
+            even_files = self._current(old).hint("rebalance")
+            self.replace(even_files.sortWithinPartitions(self.schema.names[0]), old)
 
     def segments(self) -> list[Segment]:
-        return self._newest_commit().segments
+        return self.manifest.newest().segments
 
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         """The rows of those segments as they were written, not merged."""
         if not segments:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"NULL AS `{name}`" for name in self.schema.names)
+            return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
         folders = (f"{self.path}/{segment.folder}" for segment in segments)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def holds(self, batch: Batch | None) -> bool:
-        if batch is None:
-            return False
-        return batch.number <= self._newest_commit().last_batches.get(batch.stream, -1)
-
-    def unused_paths(self) -> list[str]:
-        """Older commit files, then the folders that the newest does not list.
-
-        They can be cleared away, in this order, once no read or write that began earlier is running.
-        """
-        commit = self._newest_commit()
-        data = SharedPath(self.spark, f"{self.path}/data")
-        used = {segment.folder.split("/")[1] for segment in commit.segments}
-        older = [number for number in self._commit_numbers() if number < commit.number]
-        return [
-            *(str(self._commit_file(number)) for number in older),
-            *(f"{data}/{name}" for name in data.names() if name not in used),
-        ]
+        return batch is not None and self.manifest.holds(batch)
 
     def _current(self, segments: Sequence[Segment]) -> DataFrame:
         """The merged rows of those segments. A single one was merged when it was written."""
@@ -160,19 +125,17 @@ class SegmentedTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self.schema]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns())
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        casts = (f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in self.schema)
+        return rows.selectExpr(*casts, *extra)
 
     def _write(self, rows: DataFrame, merges: int = 0) -> Segment:
-        folder = _new_segment_folder()
+        folder = new_segment_folder()
         rows.write.parquet(f"{self.path}/{folder}")
         return self._segment(folder, merges)
 
     def _segment(self, folder: str, merges: int = 0, part: str | None = None) -> Segment:
-        return Segment(folder, SharedPath(self.spark, f"{self.path}/{folder}").size(), merges, part)
+        return Segment(folder, (self._folder / folder).size(), merges, part)
 
     def _merge_small_segments(self) -> None:
         by_merges = defaultdict(list)
@@ -182,44 +145,3 @@ class SegmentedTable:
         for peers in by_merges.values():
             if len(peers) >= MERGE_FAN_IN:
                 self.compact(peers)
-
-    def _commit_file(self, number: int) -> SharedPath:
-        return self._commits / f"{number:012d}.json"
-
-    def _commit_numbers(self) -> list[int]:
-        names = (name for name in self._commits.names() if name.endswith(".json"))
-        return [int(name.removesuffix(".json")) for name in names]
-
-    def _newest_commit(self) -> _Commit:
-        number = self._last_seen.number
-        if not self._commit_file(number).exists():
-            number = max(self._commit_numbers(), default=0)
-        while self._commit_file(number + 1).exists():
-            number += 1
-        if number != self._last_seen.number:
-            content = json.loads(self._commit_file(number).read_text())
-            segments = [Segment(**segment) for segment in content["segments"]]
-            self._last_seen = _Commit(number, segments, content["last_batches"])
-        return self._last_seen
-
-    def _commit(
-        self, new: Sequence[Segment], old: Sequence[Segment], batch: Batch | None = None
-    ) -> None:
-        while True:
-            current = self._newest_commit()
-            if not set(old) <= set(current.segments):
-                raise RuntimeError(f"another writer has replaced the same part of {self.path}")
-            kept = [segment for segment in current.segments if segment not in old]
-            content = {
-                "segments": [segment._asdict() for segment in (*kept, *new)],
-                "last_batches": current.last_batches | dict([batch] if batch else []),
-            }
-            try:
-                self._commit_file(current.number + 1).create_text(json.dumps(content))
-                return
-            except FileExistsError:
-                continue
-
-
-def _new_segment_folder() -> str:
-    return f"data/{uuid4().hex}"

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import HOUR, period_no
+from moodline.operators.joins import among_few
 from moodline.operators.picking import last_per_key
 from moodline.operators.scoring import RESULT_COLUMNS
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.storage.keyed import UpsertTable
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 
 RESULT_SCHEMA = """
     tweet_id bigint, tweet_text string, tweet_keywords string,
@@ -61,7 +63,8 @@ class SentimentTable(UpsertTable):
 
         The table is narrowed to the requested ids first, so a short list does not shuffle it.
         """
-        stored = self.read_matching(requests, "tweet_id").select(*RESULT_COLUMNS)
+        requested = among_few(requests, "tweet_id")
+        stored = self.read_matching(requests, "tweet_id", requested).select(*RESULT_COLUMNS)
         answers = requests.select("tweet_id").distinct().join(stored, "tweet_id", "left")
         return answers.withColumn("found", F.col("sentiment").isNotNull())
 

@@ -16,7 +16,7 @@ from moodline.settings import BY_ARRIVAL, AnalyzerSettings
 from moodline.sources.tables import Tables
 from moodline.sources.topics import ARRIVAL_ORDER, EARLIEST, LATEST, is_kafka, read_topics, topic_names
 from moodline.sources.word_lists import WordLists
-from moodline.storage.segments import Batch
+from moodline.storage.manifest import Batch
 from moodline.storage.sentiment import Quarantine, ResultLog, SentimentTable
 from moodline.streaming.job import StreamJob, await_all, skip_backlog
 from moodline.workspace import cached, new_folder

@@ -15,7 +15,8 @@ from moodline.operators.scoring import scorable
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import UpsertTable
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.streaming.new_tweets import NewTweetsJob
 from moodline.workspace import materialize
 

@@ -19,7 +19,8 @@ from moodline.sources.tables import Tables
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.storage.sentiment import RESULT_SCHEMA
 from moodline.streaming.analyzer import PREVIEW_ROWS
 from moodline.streaming.job import BATCH_SECONDS, LiveTable

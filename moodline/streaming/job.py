@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline.files import SharedPath
 from moodline.sources.tables import Tables
-from moodline.storage.segments import Batch
+from moodline.storage.manifest import Batch
 from moodline.workspace import new_folder, scratch_scope
 
 # The analyzer's batch interval, by which the per-batch tables also group arrival times.

@@ -11,7 +11,8 @@ from moodline.operators.scoring import score
 from moodline.operators.statuses import accepted
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.streaming.job import LiveTable
 from moodline.workspace import cached
 

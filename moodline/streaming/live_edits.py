@@ -9,7 +9,8 @@ from moodline.operators.statuses import accepted
 from moodline.sources.tables import SCHEMAS, Tables
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.sources.word_lists import WordLists
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.storage.sentiment import POSITION_SCHEMA
 from moodline.streaming.job import LiveTable
 

@@ -24,7 +24,8 @@ from moodline.sources.tables import Tables
 from moodline.sources.topics import POSITION
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.storage.sentiment import POSITION_SCHEMA, SentimentTable
 from moodline.streaming.job import LiveTable
 from moodline.workspace import materialize

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodline.operators.picking import first_deliveries
 from moodline.operators.scoring import label_if_english
 from moodline.sources.word_lists import WordLists
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.streaming.job import LiveTable
 from moodline.workspace import materialize
 

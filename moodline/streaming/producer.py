@@ -19,6 +19,9 @@ from moodline.workspace import new_folder
 
 DISPLAY_SCHEMA = "line_no bigint, display string"
 
+# The most lines of one batch that are fetched for the console.
+CONSOLE_LINES = 10_000
+
 
 def to_messages(feed: DataFrame, terms: TrackTerms, topic: str) -> DataFrame:
     """One message without a key for each tracked status, holding the line unchanged.
@@ -84,8 +87,15 @@ class Producer:
 
 
 def _print_lines(lines: DataFrame, batch_number: int) -> None:
-    for line in lines.toLocalIterator():
-        print(line.display)
+    """Print a batch. One that is too long for a console is written to a log by the executors."""
+    head = lines.take(CONSOLE_LINES + 1)
+    if len(head) <= CONSOLE_LINES:
+        for line in head:
+            print(line.display)
+    else:
+        log = new_folder(lines.sparkSession, "display-log")
+        lines.write.parquet(log)
+        print(f"Batch {batch_number} has over {CONSOLE_LINES} lines. They are all in {log}")
 
 
 def feed_settings(spark: SparkSession, data_dir: str, **overrides: object) -> ProducerSettings:

@@ -15,7 +15,7 @@ from moodline.operators.statuses import HASHTAGS, accepted, hashtags
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable, UpsertTable
-from moodline.storage.segments import Batch
+from moodline.storage.manifest import Batch
 from moodline.streaming.job import LiveTable
 from moodline.workspace import materialize
 

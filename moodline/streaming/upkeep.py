@@ -15,7 +15,7 @@ from moodline.sources.tables import Tables
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
-from moodline.storage.segments import Batch
+from moodline.storage.manifest import Batch
 from moodline.storage.sentiment import SentimentTable
 from moodline.streaming.job import LiveTable
 from moodline.workspace import cached

@@ -15,7 +15,8 @@ from moodline.sources.topics import ARRIVAL_ORDER, read_topics, topic_names
 from moodline.sources.track_terms import TrackTerms
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable, UpsertTable
-from moodline.storage.segments import Batch, SegmentedTable
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
 from moodline.storage.sentiment import POSITION_SCHEMA
 from moodline.streaming.job import BATCH_SECONDS, LiveTable
 from moodline.workspace import cached, new_folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline.files import ScratchFolder
 
+_log = logging.getLogger(__name__)
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,7 +31,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the outputs of a job that was given no target."""
-    return f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
+    folder = f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
+    _log.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,13 +42,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint,
     Parquet lets later steps prune columns and shows the optimizer the true size.
     """
-    spark = rows.sparkSession
+    return _write_through(rows, _new_scratch_folder(rows.sparkSession))
+
+
+class Passes:
+    """`materialize` for a loop in which each pass replaces the last, so that only one is kept."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write the next pass. The table of the previous one can no longer be read afterwards."""
+        previous, self._folder = self._folder, _new_scratch_folder(rows.sparkSession)
+        table = _write_through(rows, self._folder)
+        if previous is not None:
+            previous.discard()
+        return table
+
+
+def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, shared_root(spark))
     scope = _scope.get()
     if scope is not None:
         scope.append(folder)
+    return folder
+
+
+def _write_through(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager

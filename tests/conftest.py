@@ -30,6 +30,10 @@ settings.load_profile("spark")
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    # Many short queries end before the JVM's optimizing compiler could pay for itself.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC and off the full hour, to expose any result that depends on the time zone.
     "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -17,7 +17,7 @@ from moodline.plans.store import backfill, rescore, revise_lists
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.storage.sentiment import RESULT_SCHEMA, ResultLog, SentimentTable
 from tests import awkward, plain
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import START, add_rows, at, edit, frame, line, message, status, tweet
 
 HOUR = 3_600
@@ -67,6 +67,16 @@ def test_lookup_in_an_empty_table(spark, tmp_path):
     assert_same_rows(answers, [(1, *[None] * 5, False)])
 
 
+def test_a_short_list_of_ids_reaches_the_scan(spark, lists, tmp_path):
+    archive = add_rows(tmp_path, "tweets", [tweet(n, "bad") for n in range(9)])
+    table = backfill(spark, archive, lists, f"{tmp_path}/table")
+
+    answers = table.lookup(frame(spark, "tweets", [tweet(1), tweet(70)]))
+
+    assert_same_rows(answers.select("tweet_id", "sentiment"), [(1, "negative"), (70, None)])
+    assert "In(tweet_id, [1,70])" in physical_plan(answers)
+
+
 def test_cells_round_trip_by_their_newest_version(spark, lists, tmp_path):
     texts = {-1: "", 2**63 - 1: "the is", 3: "Égood ☕ bad\n", 4: "good bad bad"}
     messages = [message(n, status(*pair)) for n, pair in enumerate([(4, "older"), *texts.items()])]
@@ -142,7 +152,7 @@ def test_an_interrupted_compaction_leaves_the_log_complete(spark, log, monkeypat
         raise OSError("made-up crash after the new files were written")
 
     before = log.read().select(*RESULT_COLUMNS).collect()
-    monkeypatch.setattr(log, "_commit", crash)
+    monkeypatch.setattr(log.manifest, "commit", crash)
 
     with pytest.raises(OSError):
         log.drop_superseded(at(3 * HOUR))

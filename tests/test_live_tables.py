@@ -67,7 +67,7 @@ def crashing(job: LiveTable, monkeypatch: pytest.MonkeyPatch) -> LiveTable:
 
     for table in vars(job).values():
         if isinstance(table, SegmentedTable):
-            monkeypatch.setattr(table, "_commit", then_crash(table._commit))
+            monkeypatch.setattr(table.manifest, "commit", then_crash(table.manifest.commit))
     return job
 
 

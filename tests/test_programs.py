@@ -141,6 +141,18 @@ def test_by_default_the_producer_prints_and_publishes_nothing(spark, producing,
     assert not (tmp_path / "published").exists()
 
 
+def test_a_batch_too_long_for_the_console_is_logged_whole(
+    spark, producing, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr("moodline.streaming.producer.CONSOLE_LINES", 2)
+    land(tmp_path, "a", *(status(n, f"coffee {n}") for n in (1, 2, 3)))
+
+    Producer(spark, producing).run(drain=True)
+
+    log = capsys.readouterr().out.split()[-1]
+    assert_same_rows(spark.read.parquet(log), [(n, f"null: coffee {n}") for n in (1, 2, 3)])
+
+
 def test_the_producer_stops_on_a_source_error(spark, producing, tmp_path):
     land(tmp_path, "a", "made up: this is no Parquet file")
     settings = replace(producing, source_format="parquet", publish=True)
@@ -251,3 +263,33 @@ def test_command_line_resumes_a_live_table(spark, tmp_path, monkeypatch, capsys)
     assert "trending_hashtags" in printed
     with pytest.raises(SystemExit):
         main(["live", "author_sessions", *command[2:], "--topics", "b"])
+
+
+def test_command_line_rescores_and_tells_what_is_unused(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("moodline.cli.build_session", lambda *arguments: spark)
+    table = f"{tmp_path}/table"
+    main(["backfill", add_rows(tmp_path, "tweets", [tweet(1, "meh")]), table])
+    added = {"word": "meh", "polarity": "neg", "line_no": 0}
+
+    main(["rescore", table, add_rows(tmp_path, "lexicon", [*lexicon(), added])])
+    assert_same_rows(SentimentTable(spark, table).results().select("sentiment"), [("negative",)])
+
+    capsys.readouterr()
+    main(["unused", table])
+    main(["unused", table, "--retention", "0"])
+    assert capsys.readouterr().out.split() == [f"{table}/commits/{1:012d}.json"]
+
+
+def test_command_line_passes_parameters_and_explains_mistakes(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("moodline.cli.build_session", lambda *arguments: spark)
+    command = ["run", "sampled_sentiment_share", str(tmp_path), "--output", f"{tmp_path}/out"]
+    for mistake, complaint in (([], "does not exist"), (["--set", "part=1"], "are: fraction")):
+        with pytest.raises(SystemExit):
+            main([*command, *mistake])
+        assert complaint in capsys.readouterr().err
+    add_rows(tmp_path, "lexicon", lexicon())
+    add_rows(tmp_path, "tweets", [tweet(n) for n in range(20)])
+
+    main([*command, "--set", "fraction=1.0"])
+
+    assert spark.read.parquet(f"{tmp_path}/out").first().sampled == 20

@@ -1,16 +1,21 @@
 """Tables that take each batch once, and the scratch space of jobs."""
 
+from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodline.storage import segments
+from moodline.files import SharedPath
+from moodline.storage import manifest, segments
 from moodline.storage.keyed import TotalsTable, UpsertTable
-from moodline.storage.segments import Batch, SegmentedTable
-from moodline.workspace import materialize, new_folder, scratch_scope
+from moodline.storage.manifest import Batch
+from moodline.storage.segments import SegmentedTable
+from moodline.workspace import Passes, materialize, new_folder, scratch_scope
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import frame
 
@@ -75,12 +80,44 @@ def test_compaction_changes_no_rows_and_frees_the_old_files(table):
     table.compact()
 
     assert_same_rows(table.read(), rows)
-    unused = table.unused_paths()
+    unused = table.manifest.unused_paths(retention=timedelta(0))
     assert {f"{table.path}/{folder}" for folder in old_folders} <= set(unused)
     (file,) = table.read().inputFiles()
     assert not any(path in file for path in unused)
 
 
+def test_recent_readers_and_writers_keep_their_files(table, monkeypatch):
+    def at_hour(hour):
+        monkeypatch.setattr(manifest, "time", SimpleNamespace(time=lambda: hour * 3600))
+
+    def unfinished_write():
+        folder = Path(table.path, manifest.new_segment_folder())
+        folder.mkdir()
+        return str(folder)
+
+    at_hour(1)
+    upsert(table, (1, 1, "x"))
+    upsert(table, (1, 2, "y"))
+    abandoned = unfinished_write()
+    Path(table.path, "data", "not-a-segment").mkdir()
+    assert table.manifest.unused_paths() == []
+    at_hour(30)
+    table.compact()
+    unfinished_write()
+
+    assert table.manifest.unused_paths() == [f"{table.path}/commits/{1:012d}.json", abandoned]
+
+
+def test_compacted_files_are_sorted_by_key(table):
+    for first in range(3):
+        upsert(table, *((key, 1, "x") for key in range(first, 300, 3)))
+
+    table.compact()
+
+    (file,) = table.read().inputFiles()
+    assert pq.read_table(urlparse(file).path)["key"].to_pylist() == list(range(300))
+
+
 def test_a_stream_keeps_its_segments_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(segments, "MERGE_FAN_IN", 2)
     log = SegmentedTable(spark, str(tmp_path), "id bigint")
@@ -126,6 +163,21 @@ def test_reading_some_keys_pushes_their_range_into_the_scan(spark, table):
     assert "GreaterThanOrEqual(key,3), LessThanOrEqual(key,5)" in physical_plan(matching)
 
 
+def test_names_in_a_folder_are_listed_verbatim(spark, tmp_path):
+    folder, names = SharedPath(spark, f"{tmp_path}/a, b/"), ["x, y", "z", "{z}"]
+    assert folder.names() == []
+    (tmp_path / "a, b").mkdir()
+    assert folder.names() == []
+
+    for name in names:
+        (folder / name).create_text(name)
+
+    assert folder.names() == names
+    with pytest.raises(FileExistsError):
+        (folder / "z").create_text("again")
+    assert folder.names() == names and (folder / "z").read_text() == "z"
+
+
 def test_working_tables_go_to_the_sessions_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     folder = new_folder(spark, "output")
@@ -141,3 +193,12 @@ def test_scratch_tables_last_as_long_as_their_scope(spark):
 
     assert not any(Path(urlparse(file).path).exists() for file in scoped.inputFiles())
     assert kept.count() == 3
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes()
+    first = passes.materialize(spark.range(3))
+    second = passes.materialize(first.select((F.col("id") + 1).alias("id")))
+
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles())
+    assert_same_rows(second, spark.range(1, 4))
