@@ -48,13 +48,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _produce(options: argparse.Namespace) -> None:
     """Read the raw feed as a stream, and show or publish the statuses that match a keyword."""
-    settings = ProducerSettings.load(options.settings)
+    settings = ProducerSettings.load(options.settings, **dict(options.overrides))
     Producer(build_session(settings.app_name, settings.master), settings).run(options.drain)
 
 
 def _analyze(options: argparse.Namespace) -> None:
     """Read the topics as a stream, score the English statuses, and print or store the results."""
-    settings = AnalyzerSettings.load(options.settings)
+    settings = AnalyzerSettings.load(options.settings, **dict(options.overrides))
     Analyzer(build_session(settings.app_name, settings.master), settings).run(options.drain)
 
 
@@ -181,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for program in (command("produce", _produce), command("analyze", _analyze)):
         program.add_argument("settings", nargs="?", help="a TOML file; see moodline/conf")
+        assignments(program, "--set", "overrides", "a setting in place of the file's")
         program.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
 
     live = command("live", _live)
