@@ -7,12 +7,12 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 
 from moodline.catalog import jobs, live_tables
-from moodline.plans.cells import export_cells
+from moodline.plans.cells import export_cells, read_dump
 from moodline.plans.landing import replay_landing
 from moodline.plans.store import backfill, rescore
 from moodline.session import build_session
@@ -21,7 +21,7 @@ from moodline.sources.tables import Tables
 from moodline.sources.topics import read_topics, topic_names
 from moodline.sources.word_lists import WordListError, WordLists
 from moodline.storage.manifest import RETENTION, Manifest
-from moodline.storage.sentiment import SentimentTable
+from moodline.storage.sentiment import ResultLog, SentimentTable
 from moodline.streaming.analyzer import Analyzer
 from moodline.streaming.job import BATCH_SECONDS, await_all
 from moodline.streaming.producer import Producer
@@ -93,11 +93,24 @@ def _export(options: argparse.Namespace) -> None:
     export_cells(_existing_table(options.table).results(), options.output)
 
 
+def _decode(options: argparse.Namespace) -> None:
+    """Read a dump of versioned wide-column cells back into a Parquet table of results."""
+    read_dump(build_session("moodline-decode"), options.dump).write.parquet(options.output)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the sentiment table as few files, without the results that were replaced."""
     _existing_table(options.table).compact()
 
 
+def _compact_log(options: argparse.Namespace) -> None:
+    """Of the results that the log holds from before some time, keep only each tweet's last."""
+    log = ResultLog(build_session("moodline-table"), options.log)
+    if not log.segments():
+        raise FileNotFoundError(f"there is no result log at {options.log}")
+    log.drop_superseded(options.before)
+
+
 def _unused(options: argparse.Namespace) -> None:
     """Print the paths that a table no longer needs, in the order in which to remove them."""
     manifest = Manifest(build_session("moodline-table"), options.table)
@@ -160,6 +173,11 @@ def _assignment(argument: str) -> tuple[str, object]:
         return name, text
 
 
+def _instant(argument: str) -> datetime:
+    time = datetime.fromisoformat(argument)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _hours(argument: str) -> timedelta:
     return timedelta(hours=float(argument))
 
@@ -205,7 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     command("rescore", _rescore, "table").add_argument("word_lists", help=_LISTS_HELP)
     command("show", _show, "table").add_argument("ids", nargs="*", type=int, metavar="tweet_id")
     command("export", _export, "table", "output")
+    command("decode", _decode, "dump", "output")
     command("compact", _compact, "table")
+    command("compact-log", _compact_log, "log").add_argument(
+        "before", type=_instant, help="an ISO date or time, in UTC unless it says otherwise"
+    )
     command("unused", _unused, "table").add_argument(
         "--retention",
         type=_hours,

@@ -20,7 +20,8 @@ def once(value: Column) -> Column:
 
 def record(**fields: Column) -> Column:
     """A struct with those fields. Unlike aliases in `F.struct`, the names hold inside a lambda."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    parts = (part for name, value in fields.items() for part in (F.lit(name), value))
+    return F.named_struct(*parts)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -28,7 +28,7 @@ def author_shares(scores: DataFrame, min_tweets: int = 5) -> DataFrame:
 
 
 def segment_authors(shares: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add each author's k-means `segment`. The shares have one scale already, and are not rescaled."""
+    """Add each author's k-means `segment`. The shares have one scale, and are not rescaled."""
     authors = materialize(shares)
     if authors.isEmpty():
         return authors.withColumn("segment", F.lit(0))

@@ -31,11 +31,12 @@ class Calibration:
     def fit(cls, labelled: DataFrame) -> Calibration | None:
         """Minimise the summed log loss plus half the squared weights; None if a class is missing.
 
-        Scores are ratios of small integers, so the optimizer iterates over few distinct, weighted rows.
+        Scores are ratios of small integers, so the optimizer sees few distinct, weighted rows.
         """
         points = materialize(
             labelled.where(F.col("n_tokens") > 0)
-            .groupBy("positive_score", "negative_score", is_positive("gold").cast("double").alias("label"))
+            .withColumn("label", is_positive("gold").cast("double"))
+            .groupBy("positive_score", "negative_score", "label")
             .count()
         )
         classes, examples = points.select(F.count_distinct("label"), F.sum("count")).first()

@@ -49,7 +49,8 @@ def features() -> Column:
         )
 
     signs = F.regexp_extract_all("tweet_text", F.lit(_SIGNS), 0)
-    return F.concat(F.array_union(words("tweet_keywords"), signs), let(words("clean_text"), all_hits))
+    keywords_and_signs = F.array_union(words("tweet_keywords"), signs)
+    return F.concat(keywords_and_signs, let(words("clean_text"), all_hits))
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ class SentimentClassifier:
         regression = LogisticRegression(
             regParam=penalty / total, standardization=False, maxIter=40, tol=1e-4
         )
-        training = hashing.transform(examples).withColumn("label", is_positive("gold").cast("double"))
+        labelled = examples.withColumn("label", is_positive("gold").cast("double"))
+        training = hashing.transform(labelled)
         return cls(PipelineModel([hashing, regression.fit(training)]))
 
     @classmethod
@@ -88,10 +90,14 @@ class SentimentClassifier:
 
 def accuracies(predictions: DataFrame) -> DataFrame:
     """How often the model and the word lists agree with `gold`, where there is one."""
+
+    def accuracy(column: str) -> Column:
+        return F.avg((F.col(column) == F.col("gold")).cast("int"))
+
     return predictions.dropna(subset="gold").select(
         F.count("*").alias("labelled_tweets"),
-        F.avg((F.col("predicted") == F.col("gold")).cast("int")).alias("model_accuracy"),
-        F.avg((F.col("lexicon_sentiment") == F.col("gold")).cast("int")).alias("word_list_accuracy"),
+        accuracy("predicted").alias("model_accuracy"),
+        accuracy("lexicon_sentiment").alias("word_list_accuracy"),
     )
 
 

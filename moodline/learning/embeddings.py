@@ -1,4 +1,4 @@
-"""Word vectors, and the unlisted words that lie close to listed ones, such as slang and misspellings.
+"""Word vectors, and the unlisted words close to listed ones, such as slang and misspellings.
 
 A word is described by its pointwise mutual information with the most common words near it, reduced
 to its principal directions (Levy and Goldberg, 2014). Unlike MLlib's Word2Vec, this never holds the
@@ -70,11 +70,15 @@ def _context_profiles(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     by_word = (
         pairs.join(F.broadcast(shares), "context")
         .groupBy("word")
-        .agg(F.collect_list(F.struct("context", "count", "share")).alias("seen"), F.sum("count").alias("n"))
+        .agg(
+            F.collect_list(F.struct("context", "count", "share")).alias("seen"),
+            F.sum("count").alias("n"),
+        )
     )
     # One added to the seen and to the expected count keeps a single meeting from looking strong.
     strengths = F.transform(
-        "seen", lambda s: F.greatest(F.log((s["count"] + 1) / (F.col("n") * s["share"] + 1)), F.lit(0.0))
+        "seen",
+        lambda s: F.greatest(F.log((s["count"] + 1) / (F.col("n") * s["share"] + 1)), F.lit(0.0)),
     )
     return by_word.join(vocabulary, "word").select(
         "word", "occurrences", F.col("seen.context").alias("contexts"), strengths.alias("strengths")
@@ -87,7 +91,8 @@ def _matrix_reader(width: int) -> Callable[[pd.DataFrame], np.ndarray]:
     def as_matrix(profiles: pd.DataFrame) -> np.ndarray:
         matrix = np.zeros((len(profiles), width))
         rows = np.repeat(np.arange(len(profiles)), profiles["contexts"].map(len))
-        matrix[rows, np.concatenate(profiles["contexts"].values)] = np.concatenate(profiles["strengths"].values)
+        columns = np.concatenate(profiles["contexts"].values)
+        matrix[rows, columns] = np.concatenate(profiles["strengths"].values)
         return matrix
 
     return as_matrix
@@ -96,7 +101,7 @@ def _matrix_reader(width: int) -> Callable[[pd.DataFrame], np.ndarray]:
 def _principal_directions(
     profiles: DataFrame, as_matrix: Callable[[pd.DataFrame], np.ndarray], dimensions: int
 ) -> np.ndarray:
-    """The leading eigenvectors of the profiles' Gram matrix, whose size is fixed by the contexts."""
+    """The leading eigenvectors of the profiles' Gram matrix, whose size the contexts fix."""
 
     def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((CONTEXT_WORDS, CONTEXT_WORDS))
@@ -113,7 +118,7 @@ def _principal_directions(
 
 
 def nearest_words(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """Each query `word` with its `count` closest target words, exactly, as `neighbour` and `similarity`."""
+    """Each query `word` with exactly its closest target words, as `neighbour` and `similarity`."""
     blocks = 1 + targets.count() // BLOCK_WORDS
     block_no = F.pmod(F.xxhash64("word"), F.lit(blocks))
     found = (_nearest_in_block(queries, targets.where(block_no == n), count) for n in range(blocks))
@@ -154,7 +159,8 @@ def propose_entries(vectors: DataFrame, lists: WordLists, neighbours: int = 5) -
     unlisted = known.where(F.col("in_pos").isNull())
     listed = known.where(F.col("in_pos") != F.col("in_neg"))
     polarities = listed.select(
-        F.col("word").alias("neighbour"), F.when(F.col("in_pos"), POS).otherwise(NEG).alias("polarity")
+        F.col("word").alias("neighbour"),
+        F.when(F.col("in_pos"), POS).otherwise(NEG).alias("polarity"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour")))
     return (

@@ -23,7 +23,7 @@ def forecast_volume(
 ) -> DataFrame:
     """The `forecast` and the `actual` count of each sentiment in each hour after the training days.
 
-    The forecast is the mean of the same hour of the day over the training days, with bursts cut down
+    The forecast is the mean of the same hour of day over the training days, with bursts cut down
     to size, so that one viral hour does not raise the expectation for every day to come.
     """
     first = int(start.timestamp()) // HOUR
@@ -43,7 +43,8 @@ def forecast_volume(
         hours.join(counts, ["hour_no", "sentiment"], "left")
         .fillna(0)
         .withColumn("median", F.median(seen).over(same_hour))
-        .withColumn("forecast", F.avg(F.when(seen > ceiling, ceiling).otherwise(seen)).over(same_hour))
+        .withColumn("damped", F.when(seen > ceiling, ceiling).otherwise(seen))
+        .withColumn("forecast", F.avg("damped").over(same_hour))
         .where(hour_no >= cut)
         .select(
             "sentiment",

@@ -23,7 +23,7 @@ def is_held_out(start: datetime = HOLDOUT_START) -> Column:
 
 
 def gold_labels(votes: DataFrame) -> DataFrame:
-    """Per tweet the sentiment that more distinct annotators gave it, as `gold`. A tie gives none."""
+    """Per tweet the sentiment that more distinct annotators gave it, as `gold`. Ties give none."""
     margin = F.sum(F.when(is_positive("label"), 1).otherwise(-1))
     return (
         votes.where(F.col("label").isin(*SENTIMENTS))
@@ -58,7 +58,7 @@ def confusion(labelled: DataFrame) -> DataFrame:
 
 def threshold_sweep(labelled: DataFrame) -> DataFrame:
     """Precision and recall if a positive label needed a net score of -100, ..., 100 percent."""
-    # Each tweet is reduced to the highest threshold that it meets, so that only counts are repeated.
+    # Each tweet is reduced to the highest threshold it meets, so that only counts are repeated.
     lean = 100 * (F.col("positive_hits") - F.col("negative_hits"))
     highest = floor_div(lean, F.col("n_tokens")).alias("highest")
     counts = labelled.where(F.col("n_tokens") > 0).groupBy(highest, "gold").count()

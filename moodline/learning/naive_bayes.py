@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodline.functions.measures import SENTIMENTS, is_negative, is_positive, label, logistic
 from moodline.functions.text import EVERY_TEXT, words_and_marker
 from moodline.learning.gold import HOLDOUT_START, is_held_out, with_gold
-from moodline.operators.joins import lookup
+from moodline.operators.joins import SkewedRows, fits_broadcast
 from moodline.operators.results import current_tweets
 from moodline.operators.scoring import with_keywords
 from moodline.sources.tables import Tables
@@ -100,9 +100,14 @@ class NaiveBayes:
         weights = self.counts.withColumns(totals).select(
             "word", *(log_weight(name).alias(f"log_{name}") for name in SENTIMENTS)
         )
-        occurrences = rows.select(*keep, F.explode(words_and_marker("tweet_keywords")).alias("word"))
+        texts, small = rows.select(*keep, "tweet_keywords"), fits_broadcast(self.counts)
+        if not small:
+            # A salted join reads its rows twice, and they should not be parsed and cleaned twice.
+            texts = materialize(texts)
+        word = F.explode(words_and_marker("tweet_keywords")).alias("word")
         sums = (
-            lookup(occurrences, weights, "word")
+            SkewedRows(texts.select(*keep, word), "word")
+            .join(weights, "left", small)
             .groupBy(*keep)
             .agg(*(F.sum(f"log_{name}").alias(f"log_{name}") for name in SENTIMENTS))
         )
@@ -117,11 +122,12 @@ def label_by_emoticons(tweets: DataFrame, lists: WordLists, model_path: str) ->
     """
     happy, sad = (F.col("tweet_text").rlike(face) for face in (r":-?\)", r":-?\("))
     noisy_label = F.when(happy != sad, label(happy)).alias("emoticon")
-    rows = materialize(with_keywords(tweets, lists).select("tweet_id", "tweet_keywords", noisy_label))
+    cleaned = with_keywords(tweets, lists)
+    rows = materialize(cleaned.select("tweet_id", "tweet_keywords", noisy_label))
     examples = rows.select("tweet_keywords", "emoticon").dropna().distinct()
     model = NaiveBayes.train(examples, "emoticon", model_path)
     predictions = model.predict(rows.where(F.col("emoticon").isNull()), ["tweet_id"])
-    # The last digits of a sum depend on the order of its terms; equal texts must not differ by them.
+    # A sum's last digits depend on the order of its terms; equal texts must not differ by them.
     p_positive = F.round(logistic(F.col("log_positive") - F.col("log_negative")), 9)
     return predictions.dropna(subset="predicted").select(
         "tweet_id", p_positive.alias("p_positive"), label(p_positive >= 0.5).alias("predicted")
@@ -131,9 +137,9 @@ def label_by_emoticons(tweets: DataFrame, lists: WordLists, model_path: str) ->
 def naive_bayes_sentiment(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Train a word-count classifier on the earlier hand-labelled tweets, and label the later tweets."""
+    """Train a word-count classifier on the earlier hand labels, and label the later tweets."""
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists
+    lists = tables.stop_list
     tweets, held_out = current_tweets(tables.read("tweets")), is_held_out(holdout_start)
     examples = with_keywords(with_gold(tweets.where(~held_out), tables.read("tweet_labels")), lists)
     model = NaiveBayes.train(examples, "gold", new_folder(spark, "naive-bayes"))
@@ -145,4 +151,4 @@ def emoticon_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Learn sentiment without hand labels, taking emoticons as noisy labels."""
     tables = Tables(spark, data_dir)
     tweets = current_tweets(tables.read("tweets"))
-    return label_by_emoticons(tweets, tables.word_lists, new_folder(spark, "emoticon-model"))
+    return label_by_emoticons(tweets, tables.stop_list, new_folder(spark, "emoticon-model"))

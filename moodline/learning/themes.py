@@ -42,7 +42,8 @@ def assign_topics(tweets: DataFrame, topics: int, seed: int = 1) -> DataFrame:
     # One is added so that no text, however common its words, becomes a vector without direction.
     weighting = ElementwiseProduct(scalingVec=rarity + 1, inputCol="counts", outputCol="features")
     vectors = PipelineModel([hashing, weighting])
-    clustering = KMeans(k=CLUSTERS_PER_TOPIC * topics, seed=seed, distanceMeasure="cosine", maxIter=10)
+    clusters = CLUSTERS_PER_TOPIC * topics
+    clustering = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=10)
     model = clustering.fit(vectors.transform(texts))
     topic_of = F.lit(_join_alike(np.array(model.clusterCenters()), topics))
     clustered = model.transform(vectors.transform(tweets.where(has_words)))
@@ -51,7 +52,7 @@ def assign_topics(tweets: DataFrame, topics: int, seed: int = 1) -> DataFrame:
 
 
 def _join_alike(centres: np.ndarray, groups: int) -> list[int]:
-    """The group of each unit vector, after joining those with the highest mean cosine step by step."""
+    """The group of each unit vector, after joining those of highest mean cosine step by step."""
     cosines = centres @ centres.T
     group_of = np.arange(len(centres))
     for count in range(len(centres), groups, -1):
@@ -65,7 +66,7 @@ def _join_alike(centres: np.ndarray, groups: int) -> list[int]:
 
 def telling_words(assigned: DataFrame, places: int) -> DataFrame:
     """Each topic's `top_words`: those that are both common in it and rarer outside it."""
-    held = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    held = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     sizes = assigned.groupBy("topic").agg(F.sum(F.size("words")).alias("topic_words"))
     all_words = assigned.select(F.sum(F.size("words"))).scalar()
     lift = share_within("count", "word") / (F.col("topic_words") / all_words)
@@ -80,7 +81,7 @@ def telling_words(assigned: DataFrame, places: int) -> DataFrame:
 def complaint_themes(results: DataFrame, topics: int = 20, top_words: int = 10) -> DataFrame:
     """Per theme and UTC day: its top words, its negative tweets, and their share of that day's.
 
-    List words tell the mood, not the subject, and are left out. Tweets with nothing else have a null
+    List words tell the mood, not the subject, and are left out. Tweets with no others have a null
     topic, so that a day's rows add up to all its negative tweets.
     """
     subject = F.array_except(words("tweet_keywords"), F.concat("positive_words", "negative_words"))

@@ -41,7 +41,8 @@ def learn_lists(examples: DataFrame, size: int = 500, min_log_odds: float = 0.7)
     if not (all_p and all_n):
         counts, all_p, all_n = counts.limit(0), 1, 1
     half = (all_p + all_n) / 2
-    log_odds = F.log((p * (half / all_p) + PSEUDO_EXAMPLES) / (n * (half / all_n) + PSEUDO_EXAMPLES))
+    balanced_p, balanced_n = p * (half / all_p), n * (half / all_n)
+    log_odds = F.log((balanced_p + PSEUDO_EXAMPLES) / (balanced_n + PSEUDO_EXAMPLES))
     candidates = counts.select(
         "word",
         F.when(log_odds > 0, POS).otherwise(NEG).alias("polarity"),
@@ -61,13 +62,14 @@ def write_list_files(chosen: DataFrame, folder: str) -> None:
 def propagate_polarity(tweets: DataFrame, lists: WordLists, passes: int = 10) -> DataFrame:
     """Give each word that is not in exactly one list a `positivity` from 0 to 1.
 
-    Listed words are fixed at 1 or 0, and the others start at 0.5. In a pass each tweet takes the mean
+    Listed words are fixed at 1 or 0; the others start at 0.5. In a pass each tweet takes the mean
     of its distinct words, and then each free word takes the mean of its `tweets`.
     """
     seeds = lists.polar_words().where(F.col("in_pos") != F.col("in_neg"))
     seeds = materialize(seeds.select("word", F.col("in_pos").cast("double").alias("seed")))
-    held = tweets.select("tweet_id", F.explode(F.array_distinct(words("tweet_keywords"))).alias("word"))
-    # The pairs stay where they are. While the values are broadcast, a pass shuffles only word totals.
+    distinct_words = F.array_distinct(words("tweet_keywords"))
+    held = tweets.select("tweet_id", F.explode(distinct_words).alias("word"))
+    # The pairs stay where they are. While the values are broadcast, only word totals are shuffled.
     pairs = lookup(held, seeds, "word").repartition("tweet_id").sortWithinPartitions("tweet_id")
     value = F.coalesce("seed", "positivity")
     tweet_mean = F.avg(value).over(Window.partitionBy("tweet_id"))
@@ -88,10 +90,10 @@ def propagate_polarity(tweets: DataFrame, lists: WordLists, passes: int = 10) ->
 def learned_word_lists(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Learn positive and negative lists from the hand labels, in the form that the analyzer loads."""
+    """Learn positive and negative lists from hand labels, in the form that the analyzer loads."""
     tables = Tables(spark, data_dir)
     earlier = current_tweets(tables.read("tweets")).where(~is_held_out(holdout_start))
-    examples = with_keywords(with_gold(earlier, tables.read("tweet_labels")), tables.word_lists)
+    examples = with_keywords(with_gold(earlier, tables.read("tweet_labels")), tables.stop_list)
     chosen = learn_lists(examples)
     write_list_files(chosen, new_folder(spark, "learned-lists"))
     return chosen

@@ -14,9 +14,9 @@ from moodline.workspace import Passes, materialize
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
-    """Follow rows of (node, parent) upwards, giving (node, root, depth) for each that reaches a root.
+    """Follow rows of (node, parent) upwards, to (node, root, depth) for each that reaches a root.
 
-    A root is a parent without a row of its own. Every pass doubles how far a node's pointer reaches,
+    A root is a parent without a row of its own. Every pass doubles the reach of a node's pointer,
     so a chain of n links takes log2(n) passes. Nodes in or below a cycle are left out.
     """
     pending = materialize(
@@ -40,7 +40,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         )
         finished = finished.union(jumped.where("done"))
         pending = jumped.where(~F.col("done"))
-        # While any pending node lies below a root, the shallowest of them finishes in the next pass.
+        # While any pending node lies below a root, the shallowest finishes in the next pass.
         some_done, all_done = jumped.select(F.bool_or("done"), F.bool_and("done")).first()
         if all_done or not some_done:
             return finished.select("node", F.col("ancestor").alias("root"), "depth")

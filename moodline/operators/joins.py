@@ -19,7 +19,8 @@ BROADCAST_BYTES = 8 * 2**20
 # Up to this many wanted values are pushed into a scan as a filter.
 PUSHDOWN_VALUES = 500
 
-_LEAST_HOT_SHARE = 1e-4
+# A hot key is cut into pieces of which this many fill a shuffle partition of average size.
+PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -51,29 +52,30 @@ class SkewedRows:
         """Join a table that has few rows per key: by broadcast if it is `small`, else salted."""
         if small:
             return self._rows.join(F.broadcast(table), self._key, how)
-        is_hot = F.col(self._key).isin(self._hot_keys)
+        hot, salts = F.broadcast(self._hot_keys), F.coalesce("_salts", F.lit(1))
         # The input partition is a salt that spreads even identical rows and repeats on a retry.
-        salt = F.when(is_hot, F.spark_partition_id() % self._salts).otherwise(0)
-        copies = F.sequence(F.lit(0), F.when(is_hot, self._salts - 1).otherwise(0))
-        return (
-            self._rows.withColumn("_salt", salt)
-            .join(table.withColumn("_salt", F.explode(copies)), [self._key, "_salt"], how)
-            .drop("_salt")
-        )
+        salt = F.spark_partition_id() % salts
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        salted = self._rows.join(hot, self._key, "left").withColumn("_salt", salt).drop("_salts")
+        copied = table.join(hot, self._key, "left").withColumn("_salt", every_salt).drop("_salts")
+        return salted.join(copied, [self._key, "_salt"], how).drop("_salt")
 
     @cached_property
-    def _salts(self) -> int:
-        return int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def _hot_keys(self) -> DataFrame:
+        """The keys that overfill a piece, with the number of pieces, `_salts`, that each needs.
 
-    @cached_property
-    def _hot_keys(self) -> list:
-        """Keys that would fill half a shuffle partition alone. There are at most 1 / share."""
-        share = max(_LEAST_HOT_SHARE, 0.5 / self._salts)
-        return self._rows.select(self._key).freqItems([self._key], share).first()[0]
+        There are fewer such keys than pieces, and their rows in the other table are copied fewer
+        times in all, whatever the size of the data.
+        """
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = self._rows.groupBy(self._key).agg(F.count("*").alias("_rows"))
+        share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()
+        salts = F.ceil(share * partitions * PIECES_PER_PARTITION).cast("int").alias("_salts")
+        return materialize(counts.select(self._key, salts).where(F.col("_salts") > 1))
 
 
 def lookup(rows: DataFrame, stored: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys are not null, with a table read from files that has few rows per key."""
+    """Join `rows`, whose keys are not null, with a stored table that has few rows per key."""
     return SkewedRows(rows, key).join(stored, how, fits_broadcast(stored))
 
 

@@ -15,7 +15,7 @@ _ENTRY = ["polarity", "word"]
 
 
 def valid_edits(edits: DataFrame) -> DataFrame:
-    """The edits that add or remove a positive or negative entry. The rows sort in order of effect."""
+    """The edits that add or remove a positive or negative entry. They sort in order of effect."""
     valid = F.col("polarity").isin(POS, NEG) & F.col("edit_kind").isin("add", "remove")
     return edits.where(valid).select(
         F.unix_micros("effective_at").alias("effective_micros"),

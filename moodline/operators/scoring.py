@@ -1,6 +1,6 @@
 """The scoring rule: clean a text, delete its stop words, and compare its shares of list words.
 
-With lists of ordinary length all of it is a projection, so it needs no shuffle and works on streams.
+With lists of ordinary length it is all a projection, so it needs no shuffle and works on streams.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def label_if_english(tweets: DataFrame, lists: WordLists) -> DataFrame:
 
 
 def with_keywords(rows: DataFrame, lists: WordLists, text_column: str = "tweet_text") -> DataFrame:
-    """Add `clean_text`, and `tweet_keywords`: the same without stop words but with all its spaces."""
+    """Add `clean_text`, and `tweet_keywords`: the same without stop words but with all spaces."""
     rows = rows.withColumn("clean_text", text.normalize(text_column))
     rows, is_listed = membership(rows, text.words("clean_text"), lists, STOP)
     keywords = text.delete_words("clean_text", f"{is_listed} OR {_fits_dotted_entry(lists)}")
@@ -108,7 +108,7 @@ def hit_words() -> Column:
 def membership(
     rows: DataFrame, candidates: Column, lists: WordLists, polarity: str
 ) -> tuple[DataFrame, str]:
-    """A SQL condition for "`w`, one of the row's `candidates`, is in that list", and rows to fit it."""
+    """Rows, and a SQL condition on them for "`w`, one of the `candidates`, is in that list"."""
     if lists.inline is not None:
         return rows, text.one_of(lists.inline[polarity])
     found = f"_{polarity}"

@@ -31,7 +31,7 @@ Members = dict[str, Shape] | None
 
 
 def parse(rows: DataFrame, source: str = "msg_value", members: Members = None) -> DataFrame:
-    """Add the struct `json`, null for anything but a valid object, with `tweet_id` and `tweet_text`."""
+    """Add `tweet_id`, `tweet_text` and the struct `json`, null for anything but a valid object."""
     parsed = with_object(rows, source, _CORE | (members or {}), "json")
     return parsed.withColumns({"tweet_id": F.col("json.id"), "tweet_text": F.col("json.text")})
 
@@ -47,7 +47,7 @@ def is_accepted() -> Column:
 
 
 def outcome() -> Column:
-    """What becomes of a parsed row: `ACCEPTED`, `OTHER_LANGUAGE` or the reason for its quarantine."""
+    """What becomes of a parsed row: `ACCEPTED`, `OTHER_LANGUAGE` or a reason for quarantine."""
     return (
         F.when(F.col("json").isNull(), "malformed")
         .when(F.col("json.lang").isNull(), "no_lang")
@@ -74,7 +74,7 @@ def accepted(rows: DataFrame, source: str = "msg_value", members: Members = None
 
 
 def triage(rows: DataFrame, source: str = "msg_value") -> DataFrame:
-    """Give every row its `outcome`, keeping the text if it is accepted and the JSON if it is bad."""
+    """Give every row its `outcome`. An accepted row keeps its text, and a bad one its JSON."""
     sorted_rows = parse(rows, source).withColumn("outcome", outcome())
     needed = {
         "tweet_text": F.when(F.col("outcome") == ACCEPTED, F.col("tweet_text")),

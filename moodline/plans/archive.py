@@ -46,7 +46,7 @@ def text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English delivery's text after cleaning, and again after stop-word removal."""
     tables = Tables(spark, data_dir)
     removed = F.size(words("clean_text")) - F.size(words("tweet_keywords"))
-    return with_keywords(scorable(tables.read_spread("tweets")), tables.word_lists, "text").select(
+    return with_keywords(scorable(tables.read_spread("tweets")), tables.stop_list, "text").select(
         "tweet_id",
         "received_at",
         "clean_text",

@@ -50,11 +50,12 @@ def from_cells(cells: DataFrame) -> DataFrame:
     versions = F.count_if(F.col("qualifier") == "sentiment").alias("versions")
     rows = cells.where(F.col("family") == FAMILY).groupBy("row_key")
     decoded = rows.agg(*map(newest, QUALIFIERS), versions)
-    return decoded.select(bytes_to_long(F.col("row_key")).alias("tweet_id"), *QUALIFIERS, "versions")
+    tweet_id = bytes_to_long(F.col("row_key")).alias("tweet_id")
+    return decoded.select(tweet_id, *QUALIFIERS, "versions")
 
 
 def export_cells(results: DataFrame, target: str) -> DataFrame:
-    """Write cells for a bulk load: files sorted by row key and qualifier, with disjoint key ranges."""
+    """Write cells for a bulk load: files sorted by row key and qualifier, with disjoint keys."""
     # Whole results are sorted, a fifth as many rows as cells, and then expanded in place.
     # Unsigned byte order puts negative ids last.
     to_cells(results.orderBy(F.col("tweet_id") < 0, "tweet_id")).write.parquet(target)

@@ -21,7 +21,9 @@ class DailyOutput:
     """The `results` and the `rejects` of a landing folder, each with one folder per day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.results = SegmentedTable(spark, f"{path}/results", f"landing_day date, {RESULT_SCHEMA}")
+        self.results = SegmentedTable(
+            spark, f"{path}/results", f"landing_day date, {RESULT_SCHEMA}"
+        )
         self.rejects = SegmentedTable(
             spark, f"{path}/rejects", "landing_day date, reason string, raw_line string"
         )

@@ -23,9 +23,10 @@ HISTORY_SCHEMA = """
 def text_versions(scored: DataFrame) -> DataFrame:
     """One row per run of a tweet's consecutive messages with the same text.
 
-    A version holds until the next one arrives, and has `flipped` if its label is not the last one's.
+    A version holds until the next arrives, and has `flipped` if its label is not the last one's.
     """
-    narrow = scored.select("tweet_id", *ARRIVAL_ORDER, "sentiment", digest("tweet_text").alias("text"))
+    text = digest("tweet_text").alias("text")
+    narrow = scored.select("tweet_id", *ARRIVAL_ORDER, "sentiment", text)
     numbered = number_runs(materialize(narrow), "tweet_id", ARRIVAL_ORDER, "text")
     # A version's first message also reports to both neighbours, in place of a window per tweet.
     steps = F.when(F.col("run_position") == 1, F.lit([-1, 0, 1])).otherwise(F.lit([0]))

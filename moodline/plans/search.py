@@ -38,7 +38,7 @@ class KeywordIndex:
         return cls(results.sparkSession, path)
 
     def search(self, searches: DataFrame, places: int = 20) -> DataFrame:
-        """For rows of (term_no, term): the best tweets of each sentiment that hold all its words."""
+        """For rows of (term_no, term): the best tweets of each sentiment with all of its words."""
         wanted = materialize(
             searches.select("term_no", F.array_distinct(words(normalize("term"))).alias("words"))
             .select("term_no", F.size("words").alias("n_words"), F.explode("words").alias("word"))
@@ -52,7 +52,8 @@ class KeywordIndex:
         group = ["term_no", "sentiment"]
         best = top_per_group(found, group, [F.desc("occurrences"), F.desc("tweet_id")], places)
         totals = found.groupBy(*group).agg(F.count("*").alias("total_found"))
-        return best.join(totals, group).select(*group, "place", "tweet_id", "occurrences", "total_found")
+        answers = best.join(totals, group)
+        return answers.select(*group, "place", "tweet_id", "occurrences", "total_found")
 
     def _postings(self, wanted: DataFrame) -> DataFrame:
         postings = self.spark.read.schema(POSTING_SCHEMA).parquet(self.path)
@@ -61,5 +62,6 @@ class KeywordIndex:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored keywords and run each tracked keyword as a search for its 20 best tweets."""
-    index = KeywordIndex.build(archive_results(Tables(spark, data_dir)), new_folder(spark, "keyword-index"))
-    return index.search(Tables(spark, data_dir).read("track_terms"))
+    tables = Tables(spark, data_dir)
+    index = KeywordIndex.build(archive_results(tables), new_folder(spark, "keyword-index"))
+    return index.search(tables.read("track_terms"))

@@ -55,6 +55,7 @@ def author_profiles(scores: DataFrame) -> DataFrame:
         "user_id", "created_at", "tweet_id", "screen_name", is_negative().alias("is_negative")
     )
     negative = F.col("is_negative")
+    negative_so_far = F.when(negative, F.col("run_position")).otherwise(0)
     named_at = F.when(F.col("screen_name").isNotNull(), F.col("position"))
     return (
         number_runs(tweets, "user_id", ["created_at", "tweet_id"], "is_negative")
@@ -65,7 +66,7 @@ def author_profiles(scores: DataFrame) -> DataFrame:
             F.count_if(negative).alias("negative"),
             F.count_distinct(utc_day("created_at")).alias("active_days"),
             (F.max("run_no") - 1).alias("flips"),
-            F.max(F.when(negative, F.col("run_position")).otherwise(0)).alias("longest_negative_run"),
+            F.max(negative_so_far).alias("longest_negative_run"),
             label(~F.max_by(negative, "position")).alias("last_sentiment"),
         )
     )
@@ -119,7 +120,7 @@ def by_grid_cell(scores: DataFrame) -> DataFrame:
 
 
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard table of sentiment by day, client program and kind of tweet, with all subtotals."""
+    """A dashboard table of sentiment by day, client program and kind of tweet, with subtotals."""
     return dashboard_cube(archive_scores(Tables(spark, data_dir)))
 
 

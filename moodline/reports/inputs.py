@@ -19,7 +19,13 @@ from moodline.sources.tables import Tables
 from moodline.sources.track_terms import TrackTerms
 
 # The notices that the feed sends between statuses.
-NOTICES = {"delete": {}, "limit": {"track": INTEGER}, "scrub_geo": {}, "warning": {}, "disconnect": {}}
+NOTICES = {
+    "delete": {},
+    "limit": {"track": INTEGER},
+    "scrub_geo": {},
+    "warning": {},
+    "disconnect": {},
+}
 LINE_KINDS = ("blank_lines", "broken_lines", "statuses", "notices", "other_lines")
 
 LAG_PERCENTS = (50, 95, 99)
@@ -69,7 +75,8 @@ def reconcile(feed: DataFrame, messages: DataFrame, terms: TrackTerms) -> DataFr
         .otherwise("repeated")
     )
     compared = wanted.join(arrived, "tweet_id", "left").fillna(0, ["delivered"])
-    return compared.select("tweet_id", expected, delivered, verdict.alias("verdict"), "first_arrived_at")
+    judged = compared.withColumn("verdict", verdict)
+    return judged.select("tweet_id", "expected", "delivered", "verdict", "first_arrived_at")
 
 
 def delivery_lag(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from moodline.workspace import materialize
 
 
 def amplification(scores: DataFrame) -> DataFrame:
-    """Per retweeted tweet: its retweets, who made them, and how many followers those people have."""
+    """Per retweeted tweet: its retweets, who made them, and how many followers they have."""
     tweets = materialize(
         scores.select(
             "tweet_id", "created_at", "user_id", "followers_count", "retweet_of_id", "sentiment"
@@ -57,7 +57,7 @@ def amplification(scores: DataFrame) -> DataFrame:
 
 
 def influence(scores: DataFrame) -> DataFrame:
-    """Each author's PageRank in the graph of retweets, beside the negative share of their tweets."""
+    """Each author's PageRank in the retweet graph, beside the negative share of their tweets."""
     activity = materialize(
         scores.groupBy(
             F.col("user_id").alias("source"), F.col("retweet_of_user_id").alias("target")

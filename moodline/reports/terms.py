@@ -130,7 +130,9 @@ def write_author_sketches(matches: DataFrame, target: str) -> DataFrame:
     (
         matches.withColumn("term", F.explode("terms"))
         .groupBy("term", "sentiment", utc_day("created_at").alias("tweet_day"))
-        .agg(F.count("*").alias("tweets"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("authors"))
+        .agg(
+            F.count("*").alias("tweets"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("authors")
+        )
         .write.parquet(target)
     )
     return matches.sparkSession.read.schema(SKETCH_SCHEMA).parquet(target)
@@ -175,7 +177,7 @@ def term_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes in which negative tweets about a tracked keyword jump far above their recent level."""
+    """Episodes in which negative tweets about a keyword jump far above their recent level."""
     tables = Tables(spark, data_dir)
     tweets = current_tweets(tables.read("tweets"))
     first_hour_no = tweets.select(F.min(period_no("created_at", HOUR))).scalar()
@@ -184,7 +186,8 @@ def negative_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_term_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many authors praise or criticise each tracked keyword, by day and overall."""
-    sketches = write_author_sketches(archive_matches(Tables(spark, data_dir)), new_folder(spark, "reach"))
+    matches = archive_matches(Tables(spark, data_dir))
+    sketches = write_author_sketches(matches, new_folder(spark, "reach"))
     daily = sketches.select(
         "term",
         "sentiment",

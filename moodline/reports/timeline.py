@@ -27,8 +27,9 @@ def _volume() -> list[Column]:
 
 
 def hourly_trend(scores: DataFrame, trailing_hours: int = 24) -> DataFrame:
-    """Every UTC hour from the first to the last tweet, with its own and its trailing positive share."""
-    hourly = materialize(scores.groupBy(period_no("created_at", HOUR).alias("hour_no")).agg(*_volume()))
+    """Every UTC hour from the first to the last tweet, with its own and its trailing shares."""
+    hour_no = period_no("created_at", HOUR).alias("hour_no")
+    hourly = materialize(scores.groupBy(hour_no).agg(*_volume()))
     first, last = hourly.select(F.min("hour_no"), F.max("hour_no")).first()
     hours = scores.sparkSession.range(*((0, 0) if first is None else (first, last + 1)))
 
@@ -123,7 +124,7 @@ def daily_score_quantiles(scores: DataFrame) -> DataFrame:
         .groupBy(utc_day("created_at").alias("tweet_day"))
         .agg(
             F.count("*").alias("tweets"),
-            *(F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in names),
+            *(F.percentile_approx(n, fractions, QUANTILE_ACCURACY).alias(n) for n in names),
         )
     )
     by_percent = F.map_from_arrays(F.lit(list(SCORE_PERCENTS)), "estimates")
@@ -144,7 +145,8 @@ def sampled_share(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "tweet_id"), 11) / 2**53
     sample = scorable(tweets).withColumn("text", F.when(draw < fraction, F.col("text")))
     positive = F.when(F.col("text").isNotNull(), is_positive().cast("int")).alias("positive")
-    labelled = score(sample, lists, "text").select("tweet_id", "received_at", "created_at", positive)
+    scored = score(sample, lists, "text")
+    labelled = scored.select("tweet_id", "received_at", "created_at", positive)
     share = F.col("positive_share")
     return (
         last_deliveries(labelled)

@@ -21,7 +21,7 @@ _HITS = ("positive_hits", "negative_hits")
 
 
 def list_entries(lists: WordLists) -> DataFrame:
-    """Each distinct entry of each list, with its first line and the number of lines that hold it."""
+    """Each distinct entry of each list, with its first line and how many lines hold it."""
     return lists.entries.groupBy("polarity", "word").agg(
         F.min("line_no").alias("first_line"), F.count("*").alias("n_lines")
     )
@@ -34,7 +34,9 @@ def audit_entries(results: DataFrame, lists: WordLists) -> DataFrame:
         .groupBy("entry.polarity", "entry.word")
         .agg(F.sum("hits").alias("hits"), F.count("*").alias("tweets"))
     )
-    polarities = F.array_compact(F.array(F.when(F.col("in_pos"), POS), F.when(F.col("in_neg"), NEG)))
+    polarities = F.array_compact(
+        F.array(F.when(F.col("in_pos"), POS), F.when(F.col("in_neg"), NEG))
+    )
     verdict = (
         F.when(~F.col("word").rlike(r"\A[a-z]+\z"), "not_plain")
         .when(F.col("tweet_keywords") == "", "stopped")
@@ -66,7 +68,8 @@ def compare_with_separated_words(results: DataFrame, lists: WordLists) -> DataFr
     Cleaning deletes signs without leaving a gap, so 'good,bad' becomes one word that hits nothing.
     """
     glued = F.struct("sentiment", *_HITS).alias("glued")
-    separated = score(results.select(glued, separate_words("tweet_text").alias("tweet_text")), lists)
+    texts = results.select(glued, separate_words("tweet_text").alias("tweet_text"))
+    separated = score(texts, lists)
     gains = (F.sum(F.col(hits) - F.col("glued")[hits]).alias(f"{hits}_gained") for hits in _HITS)
     labels = separated.groupBy("glued.sentiment", F.col("sentiment").alias("sentiment_separated"))
     return labels.agg(F.count("*").alias("tweets"), *gains)
@@ -114,7 +117,7 @@ def evidence_by_day(scores: DataFrame) -> DataFrame:
 
 
 def count_words(results: DataFrame) -> DataFrame:
-    """Each keyword's occurrences, the tweets of each sentiment that hold it, and their share of all."""
+    """Each keyword's occurrences, the tweets of each sentiment that hold it, and their share."""
     per_tweet = value_counts(words_and_marker("tweet_keywords"), "word", "occurrences")
     counts = materialize(
         results.select("sentiment", F.inline(per_tweet))
@@ -131,7 +134,7 @@ def count_words(results: DataFrame) -> DataFrame:
 
 
 def suggest_entries(results: DataFrame, lists: WordLists, min_tweets: int = 5) -> DataFrame:
-    """Unlisted words, with their odds of being in a clearly positive against a clearly negative tweet."""
+    """Unlisted words, with their odds of being in a clearly positive or clearly negative tweet."""
     lean = F.col("positive_hits") - F.col("negative_hits")
     held = F.array_distinct(words_and_marker("tweet_keywords"))
     counts = materialize(

@@ -76,6 +76,9 @@ class AnalyzerSettings(ProgramSettings):
     log: str | None = None
     write_quarantine: bool = False
     quarantine: str | None = None
+    forward: bool = False
+    forward_format: str | None = None
+    forward_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -84,6 +87,12 @@ class AnalyzerSettings(ProgramSettings):
         self._require_target("persist", "table")
         self._require_target("write_log", "log")
         self._require_target("write_quarantine", "quarantine")
+        self._require_target("forward", "forward_format")
+
+    @property
+    def outputs_on(self) -> int:
+        switches = (self.print_results, self.persist, self.write_log, self.write_quarantine)
+        return sum(switches) + self.forward
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,4 +1,4 @@
-"""The raw feed as a collector lands it: Parquet rows, or text files with one JSON value per line."""
+"""The raw feed as a collector lands it: Parquet rows, or text files of JSON lines."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline.files import SharedPath
 from moodline.sources.track_terms import TrackTerms
-from moodline.sources.word_lists import WordLists
+from moodline.sources.word_lists import STOP, WordLists
 
 SCHEMAS = {
     "topic_messages": """
@@ -31,7 +31,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
 }
 
-# Parsing or scoring this many bytes of Parquet keeps a core busy for longer than a task takes to start.
+# Parsing or scoring this many bytes of Parquet takes longer than starting a task does.
 WORTH_A_TASK_BYTES = 512 * 2**10
 # Spark never cuts a file into smaller splits than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -51,8 +51,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """`read` for jobs that parse or score before their first shuffle; see `spread_if_small`."""
-        return spread_if_small(self.read(name), self.path(name))
+        """`read` for jobs that parse or score before any shuffle; see `spread_if_unsplit`."""
+        return spread_if_unsplit(self.read(name), self.path(name))
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name], options)
@@ -61,6 +61,11 @@ class Tables:
     def word_lists(self) -> WordLists:
         return WordLists.from_table(self.read("lexicon"))
 
+    @cached_property
+    def stop_list(self) -> WordLists:
+        """Just the stop list, for the jobs that work without a positive and a negative one."""
+        return WordLists.from_table(self.read("lexicon"), needed=[STOP])
+
     @cached_property
     def track_terms(self) -> TrackTerms:
         return TrackTerms.from_table(self.read("track_terms"))
@@ -75,19 +80,27 @@ def stream_parquet(
         return reader.parquet(path)
     # A file stream takes a folder or a pattern, so name the file by a pattern.
     folder, slash, name = path.rpartition("/")
-    return spread_if_small(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
+    return spread_if_unsplit(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a single file that is too small for Spark to split among the cores.
+def spread_if_unsplit(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a single file that Spark cannot split among half of the cores.
 
-    Folders and large files are returned as they are, without a shuffle.
+    Folders, and large files of many row groups, are returned as they are, without a shuffle.
     """
-    file = SharedPath(rows.sparkSession, path)
+    spark = rows.sparkSession
+    file = SharedPath(spark, path)
     size = file.size() if file.is_file() else 0
-    tasks = min(size // WORTH_A_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    splits = 1 + size // SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+    tasks = min(size // WORTH_A_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    if tasks < 2:
+        return rows
+    most_splits = 1 + size // SMALLEST_SPLIT_BYTES
+    is_unsplit = tasks >= 2 * most_splits or tasks >= 2 * _splits_with_rows(spark, path)
+    return rows.repartition(tasks) if is_unsplit else rows
+
+
+def _splits_with_rows(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).select("_metadata.file_block_start").distinct().count()
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

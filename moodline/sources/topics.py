@@ -1,4 +1,4 @@
-"""Message topics: a Kafka cluster (`kafka://host:port,...`) or a Parquet folder standing in for one.
+"""Message topics: a Kafka cluster (`kafka://host:port,...`) or a Parquet folder in its place.
 
 Both give the columns topic, partition_no, msg_offset, arrived_at, msg_key and msg_value.
 """
@@ -86,4 +86,4 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")

@@ -16,7 +16,7 @@ from moodline.operators.token_table import INLINE_LIMIT, TokenTable
 class TrackTerms(TokenTable):
     """Terms prepared for matching, as rows of `term`, `anchor` and `patterns`.
 
-    The anchor is a term's longest run of letters, digits and underscores. Any matching text has that
+    The anchor is a term's longest run of letters, digits and underscores. A matching text has that
     run as a whole token, so one set lookup per token finds the few terms worth checking.
     The patterns are the regular expressions that such a text must still satisfy.
     """

@@ -1,8 +1,8 @@
-"""The positive, negative and stop word lists. Entries are verbatim: nothing is trimmed or folded."""
+"""The positive, negative and stop word lists. Entries are verbatim, neither trimmed nor folded."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from importlib import resources
@@ -38,15 +38,21 @@ class WordLists:
     inline: Mapping[str, frozenset[str]] | None
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, inline_limit: int = INLINE_LIMIT) -> WordLists:
-        """Take the lists from rows of (word, polarity, line_no); other polarities are ignored."""
-        entries = lexicon.where(F.col("polarity").isin(*POLARITIES) & F.col("word").isNotNull())
+    def from_table(
+        cls,
+        lexicon: DataFrame,
+        inline_limit: int = INLINE_LIMIT,
+        needed: Sequence[str] = POLARITIES,
+    ) -> WordLists:
+        """Take the `needed` lists from rows of (word, polarity, line_no), ignoring other rows."""
+        entries = lexicon.where(F.col("polarity").isin(*needed) & F.col("word").isNotNull())
         head = entries.select("polarity", "word").take(inline_limit + 1)
         if len(head) > inline_limit:
-            _require_all(row.polarity for row in entries.select("polarity").distinct().collect())
+            present = entries.select("polarity").distinct().collect()
+            _require_all((row.polarity for row in present), needed)
             return cls(entries, None)
-        _require_all(polarity for polarity, _ in head)
-        return cls(entries, {p: frozenset(w for of, w in head if of == p) for p in POLARITIES})
+        _require_all((polarity for polarity, _ in head), needed)
+        return cls(entries, {p: frozenset(w for of, w in head if of == p) for p in needed})
 
     @classmethod
     def from_files(cls, spark: SparkSession, positive: str, negative: str, stop: str) -> WordLists:
@@ -113,7 +119,7 @@ class WordLists:
         )
 
 
-def _require_all(present: Iterable[str]) -> None:
+def _require_all(present: Iterable[str], needed: Sequence[str] = POLARITIES) -> None:
     found = set(present)
-    if not found.issuperset(POLARITIES):
-        raise WordListError(polarity for polarity in POLARITIES if polarity not in found)
+    if not found.issuperset(needed):
+        raise WordListError(polarity for polarity in needed if polarity not in found)

@@ -1,4 +1,4 @@
-"""Tables with one row per key. A write costs as much as its own rows; readers combine the writes."""
+"""Tables with one row per key. A write costs as much as its own rows; readers combine writes."""
 
 from __future__ import annotations
 

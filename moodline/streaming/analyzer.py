@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodline.operators.picking import last_per_key
 from moodline.operators.scoring import COUNT_COLUMNS, RESULT_COLUMNS, score
 from moodline.operators.statuses import ACCEPTED, quarantined, triage
 from moodline.plans.store import backfilled_table
 from moodline.settings import BY_ARRIVAL, AnalyzerSettings
 from moodline.sources.tables import Tables
-from moodline.sources.topics import ARRIVAL_ORDER, EARLIEST, LATEST, is_kafka, read_topics, topic_names
+from moodline.sources.topics import (
+    ARRIVAL_ORDER,
+    EARLIEST,
+    LATEST,
+    is_kafka,
+    read_topics,
+    topic_names,
+)
 from moodline.sources.word_lists import WordLists
 from moodline.storage.manifest import Batch
 from moodline.storage.sentiment import Quarantine, ResultLog, SentimentTable
@@ -36,7 +44,9 @@ class Analyzer(StreamJob):
         self.lists = WordLists.load(spark, settings.word_lists)
         self.table = SentimentTable(spark, settings.table) if settings.persist else None
         self.log = ResultLog(spark, settings.log) if settings.write_log else None
-        self.quarantine = Quarantine(spark, settings.quarantine) if settings.write_quarantine else None
+        self.quarantine = (
+            Quarantine(spark, settings.quarantine) if settings.write_quarantine else None
+        )
 
     def launch(self, drain: bool = False) -> StreamingQuery:
         """Start or resume on the configured source. With `drain`, stop once it is read."""
@@ -58,23 +68,28 @@ class Analyzer(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         settings = self.settings
-        switches = (settings.persist, settings.write_log, settings.write_quarantine, settings.print_results)
+        order = ARRIVAL_ORDER if settings.newest_by == BY_ARRIVAL else ["msg_offset"]
         scored = score(rows, self.lists).select(
             *ARRIVAL_ORDER, "outcome", "msg_value", *RESULT_COLUMNS, *COUNT_COLUMNS
         )
-        with cached(scored) if sum(switches) > 1 else nullcontext():
+        with cached(scored) if settings.outputs_on > 1 else nullcontext():
             results = scored.where(F.col("outcome") == ACCEPTED)
             if self.table is not None:
-                order = ARRIVAL_ORDER if settings.newest_by == BY_ARRIVAL else ["msg_offset"]
                 self.table.upsert_live(results, batch, order)
             if self.log is not None:
                 self.log.append(results, batch)
             if self.quarantine is not None:
                 self.quarantine.append(quarantined(scored), batch)
+            if settings.forward:
+                self._forward(last_per_key(results, ["tweet_id"], order))
             if settings.print_results:
                 print(f"Batch {batch.number}")
                 results.select(*RESULT_COLUMNS).show(PREVIEW_ROWS, truncate=60)
 
+    def _forward(self, newest: DataFrame) -> None:
+        writer = newest.select(*RESULT_COLUMNS).write.format(self.settings.forward_format)
+        writer.options(**self.settings.forward_options).mode("append").save()
+
 
 def replay_settings(spark: SparkSession, data_dir: str, **overrides: object) -> AnalyzerSettings:
     """The default settings, aimed at all retained messages in `data_dir` and at fresh outputs."""
@@ -105,7 +120,8 @@ def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def analyzer_stream_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into a table keyed by tweet id, quarantining the bad ones."""
-    analyzer = Analyzer(spark, replay_settings(spark, data_dir, persist=True, write_quarantine=True))
+    settings = replay_settings(spark, data_dir, persist=True, write_quarantine=True)
+    analyzer = Analyzer(spark, settings)
     analyzer.run(drain=True)
     return analyzer.table.results()
 
@@ -132,5 +148,6 @@ def backfill_then_live_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     table = backfilled_table(tables)
     before = table.read()
-    Analyzer(spark, replay_settings(spark, data_dir, persist=True, table=table.path)).run(drain=True)
+    settings = replay_settings(spark, data_dir, persist=True, table=table.path, print_results=False)
+    Analyzer(spark, settings).run(drain=True)
     return describe_changes(before, table.read())

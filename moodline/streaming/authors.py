@@ -25,7 +25,7 @@ _SESSION_END = "struct<created_at: timestamp, tweet_id: bigint, sentiment: strin
 
 
 class AuthorSessions(NewTweetsJob):
-    """Each author's bursts of activity. A tweet counts however late it is, and may join two bursts."""
+    """Each author's bursts of activity. A tweet counts however late, and may join two bursts."""
 
     def __init__(
         self, spark: SparkSession, folder: str, lists: WordLists, gap_seconds: int = 30 * MINUTE
@@ -162,19 +162,22 @@ class NegativeStreaks(NewTweetsJob):
         def opening_tweet(index: Column | int) -> Column:
             return F.when(negative > 0, F.get("opening", index))
 
-        first_id = F.when(carried > 0, F.col("open_first_id")).otherwise(opening_tweet(0)["tweet_id"])
-        return runs.join(known.withColumn("run_no", F.lit(1)), ["user_id", "run_no"], "left").select(
+        own_first_id = opening_tweet(0)["tweet_id"]
+        first_id = F.when(carried > 0, F.col("open_first_id")).otherwise(own_first_id)
+        alert_index = F.greatest(self.length - 1 - carried, F.lit(-1)).cast("int")
+        before_first_run = known.withColumn("run_no", F.lit(1))
+        return runs.join(before_first_run, ["user_id", "run_no"], "left").select(
             "user_id",
             "run_no",
             "alerts_so_far",
             F.when(negative > 0, carried + negative).otherwise(0).alias("length"),
             first_id.alias("first_tweet_id"),
-            opening_tweet(F.greatest(self.length - 1 - carried, F.lit(-1)).cast("int")).alias("alert"),
+            opening_tweet(alert_index).alias("alert"),
         )
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each author's tweets into bursts as they arrive, and show how the mood moved in each."""
+    """Group each author's tweets into bursts as they arrive, and show how the mood moved."""
     return AuthorSessions.replay(Tables(spark, data_dir))
 
 

@@ -124,7 +124,7 @@ class PairedScores(LiveTable):
 
 
 def repeat_rows(rows: DataFrame, times: Column, piece_size: int = COPIES_PER_PIECE) -> DataFrame:
-    """Each row that many times. A row with very many copies is first dealt out to tasks in pieces."""
+    """Each row that many times. A row with very many copies is dealt out to tasks in pieces."""
     piece_starts = F.sequence(F.lit(0), times - 1, F.lit(piece_size))
     pieces = (
         rows.where(times > piece_size)

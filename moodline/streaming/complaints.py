@@ -26,7 +26,9 @@ class ComplaintResponses(NewTweetsJob):
     not allow. Each pair is counted by the batch that brings the later of the two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lists: WordLists, answer_seconds: int = HOUR):
+    def __init__(
+        self, spark: SparkSession, folder: str, lists: WordLists, answer_seconds: int = HOUR
+    ):
         super().__init__(spark, folder, lists)
         self.answer_seconds = answer_seconds
         self.complaints = TotalsTable(

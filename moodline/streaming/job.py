@@ -25,7 +25,9 @@ _STREAM_ID_FILE = "stream_id"
 _log = logging.getLogger(__name__)
 
 
-def start_writer(writer: DataStreamWriter, checkpoint: str, interval: float | None) -> StreamingQuery:
+def start_writer(
+    writer: DataStreamWriter, checkpoint: str, interval: float | None
+) -> StreamingQuery:
     """Run a batch every `interval` seconds; without one, process what is there and stop."""
     if interval is None:
         writer = writer.trigger(availableNow=True)
@@ -65,7 +67,7 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
 class StreamJob(ABC):
     """A stream that ends in `foreachBatch`.
 
-    After a failure Spark hands the same batch to `process` again, and tables skip a batch they hold.
+    After a failure Spark hands the same batch to `process` again, and tables skip one they hold.
     So a job is exactly-once if it writes each table before the tables that it was computed from.
     """
 

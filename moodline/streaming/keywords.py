@@ -18,13 +18,16 @@ from moodline.workspace import cached
 
 
 class FrequentKeywords(LiveTable):
-    """A Misra-Gries summary per sentiment, merged as in Agarwal et al., "Mergeable Summaries" (2012).
+    """The most frequent words of each sentiment, in a Misra-Gries summary.
 
+    Each batch is merged into it as in Agarwal et al., "Mergeable Summaries" (2012).
     Of N words in all, a count is short by at most N / `counters`. Words with a count of at least
     that much are reported, so none is missed that occurs twice as often.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lists: WordLists, counters: int = MAX_PLACES):
+    def __init__(
+        self, spark: SparkSession, folder: str, lists: WordLists, counters: int = MAX_PLACES
+    ):
         super().__init__(spark, folder)
         self.lists = lists
         self.counters = counters
@@ -39,7 +42,9 @@ class FrequentKeywords(LiveTable):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         new_words = score(rows, self.lists).select(
-            "sentiment", F.explode(words("tweet_keywords")).alias("word"), F.lit(1).alias("occurrences")
+            "sentiment",
+            F.explode(words("tweet_keywords")).alias("word"),
+            F.lit(1).alias("occurrences"),
         )
         merged = (
             new_words.unionByName(self.summary.read(), allowMissingColumns=True)
@@ -53,14 +58,16 @@ class FrequentKeywords(LiveTable):
         with cached(merged):
             total_words = F.sum("new_words") + F.zeroifnull(F.max("earlier_words"))
             totals = merged.groupBy("sentiment").agg(total_words.alias("total_words"))
-            top = top_per_group(merged, ["sentiment"], [F.desc("occurrences"), "word"], self.counters)
+            by_count = [F.desc("occurrences"), "word"]
+            top = top_per_group(merged, ["sentiment"], by_count, self.counters)
             last_count = F.when(F.col("place") == self.counters, F.col("occurrences")).otherwise(0)
             lowered = F.col("occurrences") - F.max(last_count).over(Window.partitionBy("sentiment"))
             summary = top.withColumn("occurrences", lowered).join(totals, "sentiment")
             self.summary.replace(summary, batch=batch)
 
     def read(self) -> DataFrame:
-        return self.summary.read().where(F.col("occurrences") * self.counters >= F.col("total_words"))
+        is_frequent = F.col("occurrences") * self.counters >= F.col("total_words")
+        return self.summary.read().where(is_frequent)
 
 
 def stream_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import DAY, period_no
@@ -67,7 +67,7 @@ class ModelScoring(LiveTable):
 class OnlineLearning(LiveTable):
     """Tests a model on each UTC day's votes before it learns from them.
 
-    Word counts are kept by day, so the model for any day is the sum over the days before it. A batch
+    Word counts are kept by day, so a day's model is the sum over the days before it. A batch
     may hold many days or part of one, as long as batches follow `labeled_at`.
     """
 
@@ -79,7 +79,8 @@ class OnlineLearning(LiveTable):
         self.votes = SegmentedTable(
             spark,
             f"{folder}/votes",
-            "day_no bigint, tweet_id bigint, annotator_id bigint, label string, labeled_at timestamp",
+            """day_no bigint, tweet_id bigint, annotator_id bigint,
+            label string, labeled_at timestamp""",
         )
         self.model = TotalsTable(
             spark,
@@ -147,7 +148,8 @@ def _daily_weights(counts: DataFrame, first_day: int, last_day: int) -> DataFram
     )
     has_both_classes = (F.col("positive_examples") > 0) & (F.col("negative_examples") > 0)
     log_odds = F.when(has_both_classes, log_weight("positive") - log_weight("negative"))
-    known = history.where(is_known).select(day_no, "word", *before).toDF("day_no", "word", *SENTIMENTS)
+    known = history.where(is_known).select(day_no, "word", *before)
+    known = known.toDF("day_no", "word", *SENTIMENTS)
     # The totals have one row for each calendar day of the batch.
     return known.join(F.broadcast(totals), "day_no").select(
         F.concat_ws(" ", day_no, "word").alias("day_word"),
@@ -159,25 +161,31 @@ def _daily_weights(counts: DataFrame, first_day: int, last_day: int) -> DataFram
 def _test(examples: DataFrame, weights: DataFrame) -> DataFrame:
     """How many of each tweet's votes of a day the model and the word lists agree with."""
     votes = ["day_no", "tweet_id", "sentiment", *SENTIMENTS]
-    occurrences = examples.select(*votes, F.explode(words_and_marker("tweet_keywords")).alias("word"))
+    word = F.explode(words_and_marker("tweet_keywords")).alias("word")
+    day_word = F.concat_ws(" ", "day_no", "word")
+    occurrences = examples.select(*votes, word).withColumn("day_word", day_word)
     tested = (
-        lookup(occurrences.withColumn("day_word", F.concat_ws(" ", "day_no", "word")), weights, "day_word")
+        lookup(occurrences, weights, "day_word")
         .groupBy(*votes)
         .agg(F.sum("log_odds").alias("log_odds"), F.max("trained_on").alias("trained_on"))
         .fillna(0)
     )
     positive, negative = F.col("positive"), F.col("negative")
+
+    def agreeing(says_positive: Column) -> Column:
+        return F.when(says_positive, positive).otherwise(negative)
+
     return tested.select(
         "day_no",
         "trained_on",
         (positive + negative).alias("examples"),
-        F.when(F.col("log_odds") >= -TIE_MARGIN, positive).otherwise(negative).alias("model_correct"),
-        F.when(is_positive(), positive).otherwise(negative).alias("lexicon_correct"),
+        agreeing(F.col("log_odds") >= -TIE_MARGIN).alias("model_correct"),
+        agreeing(is_positive()).alias("lexicon_correct"),
     )
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a model on all hand labels, save it, and serve it on the stream beside the word lists."""
+    """Train a model on all hand labels, save it, and serve it on the stream beside the lists."""
     return ModelScoring.replay(Tables(spark, data_dir))
 
 

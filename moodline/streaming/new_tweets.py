@@ -34,7 +34,8 @@ class NewTweetsJob(LiveTable):
         """Take in new tweets, which have their `sentiment` in place of `lang` and `text`."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        tweets = materialize(first_deliveries(label_if_english(rows, self.lists).drop("lang", "text")))
+        labelled = label_if_english(rows, self.lists).drop("lang", "text")
+        tweets = materialize(first_deliveries(labelled))
         if self.seen.segments():
             repeats = self.seen.read_matching(tweets, "tweet_id")
             tweets = materialize(tweets.join(repeats, "tweet_id", "left_anti"))

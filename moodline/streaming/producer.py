@@ -1,4 +1,4 @@
-"""The producer: read the raw feed, keep statuses that match a tracked term, show and publish them."""
+"""The producer: read the raw feed, and show and publish the statuses that match a tracked term."""
 
 from __future__ import annotations
 
@@ -63,7 +63,9 @@ class Producer:
     def launch(self, drain: bool = False) -> list[StreamingQuery]:
         """Start or resume on the configured source. With `drain`, stop once it is read."""
         settings = self.settings
-        feed = stream_feed(self.spark, settings.source, settings.source_format, settings.source_options)
+        feed = stream_feed(
+            self.spark, settings.source, settings.source_format, settings.source_options
+        )
         writers = {}
         if settings.publish:
             messages = to_messages(feed, self.terms, settings.topic)

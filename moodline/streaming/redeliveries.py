@@ -24,7 +24,7 @@ _SAME_TWEET = ("tweet_id", "text_digest")
 class RedeliveryFilter(LiveTable):
     """Drops a message if the same tweet with the same text came within the last `gap_seconds`.
 
-    Every repeat starts the gap anew, which `dropDuplicatesWithinWatermark` cannot express. Edits pass.
+    Edits pass. Every repeat restarts the gap, which `dropDuplicatesWithinWatermark` cannot express.
     Batches must follow each other in order of arrival.
     """
 
@@ -68,7 +68,8 @@ class RedeliveryFilter(LiveTable):
 
             horizon = known.select(F.max("last_micros") - gap).scalar()
             remembered = known.where(F.col("last_micros") >= horizon).groupBy(*_SAME_TWEET)
-            self.recent.replace(remembered.agg(F.max("last_micros").alias("last_micros")), batch=batch)
+            recent = remembered.agg(F.max("last_micros").alias("last_micros"))
+            self.recent.replace(recent, batch=batch)
 
     def read(self) -> DataFrame:
         return self.output.read()

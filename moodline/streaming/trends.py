@@ -67,7 +67,7 @@ class TrendingHashtags(LiveTable):
         tagged = score(rows, self.lists).withColumn("hashtag", F.explode("tags"))
         uses = materialize(tagged.groupBy(*_USE).agg(F.max(is_negative()).alias("negative")))
 
-        known = self.uses.read_matching(uses, "hour_no").withColumnRenamed("negative", "was_negative")
+        known = self.uses.read_matching(uses, "hour_no").toDF(*_USE, "was_negative")
         was_negative = F.col("was_negative")
         additions = {
             "tweets": was_negative.isNull(),
@@ -82,7 +82,7 @@ class TrendingHashtags(LiveTable):
         return self.trends.read().select(hour_start, F.inline("leaders"))
 
     def _leaders(self, changed_hours: DataFrame) -> DataFrame:
-        """The ranking of each changed hour, and of the hour after it, whose growth depends on it."""
+        """The ranking of each changed hour, and of the next hour, whose growth depends on it."""
         hour_no = F.col("hour_no")
 
         def hours_around(first: int, last: int) -> DataFrame:

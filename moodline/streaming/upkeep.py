@@ -102,7 +102,8 @@ def _summary_changes(results: DataFrame, stored: DataFrame) -> DataFrame:
             (sign * F.col("positive_hits")).alias("positive_hits"),
             (sign * F.col("negative_hits")).alias("negative_hits"),
         )
-        return rows.select("tweet_id", F.struct(*ARRIVAL_ORDER).alias(f"{name}_at"), entry.alias(name))
+        arrival = F.struct(*ARRIVAL_ORDER).alias(f"{name}_at")
+        return rows.select("tweet_id", arrival, entry.alias(name))
 
     return (
         entries(results, "new", 1)

@@ -149,7 +149,7 @@ class SlidingTermSentiment(StatefulCounts):
 
 
 class WritingTimeWindows(LiveTable):
-    """Sentiment counts in windows of the time of writing, with late messages counted and kept apart.
+    """Sentiment counts in windows of the time of writing, with late messages kept apart.
 
     A watermark would drop late messages unseen, by a limit that depends on where batches are cut.
     Here lateness is a property of the message, and each batch adds to windows of any age.
@@ -221,5 +221,5 @@ def stream_sliding_term_sentiment(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_window_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live sentiment counts in five-minute windows of writing time, with late messages set aside."""
+    """Live sentiment counts in five-minute windows of writing time, late messages set aside."""
     return WritingTimeWindows.replay(Tables(spark, data_dir))

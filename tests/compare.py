@@ -56,7 +56,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def rows_of(rows: DataFrame | Iterable) -> list[tuple]:
     """Plain tuples. Unlike with `collect`, times come in UTC whatever the machine's time zone."""
-    return list(_tuples(_plain(rows.toArrow())) if isinstance(rows, DataFrame) else map(tuple, rows))
+    if isinstance(rows, DataFrame):
+        return list(_tuples(_plain(rows.toArrow())))
+    return list(map(tuple, rows))
 
 
 def _plain(table: pa.Table) -> pa.Table:

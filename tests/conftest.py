@@ -16,7 +16,7 @@ from moodline.sources.word_lists import WordLists
 from tests import awkward
 from tests.rows import NEGATIVE_WORDS, POSITIVE_WORDS, STOP_WORDS, add_rows
 
-# An example is a whole list of rows and costs a Spark job, so there are few and they are not shrunk.
+# An example is a whole list of rows and costs a Spark job, so there are few and none is shrunk.
 settings.register_profile(
     "spark",
     max_examples=4,

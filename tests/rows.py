@@ -37,7 +37,9 @@ def status(tweet_id: object, text: object, **members: object) -> str:
     return json.dumps({"id": tweet_id, "lang": "en", "text": text} | members)
 
 
-def message(offset: int, value: str | None, when: datetime | None = None, **columns: object) -> dict:
+def message(
+    offset: int, value: str | None, when: datetime | None = None, **columns: object
+) -> dict:
     """A message that, unless told otherwise, arrived `offset` seconds after the start."""
     position = {"topic": "tweets.live", "partition_no": 0, "msg_offset": offset}
     return position | {"arrived_at": when or at(offset), "msg_value": value} | columns

@@ -1,4 +1,4 @@
-"""Loading, rescoring, exporting, compacting and scrubbing, beyond the rows that each job returns."""
+"""Loading, rescoring, exporting, compacting and scrubbing, beyond the rows that jobs return."""
 
 import json
 from datetime import date
@@ -32,7 +32,7 @@ def scored_messages(spark, lists, messages):
 
 
 def test_loading_again_leaves_no_doubles_and_no_live_result_is_replaced(spark, lists, tmp_path):
-    deliveries = [tweet(1, "good"), tweet(1, "good"), tweet(1, "bad", at(9)), tweet(2, "good", at(9))]
+    deliveries = [tweet(1, "good")] * 2 + [tweet(1, "bad", at(9)), tweet(2, "good", at(9))]
     archive = add_rows(tmp_path, "tweets", deliveries)
     table = backfill(spark, archive, lists, f"{tmp_path}/table")
     table.upsert_live(scored_messages(spark, lists, [message(1, status(2, "awful"))]))
@@ -80,7 +80,8 @@ def test_a_short_list_of_ids_reaches_the_scan(spark, lists, tmp_path):
 def test_cells_round_trip_by_their_newest_version(spark, lists, tmp_path):
     texts = {-1: "", 2**63 - 1: "the is", 3: "Égood ☕ bad\n", 4: "good bad bad"}
     messages = [message(n, status(*pair)) for n, pair in enumerate([(4, "older"), *texts.items()])]
-    versioned = scored_messages(spark, lists, messages).withColumn("version", F.struct(*ARRIVAL_ORDER))
+    scored = scored_messages(spark, lists, messages)
+    versioned = scored.withColumn("version", F.struct(*ARRIVAL_ORDER))
     to_cells(versioned, keep=["version"]).write.parquet(f"{tmp_path}/dump")
 
     expected = [(*result(key, text), 2 if key == 4 else 1) for key, text in texts.items()]

@@ -48,7 +48,8 @@ def test_delivery_lag_of_a_busy_hour_with_clocks_that_run_ahead(spark):
     chance = random.Random(1)
     lags = [int(chance.expovariate(1e-4)) - 500 for _ in range(30_000)]
     millis = int(at(0).timestamp() * 1_000)
-    values = [status(1, "", timestamp_ms=str(millis - lag)) for lag in lags] + [status(1, "no time")]
+    values = [status(1, "", timestamp_ms=str(millis - lag)) for lag in lags]
+    values.append(status(1, "no time"))
     messages = [message(n, value, at(0.000_9)) for n, value in enumerate(values)]
 
     (row,) = rows_of(delivery_lag(frame(spark, "topic_messages", messages).repartition(4)))
@@ -59,7 +60,8 @@ def test_delivery_lag_of_a_busy_hour_with_clocks_that_run_ahead(spark):
 def test_score_quantiles_per_day(spark, awkward_dir):
     exact = """
         SELECT tweet_day, name, list_sort(list(score))
-        FROM (UNPIVOT (SELECT tweet_day, positive_score, negative_score FROM results WHERE n_tokens > 0)
+        FROM (UNPIVOT (SELECT tweet_day, positive_score, negative_score
+                       FROM results WHERE n_tokens > 0)
               ON positive_score, negative_score INTO NAME name VALUE score) GROUP BY ALL"""
     scores = {row[:2]: row[2] for row in query_rows(exact, awkward_dir)}
 
@@ -75,8 +77,10 @@ def test_score_quantiles_per_day(spark, awkward_dir):
 
 def test_term_reach_per_day_and_overall(spark, awkward_dir):
     exact = """
-        SELECT term, sentiment, coalesce(tweet_day::VARCHAR, 'all'), count(*), count(DISTINCT user_id)
-        FROM results JOIN term_matches USING (tweet_text) GROUP BY term, sentiment, ROLLUP (tweet_day)"""
+        SELECT term, sentiment, coalesce(tweet_day::VARCHAR, 'all'),
+            count(*), count(DISTINCT user_id)
+        FROM results JOIN term_matches USING (tweet_text)
+        GROUP BY term, sentiment, ROLLUP (tweet_day)"""
     authors = {row[:4]: row[4] for row in query_rows(exact, awkward_dir)}
 
     estimates = {row[:4]: row[4] for row in rows_of(approx_term_reach(spark, awkward_dir))}

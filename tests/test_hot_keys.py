@@ -4,6 +4,8 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from moodline.operators.joins import fits_broadcast, lookup
 from moodline.operators.picking import top_per_group
 from moodline.operators.runs import number_runs
 from moodline.reports.retweets import influence
+from moodline.sources.tables import Tables
 from moodline.workspace import materialize
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.rows import frame
@@ -41,6 +44,29 @@ def test_a_hot_join_key_is_spread_over_tasks(many_tasks):
     assert largest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_changes_no_rows(spark_without_broadcasts, how):
+    spark = spark_without_broadcasts
+    key = "if(id % 3 > 0, id % 2, id) AS key"
+    rows = spark.range(0, 600, numPartitions=7).selectExpr(key, "id")
+    table = materialize(spark.range(2, 60).selectExpr("id div 2 AS key", "id AS found"))
+
+    assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
+
+
+def test_a_large_file_is_dealt_out_only_if_it_has_too_few_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    documents = pa.table({"doc_id": range(4_000), "text": ["word " * 1_000] * 4_000})
+    plain = {"compression": "none", "use_dictionary": False}
+
+    for row_group_size, is_dealt_out in ((4_000, True), (100, False)):
+        folder = tmp_path / str(row_group_size)
+        folder.mkdir()
+        pq.write_table(documents, folder / "documents.parquet", row_group_size, **plain)
+        plan = physical_plan(Tables(spark, str(folder)).read_spread("documents"))
+        assert ("Exchange" in plan) == is_dealt_out
+
+
 def test_only_a_stored_table_of_checked_size_is_broadcast(spark, spark_without_broadcasts):
     assert fits_broadcast(materialize(spark.range(10)))
     assert not fits_broadcast(spark.range(10))
@@ -119,7 +145,8 @@ def test_influence_with_a_hub_a_closed_pair_and_dead_ends(spark):
     others = [(0, 0, "negative"), (0, None, "negative"), (500, 500, "negative")]
     schema = "user_id bigint, retweet_of_user_id bigint, sentiment string"
 
-    ranked = {row[0]: row[1:] for row in rows_of(influence(frame(spark, schema, retweets + others)))}
+    result = influence(frame(spark, schema, retweets + others))
+    ranked = {row[0]: row[1:] for row in rows_of(result)}
 
     ranks = {user: rank for user, (rank, _, _) in ranked.items()}
     assert ranks == pytest.approx(exact_page_rank(links), rel=1e-3)

@@ -26,7 +26,7 @@ from moodline.operators.results import current_results
 from moodline.sources.word_lists import WordLists
 from tests import plain
 from tests.compare import assert_same_rows, query_rows, rows_of
-from tests.rows import START, frame, tweet, vote
+from tests.rows import START, add_rows, frame, tweet, vote
 
 LATER = "created_at >= '2024-03-14'"
 
@@ -49,7 +49,8 @@ def accuracy(predictions, examples):
 
 
 def results_of(spark, lists, texts):
-    return current_results(frame(spark, "tweets", [tweet(n, t) for n, t in enumerate(texts)]), lists)
+    tweets = [tweet(n, text) for n, text in enumerate(texts)]
+    return current_results(frame(spark, "tweets", tweets), lists)
 
 
 def test_the_classifier_beats_the_word_lists_on_later_tweets(spark, awkward_dir):
@@ -113,6 +114,18 @@ def test_learned_lists_score_later_tweets(spark, awkward_dir):
     assert mean(hits) >= 0.58
 
 
+def test_lists_are_learned_with_nothing_but_a_stop_list(spark, tmp_path):
+    moods = {"sunny": "positive", "rainy": "negative"}
+    examples = list(enumerate((word, letter) for word in moods for letter in "abcdefgh"))
+    add_rows(tmp_path, "lexicon", [{"word": "the", "polarity": "stop", "line_no": 1}])
+    add_rows(tmp_path, "tweets", [tweet(n, f"the {word} {extra}") for n, (word, extra) in examples])
+    add_rows(tmp_path, "tweet_labels", [vote(n, 1, moods[word]) for n, (word, _) in examples])
+
+    learned = learned_word_lists(spark, str(tmp_path))
+
+    assert_same_rows(learned.select("word", "polarity"), [("sunny", "pos"), ("rainy", "neg")])
+
+
 def test_learned_lists_are_files_that_the_analyzer_loads(spark, tmp_path):
     examples = [
         (f"{word} common {'x' * (n + 1)}", gold)
@@ -213,7 +226,7 @@ def test_segments_are_tight_clusters_of_the_exact_shares(spark, awkward_dir):
 
 def test_planted_themes_are_found(spark, lists):
     chance = random.Random(1)
-    themes = [[f"{theme}{letter}" for letter in "abcdefghijkl"] for theme in ("rail", "food", "net")]
+    themes = [[theme + letter for letter in "abcdefghijkl"] for theme in ("rail", "food", "net")]
     texts = [" ".join(["awful", *chance.sample(themes[n % 3], 5)]) for n in range(600)]
     odd = ["bad", "the is", *["good raila"] * 50]
 
@@ -253,7 +266,9 @@ def test_nearest_words_are_exact_across_blocks(spark, monkeypatch):
     rows = [(f"w{n}", vector.tolist()) for n, vector in enumerate(vectors)]
     schema = "word string, vector array<double>"
 
-    nearest = embeddings.nearest_words(frame(spark, schema, rows[:20]), frame(spark, schema, rows[20:]), 3)
+    nearest = embeddings.nearest_words(
+        frame(spark, schema, rows[:20]), frame(spark, schema, rows[20:]), 3
+    )
 
     found = defaultdict(list)
     for row in nearest.orderBy("place").collect():

@@ -5,13 +5,15 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from moodline.catalog import jobs
 from moodline.cli import main
+from moodline.plans.cells import to_cells
 from moodline.settings import AnalyzerSettings, ProducerSettings, SettingsError
 from moodline.sources import topics
 from moodline.sources.word_lists import WordListError
-from moodline.storage.sentiment import SentimentTable
+from moodline.storage.sentiment import ResultLog, SentimentTable
 from moodline.streaming.analyzer import Analyzer
 from moodline.streaming.producer import Producer
 from tests.compare import assert_same_rows
@@ -54,7 +56,8 @@ def test_a_missing_switch_is_off(tmp_path):
     file = tmp_path / "analyzer.toml"
     file.write_text('source = "in"\ncheckpoint = "progress"')
     settings = AnalyzerSettings.load(str(file))
-    switches = (settings.print_results, settings.persist, settings.write_log, settings.write_quarantine)
+    names = ("print_results", "persist", "write_log", "write_quarantine", "forward")
+    switches = [getattr(settings, name) for name in names]
     assert not any(switches)
     assert (settings.batch_interval, settings.start_position) == (2, "latest")
 
@@ -131,6 +134,18 @@ def test_a_batch_retried_after_one_output_failed_leaves_no_doubles(spark, analyz
     assert_same_rows(analyzer.quarantine.read().select("msg_value"), [(BROKEN,), (None,)])
 
 
+def test_another_store_gets_the_newest_result_of_each_tweet(spark, analyzing, tmp_path):
+    values = (status(1, "good"), status(1, "bad"), BROKEN, status(2, "the great"))
+    add_rows(tmp_path, "topic_messages", [message(*pair) for pair in enumerate(values)])
+    store = {"forward_format": "orc", "forward_options": {"path": f"{tmp_path}/store"}}
+
+    Analyzer(spark, replace(analyzing, forward=True, **store)).run(drain=True)
+
+    expected = [(1, "bad", "bad", 0, 1, "negative"), (2, "the great", " great", 0.5, 0, "positive")]
+    assert_same_rows(spark.read.orc(f"{tmp_path}/store"), expected)
+    assert not (tmp_path / "table").exists()
+
+
 def test_by_default_the_producer_prints_and_publishes_nothing(spark, producing, tmp_path, capsys):
     named = status(1, "Coffee!", user={"screen_name": "ann"})
     land(tmp_path, "a", named, status(2, "train at night", lang="fr"), status(3, "coffees"), "")
@@ -201,7 +216,8 @@ def test_kafka_options():
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp"""
     messages = topics.from_kafka(frame(spark, schema, [(None, "é".encode(), "a", 1, 2, START)]))
 
     assert messages.dtypes == frame(spark, "topic_messages", []).dtypes
@@ -241,7 +257,8 @@ def test_command_line_runs_and_lists_jobs(spark, sample_dir, tmp_path, monkeypat
     main(["run", "lexicon_load", sample_dir, "--output", f"{tmp_path}/out"])
     main(["list"])
 
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), jobs()["lexicon_load"](spark, sample_dir))
+    saved = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(saved, jobs()["lexicon_load"](spark, sample_dir))
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
     with pytest.raises(SystemExit) as refusal:
         main(["show", f"{tmp_path}/nothing"])
@@ -293,3 +310,21 @@ def test_command_line_passes_parameters_and_explains_mistakes(spark, tmp_path, m
     main([*command, "--set", "fraction=1.0"])
 
     assert spark.read.parquet(f"{tmp_path}/out").first().sampled == 20
+
+
+def test_command_line_compacts_a_log_and_decodes_cells(spark, analyzing, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodline.cli.build_session", lambda *arguments: spark)
+    add_rows(tmp_path, "topic_messages", [message(n, status(1, f"text {n}")) for n in range(3)])
+    names = ("source", "checkpoint", "log", "start_position")
+    overrides = [f"--set={name}={getattr(analyzing, name)}" for name in names]
+    main(["analyze", "--drain", "--set", "write_log=true", *overrides])
+
+    main(["compact-log", analyzing.log, "2024-03-05T00:00:02"])
+    log = ResultLog(spark, analyzing.log)
+    assert_same_rows(texts(log), [(1, "text 1"), (1, "text 2")])
+
+    versioned = log.read().withColumn("version", F.struct(*topics.ARRIVAL_ORDER))
+    to_cells(versioned, keep=["version"]).write.parquet(f"{tmp_path}/dump")
+    main(["decode", f"{tmp_path}/dump", f"{tmp_path}/rows"])
+    decoded = spark.read.parquet(f"{tmp_path}/rows").select("tweet_text", "versions")
+    assert_same_rows(decoded, [("text 2", 2)])

@@ -132,6 +132,7 @@ def test_the_last_edit_of_an_entry_decides(spark, lists):
 def test_edits_hold_from_their_own_instant(spark, lists, inline_limit):
     arrivals = [("meh bad", at(seconds)) for seconds in (19.999, 20, 29.999, 30)]
     rows = frame(spark, "tweet_text string, arrived_at timestamp", arrivals)
-    result = score_as_of(rows, lists, frame(spark, "lexicon_edits", EDITS), inline_limit=inline_limit)
+    edits = frame(spark, "lexicon_edits", EDITS)
+    result = score_as_of(rows, lists, edits, inline_limit=inline_limit)
     expected = [(at(19.999), ["bad"]), (at(20), ["meh", "bad"]), (at(29.999), ["meh", "bad"])]
     assert_same_rows(result.select("arrived_at", "negative_words"), [*expected, (at(30), ["meh"])])

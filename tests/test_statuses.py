@@ -37,7 +37,7 @@ OUTCOMES = {
     '{"id":1,"lang":"en","retweeted_status":{"text":"x"}}': "bad_text",
 }
 
-VALUES = ['"en"', '"en"', "7", "7", '"7"', "-0", "1.0", "null", "true", '"[]"', '{"id":1}', '"a\\"b"']
+VALUES = '"en" "en" 7 7 "7" -0 1.0 null true "[]" {"id":1} "a\\"b"'.split()
 members = st.tuples(st.sampled_from(["id", "lang", "text", "user"]), st.sampled_from(VALUES))
 
 
