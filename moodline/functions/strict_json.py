@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.arrays import let, once, record
+from moodline.functions import sql_text
+from moodline.functions.arrays import once
 
 INTEGER = "an integer literal within 64 bits"
 STRING = "a string"
@@ -29,7 +30,14 @@ STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UNPARSED = "_unparsed"
 _TAG = "s"
 _NO_LIMIT = str(2**31 - 1)
-_LIKE_OTHER_VALUE = r'(?s)\A(?:\{.*\}|\[.*\]|-?\d[\d.eE+-]*|true|false|"-?Infinity")\z'
+
+# Patterns, as SQL literals.
+_ANY_STRING = sql_text.string(f'(?s)"({STRING_BODY}"?)')
+_TAGGED_STRING = sql_text.string(f'"{_TAG}$1')
+_INTEGER_LITERAL = sql_text.string(r"\A-?\d+\z")
+_LIKE_OTHER_VALUE = sql_text.string(
+    r'(?s)\A(?:\{.*\}|\[.*\]|-?\d[\d.eE+-]*|true|false|"-?Infinity")\z'
+)
 
 STRICT = {
     "allowSingleQuotes": "false",
@@ -48,18 +56,13 @@ def with_object(rows: DataFrame, source: str, members: dict[str, Shape], name: s
     object is ignored. A member is null if it is missing or of another type. Of repeated names the
     last counts.
     """
-    fields = [f"`{member}` {_type(shape)}" for member, shape in members.items()]
-    schema = ", ".join([*fields, f"{_UNPARSED} string"])
-    typed = F.col("_typed")
-    doubtful = typed[_UNPARSED].isNotNull() | _may_be_mistyped(typed, members)
-    trusted = record(**{member: typed[member] for member in members})
-    tagged = F.regexp_replace(source, f'(?s)"({STRING_BODY}"?)', f'"{_TAG}$1')
-    exact = _from_tagged(F.ltrim(tagged, F.lit(" \t\n\r")), members)
-    return (
-        rows.withColumn("_typed", F.from_json(source, schema, STRICT))
-        .withColumn(name, once(F.when(doubtful, exact).when(typed.isNotNull(), trusted)))
-        .drop("_typed")
-    )
+    typed = _parse(f"`{source}`", {member: _type(shape) for member, shape in members.items()})
+    doubtful = f"_typed.{_UNPARSED} IS NOT NULL OR {_may_be_mistyped('_typed', members)}"
+    trusted = sql_text.struct({member: f"_typed.`{member}`" for member in members})
+    tagged = f"regexp_replace(`{source}`, {_ANY_STRING}, {_TAGGED_STRING})"
+    exact = _from_tagged(f"trim(LEADING ' \t\n\r' FROM {tagged})", members)
+    chosen = F.expr(f"CASE WHEN {doubtful} THEN {exact} WHEN _typed IS NOT NULL THEN {trusted} END")
+    return rows.withColumn("_typed", F.expr(typed)).withColumn(name, once(chosen)).drop("_typed")
 
 
 def may_name(json_text: Column, *members: str) -> Column:
@@ -79,32 +82,41 @@ def _type(shape: Shape) -> str:
     return "bigint" if shape == INTEGER else "string"
 
 
-def _may_be_mistyped(value: Column, shape: Shape) -> Column:
+def _from_json(text: str, schema: str) -> str:
+    options = ", ".join(sql_text.string(part) for option in STRICT.items() for part in option)
+    return f"from_json({text}, {sql_text.string(schema)}, map({options}))"
+
+
+def _parse(text: str, types: dict[str, str]) -> str:
+    """An object's members, and `_UNPARSED`, which is null if the text fitted those types."""
+    fields = (f"`{name}` {kind}" for name, kind in (types | {_UNPARSED: "string"}).items())
+    return _from_json(text, ", ".join(fields))
+
+
+def _may_be_mistyped(value: str, shape: Shape) -> str:
     """Whether something read as a string may have been a number, boolean, array or object."""
     if isinstance(shape, dict):
-        doubts = (_may_be_mistyped(value[name], member) for name, member in shape.items())
-        return reduce(operator.or_, doubts, F.lit(False))
+        doubts = (_may_be_mistyped(f"{value}.`{name}`", member) for name, member in shape.items())
+        return " OR ".join(doubts) or "false"
     if isinstance(shape, list):
-        return F.exists(value, lambda element: _may_be_mistyped(element, shape[0]))
-    return value.rlike(_LIKE_OTHER_VALUE) if shape == STRING else F.lit(False)
+        return f"exists({value}, item -> {_may_be_mistyped('item', shape[0])})"
+    return f"{value} RLIKE {_LIKE_OTHER_VALUE}" if shape == STRING else "false"
 
 
-def _from_tagged(raw: Column, shape: Shape) -> Column:
+def _from_tagged(raw: str, shape: Shape) -> str:
     """Read a value whose first character tells its type, since all strings begin with the tag."""
-    if isinstance(shape, dict):
-        schema = ", ".join([*(f"`{_TAG}{name}` string" for name in shape), f"{_UNPARSED} string"])
 
-        def read_members(parsed: Column) -> Column:
-            members = {n: _from_tagged(parsed[_TAG + n], member) for n, member in shape.items()}
-            return F.when(parsed[_UNPARSED].isNull(), record(**members))
+    def if_begins(character: str, value: str, otherwise: str = "NULL") -> str:
+        return f"if(startswith({raw}, '{character}'), {value}, {otherwise})"
 
-        return F.when(raw.startswith("{"), let(F.from_json(raw, schema, STRICT), read_members))
+    if isinstance(shape, dict):
+        parsed = _parse(raw, {_TAG + name: "string" for name in shape})
+        members = {n: _from_tagged(f"parsed.`{_TAG}{n}`", member) for n, member in shape.items()}
+        if_valid = f"if(parsed.{_UNPARSED} IS NULL, {sql_text.struct(members)}, NULL)"
+        return if_begins("{", sql_text.let("parsed", parsed, if_valid))
     if isinstance(shape, list):
-        elements = F.from_json(raw, "array<string>", STRICT)
-        return F.when(
-            raw.startswith("["), F.transform(elements, lambda e: _from_tagged(e, shape[0]))
-        )
+        items = _from_json(raw, "array<string>")
+        return if_begins("[", f"transform({items}, item -> {_from_tagged('item', shape[0])})")
     if shape == INTEGER:
-        return F.when(raw.rlike(r"\A-?\d+\z"), raw.try_cast("bigint"))
-    content = F.when(raw.startswith(_TAG), F.substr(raw, F.lit(2)))
-    return content if shape == STRING else content.otherwise(raw)
+        return f"if({raw} RLIKE {_INTEGER_LITERAL}, try_cast({raw} AS bigint), NULL)"
+    return if_begins(_TAG, f"substr({raw}, 2)", "NULL" if shape == STRING else raw)

@@ -3,9 +3,6 @@
 Character classes are spelled out letter by letter. Java compiles such a class to one bit set,
 whereas a union of ranges becomes a chain of predicates that is several times slower once many
 tasks share a JVM.
-
-The steps that consult a word list are SQL text. A stream builds them anew for every batch, and as
-`Column` calls they would take thousands of round trips to the JVM.
 """
 
 from __future__ import annotations
@@ -17,6 +14,8 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodline.functions import sql_text
+
 BREAKS = "\t\n\v\f\r"
 WHITE_SPACE = " " + BREAKS
 WORD_CHARACTERS = ascii_letters + digits + "_"
@@ -46,12 +45,7 @@ def delete_words(clean_text: str, condition: str) -> Column:
     kept = f"array_join(transform(split(padded, ' '), w -> if({condition}, '', w)), ' ')"
     has_breaks = f"octet_length(padded) > octet_length({clean_text})"
     unpadded = f"if({has_breaks}, regexp_replace(kept, ' ([{BREAKS}]) ', '$1'), kept)"
-    return F.expr(_let("padded", padded, _let("kept", kept, unpadded)))
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL for `body`, in which `name` stands for `value`, evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return F.expr(sql_text.let("padded", padded, sql_text.let("kept", kept, unpadded)))
 
 
 def tokens(keywords: str) -> Column:

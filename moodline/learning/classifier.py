@@ -28,6 +28,9 @@ from moodline.workspace import materialize, new_folder
 
 HASH_BUCKETS = 2**17
 
+# Each task sends back a whole gradient in every iteration, so it should have about this many rows.
+EXAMPLES_PER_TASK = 50_000
+
 # Emoticons, exclamation and question marks, and symbols such as emoji.
 _SIGNS = r"[:;]-?[()DP]|[!?]|\p{So}"
 
@@ -71,7 +74,7 @@ class SentimentClassifier:
             regParam=penalty / total, standardization=False, maxIter=40, tol=1e-4
         )
         labelled = examples.withColumn("label", is_positive("gold").cast("double"))
-        training = hashing.transform(labelled)
+        training = hashing.transform(labelled).coalesce(1 + total // EXAMPLES_PER_TASK)
         return cls(PipelineModel([hashing, regression.fit(training)]))
 
     @classmethod

@@ -52,13 +52,19 @@ def assign_topics(tweets: DataFrame, topics: int, seed: int = 1) -> DataFrame:
 
 
 def _join_alike(centres: np.ndarray, groups: int) -> list[int]:
-    """The group of each unit vector, after joining those of highest mean cosine step by step."""
-    cosines = centres @ centres.T
+    """The group of each centre, after joining those of highest mean cosine step by step.
+
+    What all centres share is taken out first, or everyday words would join all broad clusters.
+    """
+    distinctive = centres - centres.mean(axis=0)
+    distinctive /= np.maximum(np.linalg.norm(distinctive, axis=1, keepdims=True), 1e-12)
+    cosines = distinctive @ distinctive.T
     group_of = np.arange(len(centres))
     for count in range(len(centres), groups, -1):
         members = group_of == np.arange(count)[:, None]
         weights = members / members.sum(axis=1, keepdims=True)
-        between = np.triu(1 + weights @ cosines @ weights.T, k=1)
+        between = weights @ cosines @ weights.T
+        between[np.tril_indices(count)] = -np.inf
         kept, joined = np.unravel_index(between.argmax(), between.shape)
         group_of = np.where(group_of == joined, kept, group_of - (group_of > joined))
     return group_of.tolist()

@@ -236,6 +236,17 @@ def test_planted_themes_are_found(spark, lists):
     assert found == [(2,), (200, "food"), (200, "net"), (200, "rail")]
 
 
+def test_no_theme_swallows_the_others(spark, sample_dir):
+    """The largest theme is not much larger than the subject that most complaints are about."""
+    ((largest_subject,),) = query_rows(
+        """SELECT count(*) FROM results JOIN term_matches USING (tweet_text)
+        WHERE sentiment = 'negative' GROUP BY term ORDER BY 1 DESC LIMIT 1""",
+        sample_dir,
+    )
+    sizes = complaint_topics(spark, sample_dir).groupBy("topic").sum("tweets")
+    assert max(size for _, size in rows_of(sizes)) < 1.5 * largest_subject
+
+
 def test_themes_account_for_every_negative_tweet(spark, awkward_dir):
     exact = "SELECT tweet_day, count(*) FROM results WHERE sentiment = 'negative' GROUP BY ALL"
     by_day = complaint_topics(spark, awkward_dir).groupBy("tweet_day").sum("tweets")
