@@ -21,6 +21,6 @@ def struct(fields: Mapping[str, str]) -> str:
 
 
 def string(text: str) -> str:
-    """A literal for any text."""
+    """A string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -16,9 +16,6 @@ from moodline.workspace import materialize
 BROADCAST_BYTES_SETTING = "spark.moodline.broadcastBytes"
 BROADCAST_BYTES = 8 * 2**20
 
-# Up to this many wanted values are pushed into a scan as a filter.
-PUSHDOWN_VALUES = 500
-
 # A hot key is cut into pieces of which this many fill a shuffle partition of average size.
 PIECES_PER_PARTITION = 4
 
@@ -32,15 +29,6 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
-def among_few(wanted: DataFrame, column: str) -> Column:
-    """A filter to put before a join with `wanted`, with which Parquet skips other values' pages.
-
-    It passes every row if there are too many values to list.
-    """
-    head = [value for (value,) in wanted.select(column).take(PUSHDOWN_VALUES + 1)]
-    return F.col(column).isin(head) if len(head) <= PUSHDOWN_VALUES else F.lit(True)
-
-
 class SkewedRows:
     """Rows whose join key may be hot. Loops keep one, so that hot keys are searched for once."""
 

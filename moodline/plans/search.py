@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions.arrays import value_counts
 from moodline.functions.text import normalize, words
-from moodline.operators.joins import among_few, lookup
+from moodline.operators.joins import lookup
 from moodline.operators.picking import top_per_group
+from moodline.operators.pruning import among_few
 from moodline.plans.archive import archive_results
 from moodline.sources.tables import Tables
 from moodline.workspace import materialize, new_folder

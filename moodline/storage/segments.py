@@ -9,16 +9,20 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.files import SharedPath
+from moodline.operators.pruning import within_ranges
 from moodline.storage.manifest import Batch, Manifest, Segment, new_segment_folder
 
 # A stream merges its segments whenever this many have been merged equally often. Their number, and
 # how often a row is rewritten, then grow only with the logarithm of the number of batches.
 MERGE_FAN_IN = 16
 
+# A large table is searched by several ranges, so that one old key does not bring in all history.
+BYTES_PER_KEY_SLICE = 128 * 2**20
+MAX_KEY_SLICES = 64
+
 
 class SegmentedTable:
     """An append-only table. Subclasses say in `merge` how rows of different writes combine.
@@ -41,17 +45,17 @@ class SegmentedTable:
         return self._visible(self._current(self.segments()))
 
     def read_matching(self, keys: DataFrame, column: str, where: Column | None = None) -> DataFrame:
-        """The rows whose `column`, a part of the key, has a value that occurs in `keys`.
+        """The rows whose `column`, an integer part of the key, has a value that occurs in `keys`.
 
-        The range of the wanted values is pushed into the scan. Tweet ids and hours rise with time,
-        so a batch of recent keys skips the row groups of the table's history. `where` is pushed in
-        as well; once it holds for a key, it must hold for all later writes of that key.
+        The ranges of the wanted values are pushed into the scan. Tweet ids and hours rise with
+        time, so a batch of recent keys skips the row groups of the table's history. `where` is
+        pushed in as well; once it holds for a key, it must hold for all later writes of that key.
         """
         segments = self.segments()
         rows = self.scan(segments) if where is None else self.scan(segments).where(where)
         if segments:
-            least, greatest = keys.select(F.min(column), F.max(column)).first()
-            rows = rows.where(F.col(column).between(least, greatest))
+            slices = 1 + sum(segment.size for segment in segments) // BYTES_PER_KEY_SLICE
+            rows = rows.where(within_ranges(keys, column, min(slices, MAX_KEY_SLICES)))
             rows = rows.join(keys.select(column).distinct(), column, "left_semi")
         return self._visible(self.merge(rows) if len(segments) > 1 else rows)
 

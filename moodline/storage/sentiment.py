@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import HOUR, period_no
-from moodline.operators.joins import among_few
 from moodline.operators.picking import last_per_key
+from moodline.operators.pruning import among_few
 from moodline.operators.scoring import RESULT_COLUMNS
 from moodline.sources.topics import ARRIVAL_ORDER
 from moodline.storage.keyed import UpsertTable

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline.operators.statuses import SCREEN_NAME, statuses
+from moodline.operators.token_table import INLINE_LIMIT
 from moodline.operators.tracking import tracked
-from moodline.settings import BY_OFFSET, ProducerSettings
+from moodline.settings import BY_OFFSET, ProducerSettings, SettingsError
 from moodline.sources.feed import stream_feed
 from moodline.sources.tables import SCHEMAS, Tables
 from moodline.sources.topics import write_topics
@@ -59,6 +60,8 @@ class Producer:
             self.terms = TrackTerms.from_table(spark.read.parquet(settings.keyword_table))
         else:
             self.terms = TrackTerms.from_entries(spark, settings.keywords.split(","))
+        if self.terms.inline is None:
+            raise SettingsError(f"the producer tracks at most {INLINE_LIMIT} keywords")
 
     def launch(self, drain: bool = False) -> list[StreamingQuery]:
         """Start or resume on the configured source. With `drain`, stop once it is read."""

@@ -168,6 +168,11 @@ def test_a_batch_too_long_for_the_console_is_logged_whole(
     assert_same_rows(spark.read.parquet(log), [(n, f"null: coffee {n}") for n in (1, 2, 3)])
 
 
+def test_the_producer_refuses_more_keywords_than_it_can_track(spark, producing):
+    with pytest.raises(SettingsError, match="at most 2000 keywords"):
+        Producer(spark, replace(producing, keywords=",".join(map(str, range(2_001)))))
+
+
 def test_the_producer_stops_on_a_source_error(spark, producing, tmp_path):
     land(tmp_path, "a", "made up: this is no Parquet file")
     settings = replace(producing, source_format="parquet", publish=True)

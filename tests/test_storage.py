@@ -163,6 +163,22 @@ def test_reading_some_keys_pushes_their_range_into_the_scan(spark, table):
     assert "GreaterThanOrEqual(key,3), LessThanOrEqual(key,5)" in physical_plan(matching)
 
 
+def test_one_old_key_does_not_widen_the_scan_of_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(segments, "BYTES_PER_KEY_SLICE", 1)
+    extremes = (-(2**63), 2**63 - 1)
+    upsert(table, *((key, 1, "x") for key in (*range(1_000), *extremes)))
+
+    def read(*keys):
+        return table.read_matching(frame(spark, "key bigint", zip(keys)), "key").select("key")
+
+    matching = read(3, 997, 999, None)
+    assert_same_rows(matching, zip((3, 997, 999)))
+    plan = physical_plan(matching)
+    assert "LessThanOrEqual(key,3)" in plan and "GreaterThanOrEqual(key,997)" in plan
+    assert_same_rows(read(*extremes), zip(extremes))
+    assert_same_rows(read(None), [])
+
+
 def test_names_in_a_folder_are_listed_verbatim(spark, tmp_path):
     folder, names = SharedPath(spark, f"{tmp_path}/a, b/"), ["x, y", "z", "{z}"]
     assert folder.names() == []
