@@ -72,7 +72,7 @@ def _replay(options: argparse.Namespace) -> None:
 
 
 def _rescore(options: argparse.Namespace) -> None:
-    """Bring the sentiment table in line with new positive and negative lists."""
+    """Bring the sentiment table in line with new word lists."""
     table = _existing_table(options.table)
     changed = rescore(table, WordLists.load(table.spark, options.word_lists))
     changed.groupBy("old_sentiment", "sentiment").count().show()

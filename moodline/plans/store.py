@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators.list_edits import revised_entries
 from moodline.operators.results import current_results
-from moodline.operators.scoring import SCORE_COLUMNS, with_hits, with_scores
+from moodline.operators.scoring import SCORE_COLUMNS, with_hits, with_keywords, with_scores
 from moodline.sources.tables import Tables, require_columns
 from moodline.sources.word_lists import WordLists
 from moodline.storage.sentiment import SentimentTable
@@ -29,18 +29,18 @@ def backfill(spark: SparkSession, archive: str, lists: WordLists, target: str) -
     return table
 
 
-def rescore(table: SentimentTable, lists: WordLists) -> DataFrame:
-    """Bring the table in line with new positive and negative lists, and return the changed rows.
+def rescore(table: SentimentTable, lists: WordLists, same_stop_list: bool = False) -> DataFrame:
+    """Bring the table in line with new lists, and return the changed rows.
 
-    The stored keywords are reused, so the stop list is taken to be unchanged. Only changed rows are
-    written, under the version they had, so that a later delivery of the tweet still wins.
+    With `same_stop_list` the stored keywords are reused, which saves most of the work. Only changed
+    rows are written, under the version they had, so that a later delivery of the tweet still wins.
     """
     stored = table.read()
-    hits = F.struct("positive_hits", "negative_hits")
-    remembered = stored.withColumns({"old_hits": hits, "old_sentiment": F.col("sentiment")})
-    rescored = with_scores(with_hits(remembered, lists))
-    changed = rescored.where(hits != F.col("old_hits")).select(*stored.columns, "old_sentiment")
-    changed = materialize(changed)
+    outcome = F.struct("tweet_keywords", "positive_hits", "negative_hits")
+    before = stored.withColumns({"old_outcome": outcome, "old_sentiment": F.col("sentiment")})
+    cleaned = before if same_stop_list else with_keywords(before, lists)
+    differing = with_scores(with_hits(cleaned, lists)).where(outcome != F.col("old_outcome"))
+    changed = materialize(differing.select(*stored.columns, "old_sentiment"))
     table.upsert(changed, unique=True)
     return changed
 
@@ -75,5 +75,5 @@ def rescore_after_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     edits = tables.read("lexicon_edits")
     revised = revise_lists(tables.word_lists, edits, new_folder(spark, "word-lists"))
-    changed = rescore(backfilled_table(tables), revised)
+    changed = rescore(backfilled_table(tables), revised, same_stop_list=True)
     return changed.select("tweet_id", "old_sentiment", *SCORE_COLUMNS)

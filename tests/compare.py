@@ -6,6 +6,7 @@ import io
 import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -30,7 +31,9 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@cache
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
+    """Several tests compare with the same statement, so the folder must not change afterwards."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path

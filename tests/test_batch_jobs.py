@@ -15,6 +15,7 @@ from moodline.plans.landing import replay_landing
 from moodline.plans.scrub import scrub_archive
 from moodline.plans.store import backfill, rescore, revise_lists
 from moodline.sources.topics import ARRIVAL_ORDER
+from moodline.sources.word_lists import WordLists
 from moodline.storage.sentiment import RESULT_SCHEMA, ResultLog, SentimentTable
 from tests import awkward, plain
 from tests.compare import assert_same_rows, physical_plan
@@ -62,6 +63,18 @@ def test_rescoring_equals_a_new_load_with_the_revised_lists(spark, lists, tmp_pa
     assert_same_rows(table.read(), backfill(spark, archive, revised, f"{tmp_path}/new").read())
 
 
+def test_rescoring_follows_a_new_stop_list(spark, lists, tmp_path):
+    texts = ["the good", "bad good bad", "awful"]
+    archive = add_rows(tmp_path, "tweets", map(tweet, range(3), texts))
+    table = backfill(spark, archive, lists, f"{tmp_path}/table")
+    revised = WordLists.from_words(spark, ["good"], ["bad", "awful"], stop=["bad"])
+
+    changed = rescore(table, revised).select("tweet_id", "old_sentiment", "sentiment")
+
+    assert_same_rows(changed, [(0, "positive", "positive"), (1, "negative", "positive")])
+    assert_same_rows(table.read(), backfill(spark, archive, revised, f"{tmp_path}/new").read())
+
+
 def test_lookup_in_an_empty_table(spark, tmp_path):
     answers = SentimentTable(spark, str(tmp_path)).lookup(frame(spark, "tweets", [tweet(1)] * 2))
     assert_same_rows(answers, [(1, *[None] * 5, False)])
