@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.arrays import value_counts
-from moodline.functions.text import normalize, words
+from moodline.functions.text import words
 from moodline.operators.joins import lookup
 from moodline.operators.picking import top_per_group
 from moodline.operators.pruning import among_few
+from moodline.operators.scoring import with_keywords
 from moodline.plans.archive import archive_results
 from moodline.sources.tables import Tables
 from moodline.workspace import materialize, new_folder
@@ -38,10 +39,14 @@ class KeywordIndex:
         index.sortWithinPartitions("word").write.parquet(path)
         return cls(results.sparkSession, path)
 
-    def search(self, searches: DataFrame, places: int = 20) -> DataFrame:
-        """For rows of (term_no, term): the best tweets of each sentiment with all of its words."""
+    def search(self, searches: DataFrame, lists: WordLists, places: int = 20) -> DataFrame:
+        """For rows of (term_no, term): the best tweets of each sentiment with all of its words.
+
+        A term is cleaned as the texts were, so its stop words are not asked for.
+        """
         wanted = materialize(
-            searches.select("term_no", F.array_distinct(words(normalize("term"))).alias("words"))
+            with_keywords(searches, lists, "term")
+            .select("term_no", F.array_distinct(words("tweet_keywords")).alias("words"))
             .select("term_no", F.size("words").alias("n_words"), F.explode("words").alias("word"))
         )
         found = materialize(
@@ -65,4 +70,4 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored keywords and run each tracked keyword as a search for its 20 best tweets."""
     tables = Tables(spark, data_dir)
     index = KeywordIndex.build(archive_results(tables), new_folder(spark, "keyword-index"))
-    return index.search(tables.read("track_terms"))
+    return index.search(tables.read("track_terms"), tables.word_lists)

@@ -19,5 +19,6 @@ hours AS (
 SELECT h.*, coalesce(max(withheld_total), 0)
     - coalesce(max(withheld_total) FILTER (k.hour_start < h.hour_start), 0) AS withheld
 FROM hours h LEFT JOIN kinds k
-    ON k.connection_id = h.connection_id AND k.hour_start <= h.hour_start AND withheld_total >= 0
+    ON k.connection_id = h.connection_id AND k.hour_start <= h.hour_start
+    AND kind = 'notice' AND withheld_total >= 0
 GROUP BY ALL

@@ -45,13 +45,14 @@ def feed_health(feed: DataFrame) -> DataFrame:
         .when(is_notice, "notices")
         .otherwise("other_lines")
     )
+    total = F.when(F.col("kind") == "notices", F.col("json.limit.track"))
     hourly = (
         parse(feed, "raw_line", NOTICES)
         .withColumn("kind", kind)
         .groupBy("connection_id", utc_hour("received_at").alias("hour_start"))
         .agg(
             *(F.count_if(F.col("kind") == name).alias(name) for name in LINE_KINDS),
-            F.greatest(F.max("json.limit.track"), F.lit(0)).alias("total"),
+            F.greatest(F.max(total), F.lit(0)).alias("total"),
         )
     )
     hours = Window.partitionBy("connection_id").orderBy("hour_start")

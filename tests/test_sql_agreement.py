@@ -5,6 +5,7 @@ import pytest
 from moodline.catalog import jobs
 from moodline.crosscheck import statement_files
 from moodline.sources.tables import SCHEMAS
+from tests import crowded
 from tests.compare import assert_matches_sql, sql_of
 from tests.rows import add_rows, lexicon
 
@@ -32,6 +33,14 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("crowded")
+    for table, rows in crowded.tables(seed=1).items():
+        add_rows(folder, table, rows)
+    return str(folder)
+
+
 def agrees(spark, data_dir):
     return lambda job: assert_matches_sql(jobs()[job](spark, data_dir), sql_of(job), data_dir)
 
@@ -41,6 +50,11 @@ def test_on_sample_and_odd_rows(case, concurrently, spark, awkward_dir):
     concurrently(agrees(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("case", statement_files())
+def test_on_colliding_random_rows(case, concurrently, spark, crowded_dir):
+    concurrently(agrees(spark, crowded_dir))
+
+
 @pytest.mark.parametrize("case", SALTED_JOBS)
 def test_without_broadcasts(case, concurrently, spark_without_broadcasts, awkward_dir):
     concurrently(agrees(spark_without_broadcasts, awkward_dir))
