@@ -1,7 +1,7 @@
 """A logistic regression that can take the place of the word-list rule.
 
-Besides a tweet's keywords it sees its emoticons and emoji, its list hits, and the word before each
-hit. The last lets it learn negation, which the rule misses because negators are stop words.
+Besides a tweet's keywords it sees its emoticons and emoji, its list words, and the word before each
+of those. The last lets it learn negation, which the rule misses as negators are stop words.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.arrays import let
 from moodline.functions.measures import is_positive, label
 from moodline.functions.text import words
 from moodline.learning.gold import HOLDOUT_START, is_held_out, with_gold
 from moodline.operators.results import current_tweets
-from moodline.operators.scoring import score
+from moodline.operators.scoring import membership, score
 from moodline.sources.tables import Tables
-from moodline.sources.word_lists import WordLists
+from moodline.sources.word_lists import NEG, POS, WordLists
 from moodline.workspace import materialize, new_folder
 
 HASH_BUCKETS = 2**17
@@ -35,30 +34,23 @@ EXAMPLES_PER_TASK = 50_000
 _SIGNS = r"[:;]-?[()DP]|[!?]|\p{So}"
 
 
-def features() -> Column:
-    """The feature strings of a scored row."""
-
-    def hits_in_context(all_words: Column, hits: str, tag: str) -> Column:
-        def describe(word: Column, index: Column) -> Column:
-            before = F.concat_ws(" ", F.get(all_words, index - 1), F.lit(f">{tag}"))
-            return F.when(F.array_contains(hits, word), F.array(F.lit(tag), before))
-
-        return F.flatten(F.array_compact(F.transform(all_words, describe)))
-
-    def all_hits(all_words: Column) -> Column:
-        return F.concat(
-            hits_in_context(all_words, "positive_words", "POS"),
-            hits_in_context(all_words, "negative_words", "NEG"),
-        )
-
+def with_features(cleaned: DataFrame, lists: WordLists) -> DataFrame:
+    """Add the feature strings `terms` to rows that have the columns of `with_keywords`."""
     signs = F.regexp_extract_all("tweet_text", F.lit(_SIGNS), 0)
-    keywords_and_signs = F.array_union(words("tweet_keywords"), signs)
-    return F.concat(keywords_and_signs, let(words("clean_text"), all_hits))
+    parts = [F.array_union(words("tweet_keywords"), signs)]
+    rows = cleaned.withColumn("all_words", words("clean_text"))
+    for polarity in (POS, NEG):
+        rows, is_listed = membership(rows, F.col("all_words"), lists, polarity)
+        tag = polarity.upper()
+        in_context = f"array('{tag}', concat_ws(' ', get(all_words, i - 1), '>{tag}'))"
+        described = f"transform(all_words, (w, i) -> if({is_listed}, {in_context}, array()))"
+        parts.append(F.flatten(F.expr(described)))
+    return rows.select(*cleaned.columns, F.concat(*parts).alias("terms"))
 
 
 @dataclass(frozen=True)
 class SentimentClassifier:
-    """Works on rows that have `features()` in the column `terms`."""
+    """Works on rows that have been through `with_features`."""
 
     model: PipelineModel
 
@@ -114,13 +106,13 @@ def train_and_test(
     """
     needed = with_gold(tweets, votes, "left").where(held_out | F.col("gold").isNotNull())
     rows = materialize(
-        score(needed, lists).select(
+        with_features(score(needed, lists), lists).select(
             "tweet_id",
             "retweet_of_id",
             "gold",
             held_out.alias("held_out"),
             F.col("sentiment").alias("lexicon_sentiment"),
-            features().alias("terms"),
+            "terms",
         )
     )
     later = rows.where("held_out")

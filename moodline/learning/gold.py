@@ -94,8 +94,10 @@ def entry_precision(labelled: DataFrame) -> DataFrame:
     """
     tweets, agreeing = F.col("tweets"), F.col("agreeing")
     agrees = (F.col("polarity") == POS) == is_positive("gold")
+    once_each = {name: F.array_distinct(name) for name in ("positive_words", "negative_words")}
     return (
-        labelled.select("gold", F.inline(F.array_distinct(hit_words())))
+        labelled.withColumns(once_each)
+        .select("gold", F.inline(hit_words()))
         .groupBy("polarity", "word")
         .agg(F.count("*").alias("tweets"), F.count_if(agrees).alias("agreeing"))
         .withColumn("agreement", ratio(agreeing, tweets))

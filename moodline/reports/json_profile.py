@@ -6,18 +6,19 @@ number set to 0. There are far fewer shapes than messages, and only shapes are t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.arrays import once
+from moodline.functions.arrays import let, record
 from moodline.functions.clock import utc_day
 from moodline.functions.measures import ratio
 from moodline.functions.strict_json import STRICT, STRING_BODY, with_object
 from moodline.functions.text import digest
 from moodline.sources.tables import Tables
-from moodline.workspace import materialize
+from moodline.workspace import Passes, materialize
+
+# Statuses nest three deep, so one pass is enough unless a message is unusual.
+LEVELS_PER_PASS = 6
 
 _STRING = f'"{STRING_BODY}"'
 # Each match resumes where the last one ended, so that none can start inside a string.
@@ -36,14 +37,23 @@ def field_profile(messages: DataFrame) -> DataFrame:
         .groupBy(utc_day("arrived_at").alias("arrival_day"), _shape("msg_value").alias("value"))
         .agg(F.count("*").alias("messages"))
     )
-    objects = shapes.withColumns({"shape_id": digest("value"), "path": F.lit(None).cast("string")})
-    levels = []
-    while not levels or not objects.isEmpty():
-        levels.append(materialize(_members(objects)))
-        objects = levels[-1].where(F.col("json_type") == "object")
+    nodes = shapes.withColumns(
+        {
+            "shape_id": digest("value"),
+            "path": F.lit(None).cast("string"),
+            "json_type": F.lit("object"),
+        }
+    )
+    passes, opened = Passes(), F.inline(_itself_and_members())
+    while True:
+        for _ in range(LEVELS_PER_PASS):
+            nodes = nodes.select("arrival_day", "shape_id", "messages", opened)
+        nodes = passes.materialize(nodes)
+        if nodes.dropna(subset="value").isEmpty():
+            break
 
     # A name with a dot in it can spell the same path as a nested member; the message counts once.
-    members = reduce(DataFrame.union, levels).drop("value").distinct()
+    members = nodes.dropna(subset="path").distinct()
     days = shapes.groupBy("arrival_day").agg(F.sum("messages").alias("day_messages"))
     return (
         members.groupBy("arrival_day", "path", "json_type")
@@ -59,32 +69,35 @@ def _shape(json_text: str) -> Column:
     return F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0")
 
 
-def _members(objects: DataFrame) -> DataFrame:
-    """The direct members of each object in `value`. Of repeated names the last counts."""
-    member = F.col("member")
+def _itself_and_members() -> Column:
+    """(path, json_type, value) of a row and its members. Only unopened objects keep a value."""
+    itself = F.struct("path", "json_type", F.lit(None).cast("string").alias("value"))
+    members = F.transform(_last_of_each_name("value"), _as_node)
+    return F.array_prepend(F.coalesce(members, F.array()), itself)
+
+
+def _last_of_each_name(json_object: str) -> Column:
+    entries = F.map_entries(F.from_json(json_object, "map<string, string>", STRICT))
+    numbered = F.transform(entries, lambda e, i: record(name=e["key"], index=i, json=e["value"]))
+
+    def run_ends(ordered: Column) -> Column:
+        return F.filter(ordered, lambda e, i: ~e["name"].eqNullSafe(F.get(ordered, i + 1)["name"]))
+
+    return let(F.sort_array(numbered), run_ends)
+
+
+def _as_node(member: Column) -> Column:
+    text = member["json"]
     json_type = (
-        F.when(member.isNull(), "null")
-        .when(member == "", "string")
-        .when(member == "0", "number")
-        .when(member.startswith("["), "array")
-        .when(member.startswith("{"), "object")
+        F.when(text.isNull(), "null")
+        .when(text == "", "string")
+        .when(text == "0", "number")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
         .otherwise("boolean")
     )
-    names = F.map_keys("parsed")
-    last_index = F.size(names) - F.array_position(F.reverse(names), F.col("name"))
-    return (
-        objects.withColumn("parsed", once(F.from_json("value", "map<string, string>", STRICT)))
-        .select("*", F.posexplode("parsed").alias("index", "name", "member"))
-        .where(F.col("index") == last_index)
-        .select(
-            "arrival_day",
-            "shape_id",
-            "messages",
-            F.concat_ws(".", "path", "name").alias("path"),
-            json_type.alias("json_type"),
-            F.when(member.startswith("{"), member).alias("value"),
-        )
-    )
+    path = F.concat_ws(".", "path", member["name"])
+    return record(path=path, json_type=json_type, value=F.when(text.startswith("{"), text))
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from moodline.learning.audience import author_segments
 from moodline.learning.calibration import Calibration, score_calibration
 from moodline.learning.classifier import (
     SentimentClassifier,
-    features,
     learned_sentiment_classifier,
     train_and_test,
+    with_features,
 )
 from moodline.learning.forecast import TRAINING_START, forecast_volume, hourly_volume_forecast
 from moodline.learning.naive_bayes import emoticon_trained_classifier, label_by_emoticons
@@ -76,7 +76,7 @@ def test_the_classifier_learns_negation_and_not_from_held_out_labels(spark, list
 
     assert [row.predicted for row in sorted(predictions.collect())][:4] == list(truth.values())
     saved = SentimentClassifier.load(f"{tmp_path}/model")
-    again = saved.predict(results.where(held_out).withColumn("terms", features()))
+    again = saved.predict(with_features(results.where(held_out), lists))
     columns = ["tweet_id", "p_positive"]
     assert_same_rows(again.select(*columns), predictions.select(*columns))
     assert spark.read.parquet(f"{tmp_path}/accuracy").first().labelled_tweets == 6
