@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from copy import copy
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +35,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_local(self) -> bool:
+        return self._fs.getScheme() == "file"
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -67,9 +71,24 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
+        try:
+            if self.is_local():
+                # A local rename would replace a file that appeared meanwhile. A link never does.
+                os.link(self._local_name(draft), self._local_name(self._path))
+            elif self.exists() or not self._fs.rename(draft, self._path):
+                raise (FileExistsError if self.exists() else OSError)(f"cannot create {self}")
+        finally:
             self._fs.delete(draft, False)
-            raise FileExistsError(str(self)) if self.exists() else OSError(f"cannot create {self}")
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: SharedPath) -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def _local_name(self, path: JavaObject) -> str:
+        return self._fs.makeQualified(path).toUri().getPath()
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)

@@ -1,15 +1,33 @@
-"""Filters to put before a join with some wanted keys, so that Parquet skips the other keys' pages.
+"""Filters to put before a join with some wanted keys, so that other keys are not read or shuffled.
 
 Each passes at least the wanted keys, and has a bounded size however many of them there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_VALUES = 500
 
+# A Bloom filter has at most 2**20 rows of 16 bytes. With ten million keys it passes one in twenty.
+_BLOOM_ADDRESS_BITS = 20
+
+
+def among(values: Collection[int], column: str, one_by_one: bool = False) -> Column:
+    """A short list of integers.
+
+    Parquet skips pages only by the ends of a list, but by every value of a chain of comparisons.
+    Such a chain takes a moment to compile, so `one_by_one` pays only for a large table.
+    """
+    if not values:
+        return F.lit(False)
+    if one_by_one:
+        return F.expr(" OR ".join(f"`{column}` = {value:d}L" for value in sorted(values)))
+    return F.expr(f"`{column}` IN ({', '.join(f'{value:d}L' for value in values)})")
+
 
 def among_few(wanted: DataFrame, column: str) -> Column:
     """The wanted values as a list. If they are too many to list, every row passes."""
@@ -27,3 +45,13 @@ def within_ranges(wanted: DataFrame, column: str, slices: int) -> Column:
     ranges = wanted.dropna(subset=column).groupBy(slice_no).agg(*bounds).collect()
     tests = (f"(`{column}` >= {low} AND `{column}` <= {high})" for _, low, high in sorted(ranges))
     return F.expr(" OR ".join(tests))
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows that pass a broadcast Bloom filter of the wanted values, in cells of 64 bits."""
+    hashed = f"xxhash64(`{column}`)"
+    cell = F.expr(f"shiftrightunsigned({hashed}, {64 - _BLOOM_ADDRESS_BITS})")
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(marks).alias("_marked"))
+    probed = rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell")
+    return probed.where(F.col("_marked").bitwiseAND(marks) == marks).drop("_cell", "_marked")

@@ -35,10 +35,13 @@ class UpsertTable(SegmentedTable):
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
         """Insert or replace rows. `unique` promises that no key occurs twice among them."""
+        self.append(rows, batch, unique)
+
+    def stage(self, rows: DataFrame, merged: bool = False, until: int | None = None) -> Segment:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         write_no = F.lit(self.manifest.newest().number)
-        self.append(rows.withColumn("write_no", write_no), batch, unique)
+        return super().stage(rows.withColumn("write_no", write_no), merged, until)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, (*self.version, "write_no"))

@@ -6,23 +6,56 @@ Nothing is overwritten or deleted. `Manifest.unused_paths` tells what may be cle
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodline.files import SharedPath
-from moodline.operators.pruning import within_ranges
+from moodline.operators.pruning import among, within_ranges
 from moodline.storage.manifest import Batch, Manifest, Segment, new_segment_folder
 
 # A stream merges its segments whenever this many have been merged equally often. Their number, and
 # how often a row is rewritten, then grow only with the logarithm of the number of batches.
 MERGE_FAN_IN = 16
+# The stream waits for such a merge, so a larger one is left to a separate `compact`.
+MAX_STREAM_MERGE_BYTES = 64 * 2**20
 
 # A large table is searched by several ranges, so that one old key does not bring in all history.
 BYTES_PER_KEY_SLICE = 128 * 2**20
 MAX_KEY_SLICES = 64
 
+# One task looks through this many bytes faster than several could be started.
+ONE_TASK_BYTES = 16 * 2**20
+# A listed key costs one Parquet page of a sorted file, so pages are kept short.
+PAGE_ROWS = 2_000
+
+
+class Write(NamedTuple):
+    """Rows for `append_together`, with the arguments of `SegmentedTable.append`."""
+
+    table: SegmentedTable
+    rows: DataFrame
+    merged: bool = False
+    until: int | None = None
+    forget_before: int | None = None
+
+
+def append_together(batch: Batch, *writes: Write) -> None:
+    """Write to several tables at the same time, and then commit them in the given order."""
+    due = [write for write in writes if not write.table.holds(batch)]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        staged = [pool.submit(inheritable_thread_target(w.table.spark)(_stage), w) for w in due]
+    for write, segment in zip(due, staged):
+        write.table.commit(segment.result(), batch, write.forget_before)
+
+
+def _stage(write: Write) -> Segment:
+    return write.table.stage(write.rows, write.merged, write.until)
+
 
 class SegmentedTable:
     """An append-only table. Subclasses say in `merge` how rows of different writes combine.
@@ -44,42 +77,70 @@ class SegmentedTable:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._visible(self._current(self.segments()))
 
-    def read_matching(self, keys: DataFrame, column: str, where: Column | None = None) -> DataFrame:
+    def read_matching(
+        self,
+        keys: DataFrame | Collection[int],
+        column: str,
+        where: Column | None = None,
+        since: int | None = None,
+    ) -> DataFrame:
         """The rows whose `column`, an integer part of the key, has a value that occurs in `keys`.
 
-        The ranges of the wanted values are pushed into the scan. Tweet ids and hours rise with
-        time, so a batch of recent keys skips the row groups of the table's history. `where` is
-        pushed in as well; once it holds for a key, it must hold for all later writes of that key.
+        The wanted values are pushed into the scan: a short list one by one, a DataFrame as ranges.
+        Tweet ids and hours rise with time, so recent keys skip the row groups of a table's history.
+        `where` is pushed in as well, and segments whose `until` is before `since` are not opened.
+        Once either lets a key through, it must do so for all later writes of that key.
         """
-        segments = self.segments()
+        segments = self.segments(since)
+        size = sum(segment.size for segment in segments)
         rows = self.scan(segments) if where is None else self.scan(segments).where(where)
-        if segments:
-            slices = 1 + sum(segment.size for segment in segments) // BYTES_PER_KEY_SLICE
-            rows = rows.where(within_ranges(keys, column, min(slices, MAX_KEY_SLICES)))
+        if segments and isinstance(keys, DataFrame):
+            slices = min(1 + size // BYTES_PER_KEY_SLICE, MAX_KEY_SLICES)
+            rows = rows.where(within_ranges(keys, column, slices))
             rows = rows.join(keys.select(column).distinct(), column, "left_semi")
+        elif segments:
+            rows = rows.where(among(keys, column, one_by_one=size > ONE_TASK_BYTES))
+            rows = rows if size > ONE_TASK_BYTES else rows.coalesce(1)
         return self._visible(self.merge(rows) if len(segments) > 1 else rows)
 
+    def latest(self) -> int | None:
+        """The greatest `until` of all writes."""
+        return _latest(self.segments())
+
     def append(self, rows: DataFrame, batch: Batch | None = None, merged: bool = False) -> None:
         """Add rows; a `batch` that is already in the table is skipped.
 
         `merged` promises that `merge` would not change the rows, which saves its shuffle.
         """
-        if self.holds(batch):
-            return
+        if not self.holds(batch):
+            self.commit(self.stage(rows, merged), batch)
+
+    def stage(self, rows: DataFrame, merged: bool = False, until: int | None = None) -> Segment:
+        """The first half of `append`: write the rows, which nobody sees yet."""
         rows = self._conform(rows)
-        self.manifest.commit([self._write(rows if merged else self.merge(rows))], [], batch)
+        return self._write(rows if merged else self.merge(rows))._replace(until=until)
+
+    def commit(self, staged: Segment, batch: Batch | None, forget_before: int | None = None) -> None:
+        """The second half of `append`. It also retires the segments that end before some time."""
+        expired = [segment for segment in self.segments() if _ends_before(segment, forget_before)]
+        self.manifest.commit([staged], expired, batch)
         if batch is not None:
             self._merge_small_segments()
 
     def replace(
-        self, rows: DataFrame, segments: Sequence[Segment] | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        segments: Sequence[Segment] | None = None,
+        batch: Batch | None = None,
+        until: int | None = None,
     ) -> None:
         """Put `rows` in the place of those segments, or of the whole table, in one step."""
         if self.holds(batch):
             return
         old = self.segments() if segments is None else segments
         merges = max((segment.merges + 1 for segment in old), default=0)
-        self.manifest.commit([self._write(self._conform(rows), merges)], old, batch)
+        new = self._write(self._conform(rows), merges)._replace(until=until)
+        self.manifest.commit([new], old, batch)
 
     def replace_parts(
         self, rows: DataFrame, part: Column, parts: Iterable[str] | None = None
@@ -105,10 +166,15 @@ class SegmentedTable:
         old = self.segments() if segments is None else segments
         if len(old) > 1:
             even_files = self._current(old).hint("rebalance")
-            self.replace(even_files.sortWithinPartitions(self.schema.names[0]), old)
+            in_order = even_files.sortWithinPartitions(self.schema.names[0])
+            self.replace(in_order, old, until=_latest(old))
 
-    def segments(self) -> list[Segment]:
-        return self.manifest.newest().segments
+    def compact_large(self) -> None:
+        """`compact` the segments that a stream does not merge itself. It may run meanwhile."""
+        self.compact([each for each in self.segments() if _is_large(each) and each.part is None])
+
+    def segments(self, since: int | None = None) -> list[Segment]:
+        return [each for each in self.manifest.newest().segments if not _ends_before(each, since)]
 
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         """The rows of those segments as they were written, not merged."""
@@ -135,7 +201,7 @@ class SegmentedTable:
 
     def _write(self, rows: DataFrame, merges: int = 0) -> Segment:
         folder = new_segment_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.path}/{folder}")
         return self._segment(folder, merges)
 
     def _segment(self, folder: str, merges: int = 0, part: str | None = None) -> Segment:
@@ -144,8 +210,20 @@ class SegmentedTable:
     def _merge_small_segments(self) -> None:
         by_merges = defaultdict(list)
         for segment in self.segments():
-            if segment.part is None:
+            if segment.part is None and not _is_large(segment):
                 by_merges[segment.merges].append(segment)
         for peers in by_merges.values():
             if len(peers) >= MERGE_FAN_IN:
                 self.compact(peers)
+
+
+def _is_large(segment: Segment) -> bool:
+    return segment.size * MERGE_FAN_IN > MAX_STREAM_MERGE_BYTES
+
+
+def _ends_before(segment: Segment, time: int | None) -> bool:
+    return None not in (segment.until, time) and segment.until < time
+
+
+def _latest(segments: Sequence[Segment]) -> int | None:
+    return max((segment.until for segment in segments if segment.until is not None), default=None)

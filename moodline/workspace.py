@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodline.files import ScratchFolder
+from moodline.files import ScratchFolder, SharedPath
 
 _log = logging.getLogger(__name__)
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -29,6 +29,13 @@ def shared_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/moodline"
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a relative local path: it names another folder on every machine."""
+    is_relative = not path.startswith(("/", "file:")) and SharedPath(spark, path).is_local()
+    if is_relative and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{path} must be a folder that every executor can reach")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the outputs of a job that was given no target."""
     folder = f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
@@ -59,6 +66,11 @@ class Passes:
             previous.discard()
         return table
 
+    def discard(self) -> None:
+        """Free the last pass too."""
+        if self._folder is not None:
+            self._folder.discard()
+
 
 def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, shared_root(spark))

@@ -15,7 +15,7 @@ from moodline.storage import manifest, segments
 from moodline.storage.keyed import TotalsTable, UpsertTable
 from moodline.storage.manifest import Batch
 from moodline.storage.segments import SegmentedTable
-from moodline.workspace import Passes, materialize, new_folder, scratch_scope
+from moodline.workspace import Passes, materialize, new_folder, require_shared, scratch_scope
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import frame
 
@@ -129,6 +129,47 @@ def test_a_stream_keeps_its_segments_few(spark, tmp_path, monkeypatch):
     assert_same_rows(log.read(), spark.range(7))
 
 
+def test_a_stream_leaves_large_merges_to_a_separate_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(segments, "MAX_STREAM_MERGE_BYTES", 10_000)
+    log = SegmentedTable(spark, str(tmp_path), "id bigint")
+
+    for number, rows in enumerate((5_000, 5_000, 5_000, 1)):
+        log.append(spark.range(rows, numPartitions=1), Batch("a", number))
+    assert len(log.segments()) == 4
+    log.compact_large()
+
+    assert len(log.segments()) == 2 and log.read().count() == 15_001
+
+
+def test_listed_keys_read_only_their_own_pages_of_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(segments, "ONE_TASK_BYTES", 0)
+    keys = [-(2**63), *range(0, 3_998, 2)]
+    upsert(table, *((key, 1, "x") for key in (*keys, 1)))
+
+    assert_same_rows(table.read_matching(keys, "key").select("key"), zip(keys))
+    assert "Or(EqualTo(key,1),EqualTo(key,9))" in physical_plan(table.read_matching({9, 1}, "key"))
+
+
+def test_a_local_file_is_never_replaced_even_if_it_appears_late(spark, tmp_path, monkeypatch):
+    file = SharedPath(spark, f"{tmp_path}/commit")
+    file.create_text("first")
+    monkeypatch.setattr(SharedPath, "exists", lambda self: False)
+
+    with pytest.raises(FileExistsError):
+        file.create_text("second")
+
+    assert file.read_text() == "first"
+
+
+def test_a_cluster_refuses_a_relative_local_folder(spark, monkeypatch):
+    require_shared(spark, "data/checkpoint")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    require_shared(spark, "/mounted/everywhere")
+    with pytest.raises(RuntimeError, match="every executor"):
+        require_shared(spark, "data/checkpoint")
+
+
 def test_two_writers_lose_nothing(spark, tmp_path):
     first, second = (SegmentedTable(spark, str(tmp_path), "id bigint") for _ in range(2))
     first.append(spark.range(0, 1))
