@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from moodline.functions import text
 from moodline.functions.arrays import once, record
 from moodline.functions.measures import label
-from moodline.operators.joins import gather
-from moodline.sources.word_lists import INLINE_LIMIT, NEG, POS, STOP, WordLists
+from moodline.operators.joins import gather, lookup
+from moodline.sources.word_lists import NEG, POS, STOP, WordLists
+from moodline.workspace import materialize
 
 LANGUAGE = "en"
 
@@ -47,8 +48,8 @@ def label_if_english(tweets: DataFrame, lists: WordLists) -> DataFrame:
 def with_keywords(rows: DataFrame, lists: WordLists, text_column: str = "tweet_text") -> DataFrame:
     """Add `clean_text`, and `tweet_keywords`: the same without stop words but with all spaces."""
     rows = rows.withColumn("clean_text", text.normalize(text_column))
-    rows, is_listed = membership(rows, text.words("clean_text"), lists, STOP)
-    keywords = text.delete_words("clean_text", f"{is_listed} OR {_fits_dotted_entry(lists)}")
+    rows, is_stopped = stop_condition(rows, text.words("clean_text"), lists)
+    keywords = text.delete_words("clean_text", is_stopped)
     return rows.withColumn("tweet_keywords", once(keywords)).drop(f"_{STOP}")
 
 
@@ -111,21 +112,41 @@ def membership(
     """Rows, and a SQL condition on them for "`w`, one of the `candidates`, is in that list"."""
     if lists.inline is not None:
         return rows, text.one_of(lists.inline[polarity])
+    return _joined_membership(rows, candidates, lists.words(polarity), polarity)
+
+
+def stop_condition(rows: DataFrame, words: Column, lists: WordLists) -> tuple[DataFrame, str]:
+    """`membership` in the stop list, where a dot in an entry stands for any one letter."""
+    if lists.inline is None:
+        entries = lists.words(STOP)
+        used = rows.select(F.explode(words).alias("word")).distinct()
+        return _joined_membership(rows, words, entries.union(_fitting_dots(used, entries)), STOP)
+    is_listed = text.one_of(lists.inline[STOP])
+    dotted = [entry for entry in lists.inline[STOP] if re.fullmatch(_DOTTED_ENTRY, entry)]
+    if not dotted:
+        return rows, is_listed
+    lengths = ", ".join(map(str, sorted({len(entry) for entry in dotted})))
+    pattern = "|".join(sorted(dotted)).replace(".", "[a-z]")
+    return rows, f"{is_listed} OR (octet_length(w) IN ({lengths}) AND w RLIKE '^(?:{pattern})$')"
+
+
+def _joined_membership(
+    rows: DataFrame, candidates: Column, words: DataFrame, polarity: str
+) -> tuple[DataFrame, str]:
     found = f"_{polarity}"
-    rows = gather(rows, candidates, lists.words(polarity), "word", found)
-    return rows, f"array_contains({found}.word, w)"
-
-
-def _fits_dotted_entry(lists: WordLists) -> str:
-    if lists.inline is not None:
-        entries = [entry for entry in lists.inline[STOP] if re.fullmatch(_DOTTED_ENTRY, entry)]
-    else:
-        dotted = lists.words(STOP).where(F.col("word").rlike(rf"\A{_DOTTED_ENTRY}\z"))
-        entries = [row.word for row in dotted.take(INLINE_LIMIT + 1)]
-        if len(entries) > INLINE_LIMIT:
-            raise ValueError(f"the stop list has more than {INLINE_LIMIT} entries with dots")
-    if not entries:
-        return "false"
-    lengths = ", ".join(map(str, sorted({len(entry) for entry in entries})))
-    pattern = "|".join(sorted(entries)).replace(".", "[a-z]")
-    return f"(octet_length(w) IN ({lengths}) AND w RLIKE '^(?:{pattern})$')"
+    return gather(rows, candidates, words, "word", found), f"array_contains({found}.word, w)"
+
+
+def _fitting_dots(words: DataFrame, entries: DataFrame) -> DataFrame:
+    """The words that fit a dotted entry. Each is tried with every placing of dots in use."""
+    dotted = entries.where(F.col("word").rlike(rf"\A{_DOTTED_ENTRY}\z"))
+    length = F.length("word").alias("length")
+    placings = dotted.select(length, F.regexp_replace("word", "[a-z]", "a").alias("dots"))
+    letters = "zip_with(split(word, ''), split(dots, ''), (w, d) -> if(d = '.', d, w))"
+    return (
+        lookup(words.select("word", length), materialize(placings.distinct()), "length", "inner")
+        .select("word", F.array_join(F.expr(letters), "").alias("entry"))
+        .join(dotted.toDF("entry"), "entry", "left_semi")
+        .select("word")
+        .distinct()
+    )

@@ -30,7 +30,10 @@ class TokenTable:
     def load(cls, table: DataFrame, key: str, inline_limit: int = INLINE_LIMIT) -> Self:
         head = table.take(inline_limit + 1)
         if len(head) > inline_limit:
-            return cls(table.distinct(), key, None)
+            table = table.distinct()
+            head = table.take(inline_limit + 1)
+        if len(head) > inline_limit:
+            return cls(table, key, None)
         by_key = defaultdict(list)
         for row in head:
             by_key[row[key]].append(row.asDict())

@@ -1,5 +1,6 @@
 """The scoring rule, by worked examples and against its plain-Python statement."""
 
+from itertools import product
 from math import nan
 
 import numpy as np
@@ -72,6 +73,13 @@ def test_lists_of_any_length_give_the_same_scores(spark, long_lists):
     assert_same_rows(scored(spark, long_lists, [row[0] for row in twice], "n_tokens"), twice)
 
 
+def test_a_stop_list_may_hold_any_number_of_dotted_entries(spark):
+    dotted = ("".join(letters) + "." for letters in product("abcdefghijklmnopqr", repeat=4))
+    lists = WordLists.from_words(spark, ["good"], ["bad"], [*dotted, ".x."])
+    result = scored(spark, lists, ["badly good axe zadly"]).select("tweet_keywords")
+    assert_same_rows(result, [(" good  zadly",)])
+
+
 @given(texts)
 def test_random_texts(spark, lists, all_texts):
     expected = [(text, *plain.score(text)) for text in all_texts]

@@ -59,3 +59,7 @@ def test_random_texts(spark, terms, texts):
 
 def test_a_null_text_matches_nothing(spark, terms):
     assert matched(spark, terms, [None]).first()[1] in (None, [])
+
+
+def test_equal_terms_are_one_term(spark):
+    assert list(TrackTerms.from_entries(spark, ["tea", " TEA"] * 2_000).inline) == ["tea"]
