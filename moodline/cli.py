@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("moodline").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (SettingsError, WordListError, FileNotFoundError) as error:
+    except (SettingsError, WordListError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
@@ -100,7 +100,11 @@ def _decode(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the sentiment table as few files, without the results that were replaced."""
-    _existing_table(options.table).compact()
+    table = _existing_table(options.table)
+    if options.large:
+        table.compact_large()
+    else:
+        table.compact()
 
 
 def _compact_log(options: argparse.Namespace) -> None:
@@ -128,7 +132,10 @@ def _live(options: argparse.Namespace) -> None:
     if options.show:
         job.read().show(truncate=60)
         return
-    reader_options = dict(options.reader_options)
+    if options.compact:
+        job.compact()
+        return
+    reader_options = job.reader_options(dict(options.reader_options))
     if options.source or options.topics:
         source = options.source or tables.path(kind.source)
         topics = topic_names(options.topics) if options.topics else None
@@ -208,10 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("folder", help="where the table and its checkpoint are kept")
     live.add_argument("--source", help="kafka://host:9092 or a topic folder, to read instead")
     live.add_argument("--topics", help="a comma list of topics; all are read without it")
-    assignments(live, "--option", "reader_options", "for Spark's reader: maxFilesPerTrigger=100")
+    assignments(live, "--option", "reader_options", "an option for Spark's stream reader")
     live.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
     live.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
     live.add_argument("--show", action="store_true", help="only print the table's first rows")
+    live.add_argument("--compact", action="store_true", help="only merge the table's large files")
 
     load = command("backfill", _backfill, "archive", "table")
     load.add_argument("--word-lists", help=_LISTS_HELP)
@@ -224,7 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     command("show", _show, "table").add_argument("ids", nargs="*", type=int, metavar="tweet_id")
     command("export", _export, "table", "output")
     command("decode", _decode, "dump", "output")
-    command("compact", _compact, "table")
+    command("compact", _compact, "table").add_argument(
+        "--large", action="store_true", help="leave the small files to the running analyzer"
+    )
     command("compact-log", _compact_log, "log").add_argument(
         "before", type=_instant, help="an ISO date or time, in UTC unless it says otherwise"
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodline.functions.text import lines
 from moodline.sources.tables import SCHEMAS, stream_parquet
 
 FEED_FORMATS = ("parquet", "text")
@@ -20,21 +19,37 @@ def stream_feed(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream line_no, connection_id, received_at and raw_line from the files that land in `path`.
+    """Stream the files that land in `path`. Pass each micro-batch through `feed_lines`.
 
-    A text file counts as one connection, received when the file was written. To number its lines it
-    is read in one piece, which suits the small files of a live collector; `read_landing` splits
-    bulk files of any size.
+    A text file counts as one connection, received when the file was written. It is read line by
+    line, and by several tasks if it is large.
     """
     if file_format == "parquet":
         return stream_parquet(spark, path, SCHEMAS["feed_lines"], options)
-    files = spark.readStream.options(**(options or {})).text(path, wholetext=True)
-    numbered = files.select(
+    lines = spark.readStream.options(**(options or {})).text(path)
+    return lines.select(
         F.xxhash64("_metadata.file_path").alias("connection_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(lines(F.col("value"))).alias("index", "raw_line"),
+        F.col("value").alias("raw_line"),
     )
-    line_no = (F.col("index") + 1).cast("long").alias("line_no")
+
+
+def feed_lines(batch: DataFrame) -> DataFrame:
+    """A micro-batch of `stream_feed` as line_no, connection_id, received_at and raw_line.
+
+    The lines of a text file are numbered from 1, wherever the file was split: a first pass counts
+    the lines of each split, and the second adds those of the splits before it.
+    """
+    if "line_no" in batch.columns:
+        return batch
+    split = ["connection_id", "split_start"]
+    rows = batch.withColumn("row_no", F.monotonically_increasing_id())
+    through_split = F.sum(F.count("*")).over(Window.partitionBy(split[0]).orderBy(split[1]))
+    shifts = rows.groupBy(*split).agg((through_split - F.max("row_no")).alias("shift"))
+    # There is one shift for each split of the batch.
+    numbered = rows.join(F.broadcast(shifts), split)
+    line_no = (F.col("row_no") + F.col("shift")).alias("line_no")
     return numbered.select(line_no, "connection_id", "received_at", "raw_line")
 
 

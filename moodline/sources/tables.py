@@ -36,6 +36,10 @@ WORTH_A_TASK_BYTES = 512 * 2**10
 # Spark never cuts a file into smaller splits than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# Session setting: the most input bytes of one micro-batch. By default it is one split per core.
+BATCH_BYTES_SETTING = "spark.moodline.batchBytes"
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -71,6 +75,23 @@ class Tables:
         return TrackTerms.from_table(self.read("track_terms"))
 
 
+def in_bounded_batches(
+    spark: SparkSession, options: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """Reader options that work a backlog off in batches, unless `options` set a limit of their own.
+
+    All rows are still read, but a failure costs one batch, and only one batch is ever cached.
+    Files go by their bytes. Kafka goes by messages, which are taken to have a kilobyte each.
+    """
+    options = dict(options or {})
+    if any(name.lower().endswith("pertrigger") for name in options):
+        return options
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    limits = {"maxBytesPerTrigger": str(limit), "maxOffsetsPerTrigger": str(1 + limit // 1_000)}
+    return limits | options
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from moodline.sources.tables import SCHEMAS, stream_parquet
 
@@ -49,16 +48,6 @@ def read_topics(
     return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 
-def write_topics(
-    messages: DataFrame, address: str, options: Mapping[str, str] | None = None
-) -> DataStreamWriter:
-    """A writer that publishes each message: exactly once to a folder, at least once to Kafka."""
-    if is_kafka(address):
-        settings = kafka_write_options(address) | dict(options or {})
-        return to_kafka(messages).writeStream.format("kafka").options(**settings)
-    return messages.writeStream.format("parquet").options(path=address, **(options or {}))
-
-
 def kafka_read_options(
     address: str, topics: Sequence[str] | None, start_position: str
 ) -> dict[str, str]:

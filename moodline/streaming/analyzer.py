@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 from functools import reduce
 
@@ -14,7 +15,7 @@ from moodline.operators.scoring import COUNT_COLUMNS, RESULT_COLUMNS, score
 from moodline.operators.statuses import ACCEPTED, quarantined, triage
 from moodline.plans.store import backfilled_table
 from moodline.settings import BY_ARRIVAL, AnalyzerSettings
-from moodline.sources.tables import Tables
+from moodline.sources.tables import Tables, in_bounded_batches
 from moodline.sources.topics import (
     ARRIVAL_ORDER,
     EARLIEST,
@@ -47,13 +48,15 @@ class Analyzer(StreamJob):
         self.quarantine = (
             Quarantine(spark, settings.quarantine) if settings.write_quarantine else None
         )
+        self._versions = self.table or SentimentTable(spark, f"{settings.checkpoint}/forwarded")
 
     def launch(self, drain: bool = False) -> StreamingQuery:
         """Start or resume on the configured source. With `drain`, stop once it is read."""
         settings = self.settings
         topics = None if settings.topics is None else topic_names(settings.topics)
+        options = in_bounded_batches(self.spark, settings.source_options)
         messages = read_topics(
-            self.spark, settings.source, topics, settings.start_position, settings.source_options
+            self.spark, settings.source, topics, settings.start_position, options
         )
         if settings.start_position == LATEST and not is_kafka(settings.source):
             skip_backlog(messages, self.checkpoint)
@@ -72,7 +75,7 @@ class Analyzer(StreamJob):
         scored = score(rows, self.lists).select(
             *ARRIVAL_ORDER, "outcome", "msg_value", *RESULT_COLUMNS, *COUNT_COLUMNS
         )
-        with cached(scored) if settings.outputs_on > 1 else nullcontext():
+        with cached(scored) if settings.outputs_on > 1 or settings.forward else nullcontext():
             results = scored.where(F.col("outcome") == ACCEPTED)
             if self.table is not None:
                 self.table.upsert_live(results, batch, order)
@@ -81,12 +84,22 @@ class Analyzer(StreamJob):
             if self.quarantine is not None:
                 self.quarantine.append(quarantined(scored), batch)
             if settings.forward:
-                self._forward(last_per_key(results, ["tweet_id"], order))
+                self._forward(results, batch, order)
             if settings.print_results:
                 print(f"Batch {batch.number}")
                 results.select(*RESULT_COLUMNS).show(PREVIEW_ROWS, truncate=60)
 
-    def _forward(self, newest: DataFrame) -> None:
+    def _forward(self, results: DataFrame, batch: Batch, order: Sequence[str]) -> None:
+        """Send on the results that hold their tweet's row, so that a late one never replaces it.
+
+        Without a sentiment table, one that has no texts is kept beside the checkpoint.
+        """
+        if self.table is None:
+            no_texts = dict.fromkeys(("tweet_text", "tweet_keywords"), F.lit(None))
+            self._versions.upsert_live(results.withColumns(no_texts), batch, order)
+        current = self._versions.read_matching(results, "tweet_id")
+        newest = last_per_key(results, ["tweet_id"], order)
+        newest = newest.join(current, ["tweet_id", *order], "left_semi")
         writer = newest.select(*RESULT_COLUMNS).write.format(self.settings.forward_format)
         writer.options(**self.settings.forward_options).mode("append").save()
 

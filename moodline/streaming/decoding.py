@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline.operators.statuses import decode
-from moodline.sources.tables import Tables
+from moodline.sources.tables import Tables, in_bounded_batches
 from moodline.streaming.job import BATCH_SECONDS, await_all, start_writer
 from moodline.workspace import new_folder
 
@@ -21,7 +21,7 @@ def start_decoding(
 
 def decode_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into a typed status table, and read it back."""
-    messages = Tables(spark, data_dir).stream("topic_messages")
+    messages = Tables(spark, data_dir).stream("topic_messages", in_bounded_batches(spark))
     folder = new_folder(spark, "statuses")
     await_all([start_decoding(messages, f"{folder}/table", f"{folder}/checkpoint", interval=None)])
     return spark.read.schema(decode(messages).schema).parquet(f"{folder}/table")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Self
 from uuid import uuid4
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline.files import SharedPath
-from moodline.sources.tables import Tables
+from moodline.sources.tables import Tables, in_bounded_batches
 from moodline.storage.manifest import Batch
-from moodline.workspace import new_folder, scratch_scope
+from moodline.storage.segments import SegmentedTable
+from moodline.workspace import new_folder, require_shared, scratch_scope
 
 # The analyzer's batch interval, by which the per-batch tables also group arrival times.
 BATCH_SECONDS = 2
@@ -74,12 +75,13 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, checkpoint: str):
+        require_shared(spark, checkpoint)
         self.spark = spark
         self.checkpoint = checkpoint
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run in the streaming plan, where they can prune the source's columns."""
+        return stream
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -105,6 +107,9 @@ class LiveTable(StreamJob):
 
     # The input table that the job streams.
     source = "topic_messages"
+    # Whether batches must follow time. Such a job stops rather than give a wrong result, and takes
+    # a backlog as one batch, since neither files nor topic partitions are cut by time.
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
@@ -121,7 +126,17 @@ class LiveTable(StreamJob):
     def replay(cls, tables: Tables) -> DataFrame:
         """Run a new job over all that its source holds, and return the result."""
         job = cls.open(tables, new_folder(tables.spark, cls.__name__))
-        return job.catch_up(tables.stream(cls.source))
+        return job.catch_up(tables.stream(cls.source, job.reader_options()))
+
+    def reader_options(self, given: Mapping[str, str] | None = None) -> Mapping[str, str] | None:
+        """The options with which to stream the job's source."""
+        return given if self.needs_order else in_bounded_batches(self.spark, given)
+
+    def compact(self) -> None:
+        """Merge the large files of the job's tables, which the job itself leaves alone."""
+        for table in vars(self).values():
+            if isinstance(table, SegmentedTable):
+                table.compact_large()
 
     @abstractmethod
     def read(self) -> DataFrame:

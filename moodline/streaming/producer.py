@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from moodline.operators.statuses import SCREEN_NAME, statuses
-from moodline.operators.token_table import INLINE_LIMIT
 from moodline.operators.tracking import tracked
-from moodline.settings import BY_OFFSET, ProducerSettings, SettingsError
-from moodline.sources.feed import stream_feed
-from moodline.sources.tables import SCHEMAS, Tables
-from moodline.sources.topics import write_topics
+from moodline.settings import BY_OFFSET, ProducerSettings
+from moodline.sources.feed import feed_lines, stream_feed
+from moodline.sources.tables import SCHEMAS, Tables, in_bounded_batches
 from moodline.sources.track_terms import TrackTerms
+from moodline.storage.manifest import Batch
+from moodline.storage.publishing import ParquetFolder, open_topics
 from moodline.streaming.analyzer import Analyzer, replay_settings
-from moodline.streaming.job import await_all, start_writer
+from moodline.streaming.job import StreamJob, await_all
 from moodline.workspace import new_folder
 
 DISPLAY_SCHEMA = "line_no bigint, display string"
 
-# The most lines of one batch that are fetched for the console.
-CONSOLE_LINES = 10_000
-
 
 def to_messages(feed: DataFrame, terms: TrackTerms, topic: str) -> DataFrame:
     """One message without a key for each tracked status, holding the line unchanged.
@@ -47,61 +44,64 @@ def to_display_lines(feed: DataFrame, terms: TrackTerms) -> DataFrame:
     )
 
 
+class _Publisher(StreamJob):
+    def __init__(self, spark: SparkSession, settings: ProducerSettings, terms: TrackTerms):
+        super().__init__(spark, f"{settings.checkpoint}/publish")
+        self.terms = terms
+        self.topic = settings.topic
+        self.target = open_topics(spark, settings.target, settings.target_options)
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        self.target.publish(to_messages(feed_lines(rows), self.terms, self.topic), batch)
+
+
+class _Display(StreamJob):
+    """Writes the lines to the log if one is set. Else it prints them, one partition at a time."""
+
+    def __init__(self, spark: SparkSession, settings: ProducerSettings, terms: TrackTerms):
+        super().__init__(spark, f"{settings.checkpoint}/display")
+        self.terms = terms
+        path = settings.display_log
+        self.log = ParquetFolder(spark, path, DISPLAY_SCHEMA) if path else None
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        lines = to_display_lines(feed_lines(rows), self.terms)
+        if self.log is not None:
+            self.log.publish(lines, batch)
+        else:
+            for line in lines.select("display").toLocalIterator():
+                print(line.display)
+
+
 class Producer:
     """Runs one query for each switch that is on, each with a checkpoint of its own.
 
     So a slow console never holds up publishing, and watching the feed first loses nothing of it.
+    Terms are matched batch by batch, where a list of any length can be joined.
     """
 
     def __init__(self, spark: SparkSession, settings: ProducerSettings):
         self.spark = spark
         self.settings = settings
         if settings.keyword_table:
-            self.terms = TrackTerms.from_table(spark.read.parquet(settings.keyword_table))
+            terms = TrackTerms.from_table(spark.read.parquet(settings.keyword_table))
         else:
-            self.terms = TrackTerms.from_entries(spark, settings.keywords.split(","))
-        if self.terms.inline is None:
-            raise SettingsError(f"the producer tracks at most {INLINE_LIMIT} keywords")
+            terms = TrackTerms.from_entries(spark, settings.keywords.split(","))
+        switches = {_Publisher: settings.publish, _Display: settings.print_statuses}
+        self.outputs = [job(spark, settings, terms) for job, is_on in switches.items() if is_on]
 
     def launch(self, drain: bool = False) -> list[StreamingQuery]:
         """Start or resume on the configured source. With `drain`, stop once it is read."""
         settings = self.settings
-        feed = stream_feed(
-            self.spark, settings.source, settings.source_format, settings.source_options
-        )
-        writers = {}
-        if settings.publish:
-            messages = to_messages(feed, self.terms, settings.topic)
-            writers["publish"] = write_topics(messages, settings.target, settings.target_options)
-        if settings.print_statuses:
-            writers["display"] = self._display_writer(to_display_lines(feed, self.terms))
+        options = in_bounded_batches(self.spark, settings.source_options)
+        feed = stream_feed(self.spark, settings.source, settings.source_format, options)
         interval = None if drain else settings.batch_interval
-        return [
-            start_writer(writer, f"{settings.checkpoint}/{name}", interval)
-            for name, writer in writers.items()
-        ]
+        return [output.start(feed, interval) for output in self.outputs]
 
     def run(self, drain: bool = False) -> None:
         """`launch`, and block until the streams end. An error in the source stops them all."""
         await_all(self.launch(drain))
 
-    def _display_writer(self, lines: DataFrame) -> DataStreamWriter:
-        if self.settings.display_log:
-            return lines.writeStream.format("parquet").option("path", self.settings.display_log)
-        return lines.writeStream.foreachBatch(_print_lines)
-
-
-def _print_lines(lines: DataFrame, batch_number: int) -> None:
-    """Print a batch. One that is too long for a console is written to a log by the executors."""
-    head = lines.take(CONSOLE_LINES + 1)
-    if len(head) <= CONSOLE_LINES:
-        for line in head:
-            print(line.display)
-    else:
-        log = new_folder(lines.sparkSession, "display-log")
-        lines.write.parquet(log)
-        print(f"Batch {batch_number} has over {CONSOLE_LINES} lines. They are all in {log}")
-
 
 def feed_settings(spark: SparkSession, data_dir: str, **overrides: object) -> ProducerSettings:
     """The default settings, aimed at the feed and the terms in `data_dir` and at fresh outputs."""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from moodline.catalog import jobs
 from moodline.cli import main
+from moodline.files import SharedPath
 from moodline.plans.cells import to_cells
 from moodline.settings import AnalyzerSettings, ProducerSettings, SettingsError
 from moodline.sources import topics
+from moodline.sources.tables import BATCH_BYTES_SETTING
 from moodline.sources.word_lists import WordListError
 from moodline.storage.sentiment import ResultLog, SentimentTable
 from moodline.streaming.analyzer import Analyzer
@@ -146,6 +148,31 @@ def test_another_store_gets_the_newest_result_of_each_tweet(spark, analyzing, tm
     assert not (tmp_path / "table").exists()
 
 
+@pytest.mark.parametrize("persist", [False, True])
+def test_an_older_result_is_never_forwarded_after_a_newer(spark, analyzing, tmp_path, persist):
+    store = {"forward_format": "orc", "forward_options": {"path": f"{tmp_path}/store"}}
+    late = [message(3, status(1, "older")), message(4, status(2, "other"))]
+    for arrivals in ([message(5, status(1, "newer"))], late, [message(6, status(1, "newest"))]):
+        add_rows(tmp_path, "topic_messages", arrivals)
+        Analyzer(spark, replace(analyzing, forward=True, persist=persist, **store)).run(drain=True)
+
+    forwarded = spark.read.orc(f"{tmp_path}/store").select("tweet_id", "tweet_text")
+    assert_same_rows(forwarded, [(1, "newer"), (2, "other"), (1, "newest")])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, analyzing, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    for n in range(3):
+        add_rows(tmp_path, "topic_messages", [message(n, status(n % 2, f"text {n}"))])
+    analyzer = Analyzer(session, replace(analyzing, persist=True, print_results=False))
+
+    analyzer.run(drain=True)
+
+    assert len(analyzer.table.segments()) == len(spark.read.parquet(analyzing.source).inputFiles())
+    assert_same_rows(texts(analyzer.table), [(0, "text 2"), (1, "text 1")])
+
+
 def test_by_default_the_producer_prints_and_publishes_nothing(spark, producing, tmp_path, capsys):
     named = status(1, "Coffee!", user={"screen_name": "ann"})
     land(tmp_path, "a", named, status(2, "train at night", lang="fr"), status(3, "coffees"), "")
@@ -156,21 +183,49 @@ def test_by_default_the_producer_prints_and_publishes_nothing(spark, producing,
     assert not (tmp_path / "published").exists()
 
 
-def test_a_batch_too_long_for_the_console_is_logged_whole(
-    spark, producing, tmp_path, capsys, monkeypatch
-):
-    monkeypatch.setattr("moodline.streaming.producer.CONSOLE_LINES", 2)
-    land(tmp_path, "a", *(status(n, f"coffee {n}") for n in (1, 2, 3)))
+def test_a_long_batch_is_printed_like_a_short_one(spark, producing, tmp_path, capsys):
+    land(tmp_path, "a", *(status(n, f"coffee {n}") for n in range(12_000)))
 
     Producer(spark, producing).run(drain=True)
 
-    log = capsys.readouterr().out.split()[-1]
-    assert_same_rows(spark.read.parquet(log), [(n, f"null: coffee {n}") for n in (1, 2, 3)])
+    assert capsys.readouterr().out.splitlines() == [f"null: coffee {n}" for n in range(12_000)]
 
 
-def test_the_producer_refuses_more_keywords_than_it_can_track(spark, producing):
-    with pytest.raises(SettingsError, match="at most 2000 keywords"):
-        Producer(spark, replace(producing, keywords=",".join(map(str, range(2_001)))))
+@pytest.mark.parametrize("split_bytes", [700, 2_000])
+def test_lines_keep_their_numbers_wherever_a_file_is_split(spark, producing, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = [status(n, "coffee" + " é" * (n % 9)) if n % 5 else "" for n in range(1, 201)]
+    land(tmp_path, "a", *(f"{line}\r" for line in lines))
+    land(tmp_path, "b", *lines[:3])
+
+    Producer(session, replace(producing, publish=True, print_statuses=False)).run(drain=True)
+
+    published = spark.read.parquet(producing.target)
+    expected = [pair for file in (lines, lines[:3]) for pair in enumerate(file, 1) if pair[1]]
+    assert_same_rows(published.select("msg_offset", "msg_value"), expected)
+    assert len(published.inputFiles()) > 4
+
+
+def test_a_crash_halfway_through_publishing_neither_loses_nor_repeats(
+    spark, producing, tmp_path, monkeypatch
+):
+    for n in range(3):
+        land(tmp_path, str(n), status(n, "coffee"))
+    settings, move = replace(producing, publish=True, print_statuses=False), SharedPath.move_to
+
+    def move_and_crash(source, target):
+        move(source, target)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SharedPath, "move_to", move_and_crash)
+        Producer(spark, settings).run(drain=True)
+    assert spark.read.parquet(settings.target).count() == 1
+    Producer(spark, settings).run(drain=True)
+
+    published = spark.read.parquet(settings.target).select("msg_value")
+    assert_same_rows(published, [(status(n, "coffee"),) for n in range(3)])
 
 
 def test_the_producer_stops_on_a_source_error(spark, producing, tmp_path):
