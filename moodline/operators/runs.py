@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from moodline.workspace import materialize
 
 
-def number_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def number_runs(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, few: bool = False
+) -> DataFrame:
     """Add three counters that start at 1. `order` must be unique within a key.
 
     `position` is the row's place in its key. `run_no` numbers the key's maximal runs of equal
-    `value`, and `run_position` is the row's place in its run.
+    `value`, and `run_position` is the row's place in its run. Rows that are known to be `few` are
+    numbered as one slice.
     """
-    local = materialize(_number_within_slices(rows, key, order, value))
+    if few:
+        return _number_within(rows, [key], order, value)
+    sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    local = materialize(_number_within(sliced, ["_slice", key], order, value))
     first_run = F.col("run_no") == 1
     shifted = {
         "position": F.col("position") + F.zeroifnull("_rows_before"),
@@ -34,22 +40,20 @@ def number_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) ->
     return numbered.select(*rows.columns, *shifted)
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, key: str, order: Sequence[str], few: bool = False) -> DataFrame:
     """Add `position`, the row's place in its key, counting from 1."""
-    numbered = number_runs(rows.withColumn("_same", F.lit(True)), key, order, "_same")
+    numbered = number_runs(rows.withColumn("_same", F.lit(True)), key, order, "_same", few)
     return numbered.select(*rows.columns, "position")
 
 
-def _number_within_slices(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    in_slice = Window.partitionBy("_slice", key).orderBy(*order)
+def _number_within(rows: DataFrame, by: list[str], order: Sequence[str], value: str) -> DataFrame:
+    in_slice = Window.partitionBy(*by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     position = F.row_number().over(in_slice).cast("long")
     starts_run = (position == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
     run_start = F.max(F.when(F.col("_starts_run"), F.col("position"))).over(so_far)
     return (
-        rows.repartitionByRange(key, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns({"position": position, "_starts_run": starts_run})
+        rows.withColumns({"position": position, "_starts_run": starts_run})
         .withColumns(
             {
                 "run_no": F.count_if("_starts_run").over(so_far),

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import MICROS, MINUTE, period_no
 from moodline.functions.measures import is_negative
-from moodline.operators.joins import lookup
 from moodline.operators.runs import number_rows, number_runs
 from moodline.operators.scoring import scorable
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import UpsertTable
-from moodline.storage.manifest import Batch
-from moodline.storage.segments import SegmentedTable
+from moodline.storage.segments import SegmentedTable, Write
+from moodline.streaming.held_batch import HeldBatch, fail_out_of_order
 from moodline.streaming.new_tweets import NewTweetsJob
-from moodline.workspace import materialize
 
 _DELIVERY = ("tweet_id", "received_at", "user_id", "lang", "text")
 _SESSION_END = "struct<created_at: timestamp, tweet_id: bigint, sentiment: string>"
@@ -27,20 +23,26 @@ _SESSION_END = "struct<created_at: timestamp, tweet_id: bigint, sentiment: strin
 class AuthorSessions(NewTweetsJob):
     """Each author's bursts of activity. A tweet counts however late, and may join two bursts."""
 
+    decisive = ("user_id", "created_at", "sentiment")
+
     def __init__(
         self, spark: SparkSession, folder: str, lists: WordLists, gap_seconds: int = 30 * MINUTE
     ):
         super().__init__(spark, folder, lists)
         self.gap_seconds = gap_seconds
+        # Sessions are laid out by their end, since a batch looks only at the recent ones.
         schema = f"""
-            user_id bigint, first_at timestamp, first {_SESSION_END}, last {_SESSION_END},
-            tweets bigint, negative bigint"""
+            last_micros bigint, user_id bigint, first_at timestamp,
+            first {_SESSION_END}, last {_SESSION_END}, tweets bigint, negative bigint"""
         self.sessions = UpsertTable(spark, f"{folder}/sessions", schema, ["user_id", "first_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return scorable(stream).select(*_DELIVERY, "created_at")
 
-    def update(self, tweets: DataFrame, batch: Batch) -> None:
+    def lookup_keys(self) -> dict[str, Column]:
+        return {"user_id": F.col("user_id"), "created": F.unix_micros("created_at")}
+
+    def changes(self, tweets: DataFrame, held: HeldBatch) -> list[Write]:
         # Tweets within one period as long as the gap always share a session. Folding them first
         # leaves an author at most one row per period, however much they write.
         end = F.struct("created_at", "tweet_id", "sentiment")
@@ -52,16 +54,20 @@ class AuthorSessions(NewTweetsJob):
             F.count_if(is_negative()).alias("negative"),
         )
         # Sessions that ended more than a gap before the batch's oldest tweet are not even read.
-        oldest = tweets.select(F.min("created_at") - F.lit(timedelta(seconds=self.gap_seconds)))
-        in_reach = F.col("last.created_at") >= oldest.scalar()
-        stored = self.sessions.read_matching(tweets, "user_id", in_reach)
-        changed = self._join_up(fragments.unionByName(stored, allowMissingColumns=True))
+        oldest, newest = held.bounds("created")
+        reach = oldest - self.gap_seconds * MICROS
+        in_reach = F.col("last_micros") >= reach
+        stored = self.sessions.read_matching(held.values("user_id"), "user_id", in_reach, reach)
+        pieces = held.together(fragments.unionByName(stored, allowMissingColumns=True))
         # A stored session that now begins earlier is withdrawn under its old key.
         keys = F.array_union(F.array("first.created_at"), "stored_keys")
-        changes = changed.withColumn("first_at", F.explode(keys)).withColumn(
-            "deleted", F.col("first_at") != F.col("first.created_at")
-        )
-        self.sessions.upsert(changes, batch, unique=True)
+        changed = self._join_up(pieces).withColumn("first_at", F.explode(keys))
+        derived = {
+            "last_micros": F.unix_micros("last.created_at"),
+            "deleted": F.col("first_at") != F.col("first.created_at"),
+        }
+        until = max(newest, self.sessions.latest() or newest)
+        return [Write(self.sessions, changed.withColumns(derived), merged=True, until=until)]
 
     def read(self) -> DataFrame:
         return self.sessions.read().select(
@@ -97,7 +103,12 @@ class AuthorSessions(NewTweetsJob):
 
 
 class NegativeStreaks(NewTweetsJob):
-    """Raises one alert per streak, when an author's negative tweets in a row reach `length`."""
+    """Raises one alert per streak, when an author's negative tweets in a row reach `length`.
+
+    An alert cannot be taken back, so the job stops at a tweet that precedes its author's last one.
+    """
+
+    decisive = ("user_id", "received_at", "sentiment")
 
     def __init__(self, spark: SparkSession, folder: str, lists: WordLists, length: int = 3):
         super().__init__(spark, folder, lists)
@@ -111,53 +122,56 @@ class NegativeStreaks(NewTweetsJob):
         self.authors = UpsertTable(
             spark,
             f"{folder}/authors",
-            "user_id bigint, alerts_so_far bigint, open_length bigint, open_first_id bigint",
+            """user_id bigint, alerts_so_far bigint, open_length bigint, open_first_id bigint,
+            last_seen struct<received_at: timestamp, tweet_id: bigint>""",
             ["user_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return scorable(stream).select(*_DELIVERY)
 
-    def update(self, tweets: DataFrame, batch: Batch) -> None:
-        known = materialize(self.authors.read_matching(tweets, "user_id"))
-        streaks = materialize(self._streaks(tweets, known))
+    def lookup_keys(self) -> dict[str, Column]:
+        return {"user_id": F.col("user_id")}
 
-        raised = streaks.where(F.col("alert").isNotNull()).select(
-            "user_id", "run_no", "first_tweet_id", "alert.tweet_id", "alert.received_at"
-        )
-        alerts = lookup(number_rows(raised, "user_id", ["run_no"]), known, "user_id").withColumns(
-            {
-                "alert_no": F.zeroifnull("alerts_so_far") + F.col("position"),
-                "alert_at": F.col("received_at"),
-            }
+    def changes(self, tweets: DataFrame, held: HeldBatch) -> list[Write]:
+        streaks = held.keep(self._streaks(tweets, held))
+        raised = streaks.where(F.col("alert").isNotNull())
+        alerts = number_rows(raised, "user_id", ["run_no"], held.is_small).select(
+            "user_id",
+            (F.col("alerts_so_far") + F.col("position")).alias("alert_no"),
+            "alert.tweet_id",
+            F.col("alert.received_at").alias("alert_at"),
+            "first_tweet_id",
         )
-        self.alerts.append(alerts, batch)
-
         authors = streaks.groupBy("user_id").agg(
-            (F.zeroifnull(F.max("alerts_so_far")) + F.count("alert")).alias("alerts_so_far"),
+            (F.max("alerts_so_far") + F.count("alert")).alias("alerts_so_far"),
             F.max_by("length", "run_no").alias("open_length"),
             F.max_by("first_tweet_id", "run_no").alias("open_first_id"),
+            F.max("closing").alias("last_seen"),
         )
-        self.authors.upsert(authors, batch, unique=True)
+        return [Write(self.alerts, alerts), Write(self.authors, authors, merged=True)]
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _streaks(self, tweets: DataFrame, known: DataFrame) -> DataFrame:
+    def _streaks(self, tweets: DataFrame, held: HeldBatch) -> DataFrame:
         """The batch's runs of equal sentiment. An author's first run continues their open streak.
 
         A positive run has `length` 0. `alert` is the tweet with which a streak gets long enough.
         """
-        opening = F.when(F.col("run_position") <= self.length, F.struct("received_at", "tweet_id"))
+        order = ["received_at", "tweet_id"]
+        opening = F.when(F.col("run_position") <= self.length, F.struct(*order))
         runs = (
-            number_runs(tweets, "user_id", ["received_at", "tweet_id"], "sentiment")
+            number_runs(tweets, "user_id", order, "sentiment", held.is_small)
             .groupBy("user_id", "run_no")
             .agg(
                 F.count_if(is_negative()).alias("negative"),
                 F.sort_array(F.collect_list(opening)).alias("opening"),
+                F.max(F.struct(*order)).alias("closing"),
             )
         )
-        negative, carried = F.col("negative"), F.zeroifnull("open_length")
+        negative = F.col("negative")
+        carried = F.zeroifnull(F.when(F.col("run_no") == 1, F.col("open_length")))
 
         def opening_tweet(index: Column | int) -> Column:
             return F.when(negative > 0, F.get("opening", index))
@@ -165,14 +179,17 @@ class NegativeStreaks(NewTweetsJob):
         own_first_id = opening_tweet(0)["tweet_id"]
         first_id = F.when(carried > 0, F.col("open_first_id")).otherwise(own_first_id)
         alert_index = F.greatest(self.length - 1 - carried, F.lit(-1)).cast("int")
-        before_first_run = known.withColumn("run_no", F.lit(1))
-        return runs.join(before_first_run, ["user_id", "run_no"], "left").select(
+        failure = fail_out_of_order("later tweets of author %s were already counted", "user_id")
+        closing = F.when(F.expr("opening[0] < last_seen"), failure).otherwise(F.col("closing"))
+        known = self.authors.read_matching(held.values("user_id"), "user_id")
+        return held.lookup(runs, known, "user_id", "left").select(
             "user_id",
             "run_no",
-            "alerts_so_far",
+            F.zeroifnull("alerts_so_far").alias("alerts_so_far"),
             F.when(negative > 0, carried + negative).otherwise(0).alias("length"),
             first_id.alias("first_tweet_id"),
             opening_tweet(alert_index).alias("alert"),
+            closing.alias("closing"),
         )
 
 

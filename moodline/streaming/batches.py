@@ -21,7 +21,7 @@ from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
 from moodline.storage.manifest import Batch
 from moodline.storage.segments import SegmentedTable
-from moodline.storage.sentiment import RESULT_SCHEMA
+from moodline.storage.sentiment import POSITION_SCHEMA, RESULT_SCHEMA
 from moodline.streaming.analyzer import PREVIEW_ROWS
 from moodline.streaming.job import BATCH_SECONDS, LiveTable
 from moodline.workspace import cached
@@ -39,13 +39,18 @@ def _batch_start() -> Column:
 
 
 class BatchPreview(LiveTable):
-    """Prints the first ten results of every batch. No other message is scored or stored."""
+    """Prints the first ten results of every batch. No other message is scored or stored.
+
+    If a lagging partition brings a message that belongs among the first ten, it is printed then.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, lists: WordLists):
         super().__init__(spark, folder)
         self.lists = lists
         self.shown = SegmentedTable(
-            spark, f"{folder}/shown", f"batch_no bigint, preview_no int, {RESULT_SCHEMA}"
+            spark,
+            f"{folder}/shown",
+            f"batch_no bigint, arrived_at timestamp, {POSITION_SCHEMA}, {RESULT_SCHEMA}",
         )
         self.sizes = TotalsTable(
             spark, f"{folder}/sizes", "batch_no bigint, batch_results bigint", ["batch_no"]
@@ -64,21 +69,22 @@ class BatchPreview(LiveTable):
 
     def read(self) -> DataFrame:
         return (
-            self.shown.read()
+            _first_of_each_batch(self.shown.read())
             .join(self.sizes.read(), "batch_no")
             .select(_batch_start(), "preview_no", "batch_results", *RESULT_COLUMNS)
         )
 
     def _preview(self, rows: DataFrame) -> DataFrame:
         """The rows to show, allowing for those that an earlier trigger showed of the same batch."""
-        earlier = self.sizes.read_matching(rows, "batch_no")
-        chosen = (
-            top_per_group(rows, ["batch_no"], ARRIVAL_ORDER, PREVIEW_ROWS)
-            .join(earlier, "batch_no", "left")
-            .withColumn("preview_no", F.col("place") + F.zeroifnull("batch_results"))
-            .where(F.col("preview_no") <= PREVIEW_ROWS)
-        )
-        return score(chosen, self.lists).select(*self.shown.schema.names)
+        earlier = self.shown.read_matching(rows, "batch_no").select(*rows.columns, F.lit(False))
+        chosen = _first_of_each_batch(rows.withColumn("is_new", F.lit(True)).union(earlier))
+        scored = score(chosen.where("is_new"), self.lists)
+        return scored.select("preview_no", *self.shown.schema.names)
+
+
+def _first_of_each_batch(rows: DataFrame) -> DataFrame:
+    first = top_per_group(rows, ["batch_no"], ARRIVAL_ORDER, PREVIEW_ROWS)
+    return first.withColumnRenamed("place", "preview_no")
 
 
 def _print_preview(preview: DataFrame) -> None:
@@ -125,14 +131,19 @@ class PairedScores(LiveTable):
 
 def repeat_rows(rows: DataFrame, times: Column, piece_size: int = COPIES_PER_PIECE) -> DataFrame:
     """Each row that many times. A row with very many copies is dealt out to tasks in pieces."""
-    piece_starts = F.sequence(F.lit(0), times - 1, F.lit(piece_size))
-    pieces = (
-        rows.where(times > piece_size)
-        .withColumn("_start", F.explode(piece_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
-        .select(*rows.columns, F.least(times - F.col("_start"), F.lit(piece_size)))
-    )
-    sized = rows.where(times <= piece_size).withColumn("_copies", times).union(pieces)
+
+    def cut(sized: DataFrame, most: int) -> DataFrame:
+        starts = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(most)))
+        return (
+            sized.withColumn("_start", starts)
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("_copies", F.least(F.col("_copies") - F.col("_start"), F.lit(most)))
+            .drop("_start")
+        )
+
+    # Cutting in two steps keeps the list of a row's pieces short as well.
+    sized, is_large = rows.withColumn("_copies", times), F.col("_copies") > piece_size
+    sized = sized.where(~is_large).union(cut(cut(sized.where(is_large), piece_size**2), piece_size))
     copies = F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
     return sized.withColumn("_copy", copies).select(*rows.columns)
 

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import HOUR, within
 from moodline.functions.measures import is_negative
-from moodline.operators.joins import lookup
 from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
-from moodline.storage.manifest import Batch
-from moodline.storage.segments import SegmentedTable
+from moodline.storage.segments import SegmentedTable, Write
+from moodline.streaming.held_batch import HeldBatch
 from moodline.streaming.new_tweets import NewTweetsJob
-from moodline.workspace import materialize
 
 _COMPLAINT = ["tweet_id", "user_id", "created_at"]
 
@@ -26,6 +24,8 @@ class ComplaintResponses(NewTweetsJob):
     not allow. Each pair is counted by the batch that brings the later of the two.
     """
 
+    decisive = ("user_id", "created_at", "reply_to_id", "sentiment")
+
     def __init__(
         self, spark: SparkSession, folder: str, lists: WordLists, answer_seconds: int = HOUR
     ):
@@ -48,24 +48,32 @@ class ComplaintResponses(NewTweetsJob):
         own_text = F.when(F.col("retweet_of_id").isNull(), F.col("text")).alias("text")
         return stream.select(*_COMPLAINT, "received_at", "reply_to_id", "lang", own_text)
 
-    def update(self, tweets: DataFrame, batch: Batch) -> None:
+    def lookup_keys(self) -> dict[str, Column]:
+        return {"reply_to_id": F.col("reply_to_id")}
+
+    def changes(self, tweets: DataFrame, held: HeldBatch) -> list[Write]:
+        def marked(new: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+            return new.withColumn(name, F.lit(True)).union(stored.select(*new.columns, F.lit(False)))
+
         new_complaints = tweets.where(is_negative()).select(*_COMPLAINT)
         new_replies = (
             tweets.dropna(subset="reply_to_id")
             .select("reply_to_id", "user_id", "created_at")
             .toDF(*self.replies.schema.names)
         )
-        answered = self.complaints.read_matching(new_replies, "tweet_id").select(*_COMPLAINT)
-        replies = new_replies.union(self.replies.read_matching(new_complaints, "tweet_id"))
+        answered = self.complaints.read_matching(held.values("reply_to_id", "tweet_id"), "tweet_id")
+        early_replies = self.replies.read_matching(held.values("tweet_id"), "tweet_id")
+        replies = marked(new_replies, early_replies, "new_reply")
+        complaints = marked(new_complaints, answered, "new_complaint")
         responses = (
-            lookup(replies, materialize(new_complaints.union(answered)), "tweet_id", "inner")
-            .where(F.col("replier_id") != F.col("user_id"))
+            held.lookup(replies, complaints, "tweet_id", "inner")
+            .where("(new_reply OR new_complaint) AND replier_id != user_id")
             .where(within("created_at", "replied_at", self.answer_seconds))
             .select(*_COMPLAINT, F.lit(1), "replied_at")
         )
         changes = responses.union(new_complaints.select(*_COMPLAINT, F.lit(0), F.lit(None)))
-        self.complaints.append(changes.toDF(*self.complaints.schema.names), batch)
-        self.replies.append(new_replies, batch)
+        changes = changes.toDF(*self.complaints.schema.names)
+        return [Write(self.complaints, changes), Write(self.replies, new_replies)]
 
     def read(self) -> DataFrame:
         return self.complaints.read()

@@ -25,8 +25,9 @@ from moodline.sources.topics import POSITION
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable
 from moodline.storage.manifest import Batch
-from moodline.storage.segments import SegmentedTable
+from moodline.storage.segments import SegmentedTable, Write, append_together
 from moodline.storage.sentiment import POSITION_SCHEMA, SentimentTable
+from moodline.streaming.held_batch import HeldBatch, OutOfOrderError, hold
 from moodline.streaming.job import LiveTable
 from moodline.workspace import materialize
 
@@ -67,11 +68,13 @@ class ModelScoring(LiveTable):
 class OnlineLearning(LiveTable):
     """Tests a model on each UTC day's votes before it learns from them.
 
-    Word counts are kept by day, so a day's model is the sum over the days before it. A batch
-    may hold many days or part of one, as long as batches follow `labeled_at`.
+    A day's first vote closes the days before it. Their counts are then turned into `weights`, once,
+    and the day's other batches only look up their own words. A batch may hold many days or part of
+    one, in any order, but a vote for a closed day stops the job.
     """
 
     source = "tweet_labels"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, results: SentimentTable):
         super().__init__(spark, folder)
@@ -79,7 +82,7 @@ class OnlineLearning(LiveTable):
         self.votes = SegmentedTable(
             spark,
             f"{folder}/votes",
-            """day_no bigint, tweet_id bigint, annotator_id bigint,
+            """tweet_id bigint, day_no bigint, annotator_id bigint,
             label string, labeled_at timestamp""",
         )
         self.model = TotalsTable(
@@ -88,6 +91,9 @@ class OnlineLearning(LiveTable):
             "day_no bigint, word string, positive bigint, negative bigint",
             ["day_no", "word"],
         )
+        self.weights = SegmentedTable(
+            spark, f"{folder}/weights", "day_word string, log_odds double, trained_on bigint"
+        )
         self.days = TotalsTable(
             spark,
             f"{folder}/days",
@@ -106,29 +112,52 @@ class OnlineLearning(LiveTable):
         return usable.withColumn("day_no", period_no("labeled_at", DAY))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        repeats = self.votes.read_matching(rows, "day_no")
-        votes = materialize(rows.distinct().join(repeats, rows.columns, "left_anti"))
-        results = self.results.read_matching(votes, "tweet_id")
-        examples = materialize(
-            votes.groupBy("day_no", "tweet_id")
-            .agg(
-                F.count_if(is_positive("label")).alias("positive"),
-                F.count_if(is_negative("label")).alias("negative"),
+        with hold(rows, tweet_id=F.col("tweet_id"), day_no=F.col("day_no")) as held:
+            if held.is_empty:
+                return
+            (first_day, last_day), tweet_ids = held.bounds("day_no"), held.values("tweet_id")
+            repeats = self.votes.read_matching(tweet_ids, "tweet_id", since=first_day)
+            votes = held.keep(held.rows.distinct().join(repeats, rows.columns, "left_anti"))
+            examples = held.keep(_examples(votes, self.results.read_matching(tweet_ids, "tweet_id")))
+            counts = word_counts(examples, by=["day_no"])
+            if not self.weights.holds(batch):
+                self._open_days(counts, first_day, last_day, batch)
+            append_together(
+                batch,
+                Write(self.days, _test(examples, self.weights.read(), held)),
+                Write(self.model, counts, merged=True),
+                Write(self.votes, votes, until=last_day, forget_before=last_day),
             )
-            .join(results.select("tweet_id", "tweet_keywords", "sentiment"), "tweet_id")
-        )
-        self.model.append(word_counts(examples, by=["day_no"]), batch, merged=True)
-        first_day, last_day = examples.select(F.min("day_no"), F.max("day_no")).first()
-        if first_day is not None:
-            weights = materialize(_daily_weights(self.model.read(), first_day, last_day))
-            self.days.append(_test(examples, weights), batch)
-        self.votes.append(votes, batch)
 
     def read(self) -> DataFrame:
         days = self.days.read()
         label_day = F.date_from_unix_date(F.col("day_no").cast("int")).alias("label_day")
         return days.select(label_day, *days.columns[1:])
 
+    def _open_days(self, counts: DataFrame, first_day: int, last_day: int, batch: Batch) -> None:
+        """If the batch starts a day, store the weights of all known words for that day."""
+        open_day = self.weights.latest()
+        if open_day is not None and first_day < open_day:
+            raise OutOfOrderError(f"a vote is for a day that lies {open_day - first_day} back")
+        if last_day != open_day:
+            closed_as_one = F.greatest("day_no", F.lit(first_day - 1))
+            known = self.model.read().withColumn("day_no", closed_as_one).union(counts)
+            wanted = known.select(F.lit(last_day), "word", F.lit(0), F.lit(0))
+            history = materialize(self.model.merge(known.union(wanted)))
+            weights = _daily_weights(history, first_day, last_day)
+            self.weights.replace(weights, batch=batch, until=last_day)
+
+
+def _examples(votes: DataFrame, results: DataFrame) -> DataFrame:
+    return (
+        votes.groupBy("day_no", "tweet_id")
+        .agg(
+            F.count_if(is_positive("label")).alias("positive"),
+            F.count_if(is_negative("label")).alias("negative"),
+        )
+        .join(results.select("tweet_id", "tweet_keywords", "sentiment"), "tweet_id")
+    )
+
 
 def _daily_weights(counts: DataFrame, first_day: int, last_day: int) -> DataFrame:
     """For each word used on a day in that range, its log odds by the counts of all earlier days."""
@@ -158,15 +187,19 @@ def _daily_weights(counts: DataFrame, first_day: int, last_day: int) -> DataFram
     )
 
 
-def _test(examples: DataFrame, weights: DataFrame) -> DataFrame:
+def _test(examples: DataFrame, weights: DataFrame, held: HeldBatch) -> DataFrame:
     """How many of each tweet's votes of a day the model and the word lists agree with."""
     votes = ["day_no", "tweet_id", "sentiment", *SENTIMENTS]
     word = F.explode(words_and_marker("tweet_keywords")).alias("word")
     day_word = F.concat_ws(" ", "day_no", "word")
     occurrences = examples.select(*votes, word).withColumn("day_word", day_word)
+    if held.is_small:
+        used = weights.join(F.broadcast(occurrences.select("day_word")), "day_word", "left_semi")
+        weighted = occurrences.join(F.broadcast(used), "day_word", "left")
+    else:
+        weighted = lookup(occurrences, weights, "day_word")
     tested = (
-        lookup(occurrences, weights, "day_word")
-        .groupBy(*votes)
+        weighted.groupBy(*votes)
         .agg(F.sum("log_odds").alias("log_odds"), F.max("trained_on").alias("trained_on"))
         .fillna(0)
     )

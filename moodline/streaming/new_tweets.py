@@ -4,40 +4,58 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline.operators.picking import first_deliveries
 from moodline.operators.scoring import label_if_english
 from moodline.sources.word_lists import WordLists
 from moodline.storage.manifest import Batch
-from moodline.storage.segments import SegmentedTable
+from moodline.storage.segments import SegmentedTable, Write, append_together
+from moodline.streaming.held_batch import HeldBatch, fail_out_of_order, hold
 from moodline.streaming.job import LiveTable
-from moodline.workspace import materialize
 
 
 class NewTweetsJob(LiveTable):
-    """Hands each tweet to `update` once, by its first delivery. Batches must follow `received_at`.
+    """Hands each tweet to `changes` once, by its first delivery.
 
+    If a still earlier delivery turns up later and would have counted differently, the job stops.
     State lives in tables and is updated by joins. A stateful function per author would see all of a
     prolific author's tweets in one task, and a tweet can come again after any length of time.
     """
 
     source = "tweets"
+    needs_order = True
+    # The columns of a delivery on which the result depends.
+    decisive: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, lists: WordLists):
         super().__init__(spark, folder)
         self.lists = lists
-        self.seen = SegmentedTable(spark, f"{folder}/seen", "tweet_id bigint")
+        self.seen = SegmentedTable(
+            spark, f"{folder}/seen", "tweet_id bigint, received_at timestamp, effect bigint"
+        )
 
     @abstractmethod
-    def update(self, tweets: DataFrame, batch: Batch) -> None:
-        """Take in new tweets, which have their `sentiment` in place of `lang` and `text`."""
+    def lookup_keys(self) -> dict[str, Column]:
+        """The keys, besides `tweet_id`, that `changes` asks its batch for."""
+
+    @abstractmethod
+    def changes(self, tweets: DataFrame, held: HeldBatch) -> list[Write]:
+        """What new tweets add. They have their `sentiment` in place of `lang` and `text`."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         labelled = label_if_english(rows, self.lists).drop("lang", "text")
-        tweets = materialize(first_deliveries(labelled))
-        if self.seen.segments():
-            repeats = self.seen.read_matching(tweets, "tweet_id")
-            tweets = materialize(tweets.join(repeats, "tweet_id", "left_anti"))
-        self.update(tweets, batch)
-        self.seen.append(tweets, batch)
+        with hold(labelled, tweet_id=F.col("tweet_id"), **self.lookup_keys()) as held:
+            if not held.is_empty:
+                tweets = held.keep(self._unseen(held))
+                append_together(batch, *self.changes(tweets, held), Write(self.seen, tweets))
+
+    def _unseen(self, held: HeldBatch) -> DataFrame:
+        firsts = first_deliveries(held.rows).withColumn("effect", F.xxhash64(*self.decisive))
+        seen = self.seen.read_matching(held.values("tweet_id"), "tweet_id")
+        counted = seen.toDF("tweet_id", "counted_at", "counted_effect").withColumn("old", F.lit(True))
+        overturns = F.expr("received_at < counted_at AND effect != counted_effect")
+        failure = fail_out_of_order("tweet %s was counted by a later delivery", "tweet_id")
+        is_new = F.when(overturns, failure).otherwise(F.isnull("old"))
+        return firsts.join(counted, "tweet_id", "left").where(is_new).select(*firsts.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import MICROS, MINUTE, period_no
@@ -10,69 +10,112 @@ from moodline.functions.text import digest
 from moodline.operators.scoring import score
 from moodline.operators.statuses import accepted
 from moodline.sources.tables import Tables
-from moodline.sources.topics import ARRIVAL_ORDER
+from moodline.sources.topics import ARRIVAL_ORDER, POSITION
 from moodline.sources.word_lists import WordLists
+from moodline.storage.keyed import TotalsTable
 from moodline.storage.manifest import Batch
-from moodline.storage.segments import SegmentedTable
+from moodline.storage.segments import SegmentedTable, Write, append_together
 from moodline.storage.sentiment import POSITION_SCHEMA
+from moodline.streaming.held_batch import HeldBatch, OutOfOrderError, hold
 from moodline.streaming.job import LiveTable
-from moodline.workspace import cached
 
-_SAME_TWEET = ("tweet_id", "text_digest")
+_SAME_TWEET = ["tweet_id", "text_digest"]
+_PERIOD = [*_SAME_TWEET, "period"]
 
 
 class RedeliveryFilter(LiveTable):
     """Drops a message if the same tweet with the same text came within the last `gap_seconds`.
 
     Edits pass. Every repeat restarts the gap, which `dropDuplicatesWithinWatermark` cannot express.
-    Batches must follow each other in order of arrival.
+    A partition may lag by up to `max_lag_seconds`. If it then brings an earlier copy of a message
+    that was passed on, that message is listed in `withdrawn`. A longer lag stops the job, because
+    it has forgotten what it would need to know.
     """
 
+    needs_order = True
+
     def __init__(
-        self, spark: SparkSession, folder: str, lists: WordLists, gap_seconds: int = 10 * MINUTE
+        self,
+        spark: SparkSession,
+        folder: str,
+        lists: WordLists,
+        gap_seconds: int = 10 * MINUTE,
+        max_lag_seconds: int = 5 * MINUTE,
     ):
         super().__init__(spark, folder)
         self.lists = lists
         self.gap_seconds = gap_seconds
+        self.max_lag_seconds = max_lag_seconds
         self.output = SegmentedTable(
             spark,
             f"{folder}/output",
             f"{POSITION_SCHEMA}, arrived_at timestamp, tweet_id bigint, sentiment string",
         )
-        self.recent = SegmentedTable(
-            spark, f"{folder}/recent", "tweet_id bigint, text_digest binary, last_micros bigint"
+        self.withdrawn = SegmentedTable(spark, f"{folder}/withdrawn", POSITION_SCHEMA)
+        self.recent = TotalsTable(
+            spark,
+            f"{folder}/recent",
+            f"""tweet_id bigint, text_digest binary, period bigint, last_micros bigint,
+            first struct<arrived_at timestamp, {POSITION_SCHEMA}, sentiment string>""",
+            _PERIOD,
+            {"first": F.min, "last_micros": F.max},
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted(stream).select(*ARRIVAL_ORDER, "tweet_id", "tweet_text")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        gap = self.gap_seconds * MICROS
-        # Within a period as long as the gap only the first copy can pass, so however many copies
-        # there are, they fold into one row before the shuffle.
-        periods = (
-            score(rows, self.lists)
-            .withColumn("text_digest", digest("tweet_text"))
-            .groupBy(*_SAME_TWEET, period_no("arrived_at", self.gap_seconds).alias("period"))
-            .agg(
-                F.min(F.struct(*ARRIVAL_ORDER, "sentiment")).alias("first"),
-                F.max(F.unix_micros("arrived_at")).alias("last_micros"),
-            )
+        copies = score(rows, self.lists).select(
+            "tweet_id",
+            digest("tweet_text").alias("text_digest"),
+            period_no("arrived_at", self.gap_seconds).alias("period"),
+            F.unix_micros("arrived_at").alias("last_micros"),
+            F.struct(*ARRIVAL_ORDER, "sentiment").alias("first"),
         )
-        with cached(periods):
-            known = periods.unionByName(self.recent.read(), allowMissingColumns=True)
-            in_order = Window.partitionBy(*_SAME_TWEET).orderBy(F.asc_nulls_first("period"))
-            silence = F.unix_micros("first.arrived_at") - F.lag("last_micros").over(in_order)
-            kept = known.withColumn("passes", F.coalesce(silence > gap, F.col("first").isNotNull()))
-            self.output.append(kept.where("passes").select("tweet_id", "first.*"), batch)
-
-            horizon = known.select(F.max("last_micros") - gap).scalar()
-            remembered = known.where(F.col("last_micros") >= horizon).groupBy(*_SAME_TWEET)
-            recent = remembered.agg(F.max("last_micros").alias("last_micros"))
-            self.recent.replace(recent, batch=batch)
+        with hold(copies, tweet_id=F.col("tweet_id"), arrived=F.col("last_micros")) as held:
+            if not held.is_empty and not self.recent.holds(batch):
+                append_together(batch, *self._changes(held))
 
     def read(self) -> DataFrame:
-        return self.output.read()
+        return self.output.read().join(self.withdrawn.read(), list(POSITION), "left_anti")
+
+    def _changes(self, held: HeldBatch) -> list[Write]:
+        (oldest, newest), reached = held.bounds("arrived"), self.recent.latest()
+        overlaps = reached is not None and oldest <= reached
+        if overlaps and reached - oldest > self.max_lag_seconds * MICROS:
+            raise OutOfOrderError(f"a message is {(reached - oldest) // MICROS} seconds behind")
+
+        # Within a period as long as the gap only the first copy can pass, so however many copies
+        # there are, they fold into one row before the shuffle.
+        periods = self.recent.merge(held.rows)
+        changed = self._verdicts(periods, held).where("NOT passes <=> passed")
+        passing = changed.where("passes IS NOT NULL").select("tweet_id", "passes.*")
+        overtaken = changed.where("passed IS NOT NULL").select("passed.*")
+
+        until = max(newest, reached) if overlaps else newest
+        horizon = until - (self.gap_seconds + self.max_lag_seconds) * MICROS
+        remembered = periods.where(F.col("last_micros") >= horizon)
+        return [
+            Write(self.output, passing),
+            *([Write(self.withdrawn, overtaken)] if overlaps else []),
+            Write(self.recent, remembered, merged=True, until=until, forget_before=horizon),
+        ]
+
+    def _verdicts(self, periods: DataFrame, held: HeldBatch) -> DataFrame:
+        """The copy of each period that `passed` before this batch, and the one that `passes` now."""
+        stored = self.recent.read_matching(held.values("tweet_id"), "tweet_id")
+        stored = stored.withColumns({"old_first": F.col("first"), "old_last": F.col("last_micros")})
+        known = held.together(stored.unionByName(periods, allowMissingColumns=True))
+        ends = {"first": F.min, "last_micros": F.max, "old_first": F.min, "old_last": F.max}
+        merged = known.groupBy(*_PERIOD).agg(*(end(name).alias(name) for name, end in ends.items()))
+        in_order = Window.partitionBy(*_SAME_TWEET).orderBy("period")
+
+        def passing(first: str, last: str) -> Column:
+            silence = F.unix_micros(f"{first}.arrived_at") - F.lag(last).over(in_order)
+            return F.when(silence <= self.gap_seconds * MICROS, None).otherwise(F.col(first))
+
+        passes, passed = passing("first", "last_micros"), passing("old_first", "old_last")
+        return merged.select("tweet_id", passes.alias("passes"), passed.alias("passed"))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from moodline.storage.keyed import TotalsTable, UpsertTable
 from moodline.storage.manifest import Batch
+from moodline.storage.segments import Write, append_together
+from moodline.streaming.held_batch import HeldBatch, hold
 from moodline.streaming.job import LiveTable
-from moodline.workspace import materialize
 
-_USE = ["hour_no", "hashtag", "tweet_id"]
+_USE = ["tweet_id", "hour_no", "hashtag"]
 _LEADER = ("place", "hashtag", "tweets", "negative", "growth")
 
 
@@ -36,7 +37,7 @@ class TrendingHashtags(LiveTable):
         self.uses = TotalsTable(
             spark,
             f"{folder}/uses",
-            "hour_no bigint, hashtag string, tweet_id bigint, negative boolean",
+            "tweet_id bigint, hour_no bigint, hashtag string, negative boolean",
             _USE,
             {"negative": F.max},
         )
@@ -64,37 +65,52 @@ class TrendingHashtags(LiveTable):
         )
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        tagged = score(rows, self.lists).withColumn("hashtag", F.explode("tags"))
-        uses = materialize(tagged.groupBy(*_USE).agg(F.max(is_negative()).alias("negative")))
-
-        known = self.uses.read_matching(uses, "hour_no").toDF(*_USE, "was_negative")
-        was_negative = F.col("was_negative")
-        additions = {
-            "tweets": was_negative.isNull(),
-            "negative": F.col("negative") & ~was_negative.eqNullSafe(True),
-        }
-        self.counts.append(uses.join(known, _USE, "left").withColumns(additions), batch)
-        self.trends.upsert(self._leaders(uses.select("hour_no").distinct()), batch, unique=True)
-        self.uses.append(uses, batch, merged=True)
+        scored = score(rows, self.lists).select("tweet_id", "hour_no", "tags", "sentiment")
+        with hold(scored, tweet_id=F.col("tweet_id"), hour_no=F.col("hour_no")) as held:
+            if held.is_empty:
+                return
+            first_hour, last_hour = held.bounds("hour_no")
+            uses = held.keep(self._uses(held, first_hour))
+            added = uses.select("hour_no", "hashtag", "tweets", "newly_negative")
+            added = added.toDF(*self.counts.schema.names)
+            append_together(
+                batch,
+                Write(self.trends, self._leaders(added, first_hour, last_hour), merged=True),
+                Write(self.counts, added, until=last_hour),
+                Write(self.uses, uses, merged=True, until=last_hour),
+            )
 
     def read(self) -> DataFrame:
         hour_start = start_of(F.col("hour_no"), HOUR).alias("hour_start")
         return self.trends.read().select(hour_start, F.inline("leaders"))
 
-    def _leaders(self, changed_hours: DataFrame) -> DataFrame:
-        """The ranking of each changed hour, and of the next hour, whose growth depends on it."""
-        hour_no = F.col("hour_no")
-
-        def hours_around(first: int, last: int) -> DataFrame:
-            around = F.sequence(hour_no + first, hour_no + last)
-            return changed_hours.select(F.explode(around).alias("hour_no"))
+    def _uses(self, held: HeldBatch, first_hour: int) -> DataFrame:
+        """The batch's uses, each with what it adds to the counts of all and of negative tweets."""
+        known = self.uses.read_matching(held.values("tweet_id"), "tweet_id", since=first_hour)
+        was_negative = F.col("was_negative")
+        additions = {
+            "tweets": was_negative.isNull().cast("long"),
+            "newly_negative": (F.col("negative") & ~was_negative.eqNullSafe(True)).cast("long"),
+        }
+        return (
+            held.rows.withColumn("hashtag", F.explode("tags"))
+            .groupBy(*_USE)
+            .agg(F.max(is_negative()).alias("negative"))
+            .join(known.toDF(*_USE, "was_negative"), _USE, "left")
+            .withColumns(additions)
+        )
 
+    def _leaders(self, added: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+        """The ranking of the batch's hours, and of the next hour, whose growth depends on them."""
+        hour_no = F.col("hour_no")
+        stored = self.counts.scan(self.counts.segments(since=first_hour - 1))
+        around = stored.where(hour_no.between(first_hour - 1, last_hour + 1))
         hour_before = Window.partitionBy("hashtag").orderBy(hour_no).rangeBetween(-1, -1)
         growth = F.col("tweets") - F.coalesce(F.sum("tweets").over(hour_before), F.lit(0))
         candidates = (
-            self.counts.read_matching(hours_around(-1, 1), "hour_no")
+            self.counts.merge(around.union(added))
             .withColumn("growth", growth)
-            .join(hours_around(0, 1), "hour_no", "left_semi")
+            .where(hour_no >= first_hour)
         )
         order = [F.desc("growth"), F.desc("tweets"), "hashtag"]
         # An hour in which nothing rises any more still gets a row, to replace its old ranking.

@@ -23,38 +23,21 @@ from moodline.workspace import cached, new_folder
 
 SUBSCRIPTION = "tweets.live,tweets.replay,tweets.live, tweets.test"
 
-# How far one partition may lag behind another before windows of arrival time are closed.
-MAX_PARTITION_LAG = "24 hours"
 
+class ConsumedOffsets(LiveTable):
+    """The range of offsets read from each partition, and how many offsets in it had no message.
 
-class StatefulCounts(LiveTable):
-    """An aggregate in Spark's state store, whose changed rows are upserted into a table."""
+    The aggregate lives in Spark's state store, and its changed rows are upserted into a table.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str]):
-        super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", schema, key)
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        if self.table.holds(batch):
-            # The state store advances only when the batch is evaluated.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(rows, batch, unique=True)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class ConsumedOffsets(StatefulCounts):
-    """The range of offsets read from each partition, and how many offsets in it had no message."""
-
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = """
             topic string, partition_no bigint, messages bigint, accepted bigint,
             first_offset bigint, last_offset bigint, skipped_offsets bigint"""
-        super().__init__(spark, folder, schema, ["topic", "partition_no"])
+        self.table = UpsertTable(spark, f"{folder}/table", schema, ["topic", "partition_no"])
 
     @classmethod
     def open(cls, tables: Tables, folder: str) -> ConsumedOffsets:
@@ -74,6 +57,16 @@ class ConsumedOffsets(StatefulCounts):
             .withColumn("skipped_offsets", span - F.col("messages"))
         )
 
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        if self.table.holds(batch):
+            # The state store advances only when the batch is evaluated.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(rows, batch, unique=True)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
 
 class BatchMetrics(LiveTable):
     """What became of the messages that arrived in each 2-second interval.
@@ -113,39 +106,46 @@ class BatchMetrics(LiveTable):
         return self.metrics.read()
 
 
-class SlidingTermSentiment(StatefulCounts):
-    """Messages and their negative share per tracked term, for the hour from each quarter hour."""
+class SlidingTermSentiment(LiveTable):
+    """Messages and their negative share per tracked term, for the hour from each quarter hour.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        lists: WordLists,
-        terms: TrackTerms,
-        max_lag: str = MAX_PARTITION_LAG,
-    ):
-        schema = """
-            term string, window_start timestamp, messages bigint, negative bigint,
-            negative_share double"""
-        super().__init__(spark, folder, schema, ["term", "window_start"])
+    No window ever closes, so a message counts however far its partition lags.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lists: WordLists, terms: TrackTerms):
+        super().__init__(spark, folder)
         self.lists = lists
         self.terms = terms
-        self.max_lag = max_lag
+        self.windows = TotalsTable(
+            spark,
+            f"{folder}/windows",
+            "window_start timestamp, term string, messages bigint, negative bigint",
+            ["window_start", "term"],
+        )
 
     @classmethod
     def open(cls, tables: Tables, folder: str) -> SlidingTermSentiment:
         return cls(tables.spark, folder, tables.word_lists, tables.track_terms)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            score(tracked(statuses.accepted(stream), self.terms), self.lists)
+        return statuses.accepted(stream).select("arrived_at", "tweet_text")
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        counts = (
+            score(tracked(rows, self.terms), self.lists)
             .select("arrived_at", "sentiment", F.explode("terms").alias("term"))
-            .withWatermark("arrived_at", self.max_lag)
-            .groupBy("term", F.window("arrived_at", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("messages"), F.count_if(is_negative()).alias("negative"))
-            .withColumn("window_start", F.col("window.start"))
-            .withColumn("negative_share", ratio("negative", "messages"))
+            .select(
+                F.window("arrived_at", "1 hour", "15 minutes")["start"].alias("window_start"),
+                "term",
+                F.lit(1).alias("messages"),
+                is_negative().alias("negative"),
+            )
         )
+        self.windows.append(counts, batch)
+
+    def read(self) -> DataFrame:
+        counts = self.windows.read().select("term", "window_start", "messages", "negative")
+        return counts.withColumn("negative_share", ratio("negative", "messages"))
 
 
 class WritingTimeWindows(LiveTable):
@@ -207,7 +207,9 @@ def topic_subscription(spark: SparkSession, data_dir: str, topics: str = SUBSCRI
     """Subscribe to a comma list of topics and report the offsets consumed from each partition."""
     source = Tables(spark, data_dir).path("topic_messages")
     job = ConsumedOffsets(spark, new_folder(spark, "offsets"))
-    return job.catch_up(read_topics(spark, source, topic_names(topics)))
+    return job.catch_up(
+        read_topics(spark, source, topic_names(topics), options=job.reader_options())
+    )
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

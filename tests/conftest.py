@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from moodline.operators.joins import BROADCAST_BYTES_SETTING
 from moodline.session import build_session
 from moodline.sources.word_lists import WordLists
-from tests import awkward
+from tests import awkward, crowded
 from tests.rows import NEGATIVE_WORDS, POSITIVE_WORDS, STOP_WORDS, add_rows
 
 # An example is a whole list of rows and costs a Spark job, so there are few and none is shrunk.
@@ -63,6 +63,8 @@ def lists(spark: SparkSession) -> WordLists:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -78,6 +80,15 @@ def awkward_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Random rows with many colliding keys and times."""
+    folder = tmp_path_factory.mktemp("crowded")
+    for table, rows in crowded.tables(seed=1).items():
+        add_rows(folder, table, rows)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def case_pool() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
     pool = ThreadPoolExecutor(max_workers=4)

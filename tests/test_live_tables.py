@@ -2,16 +2,21 @@
 
 from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moodline.sources.tables import Tables
+from moodline.sources.tables import BATCH_BYTES_SETTING, Tables
 from moodline.sources.topics import topic_names
+from moodline.storage.manifest import Batch
 from moodline.storage.segments import SegmentedTable
+from moodline.streaming import held_batch
 from moodline.streaming.authors import AuthorSessions, NegativeStreaks
 from moodline.streaming.batches import BatchPreview, PairedScores, repeat_rows
 from moodline.streaming.complaints import ComplaintResponses
@@ -31,9 +36,10 @@ from moodline.streaming.windows import (
 )
 from tests.awkward import CUTS
 from tests.compare import assert_matches_sql, assert_same_rows, query_rows, sql_of
-from tests.rows import add_rows, at, edit, frame, message, status
+from tests.rows import add_rows, at, edit, frame, lexicon, message, status, tweet, vote
 
 CRASH = "made-up crash right after a write"
+OUT_OF_ORDER = "Batches are out of order"
 
 # The live tables whose result has a SQL statement, by that statement's name.
 LIVE_TABLES = {
@@ -54,6 +60,11 @@ LIVE_TABLES = {
     "stream_online_learning": OnlineLearning,
 }
 
+# Those that look each batch up in their own tables.
+HOLDING_JOBS = [
+    name for name, kind in LIVE_TABLES.items() if kind.needs_order or kind is TrendingHashtags
+]
+
 
 def crashing(job: LiveTable, monkeypatch: pytest.MonkeyPatch) -> LiveTable:
     """Make the job die as soon as it has written any of its tables."""
@@ -123,6 +134,130 @@ def test_result_survives_cuts_and_crashes(case, concurrently, spark, awkward_dir
     concurrently(check)
 
 
+def dealt_out(tables: Tables, name: str, folder: Path) -> DataFrame:
+    """A stream of two batches that each span the whole time, as two topic partitions would."""
+    rows = pq.read_table(tables.path(name))
+    for half in (0, 1):
+        add_rows(folder, name, rows.filter(np.arange(len(rows)) % 2 == half))
+    return Tables(tables.spark, str(folder)).stream(name, {"maxFilesPerTrigger": "1"})
+
+
+@pytest.mark.parametrize("case", sorted(LIVE_TABLES.keys() - {"topic_subscription"}))
+def test_batches_out_of_order_give_the_same_rows_or_an_error(
+    case, concurrently, spark, awkward_dir, tmp_path
+):
+    tables = Tables(spark, awkward_dir)
+
+    def check(name):
+        job = LIVE_TABLES[name].open(tables, f"{tmp_path}/{name}/job")
+        try:
+            result = job.catch_up(dealt_out(tables, job.source, tmp_path / name))
+        except StreamingQueryException as error:
+            assert job.needs_order and OUT_OF_ORDER in str(error)
+        else:
+            assert_matches_sql(result, sql_of(name), awkward_dir)
+
+    concurrently(check)
+
+
+@pytest.mark.parametrize("kind", [BatchPreview, ConsumedOffsets])
+def test_previews_and_offsets_do_not_depend_on_the_order(kind, spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    result = kind.open(tables, f"{tmp_path}/job").catch_up(dealt_out(tables, kind.source, tmp_path))
+    assert_same_rows(result, kind.replay(tables))
+
+
+@pytest.mark.parametrize("case", HOLDING_JOBS)
+def test_small_batches_give_the_rows_of_a_backlog(case, concurrently, spark, crowded_dir, tmp_path):
+    tables = Tables(spark, crowded_dir)
+
+    def check(name):
+        job = LIVE_TABLES[name].open(tables, f"{tmp_path}/{name}")
+        time = F.unix_micros(CUTS[job.source][0])
+        rows = tables.read(job.source)
+        cuts = rows.select(F.percentile_approx(time, [0.2, 0.4, 0.6, 0.8])).first()[0]
+        for number in range(len(cuts) + 1):
+            piece = rows.where(sum((time >= cut).cast("int") for cut in cuts) == number)
+            assert piece.count() <= held_batch.SMALL_BATCH_ROWS
+            job.process(job.prepare(piece), Batch("test", number))
+        assert_matches_sql(job.read(), sql_of(name), crowded_dir)
+
+    concurrently(check)
+
+
+def feed(job: LiveTable, *batches: list[dict]) -> DataFrame:
+    for rows in batches:
+        job.process(job.prepare(frame(job.spark, job.source, rows)), Batch(uuid4().hex, 0))
+    return job.read()
+
+
+@pytest.fixture(params=["small batches", "large batches"])
+def either_plan(request, monkeypatch):
+    if request.param == "large batches":
+        monkeypatch.setattr(held_batch, "SMALL_BATCH_ROWS", 0)
+
+
+def test_a_lagging_copy_takes_the_place_of_a_later_one(spark, lists, tmp_path, either_plan):
+    job, same = RedeliveryFilter(spark, str(tmp_path), lists), status(1, "good")
+
+    kept = feed(job, [message(0, same), message(700, same)], [message(500, same)])
+    assert_same_rows(kept.select("msg_offset"), [(0,)])
+    kept = feed(job, [message(2_000, same)], [message(1_900, same), message(1_901, status(2, "x"))])
+    assert_same_rows(kept.select("msg_offset"), [(0,), (1_900,), (1_901,)])
+
+    with pytest.raises(held_batch.OutOfOrderError, match="301 seconds behind"):
+        feed(job, [message(1_699, same)])
+
+
+def test_streaks_stop_only_if_one_authors_tweets_are_out_of_order(
+    spark, lists, tmp_path, either_plan
+):
+    job = NegativeStreaks(spark, str(tmp_path), lists)
+    behind = [tweet(n, "bad", at(n), user_id=2) for n in (1, 2, 3)]
+
+    assert_same_rows(feed(job, [tweet(9, "bad", at(9))], behind), [(2, 1, 3, at(3), 1)])
+    with pytest.raises(PySparkException, match=OUT_OF_ORDER):
+        feed(job, [tweet(8, "bad", at(9))])
+
+
+def test_an_earlier_delivery_stops_sessions_only_if_it_differs(spark, lists, tmp_path):
+    job = AuthorSessions(spark, str(tmp_path), lists)
+
+    sessions = feed(job, *([tweet(1, "bad", received_at=at(second))] for second in (9, 5)))
+
+    assert_same_rows(sessions.select("tweets", "negative"), [(1, 1)])
+    with pytest.raises(PySparkException, match=OUT_OF_ORDER):
+        feed(job, [tweet(1, "good", received_at=at(2))])
+
+
+def test_votes_may_come_in_any_order_within_the_open_day(spark, tmp_path):
+    add_rows(tmp_path, "lexicon", lexicon())
+    add_rows(tmp_path, "tweets", [tweet(1, "yay"), tweet(2, "meh")])
+    job, day = OnlineLearning.open(Tables(spark, str(tmp_path)), f"{tmp_path}/job"), 24 * 3600
+    first_day = [vote(1, 1, "positive"), vote(2, 1, "negative")]
+
+    days = feed(job, first_day, [vote(1, 2, "positive", at(day + 9))], [vote(2, 2, "negative", at(day))])
+
+    assert_same_rows(days.drop("label_day"), [(0, 2, 1, 1), (2, 2, 2, 1)])
+    assert job.weights.manifest.newest().number == 2
+    with pytest.raises(held_batch.OutOfOrderError):
+        feed(job, [vote(1, 3, "positive", at(day - 1))])
+
+
+def test_only_jobs_that_need_no_order_cut_a_backlog(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    add_rows(tmp_path, "lexicon", lexicon())
+    for second in (9_000, 0, 5_000):
+        add_rows(tmp_path, "topic_messages", [message(second, status(1, "good"))])
+    tables = Tables(session, str(tmp_path))
+
+    for kind, batches in ((BatchMetrics, 3), (RedeliveryFilter, 1)):
+        result = kind.replay(tables)
+        assert result.count() == 3
+        assert len({Path(file).parent for file in result.inputFiles()}) == batches
+
+
 def test_preview_shows_the_first_ten_results_of_each_batch(spark, awkward_dir, tmp_path, capsys):
     tables = Tables(spark, awkward_dir)
     lists = tables.word_lists
@@ -184,11 +319,13 @@ def test_late_messages_go_to_a_side_output(spark, lists, tmp_path):
 def test_redelivery_filter_forgets_what_can_cause_no_more_drops(spark, lists, tmp_path):
     arrivals = [message(seconds, status(seconds, "good")) for seconds in (0, 399, 400, 1_000)]
     add_rows(tmp_path, "topic_messages", arrivals)
-    job = RedeliveryFilter(spark, f"{tmp_path}/job", lists)
+    job = RedeliveryFilter(spark, f"{tmp_path}/job", lists, max_lag_seconds=0)
 
     job.catch_up(Tables(spark, str(tmp_path)).stream("topic_messages"))
 
     assert_same_rows(job.recent.read().select("tweet_id"), [(400,), (1_000,)])
+    feed(job, [message(1_601, status(1, "good"))])
+    assert_same_rows(job.recent.read().select("tweet_id"), [(1,)])
 
 
 def test_a_running_stream_picks_up_new_edits(spark, lists, tmp_path):

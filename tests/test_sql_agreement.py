@@ -23,6 +23,14 @@ SALTED_JOBS = (
     "word_polarity_propagation",
 )
 
+# These match and score inside a stream.
+TRACKING_STREAMS = (
+    "author_text_lines",
+    "feed_to_store_end_to_end",
+    "producer_stream_to_topic",
+    "stream_sliding_term_sentiment",
+)
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -34,10 +42,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def crowded_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("crowded")
-    for table, rows in crowded.tables(seed=1).items():
+def long_lists_dir(tmp_path_factory):
+    """Random rows, with 5,000 more terms and 100,000 more list entries than usual."""
+    folder = tmp_path_factory.mktemp("long-lists")
+    for table, rows in crowded.tables(seed=2).items():
         add_rows(folder, table, rows)
+    add_rows(folder, "track_terms", [(n, f"term{n}") for n in range(1_000, 6_000)])
+    add_rows(folder, "lexicon", [(f"word{n}", "pos", n) for n in range(1_000, 101_000)])
     return str(folder)
 
 
@@ -60,6 +71,11 @@ def test_without_broadcasts(case, concurrently, spark_without_broadcasts, awkwar
     concurrently(agrees(spark_without_broadcasts, awkward_dir))
 
 
+@pytest.mark.parametrize("case", TRACKING_STREAMS)
+def test_with_very_long_lists(case, concurrently, spark, long_lists_dir):
+    concurrently(agrees(spark, long_lists_dir))
+
+
 @pytest.mark.parametrize("case", jobs())
 def test_on_empty_tables(case, concurrently, spark, empty_dir):
     def check(job):
