@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import floor_div
 from moodline.functions.measures import SENTIMENTS, is_positive, label, ratio, share_within
+from moodline.operators.pruning import probably_among
 from moodline.operators.results import current_tweets
 from moodline.operators.scoring import hit_words, score
 from moodline.sources.tables import Tables
@@ -42,9 +43,10 @@ def with_gold(results: DataFrame, votes: DataFrame, how: str = "inner") -> DataF
 
 
 def labelled_results(tables: Tables) -> DataFrame:
-    """The current results that have a `gold` label. No other tweet is scored."""
-    labelled = with_gold(current_tweets(tables.read("tweets")), tables.read("tweet_labels"))
-    return score(labelled, tables.word_lists)
+    """The current results with a `gold` label. Hardly any other tweet is shuffled, none scored."""
+    votes = tables.read("tweet_labels")
+    voted_on = probably_among(tables.read("tweets"), votes, "tweet_id")
+    return score(with_gold(current_tweets(voted_on), votes), tables.word_lists)
 
 
 def confusion(labelled: DataFrame) -> DataFrame:

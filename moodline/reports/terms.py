@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import HOUR, period_no, start_of, utc_day
 from moodline.functions.measures import is_negative, is_positive, ratio, share_within
-from moodline.operators.picking import top_per_group
-from moodline.operators.results import current_tweets
-from moodline.operators.scoring import hit_words, score
-from moodline.operators.tracking import tracked, with_terms
+from moodline.operators.picking import last_deliveries, top_per_group
+from moodline.operators.scoring import hit_words, scorable, with_hits, with_keywords, with_scores
+from moodline.operators.tracking import with_terms
 from moodline.sources.tables import Tables
-from moodline.workspace import new_folder
+from moodline.workspace import materialize, new_folder
 
 # A sketch with 2^14 registers takes at most 16 KB and has a standard error below 1%.
 SKETCH_BITS = 14
@@ -93,24 +92,23 @@ def most_hit_words(matches: DataFrame, places: int = 10) -> DataFrame:
     return top.select("term", "polarity", "place", "word", "hits", "share")
 
 
-def spike_episodes(
-    matches: DataFrame, first_hour_no: Column, min_tweets: int = 5, factor: int = 4
-) -> DataFrame:
+def spike_episodes(results: DataFrame, min_tweets: int = 5, factor: int = 4) -> DataFrame:
     """Runs of hours in which a term's negative tweets exceed `factor` times their recent mean.
 
-    The hours right after `first_hour_no`, where the data begins, have no baseline and never spike.
+    `results` include those without `terms`, since the hours right after the very first result have
+    no baseline and never spike.
     """
     hour_no, count = F.col("hour_no"), F.col("count")
     by_hour = Window.partitionBy("term").orderBy(hour_no)
     recent = F.coalesce(F.sum(count).over(by_hour.rangeBetween(-BASELINE_HOURS, -1)), F.lit(0))
+    term = F.explode_outer(F.when(is_negative(), F.col("terms"))).alias("term")
+    hours = results.select(term, period_no("created_at", HOUR).alias("hour_no"))
+    hourly = materialize(hours.groupBy("term", hour_no).count())
     spikes = (
-        matches.where(is_negative())
-        .select(F.explode("terms").alias("term"), period_no("created_at", HOUR).alias("hour_no"))
-        .groupBy("term", hour_no)
-        .count()
+        hourly.dropna(subset="term")
         .withColumn("recent", recent)
         .where((count >= min_tweets) & (count * BASELINE_HOURS > factor * F.col("recent")))
-        .where(hour_no >= first_hour_no + BASELINE_HOURS)
+        .where(hour_no >= hourly.select(F.min(hour_no)).scalar() + BASELINE_HOURS)
     )
     return (
         spikes.withColumn("episode", hour_no - F.row_number().over(by_hour))
@@ -148,10 +146,22 @@ def reach_over(sketches: DataFrame, days: tuple[date, date] | None = None) -> Da
     )
 
 
+def archive_with_terms(tables: Tables) -> DataFrame:
+    """The current results with their `terms`, and without texts. Only matches are scored.
+
+    Matching and scoring come before the last delivery is picked, so no text is shuffled.
+    """
+    tweets = scorable(tables.read_spread("tweets"))
+    matched = with_terms(tweets, tables.track_terms, "text")
+    matched = matched.withColumn("text", F.when(F.size("terms") > 0, F.col("text")))
+    counted = with_hits(with_keywords(matched, tables.word_lists, "text"), tables.word_lists)
+    texts = ("text", "clean_text", "tweet_keywords", "tokens")
+    return with_scores(last_deliveries(counted.drop(*texts)))
+
+
 def archive_matches(tables: Tables) -> DataFrame:
-    """The current results that match a tracked term, with their `terms`. No others are scored."""
-    matching = tracked(current_tweets(tables.read("tweets")), tables.track_terms)
-    return score(matching, tables.word_lists)
+    """The rows of `archive_with_terms` that match a tracked term."""
+    return archive_with_terms(tables).where(F.size("terms") > 0)
 
 
 def track_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +188,7 @@ def term_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes in which negative tweets about a keyword jump far above their recent level."""
-    tables = Tables(spark, data_dir)
-    tweets = current_tweets(tables.read("tweets"))
-    first_hour_no = tweets.select(F.min(period_no("created_at", HOUR))).scalar()
-    return spike_episodes(archive_matches(tables), first_hour_no)
+    return spike_episodes(archive_with_terms(Tables(spark, data_dir)))
 
 
 def approx_term_reach(spark: SparkSession, data_dir: str) -> DataFrame:
