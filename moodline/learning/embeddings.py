@@ -1,23 +1,24 @@
 """Word vectors, and the unlisted words close to listed ones, such as slang and misspellings.
 
-A word is described by its pointwise mutual information with the most common words near it, reduced
-to its principal directions (Levy and Goldberg, 2014). Unlike MLlib's Word2Vec, this never holds the
-vocabulary on one machine and gives the same vectors on every run.
+A word is described by its pointwise mutual information with all the words near it (Levy and
+Goldberg, 2014). Signed hashing folds those into a fixed width, which is then reduced to its principal
+directions. Unlike MLlib's Word2Vec, this never holds the vocabulary on one machine and gives the same
+vectors on every run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.text import words
+from moodline.operators.joins import lookup
 from moodline.operators.picking import top_per_group
 from moodline.operators.results import current_tweets
 from moodline.operators.scoring import with_keywords
@@ -25,20 +26,26 @@ from moodline.sources.tables import Tables
 from moodline.sources.word_lists import NEG, POS, WordLists
 from moodline.workspace import materialize
 
-CONTEXT_WORDS = 500
+PROFILE_WIDTH = 1_024
 WINDOW = 5
+MIN_COUNT = 5
 
-# About this many listed vectors are broadcast at a time.
+# A context in this many pairs counts half. A rare one says more about one text than about a word.
+HALF_WEIGHT_PAIRS = 300
+
+# One task compares about this many words of each side.
 BLOCK_WORDS = 20_000
 
 
-def word_vectors(tweets: DataFrame, dimensions: int = 32, min_count: int = 5) -> DataFrame:
-    """A unit `vector` for each `word` with at least `min_count` `occurrences` in distinct texts."""
+def word_vectors(tweets: DataFrame, dimensions: int = 48) -> DataFrame:
+    """A unit `vector` for each `word` that has a neighbour, with its `occurrences`.
+
+    Equal texts count once.
+    """
     texts = materialize(tweets.select(words("tweet_keywords").alias("words")).distinct())
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = materialize(counts.where(F.col("count") >= min_count).toDF("word", "occurrences"))
-    profiles = materialize(_context_profiles(texts, vocabulary))
-    as_matrix = _matrix_reader(CONTEXT_WORDS)
+    profiles = materialize(_context_profiles(texts).join(counts.toDF("word", "occurrences"), "word"))
+    as_matrix = _matrix_reader(PROFILE_WIDTH)
     directions = _principal_directions(profiles, as_matrix, dimensions)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,41 +57,41 @@ def word_vectors(tweets: DataFrame, dimensions: int = 32, min_count: int = 5) ->
     return profiles.mapInPandas(project, "word string, occurrences bigint, vector array<double>")
 
 
-def _context_profiles(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per word the numbers of the `contexts` it favours, and the `strengths` with which it does."""
-    commonest = vocabulary.orderBy(F.desc("occurrences"), "word").limit(CONTEXT_WORDS)
-    contexts = commonest.select(F.sort_array(F.collect_list("word")).alias("all")).select(
-        F.posexplode("all").alias("context", "centre")
-    )
+def _context_profiles(texts: DataFrame) -> DataFrame:
+    """Per word the hashed `contexts` that it favours, and the `strengths` with which it does."""
     first = F.greatest(F.col("index") - WINDOW, F.lit(0))
     around = F.slice("words", first + 1, F.col("index") + WINDOW + 1 - first)
     pairs = materialize(
-        texts.select("words", F.posexplode("words").alias("index", "centre"))
-        .join(F.broadcast(contexts), "centre")
-        .select("context", F.explode(F.array_remove(around, F.col("centre"))).alias("word"))
+        texts.select("words", F.posexplode("words").alias("index", "context"))
+        .select("context", F.explode(F.array_remove(around, F.col("context"))).alias("word"))
         .groupBy("word", "context")
         .count()
     )
-    all_pairs = pairs.select(F.sum("count")).scalar()
-    shares = pairs.groupBy("context").agg((F.sum("count") / all_pairs).alias("share"))
-    by_word = (
-        pairs.join(F.broadcast(shares), "context")
-        .groupBy("word")
-        .agg(
-            F.collect_list(F.struct("context", "count", "share")).alias("seen"),
-            F.sum("count").alias("n"),
-        )
-    )
+    # Pairs are symmetric, so one table holds the totals of words and of contexts.
+    totals = materialize(pairs.groupBy("word").agg(F.sum("count").alias("word_pairs")))
+    with_totals = lookup(pairs, totals.toDF("context", "context_pairs"), "context")
+    of_context = F.col("context_pairs")
+    expected = F.col("word_pairs") * (of_context / totals.select(F.sum("word_pairs")).scalar())
     # One added to the seen and to the expected count keeps a single meeting from looking strong.
-    strengths = F.transform(
-        "seen",
-        lambda s: F.greatest(F.log((s["count"] + 1) / (F.col("n") * s["share"] + 1)), F.lit(0.0)),
-    )
-    return by_word.join(vocabulary, "word").select(
-        "word", "occurrences", F.col("seen.context").alias("contexts"), strengths.alias("strengths")
+    strength = F.greatest(F.log((F.col("count") + 1) / (expected + 1)), F.lit(0.0))
+    weight = F.signum(F.xxhash64("context")) * of_context / (of_context + HALF_WEIGHT_PAIRS)
+    return (
+        lookup(with_totals, totals, "word")
+        .select("word", _bucket("context", PROFILE_WIDTH).alias("context"), weight * strength)
+        .toDF("word", "context", "strength")
+        .groupBy("word", "context")
+        .agg(F.sum("strength").alias("strength"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("context", "strength")).alias("seen"))
+        .select("word", "seen.context", "seen.strength")
+        .toDF("word", "contexts", "strengths")
     )
 
 
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
 def _matrix_reader(width: int) -> Callable[[pd.DataFrame], np.ndarray]:
     """A closure is shipped by value, so the executors need not have this package installed."""
 
@@ -101,61 +108,69 @@ def _matrix_reader(width: int) -> Callable[[pd.DataFrame], np.ndarray]:
 def _principal_directions(
     profiles: DataFrame, as_matrix: Callable[[pd.DataFrame], np.ndarray], dimensions: int
 ) -> np.ndarray:
-    """The leading eigenvectors of the profiles' Gram matrix, whose size the contexts fix."""
+    """The leading eigenvectors of the profiles' Gram matrix, whose size is fixed."""
 
     def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((CONTEXT_WORDS, CONTEXT_WORDS))
+        total = np.zeros((PROFILE_WIDTH, PROFILE_WIDTH))
         for matrix in map(as_matrix, batches):
             total += matrix.T @ matrix
-        yield pd.DataFrame({"row_no": range(CONTEXT_WORDS), "row": list(total)})
+        yield pd.DataFrame({"row_no": range(PROFILE_WIDTH), "row": list(total)})
 
     partials = profiles.mapInPandas(partial_gram, "row_no int, row array<double>")
     sums = partials.groupBy("row_no").agg(Summarizer.sum(array_to_vector(F.col("row"))))
-    gram = np.zeros((CONTEXT_WORDS, CONTEXT_WORDS))
+    gram = np.zeros((PROFILE_WIDTH, PROFILE_WIDTH))
     for row_no, row in sums.collect():
         gram[row_no] = row.toArray()
     return np.linalg.eigh(gram).eigenvectors[:, -dimensions:]
 
 
 def nearest_words(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """Each query `word` with exactly its closest target words, as `neighbour` and `similarity`."""
-    blocks = 1 + targets.count() // BLOCK_WORDS
-    block_no = F.pmod(F.xxhash64("word"), F.lit(blocks))
-    found = (_nearest_in_block(queries, targets.where(block_no == n), count) for n in range(blocks))
-    order = [F.desc("similarity"), "neighbour"]
-    return top_per_group(reduce(DataFrame.union, found), ["word"], order, count)
-
-
-def _nearest_in_block(queries: DataFrame, block: DataFrame, count: int) -> DataFrame:
-    targets = sorted(block.select("word", "vector").collect())
-    shared = queries.sparkSession.sparkContext.broadcast(
-        (np.array([row.word for row in targets], object), np.array([row.vector for row in targets]))
-    )
-    count = min(count, len(targets))
+    """Each query `word` with exactly its closest target words, as `neighbour` and `similarity`.
+
+    Both sides are cut into blocks, which meet on the executors. Nothing is fetched or broadcast.
+    """
+    query_blocks, target_blocks = (1 + side.count() // BLOCK_WORDS for side in (queries, targets))
     rows_at_once = 256
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, vectors = shared.value
-        for batch in batches:
-            for start in range(0, len(batch) if count else 0, rows_at_once):
-                part = batch.iloc[start : start + rows_at_once]
-                similarities = np.stack(part["vector"].values) @ vectors.T
-                best = np.argpartition(-similarities, count - 1, axis=1)[:, :count]
-                yield pd.DataFrame(
-                    {
-                        "word": np.repeat(part["word"].values, count),
-                        "neighbour": names[best].ravel(),
-                        "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
-                    }
-                )
-
-    schema = "word string, neighbour string, similarity double"
-    return queries.select("word", "vector").mapInPandas(search, schema)
-
-
-def propose_entries(vectors: DataFrame, lists: WordLists, neighbours: int = 5) -> DataFrame:
-    """The unlisted words whose closest listed words all have one polarity, which is `suggested`."""
-    known = materialize(vectors.join(lists.polar_words(), "word", "left"))
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def dealt(side: DataFrame, query_block: Column, target_block: Column) -> GroupedData:
+        rows = side.select("word", "vector", query_block, target_block)
+        return rows.toDF("word", "vector", "across", "down").groupBy("across", "down")
+
+    def search(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or offered.empty:
+            return pd.DataFrame()
+        offered = offered.sort_values("word")
+        vectors, most, found = np.stack(offered["vector"].values), min(count, len(offered)), []
+        for start in range(0, len(asked), rows_at_once):
+            part = asked.iloc[start : start + rows_at_once]
+            similarities = np.stack(part["vector"].values) @ vectors.T
+            best = np.argpartition(-similarities, most - 1, axis=1)[:, :most]
+            columns = {
+                "word": np.repeat(part["word"].values, most),
+                "neighbour": offered["word"].to_numpy()[best].ravel(),
+                "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
+            }
+            found.append(pd.DataFrame(columns))
+        return pd.concat(found)
+
+    asking = dealt(queries, _bucket("word", query_blocks), every(target_blocks))
+    meetings = asking.cogroup(dealt(targets, every(query_blocks), _bucket("word", target_blocks)))
+    found = meetings.applyInPandas(search, "word string, neighbour string, similarity double")
+    return top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], count)
+
+
+def propose_entries(
+    vectors: DataFrame, lists: WordLists, neighbours: int = 6, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """The unlisted words whose closest listed words all have one polarity, which is `suggested`.
+
+    A word with fewer than `min_count` occurrences is neither proposed nor taken as a neighbour.
+    """
+    reliable = vectors.where(F.col("occurrences") >= min_count)
+    known = materialize(reliable.join(lists.polar_words(), "word", "left"))
     unlisted = known.where(F.col("in_pos").isNull())
     listed = known.where(F.col("in_pos") != F.col("in_neg"))
     polarities = listed.select(
@@ -177,9 +192,11 @@ def propose_entries(vectors: DataFrame, lists: WordLists, neighbours: int = 5) -
     )
 
 
-def embedding_lexicon_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_lexicon_neighbours(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT
+) -> DataFrame:
     """Learn word vectors from all keywords, and propose unlisted words close to listed ones."""
     tables = Tables(spark, data_dir)
     lists = tables.word_lists
     tweets = with_keywords(current_tweets(tables.read("tweets")), lists)
-    return propose_entries(word_vectors(tweets), lists)
+    return propose_entries(word_vectors(tweets), lists, min_count=min_count)

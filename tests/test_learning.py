@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodline.functions.text import words
 from moodline.learning import embeddings
 from moodline.learning.audience import author_segments
 from moodline.learning.calibration import Calibration, score_calibration
@@ -19,10 +21,12 @@ from moodline.learning.classifier import (
     with_features,
 )
 from moodline.learning.forecast import TRAINING_START, forecast_volume, hourly_volume_forecast
+from moodline.learning.gold import labelled_results
 from moodline.learning.naive_bayes import emoticon_trained_classifier, label_by_emoticons
 from moodline.learning.themes import complaint_themes, complaint_topics
 from moodline.learning.word_lists import learn_lists, learned_word_lists, write_list_files
 from moodline.operators.results import current_results
+from moodline.sources.tables import Tables
 from moodline.sources.word_lists import WordLists
 from tests import plain
 from tests.compare import assert_same_rows, query_rows, rows_of
@@ -271,6 +275,31 @@ def test_words_used_like_listed_words_are_proposed(spark):
     assert not suggested.keys() & {"once", *alike["pos"][:6], *alike["neg"][:6]}
 
 
+def test_even_the_rarest_words_teach_and_get_a_vector(spark):
+    common = [" ".join(f"{a}{b}{c}" for c in "abcdefgh") for a in "abcdefghij" for b in "abcdefghij"]
+    texts = [*common, *(f"{text} again" for text in common), "left unique", "right unique"]
+    tweets = frame(spark, "tweet_keywords string", zip(texts))
+
+    vectors = embeddings.word_vectors(tweets, dimensions=embeddings.PROFILE_WIDTH)
+
+    by_word = dict(rows_of(vectors.select("word", "vector")))
+    assert by_word.keys() == set(" ".join(texts).split())
+    assert np.dot(by_word["left"], by_word["right"]) == pytest.approx(1)
+
+
+def test_proposed_words_lean_the_suggested_way_by_the_hand_labels(spark, sample_dir):
+    tables = Tables(spark, str(Path(sample_dir).with_name("sf0.1")))
+    used = F.explode(F.array_distinct(words("tweet_keywords"))).alias("word")
+    labelled = labelled_results(tables).select("tweet_keywords", "gold").distinct().select(used, "gold")
+
+    proposals = embeddings.embedding_lexicon_neighbours(spark, tables.folder)
+
+    agreeing = F.avg(F.col("gold").startswith(F.col("suggested")).cast("int")).alias("agreeing")
+    by_word = proposals.join(labelled, "word").groupBy("word").agg(agreeing, F.count("*").alias("n"))
+    leaning = [row.agreeing > 0.5 for row in by_word.where("n >= 5").collect()]
+    assert len(leaning) >= 500 and mean(leaning) >= 0.87
+
+
 def test_nearest_words_are_exact_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK_WORDS", 15)
     vectors = np.random.default_rng(1).normal(size=(60, 8))
