@@ -193,4 +193,41 @@ gold_labels AS (
     FROM (SELECT DISTINCT tweet_id, annotator_id, if(label = 'positive', 1, -1) AS vote
           FROM tweet_labels WHERE label IN ('positive', 'negative'))
     GROUP BY tweet_id HAVING sum(vote) <> 0
+),
+
+-- A store's dump against what it should hold.
+noticed_ids AS (SELECT DISTINCT deleted_id AS tweet_id FROM lines WHERE deleted_id IS NOT NULL),
+expected_rows AS (
+    SELECT tweet_id, tweet_text, tweet_keywords, positive_score, negative_score, sentiment
+    FROM (FROM last_messages UNION ALL BY NAME FROM results ANTI JOIN last_messages USING (tweet_id))
+    ANTI JOIN noticed_ids USING (tweet_id)
+),
+tweet_cells AS (
+    SELECT row_key AS tweet_id, qualifier, make_timestamp(epoch_us(written_at)) AS written_at,
+        cell_kind, cell_value
+    FROM store_cells WHERE family = 'tweet'
+),
+held_rows AS (
+    SELECT tweet_id, max(written_at) AS last_written_at,
+        max(cell_value) FILTER (qualifier = 'tweet_text') AS stored_text,
+        max(cell_value) FILTER (qualifier = 'sentiment') AS stored_sentiment,
+        count(cell_value) FILTER (qualifier IN
+            ('tweet_text', 'tweet_keywords', 'positive_score', 'negative_score', 'sentiment')) AS filled
+    FROM (
+        FROM tweet_cells p
+        WHERE cell_kind = 'put' AND NOT EXISTS (
+            FROM tweet_cells d
+            WHERE d.tweet_id = p.tweet_id AND d.cell_kind = 'delete' AND d.written_at >= p.written_at)
+        QUALIFY row_number() OVER (PARTITION BY tweet_id, qualifier ORDER BY written_at DESC) = 1)
+    GROUP BY tweet_id
+),
+store_findings AS (
+    SELECT *,
+        CASE WHEN filled IS NULL THEN 'missing'
+             WHEN tweet_id IN (FROM noticed_ids) THEN 'undeleted'
+             WHEN tweet_text IS NULL THEN 'orphan'
+             WHEN filled < 5 THEN 'incomplete'
+             WHEN stored_text <> tweet_text THEN 'stale_text'
+             WHEN stored_sentiment <> sentiment THEN 'stale_label' END AS finding
+    FROM expected_rows FULL JOIN held_rows USING (tweet_id)
 )

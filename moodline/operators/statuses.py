@@ -16,6 +16,7 @@ OTHER_LANGUAGE = "other_language"
 CREATED_AT = {"timestamp_ms": ANY}
 HASHTAGS = {"entities": {"hashtags": [{"text": STRING}]}}
 SCREEN_NAME = {"user": {"screen_name": STRING}}
+DELETION_NOTICE = {"delete": {"status": {"id": INTEGER}}}
 
 _CORE = {"id": INTEGER, "lang": ANY, "text": STRING}
 _DECODED = {

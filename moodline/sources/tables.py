@@ -28,6 +28,9 @@ SCHEMAS = {
     "lexicon_edits": """
         edit_no bigint, effective_at timestamp, polarity string, word string, edit_kind string""",
     "track_terms": "term_no bigint, term string",
+    "store_cells": """
+        row_key bigint, family string, qualifier string, written_at timestamp,
+        cell_kind string, cell_value string""",
     "documents": "doc_id bigint, text string, lang string",
 }
 

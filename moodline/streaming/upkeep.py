@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import utc_hour
-from moodline.functions.strict_json import INTEGER
 from moodline.operators.picking import last_per_key
 from moodline.operators.scoring import COUNT_COLUMNS, RESULT_COLUMNS, score
-from moodline.operators.statuses import accepted, is_accepted, parse
+from moodline.operators.statuses import DELETION_NOTICE, accepted, is_accepted, parse
 from moodline.plans.store import backfilled_table
 from moodline.sources.tables import Tables
 from moodline.sources.topics import ARRIVAL_ORDER
@@ -20,8 +19,6 @@ from moodline.storage.sentiment import SentimentTable
 from moodline.streaming.job import LiveTable
 from moodline.workspace import cached
 
-_DELETION_NOTICE = {"delete": {"status": {"id": INTEGER}}}
-
 
 class FeedUpkeep(LiveTable):
     """Applies the feed's English statuses and its deletion notices to a sentiment table.
@@ -48,7 +45,7 @@ class FeedUpkeep(LiveTable):
         status = change(F.when(is_accepted(), F.col("tweet_id")), F.col("tweet_text"))
         deletion = change(F.col("json.delete.status.id"), F.lit(None).cast("string"))
         return (
-            parse(stream, "raw_line", _DELETION_NOTICE)
+            parse(stream, "raw_line", DELETION_NOTICE)
             .select(F.col("line_no").alias("msg_offset"), F.inline(F.array(status, deletion)))
             .dropna(subset="tweet_id")
             .withColumn("deleted", F.col("tweet_text").isNull())

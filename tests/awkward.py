@@ -9,7 +9,7 @@ import json
 from datetime import UTC, datetime
 from math import nan
 
-from tests.rows import START, at, edit, lexicon, line, message, status, tweet, vote
+from tests.rows import START, at, cells, edit, lexicon, line, message, status, tweet, vote
 
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
@@ -169,6 +169,7 @@ def tables() -> dict[str, list[dict]]:
             edit(-5, START, "add", "stop", "bad"),
             edit(-6, START, "ADD", "pos", "bad"),
         ],
+        "store_cells": cells(-(2**63), START, {"unheard_of": None}),
         "track_terms": [{"term_no": -1 - n, "term": term} for n, term in enumerate(TERMS)],
         "documents": [
             {"doc_id": -1 - n, "text": text, "lang": "en"} for n, text in enumerate([None, *TEXTS])

@@ -6,8 +6,10 @@ import json
 import random
 from datetime import datetime
 
+from moodline.plans.audit import REPAIR_TIME
+from moodline.plans.cells import QUALIFIERS
 from tests.awkward import ARCHIVE_CUT, TOPIC_CUT
-from tests.rows import at, edit, lexicon, line, message, tweet, vote
+from tests.rows import at, cells, edit, lexicon, line, message, tweet, vote
 
 WORDS = "good great bad awful mixed well the is cop Tea #tea c++ night train :) :( é".split()
 GAPS = [" "] * 8 + ["  ", "\t", "\n", "-", ""]
@@ -37,6 +39,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "topic_messages": crowd.topic_messages(TOPIC_CUT),
         "feed_lines": crowd.feed_lines(TOPIC_CUT),
         "lexicon_edits": crowd.lexicon_edits(TOPIC_CUT),
+        "store_cells": crowd.store_cells(REPAIR_TIME),
         "lexicon": lexicon() + odd_entries,
         "track_terms": [{"term_no": n, "term": term} for n, term in enumerate(TERMS)],
         "documents": [{"doc_id": n, "text": t, "lang": "en"} for n, t in enumerate(crowd.texts)],
@@ -113,6 +116,15 @@ class _Crowd:
             for edit_no in range(-200, -160)
         ]
 
+    def store_cells(self, around: datetime) -> list[dict]:
+        rows = []
+        for key, when in sorted({(self._one(*TWEET_IDS), self._time(around)) for _ in range(200)}):
+            values = dict.fromkeys((*QUALIFIERS, "note"), self._one("positive", "negative"))
+            values |= {"tweet_text": self._one(*self.texts[:3]), self._one(*values, *"abcd"): None}
+            kind, family = self._one(*["put"] * 5, "delete", "other"), self._one(*["tweet"] * 7, "x")
+            rows += cells(key, when, values, cell_kind=kind, family=family)
+        return rows + rows[::9]
+
     def _one(self, *choices: object) -> object:
         return self._chance.choice(choices)
 

@@ -59,6 +59,12 @@ def edit(edit_no: int, when: datetime, edit_kind: str, polarity: str, word: str)
     return {"edit_no": edit_no, "effective_at": when, "edit_kind": edit_kind} | entry
 
 
+def cells(row_key: int, when: datetime, values: dict, **columns: object) -> list[dict]:
+    """One write to a store: a cell for each qualifier in `values`."""
+    write = {"row_key": row_key, "family": "tweet", "written_at": when, "cell_kind": "put"} | columns
+    return [write | {"qualifier": name, "cell_value": value} for name, value in values.items()]
+
+
 def lexicon(first_line: int = 1) -> list[dict]:
     lists = {"pos": POSITIVE_WORDS, "neg": NEGATIVE_WORDS, "stop": STOP_WORDS}
     return [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from moodline.catalog import jobs
 from moodline.functions.clock import HOUR, MINUTE
 from tests.compare import assert_same_rows, physical_plan
-from tests.rows import add_rows, at, lexicon, message, status, tweet, vote
+from tests.rows import add_rows, at, lexicon, line, message, status, tweet, vote
 
 
 @pytest.fixture
@@ -128,6 +128,26 @@ def test_trending_hashtags(run):
     assert_same_rows(trends, [(at(0), 1, "a", 1, 1, 1), *ranked])
 
 
+def test_term_suggestions(run):
+    # Of 18 texts, 5 match the term and 6 hold the word, so the lift is exactly 3.
+    texts = [*(f"Tea, CUP {n}" for n in range(5)), "cup_", "écup", "écup", *map(str, range(10, 21))]
+    lines = [line(n, status(n, text, lang="fr")) for n, text in enumerate(texts)]
+
+    suggested = run("track_term_suggestions", feed_lines=lines, track_terms=[(1, "tea")])
+
+    assert_same_rows(suggested, [("tea", "cup", 5, 6, 5, 3.0, 2)])
+
+
+def test_negation_cues(run):
+    texts = ["Good, " + "not good " * 4 + "not\nbad", "is good " * 5 + "so mixed so great so great"]
+    tweets = [*(tweet(*row) for row in enumerate(texts)), tweet(2, texts[0], retweet_of_id=0)]
+    votes = [vote(0, 1, "negative"), vote(1, 1, "positive"), vote(2, 1, "negative")]
+
+    cues = run("negation_cues", tweets=tweets, tweet_labels=votes)
+
+    assert_same_rows(cues, [("not", 5, 4, 0.8, 2.4, False), ("is", 5, 0, 0.0, 0.0, True)])
+
+
 def tagged(tags):
     return {"hashtags": [{"text": tag} for tag in tags]}
 
