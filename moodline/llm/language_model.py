@@ -32,6 +32,7 @@ from moodline.llm.packed_counts import (
     with_answers,
 )
 from moodline.llm.pitman_yor import Dishes, Parent, PitmanYor, Seating
+from moodline.workspace import Passes
 
 _Answers = Mapping[str, pa.Table]
 
@@ -61,7 +62,7 @@ def score_documents(
     blocks = _code_blocks(docs, is_training, block_bytes)
     sizes = (F.zeroifnull(F.sum(name)) for name in ("n_words", "n_tokens", "n_training"))
     n_words, n_tokens, n_training = blocks.select(*sizes).first()
-    coding = _Coding(KeySpace(1 + n_words // keys_per_shard), KeySpace(1 + n_tokens // keys_per_shard))
+    coding = _Coding(*(KeySpace(1 + keys // keys_per_shard) for keys in (n_words, n_tokens)))
 
     counts = {"words": _count_words(blocks, coding)}
     known, id_range = _summary(counts["words"], F.sum, F.max)
@@ -71,7 +72,7 @@ def score_documents(
     counts["pairs"] = _count_pairs(blocks, counts, coding)
 
     sweeps = _sample(_owned_dishes(blocks, counts, coding), coding, model, known)
-    scored = _score(blocks, counts, sweeps[model.burn_in :], coding, model)
+    scored = _score(blocks, counts, sweeps, coding, model)
     normaliser = F.col("n_tokens") * F.log10(F.lit(n_training + known + 1))
     return scored.select(
         "doc_id",
@@ -86,7 +87,7 @@ def score_documents(
 
 
 class _Coding(NamedTuple):
-    """Words are keyed by their hash, and pairs by the numbers that the word count hands out."""
+    """The word count is keyed by hashes. It hands out numbers, which key all later sums."""
 
     words: KeySpace
     pairs: KeySpace
@@ -99,25 +100,27 @@ class _Block:
     def __init__(self, row: pa.Table, answers: _Answers, coding: _Coding):
         self._answers, self._coding = answers, coding
         hashes = _hashes(row)
-        (counts, ids), _ = coding.words.read(answers["words"], hashes)
+        (counts, ids), owned = coding.words.read(answers["words"], hashes)
         order = np.argsort(ids)
-        self.hashes, self.word_counts, self._ids = hashes[order], counts[order], ids[order]
+        self.ids, self.word_counts = ids[order].view(np.uint64), counts[order]
+        # Draws go by a part of the hash, because a word's number depends on the other words.
+        self.seeds, self.owns_word = hashes[order] >> 36, owned[order]
         self.tokens = np.argsort(order)[unpack(row["tokens"])]
         self.lengths, self.training = unpack(row["lengths"]), unpack(row["training"])
 
     def pairs(self) -> np.ndarray:
         """Each token with the one before it, as one number. Every text ends with an end mark."""
-        return np.roll(self.tokens, 1) * len(self.hashes) + self.tokens
+        return np.roll(self.tokens, 1) * len(self.ids) + self.tokens
 
     def keys(self, pairs: np.ndarray) -> np.ndarray:
-        contexts, words = np.divmod(pairs, len(self.hashes))
-        return (self._ids[contexts] * self._coding.id_range + self._ids[words]).view(np.uint64)
+        contexts, words = np.divmod(pairs, len(self.ids))
+        return self.ids[contexts] * self._coding.id_range + self.ids[words]
 
     def dishes(self, distinct_pairs: np.ndarray) -> tuple[Dishes, np.ndarray]:
         """All pairs of the block with their corpus counts, and which of them the block owns."""
         keys = self.keys(distinct_pairs)
         (customers,), owned = self._coding.pairs.read(self._answers["pairs"], keys)
-        return Dishes(*np.divmod(distinct_pairs, len(self.hashes)), customers), owned
+        return Dishes(*np.divmod(distinct_pairs, len(self.ids)), customers), owned
 
 
 def _code_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
@@ -175,70 +178,80 @@ def _count_pairs(blocks: DataFrame, counts: Mapping[str, DataFrame], coding: _Co
         in_training = np.add.reduceat(flagged & 1, starts)[:, None]
         return coding.pairs.offer(_number(row), block.keys(flagged[starts] >> 1), in_training)
 
-    offers = with_answers(blocks, counts, offer, OFFER_SCHEMA)
+    offers = with_answers(blocks.drop("counts"), counts, offer, OFFER_SCHEMA)
     return add_up(offers, lambda shard, keys, totals: (totals, []))
 
 
 def _owned_dishes(blocks: DataFrame, counts: Mapping[str, DataFrame], coding: _Coding) -> DataFrame:
-    """Each block's share of the sampling: every dish's first table, and dishes that may have more."""
+    """Each block's part in a sweep: what it always offers, and the dishes that need seating.
+
+    `fixed` has, by word, the first tables of the block's dishes and the seed if it owns the word.
+    """
 
     def select(row: pa.Table, answers: _Answers) -> pa.Table:
         block = _Block(row, answers, coding)
-        dishes, owned = block.dishes(np.unique_counts(block.pairs()).values)
+        dishes, owned = block.dishes(np.unique(block.pairs(), return_counts=True)[0])
         served = Dishes(*(column[owned & (dishes.customers > 0)] for column in dishes))
-        first_tables = _tables_by_word(served, np.ones(len(served.words)), len(block.hashes))
-        shared = np.concatenate([column[served.customers > 1] for column in served])
+        first_tables = _tables_by_word(served, np.ones(len(served.words)), len(block.ids))
+        fixed = np.column_stack([first_tables, block.seeds.view(np.int64) * block.owns_word])
         return pa.table(
             {
                 "block": row["block"],
-                "hashes": [block.hashes.tobytes()],
-                "first_tables": pack(first_tables.ravel()),
-                "shared": pack(shared),
+                "id_steps": pack(np.diff(block.ids, prepend=np.uint64(0))),
+                "seeds": [block.seeds.astype(np.uint32).tobytes()],
+                "fixed": pack(fixed.ravel()),
+                "shared": pack(np.concatenate([each[served.customers > 1] for each in served])),
             }
         )
 
-    schema = "block bigint, hashes binary, first_tables binary, shared binary"
-    return store(with_answers(blocks, counts, select, schema))
+    schema = "block bigint, id_steps binary, seeds binary, fixed binary, shared binary"
+    return with_answers(blocks.drop("counts"), counts, select, schema)
 
 
 def _sample(
     owned: DataFrame, coding: _Coding, model: PitmanYor, known: int
 ) -> list[tuple[Parent, DataFrame]]:
-    """The seating at the start, with one table per dish and context, and after each sweep."""
+    """The last seating of the burn-in and those to average. The first has one table per dish."""
+    dishes, burn_in = Passes(), Passes()
+    owned = store(owned, dishes)
 
     def offer_first(row: pa.Table) -> pa.Table:
-        tables = unpack(row["first_tables"]).reshape(-1, 2)
-        return coding.words.offer(_number(row), _hashes(row), tables)
+        return coding.words.offer(_number(row), _ids(row), unpack(row["fixed"]).reshape(-1, 3))
 
     start = Parent(sweep=-1, customers=known, tables=known, dishes=known + 1)
-    sweeps = [_seat_parent(_offers(owned.drop("shared"), offer_first), model, start)]
-    for _ in range(model.burn_in + model.samples):
+    offers = _offers(owned.drop("seeds", "shared"), offer_first)
+    sweeps = [_seat_parent(offers, model, start, burn_in)]
+    for passes in [burn_in] * model.burn_in + [None] * model.samples:
         parent, answers = sweeps[-1]
         offers = _seat_contexts(owned, answers, coding, model, parent)
-        sweeps.append(_seat_parent(offers, model, parent))
-    return sweeps
+        sweeps.append(_seat_parent(offers, model, parent, passes))
+    dishes.discard()
+    return sweeps[model.burn_in :]
 
 
 def _seat_contexts(
     owned: DataFrame, seating: DataFrame, coding: _Coding, model: PitmanYor, parent: Parent
 ) -> DataFrame:
     def offer(row: pa.Table, answers: _Answers) -> pa.Table:
-        hashes, shared = _hashes(row), Dishes(*unpack(row["shared"]).reshape(3, -1))
-        before = Seating(parent, hashes, *coding.words.read(answers["before"], hashes)[0])
-        further = _tables_by_word(shared, model.seat_contexts(shared, before) - 1, len(hashes))
-        tables = unpack(row["first_tables"]).reshape(-1, 2) + further
-        return coding.words.offer(_number(row), hashes, tables)
+        ids, shared = _ids(row), Dishes(*unpack(row["shared"]).reshape(3, -1))
+        seeds = np.frombuffer(row["seeds"][0].as_py(), np.uint32).astype(np.uint64)
+        before = Seating(parent, seeds, *coding.words.read(answers["before"], ids)[0])
+        counts = unpack(row["fixed"]).reshape(-1, 3)
+        counts[:, :2] += _tables_by_word(shared, model.seat_contexts(shared, before) - 1, len(ids))
+        return coding.words.offer(_number(row), ids, counts)
 
     return with_answers(owned, {"before": seating}, offer, OFFER_SCHEMA)
 
 
-def _seat_parent(offers: DataFrame, model: PitmanYor, before: Parent) -> tuple[Parent, DataFrame]:
-    def answer(_: int, hashes: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, list[int]]:
-        customers = totals[:, 1]
-        tables = model.seat_parent(hashes, customers, before)
-        return np.column_stack([totals, tables]), [customers.sum(), tables.sum()]
+def _seat_parent(
+    offers: DataFrame, model: PitmanYor, before: Parent, passes: Passes | None
+) -> tuple[Parent, DataFrame]:
+    def answer(shard: int, ids: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        context_tables, customers, seeds = totals.T
+        tables = model.seat_parent(seeds.astype(np.uint64), customers, before)
+        return np.column_stack([context_tables, customers, tables]), [customers.sum(), tables.sum()]
 
-    answers = add_up(offers, answer)
+    answers = add_up(offers, answer, passes)
     return Parent(before.sweep + 1, *_summary(answers, F.sum, F.sum), before.dishes), answers
 
 
@@ -257,18 +270,19 @@ def _score(
         distinct_pairs, pair_of_token = np.unique(block.pairs(), return_inverse=True)
         dishes, _ = block.dishes(distinct_pairs)
         seatings = (
-            Seating(each, block.hashes, *coding.words.read(answers[str(each.sweep)], block.hashes)[0])
+            Seating(each, block.seeds, *coding.words.read(answers[str(each.sweep)], block.ids)[0])
             for each in parents
         )
         total = sum(model.predict(dishes, block.word_counts, *two) for two in pairwise(seatings))
         log_probability = np.log10(total / model.samples)
+        log_counts = np.log10(block.word_counts + 1)
         return pa.table(
             {
                 "doc_id": pc.list_flatten(row["doc_ids"]),
                 "held_out": block.training == 0,
                 "n_tokens": block.lengths,
                 "n_known": sum_runs((block.word_counts > 0)[block.tokens], block.lengths),
-                "log_counts": sum_runs(np.log10(block.word_counts + 1)[block.tokens], block.lengths),
+                "log_counts": sum_runs(log_counts[block.tokens], block.lengths),
                 "score": sum_runs(log_probability[pair_of_token], block.lengths),
             }
         )
@@ -277,7 +291,7 @@ def _score(
         doc_id {blocks.schema["doc_ids"].dataType.elementType.simpleString()}, held_out boolean,
         n_tokens bigint, n_known bigint, log_counts double, score double"""
     seatings = {str(parent.sweep): answers for parent, answers in sweeps}
-    return with_answers(blocks, {**counts, **seatings}, score, schema)
+    return with_answers(blocks.drop("counts"), {**counts, **seatings}, score, schema)
 
 
 def _tables_by_word(dishes: Dishes, tables: np.ndarray, n_words: int) -> np.ndarray:
@@ -306,3 +320,7 @@ def _number(row: pa.Table) -> int:
 
 def _hashes(row: pa.Table) -> np.ndarray:
     return np.frombuffer(row["hashes"][0].as_py(), np.uint64)
+
+
+def _ids(row: pa.Table) -> np.ndarray:
+    return np.cumsum(unpack(row["id_steps"])).view(np.uint64)

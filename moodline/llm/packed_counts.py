@@ -10,7 +10,7 @@ is hot.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm.blocks import binaries_from, bytes_of, offsets_of, sum_runs
-from moodline.workspace import materialize
+from moodline.workspace import Passes
 
 # The working arrays for this many keys take about a hundred megabytes.
 KEYS_PER_SHARD = 1_000_000
 
 OFFER_SCHEMA = "block bigint, shard bigint, keys binary, counts binary"
 _ANSWER_SCHEMA = "block bigint, shard bigint, answers binary, summary array<bigint>"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A stored table replaces the shuffle files that made it, and small counts need an entropy coder.
+_STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 # From a shard's number, keys and totals: a row of answers for each key, and figures of the shard.
 Answer = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, list[int]]]
@@ -43,8 +47,9 @@ class KeySpace:
     def offer(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The rows of `OFFER_SCHEMA` for a block's distinct keys, each with a row of counts."""
         order, shard_of_key = self._route(keys)
-        shards, sizes = np.unique(shard_of_key, return_counts=True)
-        keys, starts = keys[order], offsets_of(sizes)[:-1]
+        keys, shard_of_key = keys[order], shard_of_key[order]
+        starts = np.flatnonzero(np.insert(shard_of_key[1:] != shard_of_key[:-1], 0, True))
+        shards, sizes = shard_of_key[starts], np.diff(starts, append=len(keys))
         steps = np.diff(keys, prepend=np.uint64(0))
         steps[starts] = keys[starts]
         return pa.table(
@@ -64,16 +69,21 @@ class KeySpace:
         rows = unpack(answers.sort_by("shard")["answers"]).reshape(len(keys), -1)
         in_key_order = np.empty_like(rows)
         in_key_order[self._route(keys)[0]] = rows
-        return in_key_order[:, :-1].T, in_key_order[:, -1] > 0
+        owned = in_key_order[:, 0] & 1 > 0
+        in_key_order[:, 0] >>= 1
+        return in_key_order.T, owned
 
     def _route(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of the keys by shard and value, and the shard of each key."""
         hashes = (keys ^ (keys >> 23)) * np.uint64(0x9E3779B97F4A7C15) >> 32
         shards = (hashes * np.uint64(self.shards) >> 32).astype(np.min_scalar_type(self.shards))
-        return np.lexsort((keys, shards)), shards
+        if np.all(keys[:-1] < keys[1:]):
+            return np.argsort(shards, kind="stable"), shards
+        by_value = np.argsort(keys)
+        return by_value[np.argsort(shards[by_value], kind="stable")], shards
 
 
-def add_up(offers: DataFrame, answer: Answer) -> DataFrame:
+def add_up(offers: DataFrame, answer: Answer, passes: Passes | None = None) -> DataFrame:
     """Sum the offered counts by key, and store what `answer` makes of the totals.
 
     One row of each shard has the `summary` that `answer` gave for that shard.
@@ -88,8 +98,10 @@ def add_up(offers: DataFrame, answer: Answer) -> DataFrame:
         counts = unpack(packets["counts"]).reshape(len(sent), -1)
         totals = np.column_stack([np.bincount(positions, column) for column in counts.T])
         answers, summary = answer(packets["shard"][0].as_py(), keys, totals.astype(np.int64))
-        rows = np.column_stack([answers, np.zeros(len(keys), np.int64)])[positions]
-        rows[owners, -1] = 1
+        # The lowest bit of a key's first answer tells its owner so.
+        rows = answers[positions]
+        rows[:, 0] <<= 1
+        rows[owners, 0] |= 1
         summaries = pa.array([summary] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))
         return (
             packets.select(["block", "shard"])
@@ -97,7 +109,7 @@ def add_up(offers: DataFrame, answer: Answer) -> DataFrame:
             .append_column("summary", summaries)
         )
 
-    return store(offers.groupBy("shard").applyInArrow(settle, _ANSWER_SCHEMA))
+    return store(offers.groupBy("shard").applyInArrow(settle, _ANSWER_SCHEMA), passes)
 
 
 def with_answers(
@@ -117,20 +129,19 @@ def with_answers(
     return blocks.groupBy("block").cogroup(by_block).applyInArrow(deliver, schema)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free the shuffle files at once: the stored table replaces them."""
-    with _shuffle_cleanup(rows.sparkSession):
-        return materialize(rows)
+def store(rows: DataFrame, passes: Passes | None = None) -> DataFrame:
+    """Write a scratch table, which replaces the last one of those `passes`, on little disk."""
+    with _settings(rows.sparkSession, _STORING_SETTINGS):
+        return (passes or Passes()).materialize(rows)
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in values.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def pack(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:

@@ -35,7 +35,7 @@ class Seating(NamedTuple):
     """What a sweep left for some words: their tables as a context, and their seats in the parent."""
 
     parent: Parent
-    words: np.ndarray
+    seeds: np.ndarray
     context_tables: np.ndarray
     parent_customers: np.ndarray
     parent_tables: np.ndarray
@@ -70,31 +70,31 @@ class PitmanYor:
     def seat_contexts(self, dishes: Dishes, before: Seating) -> np.ndarray:
         """The tables of each dish in its context, in the sweep that follows `before`."""
         sweep, tables = before.parent.sweep + 1, np.minimum(dishes.customers, 1)
-        shared = dishes.customers > 1
-        contexts, context_of = np.unique(dishes.contexts[shared], return_inverse=True)
-        words, word_of = np.unique(dishes.words[shared], return_inverse=True)
-        context_hashes, word_hashes = before.words[contexts], before.words[words]
+        shared = np.flatnonzero(dishes.customers > 1)
+        contexts, context_of = _distinct(dishes.contexts[shared])
+        words, word_of = _distinct(dishes.words[shared])
+        context_seeds, word_seeds = before.seeds[contexts], before.seeds[words]
 
         shapes = self.strength / self.discount + before.context_tables[contexts]
-        openness = draw_gamma(shapes, self._keys(context_hashes, sweep, _CONTEXT_GAMMA))
+        openness = draw_gamma(shapes, self._keys(context_seeds, sweep, _CONTEXT_GAMMA))
         shapes = before.parent_customers[words] - self.parent_discount * before.parent_tables[words]
-        seated = draw_gamma(shapes, self._keys(word_hashes, sweep, _PARENT_SHARES))
+        seated = draw_gamma(shapes, self._keys(word_seeds, sweep, _PARENT_SHARES))
         # The total of the parent's Dirichlet draw and its unseated part are taken at their means.
         shares = self._parent_probability(seated, before.parent)
 
         odds = self.discount * openness[context_of] * shares[word_of]
-        pair_hashes = mix(context_hashes[context_of], word_hashes[word_of])
-        keys = self._keys(pair_hashes, sweep, _CONTEXT_SEATS)
+        pair_seeds = mix(context_seeds[context_of], word_seeds[word_of])
+        keys = self._keys(pair_seeds, sweep, _CONTEXT_SEATS)
         tables[shared] = draw_tables(dishes.customers[shared], odds, self.discount, keys)
         return tables
 
-    def seat_parent(self, words: np.ndarray, customers: np.ndarray, before: Parent) -> np.ndarray:
+    def seat_parent(self, seeds: np.ndarray, customers: np.ndarray, before: Parent) -> np.ndarray:
         """The tables of each word in the shared restaurant, in the sweep that follows `before`."""
         sweep, discount = before.sweep + 1, self.parent_discount
         shape = np.array([self.parent_strength / discount + before.tables])
         (openness,) = draw_gamma(shape, self._keys(np.zeros(1, np.uint64), sweep, _PARENT_GAMMA))
-        odds = np.full(len(words), discount * openness / before.dishes)
-        return draw_tables(customers, odds, discount, self._keys(words, sweep, _PARENT_SEATS))
+        odds = np.full(len(seeds), discount * openness / before.dishes)
+        return draw_tables(customers, odds, discount, self._keys(seeds, sweep, _PARENT_SEATS))
 
     def predict(
         self, dishes: Dishes, context_customers: np.ndarray, before: Seating, after: Seating
@@ -110,5 +110,11 @@ class PitmanYor:
         unseated = (self.parent_strength + self.parent_discount * parent.tables) / parent.dishes
         return (seated + unseated) / (self.parent_strength + parent.customers)
 
-    def _keys(self, hashes: np.ndarray, sweep: int, purpose: int) -> np.ndarray:
-        return mix(mix(hashes, self.seed), 8 * sweep + purpose)
+    def _keys(self, seeds: np.ndarray, sweep: int, purpose: int) -> np.ndarray:
+        return mix(mix(seeds, self.seed), 8 * sweep + purpose)
+
+
+def _distinct(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse, for small integers and without a sort."""
+    occurs = np.bincount(positions) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[positions]

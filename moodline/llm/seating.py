@@ -9,8 +9,11 @@ from __future__ import annotations
 import numpy as np
 
 # Up to this many customers of a dish, its number of tables is drawn from exact Stirling numbers.
+# Beyond it the mean is a few percent off at first, and less so the more customers there are.
 EXACT_CUSTOMERS = 96
 
+# With a greater mean than this, a binomial number of tables is as good as normal.
+_FEW_TABLES = 16
 _DISHES_AT_ONCE = 2**14
 
 
@@ -80,12 +83,12 @@ def _draw_further_tables(
 ) -> np.ndarray:
     """The tables beyond the first of popular dishes, from a binomial with the right two moments."""
     mean, variance = _saddle_point_moments(customers, odds, discount)
-    counts = np.arange(EXACT_CUSTOMERS)[:, None]
     spread = np.clip(variance / mean, 1e-9, 1)
-    ratios = np.maximum(mean - counts * (1 - spread), 1e-300) / ((counts + 1) * spread)
-    few = _draw_index(np.cumsum(np.log(np.insert(ratios, 0, 1, axis=0)), axis=0), keys)
-    many = np.rint(mean + np.sqrt(mean * spread) * _normal(keys)).astype(np.int64)
-    return np.clip(np.where(mean < EXACT_CUSTOMERS / 2, few, many), 0, customers - 1)
+    further = np.rint(mean + np.sqrt(mean * spread) * _normal(keys)).astype(np.int64)
+    few, counts = mean < _FEW_TABLES, np.arange(3 * _FEW_TABLES)[:, None]
+    ratios = np.maximum(mean[few] - counts * (1 - spread[few]), 1e-300) / (counts + 1) / spread[few]
+    further[few] = _draw_index(np.log(np.insert(ratios, 0, 1, axis=0)).cumsum(axis=0), keys[few])
+    return np.clip(further, 0, customers - 1)
 
 
 def _saddle_point_moments(
@@ -93,10 +96,10 @@ def _saddle_point_moments(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Tilt the table sizes by z**size, with z chosen so that they add up to the customers."""
     low, high = np.full(len(odds), -60.0), np.zeros(len(odds))
-    for _ in range(32):
+    for _ in range(28):
         log_gap = (low + high) / 2
         gap, z = np.exp(log_gap), -np.expm1(log_gap)
-        at_further, at_first = odds * z * gap ** (discount - 1), (1 - discount) * z / gap
+        at_further, at_first = odds * z * np.exp((discount - 1) * log_gap), (1 - discount) * z / gap
         too_many = at_further + at_first > customers - 1
         low, high = np.where(too_many, log_gap, low), np.where(too_many, high, log_gap)
     mean = odds / discount * -np.expm1(discount * log_gap)
@@ -105,7 +108,8 @@ def _saddle_point_moments(
 
 def _draw_index(log_weights: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """A row number for each column, in proportion to the weights."""
-    cumulative = np.cumsum(np.exp(np.maximum(log_weights - log_weights.max(axis=0), -80)), axis=0)
+    relative = np.maximum(log_weights - log_weights.max(axis=0), -80, dtype=np.float32)
+    cumulative = np.exp(relative).cumsum(axis=0)
     return (cumulative < _uniform(keys, 3) * cumulative[-1]).sum(axis=0)
 
 
