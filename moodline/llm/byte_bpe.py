@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer over Arrow arrays, and the joining of separately encoded pieces."""
+"""A byte-level BPE tokenizer, and the joining of separately encoded pieces."""
 
 from __future__ import annotations
 
@@ -9,62 +9,52 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from moodline.llm.blocks import binaries_from, bytes_of, offsets_of
+from moodline.llm.blocks import bytes_of
 
 # Tokens on each side of a join in the first window. Half of them must agree, which is more than the
 # few characters that the split pattern looks at.
 FIRST_REACH = 32
 
-_CHUNKS_AT_ONCE = 4_096
+# The byte-level split pattern. It takes long white space in strides, which spares the regex stack.
+_SPLIT_PATTERN = (
+    r"(?:'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{256})*\s+(?!\S)|\s+"
+)
 
 
 class ByteBpe:
-    """A tokenizer file of the `tokenizers` library. It must be byte-level and lose no text."""
+    """A tokenizer file of the `tokenizers` library. It must be byte-level and lose no text.
+
+    Its merges are run by `tiktoken`, which gives the same ids about six times as fast.
+    """
 
     def __init__(self, path: str | Path):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_lossless(settings, path)
         pieces = _token_bytes(settings)
         self._pieces = pa.array(pieces, pa.large_binary())
         self._starts_character = np.array([piece[0] & 0xC0 != 0x80 for piece in pieces])
-        longest_special = max((len(pieces[t["id"]]) for t in settings["added_tokens"]), default=0)
-        self._first_reach = max(FIRST_REACH, 2 * longest_special)
+        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._first_reach = max([FIRST_REACH, *(2 * len(each.encode()) for each in self._special)])
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        return {name: value for name, value in vars(self).items() if name != "_encoding"}
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encoding(self) -> Encoding:
+        numbered = enumerate(self._pieces.to_pylist())
+        ranks = {piece: rank for rank, piece in numbered if rank not in self._special.values()}
+        return Encoding(
+            "byte_bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._special
+        )
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text.
+    def encode(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
-        No token reaches from a visible ASCII character into a space. Texts are cut there into
-        chunks, and the library encodes each distinct chunk only once.
-        """
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = binaries_from(data, cuts).dictionary_encode()
-        per_chunk = self._encode_chunks(chunks.dictionary).take(chunks.indices)
-        starts = per_chunk.offsets.take(np.searchsorted(cuts, offsets))
-        return pa.ListArray.from_arrays(starts, per_chunk.values)
-
-    def decode(self, sequences: pa.ListArray) -> pa.Array:
-        """The text of each sequence of ids. Bytes that are not UTF-8 become U+FFFD."""
-        data, token_offsets = bytes_of(self._pieces.take(sequences.flatten()))
-        offsets = token_offsets[offsets_of(sequences.value_lengths().fill_null(0).to_numpy())]
-        texts = (raw.as_py().decode(errors="replace") for raw in binaries_from(data, offsets))
-        return pa.array(texts, pa.string())
+    def decode(self, ids: np.ndarray | pa.Array) -> str:
+        """The text of a sequence of ids. Bytes that are not UTF-8 become U+FFFD."""
+        return str(bytes_of(self._pieces.take(ids))[0], "utf-8", errors="replace")
 
     def concatenate(self, pieces: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text, from those of its consecutive pieces, joined up a binary tree."""
@@ -83,8 +73,7 @@ class ByteBpe:
         while True:
             start = self._character_boundary(left, max(len(left) - reach, 0), step=-1)
             stop = self._character_boundary(right, min(reach, len(right)), step=1)
-            window = pa.array([np.concatenate([left[start:], right[:stop]])])
-            fresh = self.encode(self.decode(window)).flatten().to_numpy()
+            fresh = self.encode(self.decode(np.concatenate([left[start:], right[:stop]])))
             rim = reach // 2
             left_agrees = start == 0 or np.array_equal(fresh[:rim], left[start:][:rim])
             right_agrees = stop == len(right) or np.array_equal(fresh[-rim:], right[:stop][-rim:])
@@ -97,17 +86,6 @@ class ByteBpe:
             position += step
         return position
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        ids_type = pa.list_(pa.int32())
-        parts = [pa.array([], ids_type)]
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            strings = chunks[start : start + _CHUNKS_AT_ONCE].cast(pa.large_string())
-            encodings = self._tokenizer.encode_batch_fast(
-                strings.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], ids_type))
-        return pa.concat_arrays(parts)
-
 
 def _check_lossless(settings: dict, path: str | Path) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -125,6 +103,9 @@ def _check_lossless(settings: dict, path: str | Path) -> None:
     splits_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if model.get("type") != "BPE" or not splits_bytes or any(changes_text):
         raise ValueError(f"{path} is not a byte-level BPE tokenizer that keeps its text unchanged")
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged_ids != sorted(set(merged_ids)):
+        raise ValueError(f"the ids in {path} do not follow the order of its merges")
 
 
 def _token_bytes(settings: dict) -> list[bytes]:

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from moodline.llm.blocks import block_slices
+from moodline.llm.blocks import text_blocks
 from moodline.llm.byte_bpe import ByteBpe
 from moodline.llm.columns import apply_kernel, content_key, text_or_empty
 from moodline.operators.joins import lookup
@@ -16,7 +17,9 @@ from moodline.workspace import materialize
 
 LEAF_CHARS = 2**15
 
-_IDS = "array<int>"
+_IDS, _ARROW_IDS = "array<int>", pa.list_(pa.int32())
+# Ids go back to Spark after this much text, so a worker holds few of them at a time.
+_ENCODED_AT_ONCE = 2**20
 
 
 def encode_documents(
@@ -36,7 +39,7 @@ def encode_documents(
         raise ValueError("leaf_chars must be positive")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     is_long = F.length("text") > leaf_chars
-    short = texts.where(~is_long).select("doc_id", _encode(tokenizer).alias("ids"))
+    short = _encode(texts.where(~is_long), tokenizer)
     long = texts.where(is_long).withColumn("key", content_key(F.col("text")))
     joined = _encode_trees(long.drop("doc_id").dropDuplicates(["key"]), tokenizer, leaf_chars)
     return short.union(lookup(long, materialize(joined), "key").select("doc_id", "ids"))
@@ -44,14 +47,24 @@ def encode_documents(
 
 def decode_ids(ids: Column, tokenizer: ByteBpe) -> Column:
     """The text of an array of ids, special tokens included. A null array gives the empty text."""
-    return apply_kernel(lambda sequences: tokenizer.decode(sequences), "string", ids)
 
+    def kernel(sequences: pa.Array) -> pa.Array:
+        texts = (tokenizer.decode(sequence.values) for sequence in sequences)
+        return pa.array(texts, pa.string())
 
-def _encode(tokenizer: ByteBpe) -> Column:
-    def kernel(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tokenizer.encode(texts[rows]) for rows in block_slices(texts)])
+    return apply_kernel(kernel, "string", F.coalesce(ids, F.array()))
 
-    return apply_kernel(kernel, _IDS, F.col("text"))
+
+def _encode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Put `ids` in the place of `text`."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _ENCODED_AT_ONCE):
+            ids = [tokenizer.encode(text) for text in block["text"].to_pylist()]
+            yield block.drop_columns("text").append_column("ids", pa.array(ids, _ARROW_IDS))
+
+    others = rows.drop("text").schema
+    return rows.mapInArrow(encode, StructType([*others, *StructType.fromDDL(f"ids {_IDS}")]))
 
 
 def _encode_trees(texts: DataFrame, tokenizer: ByteBpe, leaf_chars: int) -> DataFrame:
@@ -60,7 +73,7 @@ def _encode_trees(texts: DataFrame, tokenizer: ByteBpe, leaf_chars: int) -> Data
 
     def concatenate(trees: pa.Array) -> pa.Array:
         pieces = ([leaf.values.to_numpy() for leaf in tree.values] for tree in trees)
-        return pa.array(list(map(tokenizer.concatenate, pieces)), pa.list_(pa.int32()))
+        return pa.array(list(map(tokenizer.concatenate, pieces)), _ARROW_IDS)
 
     leaves = apply_kernel(halve, "array<string>", F.col("text"))
     in_order = F.sort_array(F.collect_list(F.struct("leaf_no", "ids")))["ids"]
@@ -68,7 +81,7 @@ def _encode_trees(texts: DataFrame, tokenizer: ByteBpe, leaf_chars: int) -> Data
         texts.select("key", leaves.alias("leaves"))
         .select("key", F.posexplode("leaves").alias("leaf_no", "text"))
         .repartition("key", "leaf_no")
-        .select("key", "leaf_no", _encode(tokenizer).alias("ids"))
+        .transform(_encode, tokenizer)
         .groupBy("key")
         .agg(in_order.alias("pieces"))
         .select("key", apply_kernel(concatenate, _IDS, F.col("pieces")).alias("ids"))
