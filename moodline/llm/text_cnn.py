@@ -2,7 +2,8 @@
 
 A word's vector is the sum of two hashed embeddings, one for the word and one for its first letters,
 so that inflected forms share what was learnt. Filters of several widths slide over the vectors,
-each keeps its greatest response in the whole text, and a logistic unit weighs those.
+each keeps its greatest response in the whole text, and a logistic unit weighs those. A maximum cannot
+tell one doubtful word in a long text from steady abuse, so the unit also sees the mean vector.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from moodline.llm.blocks import binaries_from, bytes_of, hash_words, offsets_of, split_words
 
 _POSITIONS_AT_ONCE = 2**13
+# The mean vector is taken per so many words, and then squashed.
+_DENSITY_WORDS = 20
 _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8
 )
@@ -35,10 +38,10 @@ class CnnSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     batch_texts: int = 32
-    steps: int = 800
-    learning_rate: float = 0.01
-    embedding_rate: float = 0.3
-    word_dropout: float = 0.3
+    steps: int = 500
+    learning_rate: float = 0.03
+    embedding_rate: float = 0.03
+    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -65,7 +68,7 @@ class TextCnn:
         self._filters = random.normal(0, 0.3, self._within_width.shape).astype(np.float32)
         self._filters *= self._within_width
         self._filter_bias = np.full(len(widths), 0.01, np.float32)
-        self._output = np.zeros(len(widths), np.float32)
+        self._output = np.zeros(len(widths) + settings.dimensions, np.float32)
         self._output_bias = np.zeros(1, np.float32)
 
     @classmethod
@@ -83,16 +86,19 @@ class TextCnn:
         vectors = self._embeddings[self._rows(tokens.buckets)].sum(axis=1)
         width = max(self._settings.widths)
         codes = np.append(tokens.codes, np.full(width - 1, -1))
-        peaks = np.full((len(texts), len(self._output)), -np.inf, np.float32)
+        peaks = np.full((len(texts), len(self._filter_bias)), -np.inf, np.float32)
+        sums = np.zeros((len(texts), self._settings.dimensions))
         for start in range(0, len(tokens.codes), _POSITIONS_AT_ONCE):
             stop = min(start + _POSITIONS_AT_ONCE, len(tokens.codes))
-            responses = self._filters.T @ self._windows(vectors[codes[start : stop + width - 1]]).T
+            stretch = vectors.take(codes[start : stop + width - 1], axis=0)
+            responses = self._filters.T @ self._windows(stretch).T
             first = np.searchsorted(tokens.offsets, start, side="right") - 1
             touched = slice(first, np.searchsorted(tokens.offsets, stop))
             starts = np.maximum(tokens.offsets[touched] - start, 0)
             greatest = np.maximum.reduceat(responses, starts, axis=1).T
             peaks[touched] = np.maximum(peaks[touched], greatest)
-        return self._classify(peaks)[1]
+            sums[touched] += np.add.reduceat(stretch[: stop - start], starts)
+        return self._classify(peaks, sums / np.diff(tokens.offsets)[:, None])[1]
 
     def _train(self, tokens: _Tokens, labels: np.ndarray) -> None:
         """Adam for the filters and the output; plain descent, which spares rare words, for vectors."""
@@ -105,8 +111,8 @@ class TextCnn:
         means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
         for step, batch in enumerate(batches, start=1):
             texts = (tokens.codes[tokens.offsets[i] : tokens.offsets[i + 1]] for i in batch)
-            peak_rows = np.stack([self._peak_rows(codes, rows, random) for codes in texts])
-            vector_slopes, slopes = self._gradients(peak_rows, labels[batch])
+            peak_rows, averages = map(np.stack, zip(*(self._pool(t, rows, random) for t in texts)))
+            vector_slopes, slopes = self._gradients(peak_rows, averages, labels[batch])
             decay = 1 - (step - 1) / settings.steps
             change = -decay * settings.embedding_rate * vector_slopes[..., None, :]
             np.add.at(self._embeddings, peak_rows, change)
@@ -117,34 +123,35 @@ class TextCnn:
                 scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
                 weights -= decay * settings.learning_rate * mean / (1 - 0.9**step) / scale
 
-    def _peak_rows(
+    def _pool(
         self, codes: np.ndarray, rows: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """For each filter, the embedding rows of the window where it responds most."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The embedding rows of each filter's peak window in a text, and its mean vector."""
         width = max(self._settings.widths)
-        kept = np.where(random.random(len(codes)) < self._settings.word_dropout, -1, codes)
-        text = rows[np.append(kept, np.full(width - 1, -1))]
-        vectors = self._embeddings[text[:, 0]] + self._embeddings[text[:, 1]]
+        dropped = (random.random(len(codes)) < self._settings.word_dropout) & (codes >= 0)
+        text = rows.take(np.append(codes[~dropped], np.full(width - 1, -1)), axis=0)
+        vectors = np.add(*(self._embeddings.take(part, axis=0) for part in text.T))
         peaks = (self._filters.T @ self._windows(vectors).T).argmax(axis=1)
-        return text[peaks[:, None] + np.arange(width)]
+        return text[peaks[:, None] + np.arange(width)], vectors.sum(axis=0) / np.sum(~dropped)
 
     def _gradients(
-        self, peak_rows: np.ndarray, labels: np.ndarray
+        self, peak_rows: np.ndarray, averages: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The slopes of the mean log loss. Max pooling passes them only to the peak windows."""
+        """The slopes of the mean log loss. Vectors learn only through the peak windows."""
         vectors = self._embeddings[peak_rows].sum(axis=-2)
         windows = vectors.reshape(*peak_rows.shape[:2], -1)
-        features, scores = self._classify(np.einsum("tfw,wf->tf", windows, self._filters))
+        peaks = np.einsum("tfw,wf->tf", windows, self._filters)
+        features, scores = self._classify(peaks, averages)
         errors = ((scores - labels) / len(labels)).astype(np.float32)
-        at_peaks = np.outer(errors, self._output) * (features > 0)
+        at_peaks = (np.outer(errors, self._output) * (features > 0))[:, : peaks.shape[1]]
         at_filters = np.einsum("tfw,tf->wf", windows, at_peaks) * self._within_width
         at_vectors = (at_peaks[..., None] * self._filters.T).reshape(vectors.shape)
         return at_vectors, (at_filters, at_peaks.sum(axis=0), errors @ features, errors.sum())
 
-    def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(peaks + self._filter_bias, 0)
-        logits = (features @ self._output + self._output_bias).astype(np.float64)
-        return features, np.exp(-np.logaddexp(0, -logits))
+    def _classify(self, peaks: np.ndarray, averages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pooled = [np.maximum(peaks + self._filter_bias, 0), np.tanh(_DENSITY_WORDS * averages)]
+        features = np.hstack(pooled, dtype=np.float64)
+        return features, np.exp(-np.logaddexp(0, -features @ self._output - self._output_bias))
 
     def _windows(self, vectors: np.ndarray) -> np.ndarray:
         views = sliding_window_view(vectors.ravel(), len(self._filters))
