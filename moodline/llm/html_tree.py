@@ -35,17 +35,25 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer discussion footer gdpr header masthead menu menubar modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog
+    aside banner breadcrumb breadcrumbs byline comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot footer gdpr header
+    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply respond search share sharing sidebar signup social sponsor sponsored
+    subscribe tags toolbar topbar widget""".split()
+)
+# What such a part calls itself in its first line.
+_FURNITURE_CAPTION = re.compile(
+    r"(\d+ |readers? )?(comments?|replies|responses)( \(\d+\))?:?|advertisement:?|sponsored:?"
+    r"|leave a (comment|reply)|related( articles| links| posts| stories)?:?|share this\b.*",
+    re.IGNORECASE,
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _LINK_LISTS = frozenset("center div dl ol section table ul".split())
 _MAX_LINKED_SHARE = 0.8
+_MAX_CAPTION_CHARS = 30
 _MIN_ARTICLE_CHARS = 200
+_OUTWEIGHS_PAGE = 4
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -104,6 +112,7 @@ class _Open(NamedTuple):
     block: Element
     depth: int
     in_link: bool
+    in_marked: bool
 
 
 class _Content(NamedTuple):
@@ -125,15 +134,15 @@ def parse(html: str) -> Element:
         elif tag:
             builder.start(tag.lower(), attributes)
     builder.add_text(html[position:])
-    _prune(builder.root, builder.unlinked_chars, in_article=False)
+    _prune(builder.root, builder.unmarked_chars, in_article=False)
     return builder.root
 
 
 class _Builder:
     def __init__(self) -> None:
         self.root = Element("body", "body")
-        self.unlinked_chars = 0
-        self._stack = [_Open("", self.root, 0, False)]
+        self.unmarked_chars = 0
+        self._stack = [_Open("", self.root, 0, False, False)]
         self._open_tags: Counter[str] = Counter()
 
     def add_text(self, raw: str) -> None:
@@ -149,8 +158,8 @@ class _Builder:
         siblings[-1].chars += chars
         if top.in_link:
             siblings[-1].linked += chars
-        else:
-            self.unlinked_chars += chars
+        elif not top.in_marked:
+            self.unmarked_chars += chars
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
@@ -162,14 +171,15 @@ class _Builder:
             self._end_implied_by(tag)
         elif attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        _, block, depth, in_link = self._stack[-1]
+        _, block, depth, in_link, in_marked = self._stack[-1]
         element = _element(tag, attributes)
-        if (is_block or element.is_marked) and depth < MAX_DEPTH:
+        is_marked = element.is_marked
+        if (is_block or is_marked) and depth < MAX_DEPTH:
             block.children.append(element)
             block, depth = element, depth + 1
         elif is_block:
             self.add_text(" ")
-        self._stack.append(_Open(tag, block, depth, in_link or tag == "a"))
+        self._stack.append(_Open(tag, block, depth, in_link or tag == "a", in_marked or is_marked))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -195,13 +205,15 @@ def _element(tag: str, attributes: str) -> Element:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = _CAMEL_HUMP.sub("-", names).lower()
     first_name = [_SERIAL_NUMBER.sub("", name) for name in names.split()[:1]]
-    words = frozenset(re.findall("[a-z0-9]+", _MODIFIER.sub("", names)))
+    # The further classes of an article are its state, as in "post comments-open".
+    telling = "".join(first_name) if tag == "article" else _MODIFIER.sub("", names)
+    words = frozenset(re.findall("[a-z0-9]+", telling))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden = hidden or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
     return Element(tag, ".".join([tag, *first_name]), words, hidden)
 
 
-def _prune(element: Element, page_chars: int, in_article: bool) -> _Content:
+def _prune(element: Element, unmarked_chars: int, in_article: bool) -> _Content:
     """Remove the furniture below an element, and tell what is left."""
     in_article = in_article or element.tag in ("article", "main")
     kept, chars, linked, tags = [], 0, 0, {element.tag}
@@ -210,8 +222,8 @@ def _prune(element: Element, page_chars: int, in_article: bool) -> _Content:
             kept.append(child)
             chars, linked = chars + child.chars, linked + child.linked
             continue
-        content = _prune(child, page_chars, in_article)
-        if not _is_furniture(child, content, page_chars):
+        content = _prune(child, unmarked_chars, in_article)
+        if not _is_furniture(child, content, unmarked_chars):
             kept.append(child)
             chars, linked = chars + content.chars, linked + content.linked
             tags |= content.tags
@@ -224,19 +236,38 @@ def _prune(element: Element, page_chars: int, in_article: bool) -> _Content:
     return _Content(chars, linked, frozenset(tags))
 
 
-def _is_furniture(element: Element, content: _Content, page_chars: int) -> bool:
-    has_headline = "h1" in content.tags
-    if not element.is_marked:
+def _is_furniture(element: Element, content: _Content, unmarked_chars: int) -> bool:
+    if not element.is_marked and not _has_furniture_caption(element):
         is_linked = content.linked > _MAX_LINKED_SHARE * content.chars
-        return element.tag in _LINK_LISTS and is_linked and not has_headline
-    # Some sites put the whole page into a form, or into a block with a misleading name.
-    holds_most = content.chars - content.linked > max(page_chars / 2, _MIN_ARTICLE_CHARS)
-    is_page_form = element.tag == "form" and (holds_most or "article" in content.tags)
-    holds_article = has_headline and (holds_most or "article" in content.tags)
-    return element.hidden or not ("main" in content.tags or is_page_form or holds_article)
+        return element.tag in _LINK_LISTS and is_linked and "h1" not in content.tags
+    return element.hidden or not _encloses_article(element, content, unmarked_chars)
+
+
+def _has_furniture_caption(element: Element) -> bool:
+    if element.tag not in ("div", "section") or not element.children:
+        return False
+    first = element.children[0]
+    if isinstance(first, Element) and first.tag in PROSE - {"h1"} and first.children:
+        first = first.children[0]
+    is_short = isinstance(first, Text) and first.chars < _MAX_CAPTION_CHARS
+    return is_short and bool(_FURNITURE_CAPTION.fullmatch(str(first)))
+
+
+def _encloses_article(element: Element, content: _Content, unmarked_chars: int) -> bool:
+    """Some sites put the whole page into a form, or into a block with a misleading name."""
+    if "main" in content.tags or {"article", "h1"} <= content.tags:
+        return True
+    holds_most = content.chars - content.linked > _OUTWEIGHS_PAGE * unmarked_chars
+    if element.tag == "form":
+        is_long = content.chars > _MIN_ARTICLE_CHARS
+        return holds_most and (is_long or not content.tags.isdisjoint(("article", "h1")))
+    return holds_most and {"h1", "p"} <= content.tags and not _is_header(element)
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.words
 
 
 def _is_article_header(element: Element, in_article: bool) -> bool:
-    is_header = element.tag == "header" or "header" in element.words
     belongs = in_article or not element.words.isdisjoint(_ARTICLE_WORDS)
-    return is_header and belongs and not element.hidden
+    return _is_header(element) and belongs and not element.hidden

@@ -51,6 +51,9 @@ class Outline:
     def is_container(self, node: int) -> bool:
         return self.tag(node) not in PROSE and self.labels[node] != _LOOSE_TEXT
 
+    def shape(self, node: int) -> tuple[str, set[str]]:
+        return self.labels[node], {self.labels[child] for child in self.children[node]}
+
     def subtree(self, node: int) -> set[int]:
         return {node}.union(*map(self.subtree, self.children[node]))
 

@@ -140,7 +140,7 @@ def _judge_slots(aligned: DataFrame, induction: Induction) -> DataFrame:
     is_constant = F.count("*") >= F.greatest(min_pages, induction.min_share * F.col("pages"))
     constant, weight = F.col("constant"), F.col("weight") / F.col("pages")
     slots = (
-        aligned.select("site", "pages", "slots", F.inline(F.array_distinct("blocks")))
+        aligned.select("site", "pages", "slots", F.inline("blocks"))
         .withColumns({"slot": F.get("slots", "node"), "holder": F.get("slots", "holder")})
         .where(F.col("slot") != UNMATCHED)
         .groupBy("site", "pages", "holder", "slot", "hash")
@@ -177,7 +177,7 @@ def _sketch(page: Page) -> tuple:
         (block.node, block.holder, block.hash, _weight(block, anchors), block.holder in anchors)
         for block in page.blocks
     ]
-    return _layout(page.outline), str(page.outline), blocks
+    return _layout(page.outline), str(page.outline), list(dict.fromkeys(blocks))
 
 
 def _align_all(outlines: pa.Array, references: pa.Array) -> pa.Array:
@@ -223,8 +223,11 @@ def _article_nodes(outline: Outline, core: int) -> set[int]:
     while core and _is_one_of_several_sections(outline, core):
         core = outline.parents[core]
     nodes, parent = outline.subtree(core), outline.parents[core]
-    lacks_headline = core and not any(map(outline.holds_headline, nodes))
-    return nodes | {parent} if lacks_headline and outline.holds_headline(parent) else nodes
+    if not core or any(map(outline.holds_headline, nodes)) or not outline.holds_headline(parent):
+        return nodes
+    # The headline stands beside the core, and so may further parts that are built like it.
+    parts = (each for each in outline.children[parent] if outline.shape(each) == outline.shape(core))
+    return {parent}.union(*map(outline.subtree, parts))
 
 
 def _is_one_of_several_sections(outline: Outline, node: int) -> bool:
