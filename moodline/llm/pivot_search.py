@@ -14,7 +14,6 @@ pivot narrow the search, and neither can lose a link:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -32,23 +31,26 @@ FILTERING_PIVOTS = np.random.default_rng(0).integers(0, 2**64, 16, np.uint64)
 # A fuller cell is cut into slices of about this size, and each two slices are searched apart.
 SLICE_MEMBERS = 512
 
-# Two unrelated fingerprints agree in one routing coordinate with this probability.
-_AGREEMENT = 3 / 8
-# More bands are used until a cell holds about this many unrelated fingerprints at most.
-_STRANGERS_PER_CELL = 32
+# So many bands make a cell. At three bits that gives each fingerprint 35 cells, and thirty billion
+# unrelated fingerprints put some hundreds into one. Fewer bands give fewer but fuller cells.
+CELL_BANDS = 4
+
 _TILES_AT_ONCE = 1_024
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, slice_members: int = SLICE_MEMBERS
+    fingerprints: DataFrame,
+    max_distance: int,
+    cell_bands: int = CELL_BANDS,
+    slice_members: int = SLICE_MEMBERS,
 ) -> DataFrame:
     """Edges (a, b) with the same connected components as all links within `max_distance` bits.
 
     `fingerprints` is a stored table of distinct values. Each task reduces the links that it finds
     to a forest, so a dense group of near copies never gives all its pairs.
     """
-    if not 0 <= max_distance < len(ROUTING_PIVOTS):
-        raise ValueError(f"max_distance must be from 0 to {len(ROUTING_PIVOTS) - 1}")
+    if not 0 <= max_distance <= len(ROUTING_PIVOTS) - cell_bands:
+        raise ValueError(f"max_distance must be from 0 to {len(ROUTING_PIVOTS) - cell_bands}")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,20 +58,10 @@ def spanning_links(
                 tiles = batch["members"][start : start + _TILES_AT_ONCE]
                 yield pa.record_batch(list(_search_tiles(tiles, max_distance)), names=["a", "b"])
 
-    cells = _cells(fingerprints, count_bands(fingerprints.count(), max_distance), max_distance)
+    cells = _cells(fingerprints, max_distance + cell_bands, max_distance)
     return _tiles(cells, slice_members).mapInArrow(search, "a bigint, b bigint")
 
 
-def count_bands(fingerprints: int, max_distance: int) -> int:
-    """More bands make more but smaller cells. The links are the same for any number."""
-    for bands in range(max_distance + 1, len(ROUTING_PIVOTS)):
-        coordinates = len(ROUTING_PIVOTS) - max_distance * math.ceil(len(ROUTING_PIVOTS) / bands)
-        strangers = fingerprints * _AGREEMENT**coordinates
-        if strangers <= max(_STRANGERS_PER_CELL, math.comb(bands, max_distance)):
-            return bands
-    return len(ROUTING_PIVOTS)
-
-
 def _cells(fingerprints: DataFrame, bands: int, max_distance: int) -> DataFrame:
     bits = F.col("fingerprint")
     pivots = ROUTING_PIVOTS.view(np.int64).tolist()
