@@ -1,9 +1,9 @@
 """Word vectors, and the unlisted words close to listed ones, such as slang and misspellings.
 
 A word is described by its pointwise mutual information with all the words near it (Levy and
-Goldberg, 2014). Signed hashing folds those into a fixed width, which is then reduced to its principal
-directions. Unlike MLlib's Word2Vec, this never holds the vocabulary on one machine and gives the same
-vectors on every run.
+Goldberg, 2014). Signed hashing folds those into a fixed width, which is then reduced to its
+principal directions. Unlike MLlib's Word2Vec, this never holds the vocabulary on one machine and
+gives the same vectors on every run.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def word_vectors(tweets: DataFrame, dimensions: int = 48) -> DataFrame:
     """
     texts = materialize(tweets.select(words("tweet_keywords").alias("words")).distinct())
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    profiles = materialize(_context_profiles(texts).join(counts.toDF("word", "occurrences"), "word"))
+    vocabulary = counts.toDF("word", "occurrences")
+    profiles = materialize(_context_profiles(texts).join(vocabulary, "word"))
     as_matrix = _matrix_reader(PROFILE_WIDTH)
     directions = _principal_directions(profiles, as_matrix, dimensions)
 

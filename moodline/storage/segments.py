@@ -120,7 +120,9 @@ class SegmentedTable:
         rows = self._conform(rows)
         return self._write(rows if merged else self.merge(rows))._replace(until=until)
 
-    def commit(self, staged: Segment, batch: Batch | None, forget_before: int | None = None) -> None:
+    def commit(
+        self, staged: Segment, batch: Batch | None, forget_before: int | None = None
+    ) -> None:
         """The second half of `append`. It also retires the segments that end before some time."""
         expired = [segment for segment in self.segments() if _ends_before(segment, forget_before)]
         self.manifest.commit([staged], expired, batch)
@@ -201,7 +203,8 @@ class SegmentedTable:
 
     def _write(self, rows: DataFrame, merges: int = 0) -> Segment:
         folder = new_segment_folder()
-        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.path}/{folder}")
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(f"{self.path}/{folder}")
         return self._segment(folder, merges)
 
     def _segment(self, folder: str, merges: int = 0, part: str | None = None) -> Segment:

@@ -53,7 +53,8 @@ class ComplaintResponses(NewTweetsJob):
 
     def changes(self, tweets: DataFrame, held: HeldBatch) -> list[Write]:
         def marked(new: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-            return new.withColumn(name, F.lit(True)).union(stored.select(*new.columns, F.lit(False)))
+            old = stored.select(*new.columns, F.lit(False))
+            return new.withColumn(name, F.lit(True)).union(old)
 
         new_complaints = tweets.where(is_negative()).select(*_COMPLAINT)
         new_replies = (

@@ -118,7 +118,8 @@ class OnlineLearning(LiveTable):
             (first_day, last_day), tweet_ids = held.bounds("day_no"), held.values("tweet_id")
             repeats = self.votes.read_matching(tweet_ids, "tweet_id", since=first_day)
             votes = held.keep(held.rows.distinct().join(repeats, rows.columns, "left_anti"))
-            examples = held.keep(_examples(votes, self.results.read_matching(tweet_ids, "tweet_id")))
+            results = self.results.read_matching(tweet_ids, "tweet_id")
+            examples = held.keep(_examples(votes, results))
             counts = word_counts(examples, by=["day_no"])
             if not self.weights.holds(batch):
                 self._open_days(counts, first_day, last_day, batch)

@@ -54,8 +54,8 @@ class NewTweetsJob(LiveTable):
     def _unseen(self, held: HeldBatch) -> DataFrame:
         firsts = first_deliveries(held.rows).withColumn("effect", F.xxhash64(*self.decisive))
         seen = self.seen.read_matching(held.values("tweet_id"), "tweet_id")
-        counted = seen.toDF("tweet_id", "counted_at", "counted_effect").withColumn("old", F.lit(True))
+        counted = seen.toDF("tweet_id", "counted_at", "counted_effect")
         overturns = F.expr("received_at < counted_at AND effect != counted_effect")
         failure = fail_out_of_order("tweet %s was counted by a later delivery", "tweet_id")
-        is_new = F.when(overturns, failure).otherwise(F.isnull("old"))
+        is_new = F.when(overturns, failure).otherwise(F.isnull("counted_effect"))
         return firsts.join(counted, "tweet_id", "left").where(is_new).select(*firsts.columns)

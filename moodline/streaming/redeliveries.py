@@ -102,7 +102,7 @@ class RedeliveryFilter(LiveTable):
         ]
 
     def _verdicts(self, periods: DataFrame, held: HeldBatch) -> DataFrame:
-        """The copy of each period that `passed` before this batch, and the one that `passes` now."""
+        """The copy of each period that `passed` before this batch, and the one that `passes`."""
         stored = self.recent.read_matching(held.values("tweet_id"), "tweet_id")
         stored = stored.withColumns({"old_first": F.col("first"), "old_last": F.col("last_micros")})
         known = held.together(stored.unionByName(periods, allowMissingColumns=True))

@@ -121,7 +121,8 @@ class _Crowd:
         for key, when in sorted({(self._one(*TWEET_IDS), self._time(around)) for _ in range(200)}):
             values = dict.fromkeys((*QUALIFIERS, "note"), self._one("positive", "negative"))
             values |= {"tweet_text": self._one(*self.texts[:3]), self._one(*values, *"abcd"): None}
-            kind, family = self._one(*["put"] * 5, "delete", "other"), self._one(*["tweet"] * 7, "x")
+            kind = self._one(*["put"] * 5, "delete", "other")
+            family = self._one(*["tweet"] * 7, "x")
             rows += cells(key, when, values, cell_kind=kind, family=family)
         return rows + rows[::9]
 

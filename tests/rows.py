@@ -61,7 +61,8 @@ def edit(edit_no: int, when: datetime, edit_kind: str, polarity: str, word: str)
 
 def cells(row_key: int, when: datetime, values: dict, **columns: object) -> list[dict]:
     """One write to a store: a cell for each qualifier in `values`."""
-    write = {"row_key": row_key, "family": "tweet", "written_at": when, "cell_kind": "put"} | columns
+    write = {"row_key": row_key, "family": "tweet", "written_at": when, "cell_kind": "put"}
+    write |= columns
     return [write | {"qualifier": name, "cell_value": value} for name, value in values.items()]
 
 

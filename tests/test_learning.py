@@ -276,7 +276,8 @@ def test_words_used_like_listed_words_are_proposed(spark):
 
 
 def test_even_the_rarest_words_teach_and_get_a_vector(spark):
-    common = [" ".join(f"{a}{b}{c}" for c in "abcdefgh") for a in "abcdefghij" for b in "abcdefghij"]
+    letters = "abcdefghij"
+    common = [" ".join(f"{a}{b}{c}" for c in letters[:8]) for a in letters for b in letters]
     texts = [*common, *(f"{text} again" for text in common), "left unique", "right unique"]
     tweets = frame(spark, "tweet_keywords string", zip(texts))
 
@@ -290,12 +291,14 @@ def test_even_the_rarest_words_teach_and_get_a_vector(spark):
 def test_proposed_words_lean_the_suggested_way_by_the_hand_labels(spark, sample_dir):
     tables = Tables(spark, str(Path(sample_dir).with_name("sf0.1")))
     used = F.explode(F.array_distinct(words("tweet_keywords"))).alias("word")
-    labelled = labelled_results(tables).select("tweet_keywords", "gold").distinct().select(used, "gold")
+    texts = labelled_results(tables).select("tweet_keywords", "gold").distinct()
+    labelled = texts.select(used, "gold")
 
     proposals = embeddings.embedding_lexicon_neighbours(spark, tables.folder)
 
     agreeing = F.avg(F.col("gold").startswith(F.col("suggested")).cast("int")).alias("agreeing")
-    by_word = proposals.join(labelled, "word").groupBy("word").agg(agreeing, F.count("*").alias("n"))
+    uses = proposals.join(labelled, "word")
+    by_word = uses.groupBy("word").agg(agreeing, F.count("*").alias("n"))
     leaning = [row.agreeing > 0.5 for row in by_word.where("n >= 5").collect()]
     assert len(leaning) >= 500 and mean(leaning) >= 0.87
 

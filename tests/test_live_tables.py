@@ -236,7 +236,8 @@ def test_votes_may_come_in_any_order_within_the_open_day(spark, tmp_path):
     job, day = OnlineLearning.open(Tables(spark, str(tmp_path)), f"{tmp_path}/job"), 24 * 3600
     first_day = [vote(1, 1, "positive"), vote(2, 1, "negative")]
 
-    days = feed(job, first_day, [vote(1, 2, "positive", at(day + 9))], [vote(2, 2, "negative", at(day))])
+    later, earlier = vote(1, 2, "positive", at(day + 9)), vote(2, 2, "negative", at(day))
+    days = feed(job, first_day, [later], [earlier])
 
     assert_same_rows(days.drop("label_day"), [(0, 2, 1, 1), (2, 2, 2, 1)])
     assert job.weights.manifest.newest().number == 2

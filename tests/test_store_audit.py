@@ -1,5 +1,6 @@
 """Auditing and repairing a store's dump, by an example worked by hand."""
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -26,7 +27,8 @@ def data_dir(tmp_path):
     add_rows(tmp_path, "lexicon", lexicon())
     add_rows(tmp_path, "tweets", [tweet(n, "good", at(99)) for n in range(1, 9)])
     add_rows(tmp_path, "topic_messages", [message(1, status(5, "bad"))])
-    add_rows(tmp_path, "feed_lines", [line(n, f'{{"delete":{{"status":{{"id":{n}}}}}}}') for n in (2, 8)])
+    notices = [line(n, json.dumps({"delete": {"status": {"id": n}}})) for n in (2, 8)]
+    add_rows(tmp_path, "feed_lines", notices)
     dump = [*stored(1, tweet_text="old"), *marker(1, at(1)), *stored(1, 2), *stored(1, 2)]
     dump += [*stored(2), *stored(3), *marker(3, AHEAD), *stored(4, positive_score=None), *stored(5)]
     dump += [*stored(6, sentiment="negative"), *stored(8), *marker(8, at(0)), *stored(-9)]
@@ -50,7 +52,8 @@ def test_each_kind_of_finding(spark, data_dir):
 def test_a_repair_leaves_only_the_orphans(spark, data_dir):
     def decode(key, family, qualifier, when, kind, value):
         row_key = int.from_bytes(bytes.fromhex(key), signed=True)
-        return row_key, family, qualifier, when, kind, value and bytes.fromhex(value).decode("latin-1")
+        text = value and bytes.fromhex(value).decode("latin-1")
+        return row_key, family, qualifier, when, kind, text
 
     changes = [decode(*row) for row in rows_of(store_repair(spark, data_dir))]
     add_rows(data_dir, "store_cells", changes)

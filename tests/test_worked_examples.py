@@ -1,4 +1,4 @@
-"""Small inputs whose results were worked out by hand, for the jobs with the most intricate rules."""
+"""Small inputs whose results were worked out by hand, for the jobs with intricate rules."""
 
 import re
 
@@ -52,9 +52,10 @@ def test_keyword_search(run):
     texts = ["night train", "train night night", "Train, night!", "bad night train", "night"]
     searches = [(1, "TRAIN the night train"), (2, "the")]
 
-    found = run("keyword_search", tweets=[tweet(*row) for row in enumerate(texts)], track_terms=searches)
+    tweets = [tweet(*row) for row in enumerate(texts)]
+    found = run("keyword_search", tweets=tweets, track_terms=searches)
 
-    positive = [(1, "positive", 1, 1, 3, 3), (1, "positive", 2, 2, 2, 3), (1, "positive", 3, 0, 2, 3)]
+    positive = [(1, "positive", *row, 3) for row in [(1, 1, 3), (2, 2, 2), (3, 0, 2)]]
     assert_same_rows(found, [*positive, (1, "negative", 1, 3, 2, 1)])
 
 
@@ -107,7 +108,8 @@ def test_author_sessions(run):
 def test_negative_streaks(run):
     texts = "bad bad good bad bad bad bad bad bad good bad bad".split()
     tweets = [tweet(n, text, at(n // 2)) for n, text in enumerate(texts)]
-    tweets += [tweet(12, "good", at(20), lang="fr"), tweet(2, "good", at(21)), tweet(13, "bad", at(22))]
+    tweets += [tweet(12, "good", at(20), lang="fr"), tweet(2, "good", at(21))]
+    tweets += [tweet(13, "bad", at(22))]
 
     alerts = run("stream_negative_streaks", tweets=tweets)
 
@@ -115,10 +117,11 @@ def test_negative_streaks(run):
 
 
 def test_trending_hashtags(run):
-    uses = [(0, 1, "good", "a"), (0, 1, "bad", "Aa"), (1, 1, "good", "abcdefg"), (1, 2, "bad", "ag")]
+    uses = [(0, 1, "good", "a"), (0, 1, "bad", "Aa"), (1, 1, "good", "abcdefg")]
+    uses += [(1, 2, "bad", "ag"), (2, 3, "good", "a")]
     messages = [
         message(n, status(tweet_id, text, entities=tagged(tags)), at(hour * HOUR))
-        for n, (hour, tweet_id, text, tags) in enumerate([*uses, (2, 3, "good", "a")])
+        for n, (hour, tweet_id, text, tags) in enumerate(uses)
     ]
 
     trends = run("stream_trending_hashtags", topic_messages=messages)
