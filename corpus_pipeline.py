@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py DATA OUTPUT
 
-A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All stages but
-the last return the columns that they were given. Each accepts nulls, empty and very long texts,
+A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All stages
+but the last return the columns that they were given. Each accepts nulls, empty and very long texts,
 repeated rows and an empty table, with the results that its operator describes.
 """
 

@@ -27,9 +27,9 @@ def encode_documents(
 ) -> DataFrame:
     """(doc_id, ids) for each row of (doc_id, text), as if each text were encoded in one piece.
 
-    A text over `leaf_chars` is halved, wherever the middle falls, until its pieces are short enough.
-    The pieces are dealt out, encoded in parallel and joined by `ByteBpe.concatenate`, once for all
-    copies of the text. A shorter text is a single leaf and needs no shuffle.
+    A text over `leaf_chars` is halved, wherever the middle falls, until its pieces are short
+    enough. The pieces are dealt out, encoded in parallel and joined by `ByteBpe.concatenate`, once
+    for all copies of the text. A shorter text is a single leaf and needs no shuffle.
 
     No special token is added, but one that is spelt out in a text gets its id. Null and empty texts
     have no ids. Document ids are only passed on, repeated rows stay repeated, other columns are

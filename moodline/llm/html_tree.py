@@ -148,7 +148,7 @@ class _Builder:
     def add_text(self, raw: str) -> None:
         top = self._stack[-1]
         siblings = top.block.children
-        text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         chars = len(text.strip())
         if not siblings or isinstance(siblings[-1], Element):
             if not chars:

@@ -19,6 +19,53 @@ from moodline.llm.token_counts import UnigramVocabulary, count_tokens
 from moodline.llm.toxicity import THRESHOLD, rate_toxicity
 from moodline.llm.wrappers import extract_main_text
 
+# A second statement of `quality_verdicts`, for DuckDB. The tests compare the two.
+QUALITY_VERDICTS_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, source, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+lines AS (
+    SELECT doc_id, source, md5(body) AS content, line,
+        regexp_extract_all(lower(regexp_replace(line, '[0-9]+', '0', 'g')), '[^\x20\x09-\x0D]+')
+            AS normal
+    FROM docs, unnest(string_split(body, chr(10))) AS each_line(line)
+    WHERE len(normal) > 0),
+hosts AS (SELECT source, count(DISTINCT body) AS host_documents FROM docs GROUP BY source),
+by_line AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
+        count(*) FILTER (removed) AS n_removed_lines,
+        sum(len(normal)) FILTER (removed) AS n_removed_words
+    FROM (
+        SELECT doc_id, line, normal,
+            count(DISTINCT content) OVER (PARTITION BY lines.source, normal)
+                > greatest(10, 0.005 * host_documents) AS removed
+        FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source)
+    GROUP BY doc_id),
+windows AS (
+    SELECT doc_id, place, [word, lead(word, 1) OVER onward, lead(word, 2) OVER onward] AS three
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)),
+by_window AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) AS s(step)
+    GROUP BY doc_id),
+measured AS (
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        coalesce(n_dup_lines, 0) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
+        coalesce(n_removed_lines, 0) AS n_removed_lines,
+        coalesce(n_removed_words, 0)::BIGINT AS n_removed_words
+    FROM docs LEFT JOIN by_line USING (doc_id) LEFT JOIN by_window USING (doc_id))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+    NOT base_failed
+        AND (n_removed_lines = 0 OR n_words - n_removed_words >= greatest(20, 0.3 * n_words))
+        AS kept,
+    n_removed_lines, n_removed_words
+FROM measured"""
+
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, by the wrappers of its host."""

@@ -2,8 +2,9 @@
 
 A word's vector is the sum of two hashed embeddings, one for the word and one for its first letters,
 so that inflected forms share what was learnt. Filters of several widths slide over the vectors,
-each keeps its greatest response in the whole text, and a logistic unit weighs those. A maximum cannot
-tell one doubtful word in a long text from steady abuse, so the unit also sees the mean vector.
+each keeps its greatest response in the whole text, and a logistic unit weighs those. A maximum
+cannot tell one doubtful word in a long text from steady abuse, so the unit also sees the mean
+vector.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ class TextCnn:
         self._embeddings = np.zeros((len(stored_buckets) + 1, settings.dimensions), np.float32)
         self._embeddings[:-1, 0] = evidence
         # All filters are kept at the greatest width, with zeros beyond their own.
-        self._within_width = np.repeat(np.arange(widths.max()), settings.dimensions)[:, None] < widths
+        places = np.repeat(np.arange(widths.max()), settings.dimensions)
+        self._within_width = places[:, None] < widths
         self._filters = random.normal(0, 0.3, self._within_width.shape).astype(np.float32)
         self._filters *= self._within_width
         self._filter_bias = np.full(len(widths), 0.01, np.float32)
@@ -101,7 +103,7 @@ class TextCnn:
         return self._classify(peaks, sums / np.diff(tokens.offsets)[:, None])[1]
 
     def _train(self, tokens: _Tokens, labels: np.ndarray) -> None:
-        """Adam for the filters and the output; plain descent, which spares rare words, for vectors."""
+        """Adam for filters and output. Vectors get plain descent, which spares rare words."""
         settings, random = self._settings, np.random.default_rng(self._settings.seed)
         rows = self._rows(tokens.buckets)
         chances = 1 / np.bincount(labels)[labels]

@@ -49,14 +49,15 @@ class UnigramVocabulary:
     def advance(self, tail: str) -> tuple[str, list[Ending]]:
         """The end of `tail` that a piece may still continue, and the pieces that end with it."""
         suffixes = [tail[start:] for start in range(len(tail))]
-        endings = [(len(piece), self.scores[piece], 1) for piece in suffixes if piece in self.scores]
+        pieces = (suffix for suffix in suffixes if suffix in self.scores)
+        endings = [(len(piece), self.scores[piece], 1) for piece in pieces]
         if tail[-1] not in self.scores:
             endings.append((1, self._unknown_score, len(tail[-1].encode())))
         return next((suffix for suffix in suffixes if suffix in self._prefixes), ""), endings
 
 
 class Trie(NamedTuple):
-    """Nodes in depth-first order, so that a node's ancestors are the latest of each lesser depth."""
+    """Nodes in depth-first order: a node's ancestors are the latest of each lesser depth."""
 
     symbols: str
     depths: list[int]
@@ -75,7 +76,7 @@ class Trie(NamedTuple):
         start = np.repeat(offsets[:-1].astype(np.int32), lengths)
         depth = position - start + 1
 
-        # In sorted order a string follows the path of the one before it, up to the first difference.
+        # Sorted, each string follows the path of the one before it up to their first difference.
         length_before = np.repeat(np.insert(lengths, 0, 0)[:-1], lengths)
         differs = (depth > length_before) | (symbols != symbols[position - length_before])
         is_new_node = np.maximum.accumulate(np.where(differs, position, -1)) >= start
@@ -106,7 +107,8 @@ class Trie(NamedTuple):
             best[depth] = top
             node_tokens.append(tokens[depth])
             node_scores.append(top)
-        return np.array(node_tokens, np.int64)[self.terminals], np.array(node_scores)[self.terminals]
+        counts, scores = np.array(node_tokens, np.int64), np.array(node_scores)
+        return counts[self.terminals], scores[self.terminals]
 
 
 def count_tokens(
@@ -116,8 +118,8 @@ def count_tokens(
 
     Pre-tokens are the words between ASCII white space, each behind `WORD_START`. Each is segmented
     in its most probable way; of equally probable ways the one with the longer last piece wins.
-    Every block of `block_bytes` builds a trie of its own, so memory is bounded, nothing is shuffled,
-    and the counts do not depend on the blocks.
+    Every block of `block_bytes` builds a trie of its own, so memory is bounded, nothing is
+    shuffled, and the counts do not depend on the blocks.
 
     Null and empty texts count zero. Ids are only passed on, repeated rows stay repeated, other
     columns are ignored, and an empty table gives an empty result.
@@ -129,7 +131,8 @@ def count_tokens(
         for block in text_blocks(batches, block_bytes):
             words = split_words(block["text"])
             trie = Trie.of(pc.utf8_replace_slice(words.distinct, 0, 0, WORD_START))
-            sums = [sum_runs(each[words.codes], words.per_text) for each in trie.segment(vocabulary)]
+            by_pre_token = trie.segment(vocabulary)
+            sums = [sum_runs(each[words.codes], words.per_text) for each in by_pre_token]
             yield pa.record_batch([block["doc_id"], words.per_text, *sums], names=schema.names)
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(count, schema)

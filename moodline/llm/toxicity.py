@@ -45,7 +45,7 @@ def train_classifier(
         for label in (0, 1)
     )
     so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("key"))
-    chosen = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes // 2)
+    chosen = clean.union(toxic).withColumn("fits", so_far <= max_bytes // 2).where("fits")
     sample = (
         docs.select(key, text_or_empty().alias("text"))
         .join(F.broadcast(chosen.select("key", "toxic")), "key")
@@ -65,7 +65,9 @@ def toxicity_score(text: Column, model: TextCnn) -> Column:
     return apply_kernel(kernel, "double", F.coalesce(text, F.lit("")))
 
 
-def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_per_class: int = 10) -> DataFrame:
+def calibrate_thresholds(
+    scored: DataFrame, labels: DataFrame, min_per_class: int = 10
+) -> DataFrame:
     """(lang, threshold) with the best F1 over all labelled rows of (doc_id, lang, score).
 
     Of equally good thresholds the one nearest to `THRESHOLD` wins. A language with fewer than
@@ -73,7 +75,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_per_class: in
     """
     step, toxic = F.col("step"), F.col("toxic")
     binned = scored.select(
-        "doc_id", text_or_empty("lang").alias("lang"), F.floor(_STEPS * F.col("score")).alias("step")
+        "doc_id",
+        text_or_empty("lang").alias("lang"),
+        F.floor(_STEPS * F.col("score")).alias("step"),
     )
     histogram = (
         _with_label(binned, labels)
@@ -104,7 +108,8 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_per_class: in
 def flag_by_language(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add, or replace, the `threshold` of the row's `lang` and whether its `score` is `flagged`."""
     rows = scored.drop("threshold", "flagged")
-    found = lookup(rows.select(whole_row(), text_or_empty("lang").alias("lang")), thresholds, "lang")
+    keyed = rows.select(whole_row(), text_or_empty("lang").alias("lang"))
+    found = lookup(keyed, thresholds, "lang")
     threshold = F.coalesce("threshold", F.lit(THRESHOLD))
     flagged = F.col("row.score") >= threshold
     return found.select("row.*", threshold.alias("threshold"), flagged.alias("flagged"))

@@ -135,7 +135,7 @@ def _references(sketches: DataFrame, induction: Induction) -> DataFrame:
 
 
 def _judge_slots(aligned: DataFrame, induction: Induction) -> DataFrame:
-    """(site, template, content) from the blocks of all pages and the slot of each of their nodes."""
+    """(site, template, content) from the blocks of all pages and the slots of their nodes."""
     min_pages = induction.min_pages + F.bool_or("anchored").cast("int")
     is_constant = F.count("*") >= F.greatest(min_pages, induction.min_share * F.col("pages"))
     constant, weight = F.col("constant"), F.col("weight") / F.col("pages")
@@ -226,7 +226,8 @@ def _article_nodes(outline: Outline, core: int) -> set[int]:
     if not core or any(map(outline.holds_headline, nodes)) or not outline.holds_headline(parent):
         return nodes
     # The headline stands beside the core, and so may further parts that are built like it.
-    parts = (each for each in outline.children[parent] if outline.shape(each) == outline.shape(core))
+    shape = outline.shape(core)
+    parts = (each for each in outline.children[parent] if outline.shape(each) == shape)
     return {parent}.union(*map(outline.subtree, parts))
 
 
@@ -237,8 +238,8 @@ def _is_one_of_several_sections(outline: Outline, node: int) -> bool:
 
 
 def _layout(outline: Outline) -> str:
-    containers = {outline.labels[node] for node in outline.children[0] if outline.is_container(node)}
-    return " ".join(sorted(containers))
+    containers = filter(outline.is_container, outline.children[0])
+    return " ".join(sorted({outline.labels[node] for node in containers}))
 
 
 def _anchors(page: Page) -> set[int]:

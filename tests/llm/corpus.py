@@ -38,7 +38,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\f\r"),
     (4, "One"),
     (5, "two  Words"),
-    (6, "É é x 😀 \x00 \x1f  İ ß 中文 á it's <|endoftext|>  end "),
+    (6, "É é\u00a0x 😀 \x00 \x1f\u2028 İ ß 中文 a\u0301 it's <|endoftext|>  end "),
     (7, prose(1, 80)),
     (7, prose(1, 80)),
     (8, prose(1, 80)),

@@ -10,7 +10,7 @@ from moodline.llm.tables import BPE_FILE, tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 
-_PARTS = [*"'s 'll ' s a é 7 ! 😀 中 the <|endoftext|> <|endo".split(), " ", "  ", "\n", " ", "\x85"]
+_PARTS = [*"'s 'll ' s a é 7 ! 😀 中 the <|endoftext|> <|endo".split(), "  ", *" \n\xa0\x85"]
 _RUNS = st.builds(lambda part, times: part * times, st.sampled_from(_PARTS), st.integers(1, 150))
 TEXTS = st.lists(st.sampled_from(_PARTS) | _RUNS | st.text(max_size=3), max_size=60).map("".join)
 
@@ -60,7 +60,9 @@ def test_a_million_line_breaks(tokenizer, library):
     assert tokenizer.encode(text).tolist() == library_ids(library, text)
 
 
-@pytest.mark.parametrize("session, leaf_chars", [("spark", 2**15), ("spark_without_broadcasts", 300)])
+@pytest.mark.parametrize(
+    "session, leaf_chars", [("spark", 2**15), ("spark_without_broadcasts", 300)]
+)
 def test_odd_rows_encode_as_in_the_library_and_come_back(
     session, leaf_chars, request, tokenizer, library
 ):

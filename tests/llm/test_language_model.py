@@ -74,12 +74,14 @@ def test_parallel_sweeps_reach_the_posterior_of_a_restaurant():
         for tables in seatings
     ]
 
-    dishes = Dishes(np.arange(copies).repeat(2), np.tile([0, 1], copies), np.tile(customers, copies))
+    contexts = np.arange(copies).repeat(2)
+    dishes = Dishes(contexts, np.tile([0, 1], copies), np.tile(customers, copies))
     seated = np.zeros(copies, np.int64)
     seated[:2], tables = 10**9 * np.array(shares), np.ones(2 * copies)
     for sweep in range(30):
         parent, own_tables = Parent(sweep, 10**9, 2, 3), np.bincount(dishes.contexts, tables)
-        tables = model.seat_contexts(dishes, Seating(parent, KEYS[:copies], own_tables, seated, seated > 0))
+        before = Seating(parent, KEYS[:copies], own_tables, seated, seated > 0)
+        tables = model.seat_contexts(dishes, before)
 
     expected = np.average(seatings, axis=0, weights=weights)
     assert tables.reshape(-1, 2).mean(axis=0) == pytest.approx(expected, rel=0.02)
@@ -117,14 +119,16 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     chances = 10 ** np.array([row.score for row in scored.orderBy("doc_id").collect()])
     singles, pairs = chances[1:5], chances[5:].reshape(4, 4)
     longer_by_one = pairs / singles[:, None]
-    assert chances[0] + (singles @ np.linalg.inv(np.eye(4) - longer_by_one)).sum() == pytest.approx(1)
+    of_any_length = singles @ np.linalg.inv(np.eye(4) - longer_by_one)
+    assert chances[0] + of_any_length.sum() == pytest.approx(1)
 
 
 def test_word_order_is_learnt_and_held_out_texts_teach_nothing(spark):
     def counting(start, step):
         return " ".join(f"w{(start + step * i) % 50}" for i in range(30))
 
-    rows = [(n, counting(n, 1)) for n in range(100)] + [(-1, counting(7, 1))] + [(-2, counting(7, -1))] * 99
+    rows = [(n, counting(n, 1)) for n in range(100)]
+    rows += [(-1, counting(7, 1))] + [(-2, counting(7, -1))] * 99
 
     scored = score_documents(documents(spark, rows), F.col("doc_id") >= 0).where("held_out")
 

@@ -34,13 +34,14 @@ def test_measures_of_odd_rows_match_a_plain_count(spark):
 
 def test_measures_worked_by_hand(spark):
     text = "a b c #é\n \na b c #é\n \nA b c <>"
-    assert_same_rows(assess_quality(documents(spark, [(1, text)])).select(*MEASURES), [(12, 15, 4, 1, 8)])
+    measures = assess_quality(documents(spark, [(1, text)])).select(*MEASURES)
+    assert_same_rows(measures, [(12, 15, 4, 1, 8)])
 
 
 @pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
 def test_a_line_goes_only_on_the_host_that_repeats_it(session, request):
     spellings = ["Page 1 of  20", " page 7\tof 3 ", "PAGE 12 OF 12"]
-    rows = [(n, f"{line}\n{prose(n, 60)}\n\n{line}", "en", None) for n, line in enumerate(spellings)]
+    rows = [(n, f"{s}\n{prose(n, 60)}\n\n{s}", "en", None) for n, s in enumerate(spellings)]
     elsewhere = [(n, f"{spellings[0]}\n{prose(n, 60)}", "en", "other") for n in (3, 4)]
 
     kept = keep_good_documents(documents(request.getfixturevalue(session), rows + elsewhere), RULES)
@@ -56,19 +57,21 @@ def test_a_depleted_document_is_rejected(spark):
     result = assess_quality(documents(spark, rows), RULES)
 
     verdicts = result.select("doc_id", "n_removed_words", "base_failed", "kept")
-    assert_same_rows(verdicts, [(19, 55, False, False), (23, 55, False, False), (24, 55, False, True)])
+    assert_same_rows(verdicts, [(n, 55, False, n == 24) for n in (19, 23, 24)])
 
 
 def test_neither_copies_nor_repeats_within_a_document_make_boilerplate(spark):
-    rows = [(n, prose(0, 60)) for n in range(9)] + [(9, "\nchorus\n".join(prose(1, 100).split("\n")))]
-    assert_same_rows(keep_good_documents(documents(spark, rows), RULES).select("doc_id", "text"), rows)
+    rows = [(n, prose(0, 60)) for n in range(9)] + [(9, prose(1, 100).replace("\n", "\nchorus\n"))]
+    kept = keep_good_documents(documents(spark, rows), RULES)
+    assert_same_rows(kept.select("doc_id", "text"), rows)
 
 
 @pytest.mark.parametrize("share, removed", [(0.3, 0), (0.29, 3)])
 def test_the_limit_grows_with_the_host(spark, share, removed):
     rows = [(n, prose(n, 60) + "\nfooter" * (n < 3)) for n in range(10)]
     rules = QualityRules(max_line_documents=2, max_line_share=share)
-    assert assess_quality(documents(spark, rows), rules).where("n_removed_lines = 1").count() == removed
+    result = assess_quality(documents(spark, rows), rules)
+    assert result.where("n_removed_lines = 1").count() == removed
 
 
 def test_no_documents(spark):

@@ -17,7 +17,11 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 
 
 def plain_spans(text):
-    kinds = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGNMENT, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         {"start": match.start(group), "end": match.end(group), "kind": kind}
         for kind, pattern, group, least in kinds
@@ -29,13 +33,13 @@ def plain_spans(text):
 
 def plain_redaction(text):
     hidden = {i for span in plain_spans(text) for i in range(span["start"], span["end"])}
-    marked = "".join("" if i in hidden else char for i, char in enumerate(text or ""))
-    return text and re.sub("+", "[SECRET]", marked)
+    marked = "".join("\ue000" if i in hidden else char for i, char in enumerate(text or ""))
+    return text and re.sub("\ue000+", "[SECRET]", marked)
 
 
 @pytest.fixture(scope="module")
 def tricky_rows():
-    parts = ["token", "API_KEY", "ſecret", "passwd", "=", "=", ": ", '"', " ", "\n", "😀", "é", "abc"]
+    parts = ["token", "API_KEY", "ſecret", "passwd", ": ", "abc", *'==" \n😀é']
     parts += [HEX, HEX[:23], ACCESS, ACCESS[:19], "secret: token: ", "password='"]
     pick = random.Random(0)
     mixed = [(100 + n, "".join(pick.choices(parts, k=n % 25))) for n in range(400)]
@@ -85,7 +89,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
         ledger = SecretLedger(spark, f"{tmp_path}/ledger", rules)
         found = ledger.scan(frame(spark, "path string, revision int, text string", rows))
         scanned_pairs = sum(len(versions) for _, versions, _ in rows_of(ledger.entries()))
-        return scanned_pairs, sorted(rows_of(found.where("size(spans) > 0").select("path", "revision")))
+        leaking = found.where("size(spans) > 0").select("path", "revision")
+        return scanned_pairs, sorted(rows_of(leaking))
 
     leaks = [("a.env", 1), ("b.env", 1)]
     assert scan(history, pin) == (2, leaks)

@@ -66,12 +66,14 @@ def test_the_tree_stays_balanced():
 @pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
 def test_shards_are_those_of_plain_best_fit(session, request):
     pick = random.Random(0)
-    rows = [(n, "x" * pick.choice([3, 3, 3, 40]), None, str(pick.randrange(3_000))) for n in range(2_000)]
+    texts = pick.choices(["x" * 3, "x" * 40], [3, 1], k=2_000)
+    rows = [(n, text, None, str(pick.randrange(3_000))) for n, text in enumerate(texts)]
     groups = Counter()
     for _, text, _, source in rows:
         groups[source] += len(text) + 1
 
-    shards = by_shard(pack_shards(documents(request.getfixturevalue(session), rows), 1_001, "source"))
+    docs = documents(request.getfixturevalue(session), rows)
+    shards = by_shard(pack_shards(docs, 1_001, "source"))
 
     expected = plain_best_fit(groups.values(), 1_001)
     assert [sum(row.size for row in shard) for shard in shards] == list(map(sum, expected))
@@ -100,7 +102,8 @@ def test_odd_rows_are_measured_placed_and_written(spark, tmp_path):
     assert len(by_shard(manifest)) == 4
     written = spark.read.parquet(f"{tmp_path}/shards")
     assert_same_rows(written.select("doc_id", "text"), ODD_ROWS)
-    assert_same_rows(written.select("doc_id", "shard", "slot"), manifest.select("doc_id", "shard", "slot"))
+    places = ["doc_id", "shard", "slot"]
+    assert_same_rows(written.select(places), manifest.select(places))
 
 
 def test_no_documents(spark):

@@ -39,7 +39,8 @@ def test_the_forward_pass_finds_the_best_of_all_segmentations():
 
     counts, best = Trie.of(pa.array(words)).segment(UnigramVocabulary(scores))
 
-    expected = [max((sum(map(scores.get, s)), len(s)) for s in segmentations(w, scores)) for w in words]
+    ways = (segmentations(word, scores) for word in words)
+    expected = [max((sum(map(scores.get, way)), len(way)) for way in each) for each in ways]
     assert counts.tolist() == [count for _, count in expected]
     assert best.tolist() == pytest.approx([score for score, _ in expected])
 
@@ -62,8 +63,8 @@ def test_odd_rows_count_as_in_the_library(spark, vocabulary, block_bytes):
     counted = count_tokens(odd_documents(spark), vocabulary, block_bytes)
 
     expected = [
-        (doc_id, len(words_of(text)), sum(len(library.encode(WORD_START + w)) for w in words_of(text)))
-        for doc_id, text in ODD_ROWS
+        (doc_id, len(words), sum(len(library.encode(WORD_START + word)) for word in words))
+        for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in ODD_ROWS)
     ]
     assert_same_rows(counted.drop("log_probability"), expected)
 

@@ -94,4 +94,5 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
 def test_without_labels_or_documents(spark):
     no_labels = frame(spark, LABELS, [])
     assert rate_toxicity(documents(spark, []), no_labels).collect() == []
-    assert_same_rows(rate_toxicity(documents(spark, [(1, "a")]), no_labels), [(1, None, 0.5, 0.7, False)])
+    rated = rate_toxicity(documents(spark, [(1, "a")]), no_labels)
+    assert_same_rows(rated, [(1, None, 0.5, 0.7, False)])

@@ -26,7 +26,8 @@ LAYOUTS = {
         <ol class="commentList"><li>{other}</ol></div></form>""",
     "obscure": """<div class=q1><div class=q2>{links}</div><div class=q3><p>{notice}</p></div>
         {sometimes}<div class=q4><h1>{title}</h1>{paragraphs}<p>Thanks for reading.</p></div>
-        <div class=q5><div class=q6><p>{other}</p></div><div class=q6><p>{other}</p></div></div></div>""",
+        <div class=q5><div class=q6><p>{other}</p></div>
+        <div class=q6><p>{other}</p></div></div></div>""",
     "bare": "<div><p>{notice}</p></div><div><h2>{title}</h2>{paragraphs}</div><div>{other}</div>",
     "flat": "<div>Welcome</div><div>{title}</div>{divs}<p>{notice}</p>",
     "table": """<table><tr><td>{links}<td><b>{title}</b><br>{lines}<td>{other}
@@ -34,7 +35,8 @@ LAYOUTS = {
     "sections": "<div><h1>{title}</h1>{sections}</div><div>{other}</div>",
     "parts": "<div><h1>{title}</h1>{parts}<div><div><p>{other}</p></div></div></div>",
     "captioned": """<article class="post comments-open"><h2>{title}</h2>{paragraphs}
-        <div>Advertisement<p>{other}</div><section><h3>{n} Comments</h3>{other}</section></article>""",
+        <div>Advertisement<p>{other}</div>
+        <section><h3>{n} Comments</h3>{other}</section></article>""",
 }
 
 
@@ -129,7 +131,7 @@ def test_markup_is_read_as_a_browser_does(html, blocks):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"'&#! -;9", "p", "div", "td", "a", "nav", "class", "script"])))
+@given(st.lists(st.sampled_from([*"<>/=\"'&#! -;9", *"p div td a nav class script".split()])))
 def test_any_string_has_an_outline_that_aligns_with_itself(parts):
     outline = Page("".join(parts)).outline
     assert outline.align(Outline.from_string(str(outline))) == list(range(len(outline.labels)))
