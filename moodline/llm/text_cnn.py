@@ -30,11 +30,11 @@ _PUNCTUATION_TO_SPACE = np.frombuffer(
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """Only buckets that `min_texts` training texts use are stored; the others are zero vectors."""
+    """Only buckets with `min_uses` in training are stored; the others are zero vectors."""
 
     buckets: int = 2**30
     stem_chars: int = 5
-    min_texts: int = 2
+    min_uses: int = 2
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -77,7 +77,7 @@ class TextCnn:
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> Self:
         """Train on texts with labels 0 or 1. Both classes weigh the same; no texts give 0.5."""
         tokens = _tokenize(texts, settings)
-        model = cls(settings, *_bucket_evidence(tokens, labels, settings.min_texts))
+        model = cls(settings, *_bucket_evidence(tokens, labels, settings.min_uses))
         if len(labels):
             model._train(tokens, labels)
         return model
@@ -180,15 +180,16 @@ def _tokenize(texts: pa.Array, settings: CnnSettings) -> _Tokens:
 
 
 def _bucket_evidence(
-    tokens: _Tokens, labels: np.ndarray, min_texts: int
+    tokens: _Tokens, labels: np.ndarray, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets to store, and how far each one's texts lean to a class beyond chance.
+    """The buckets to store, and how far each one's uses lean to a class beyond chance.
 
-    Starting one dimension there lets max pooling find the telling words in a few labelled texts.
+    A word counts once per text. Starting one dimension at this evidence lets max pooling find the
+    telling words in a few labelled texts.
     """
     texts = zip(tokens.offsets, tokens.offsets[1:])
     codes = (tokens.codes[start:stop] for start, stop in texts)
-    used = [np.unique(tokens.buckets[each[each >= 0]]) for each in codes]
+    used = [tokens.buckets[np.unique(each[each >= 0])].ravel() for each in codes]
     classes = np.repeat(labels, [len(each) for each in used])
     all_used = np.concatenate([np.empty(0, np.int64), *used])
     buckets, position, total = np.unique(all_used, return_inverse=True, return_counts=True)
@@ -198,4 +199,4 @@ def _bucket_evidence(
     # Among n buckets, chance alone gives a log likelihood ratio of up to about log(n).
     surprise = total * divergence - np.log(len(buckets) + 1)
     evidence = 3 * (share - prior) * np.exp(-np.logaddexp(0, -surprise))
-    return buckets[total >= min_texts], evidence[total >= min_texts]
+    return buckets[total >= min_uses], evidence[total >= min_uses]
