@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -52,12 +52,21 @@ def split_words(texts: pa.Array) -> Words:
 
 def hash_words(words: pa.Array, seed: int = 0) -> np.ndarray:
     encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter((xxh64_intdigest(word, seed) for word in encoded), np.uint64, len(encoded))
+    return np.fromiter(map(xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(encoded))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
+
+
+def inverse_of(order: np.ndarray) -> np.ndarray:
+    """Where each element went under that permutation."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
 
 
 def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.blocks import BLOCK_BYTES, hash_words, split_words, sum_runs, text_blocks
+from moodline.llm.blocks import (
+    BLOCK_BYTES,
+    hash_words,
+    inverse_of,
+    split_words,
+    sum_runs,
+    text_blocks,
+)
 from moodline.llm.columns import text_or_empty
 from moodline.llm.packed_counts import (
     KEYS_PER_SHARD,
@@ -66,8 +73,6 @@ def score_documents(
 
     counts = {"words": _count_words(blocks, coding)}
     known, id_range = _summary(counts["words"], F.sum, F.max)
-    if id_range > 2**32:
-        raise ValueError("two word numbers must fit a 64-bit key, so 2**32 words are the most")
     coding = coding._replace(id_range=id_range)
     counts["pairs"] = _count_pairs(blocks, counts, coding)
 
@@ -105,7 +110,7 @@ class _Block:
         self.ids, self.word_counts = ids[order].view(np.uint64), counts[order]
         # Draws go by a part of the hash, because a word's number depends on the other words.
         self.seeds, self.owns_word = hashes[order] >> 36, owned[order]
-        self.tokens = np.argsort(order)[unpack(row["tokens"])]
+        self.tokens = inverse_of(order)[unpack(row["tokens"])]
         self.lengths, self.training = unpack(row["lengths"]), unpack(row["training"])
 
     def pairs(self) -> np.ndarray:
@@ -113,6 +118,7 @@ class _Block:
         return np.roll(self.tokens, 1) * len(self.ids) + self.tokens
 
     def keys(self, pairs: np.ndarray) -> np.ndarray:
+        """Exact for up to 2**32 words. Beyond that they wrap, and clash as rarely as hashes do."""
         contexts, words = np.divmod(pairs, len(self.ids))
         return self.ids[contexts] * self._coding.id_range + self.ids[words]
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm.blocks import binaries_from, bytes_of, offsets_of, sum_runs
+from moodline.llm.blocks import binaries_from, bytes_of, inverse_of, offsets_of, sum_runs
 from moodline.workspace import Passes
 
 # The working arrays for this many keys take about a hundred megabytes.
@@ -57,7 +57,7 @@ class KeySpace:
                 "block": np.full(len(shards), block),
                 "shard": shards.astype(np.int64),
                 "keys": pack(steps, sizes),
-                "counts": pack(counts[order].ravel(), sizes * counts.shape[1]),
+                "counts": pack(counts.take(order, axis=0).ravel(), sizes * counts.shape[1]),
             }
         )
 
@@ -67,8 +67,7 @@ class KeySpace:
         Exactly one of the blocks that sent a key owns it.
         """
         rows = unpack(answers.sort_by("shard")["answers"]).reshape(len(keys), -1)
-        in_key_order = np.empty_like(rows)
-        in_key_order[self._route(keys)[0]] = rows
+        in_key_order = rows.take(inverse_of(self._route(keys)[0]), axis=0)
         owned = in_key_order[:, 0] & 1 > 0
         in_key_order[:, 0] >>= 1
         return in_key_order.T, owned
@@ -99,7 +98,7 @@ def add_up(offers: DataFrame, answer: Answer, passes: Passes | None = None) -> D
         totals = np.column_stack([np.bincount(positions, column) for column in counts.T])
         answers, summary = answer(packets["shard"][0].as_py(), keys, totals.astype(np.int64))
         # The lowest bit of a key's first answer tells its owner so.
-        rows = answers[positions]
+        rows = answers.take(positions, axis=0)
         rows[:, 0] <<= 1
         rows[owners, 0] |= 1
         summaries = pa.array([summary] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))
@@ -155,7 +154,8 @@ def pack(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
     while len(values):
         continues = values > 0x7F
         data[positions] = values.astype(np.uint8) | continues.view(np.uint8) << 7
-        values, positions = values[continues] >> 7, positions[continues] + 1
+        longer = _positions_of(continues)
+        values, positions = values[longer] >> 7, positions[longer] + 1
     ends = offsets[[0, -1] if sizes is None else offsets_of(sizes)]
     return binaries_from(data, ends).cast(pa.binary())
 
@@ -165,8 +165,16 @@ def unpack(runs: pa.ChunkedArray) -> np.ndarray:
     data, _ = bytes_of(runs.combine_chunks())
     last_bytes = np.flatnonzero(data < 0x80)
     values = data[last_bytes].astype(np.int64)
-    widths = np.diff(last_bytes, prepend=-1).astype(np.uint8)
-    for back in range(1, widths.max(initial=1)):
-        longer = np.flatnonzero(widths > back)
-        values[longer] = values[longer] << 7 | data[last_bytes[longer] - back] & 0x7F
+    before = np.roll(data, 1)
+    longer = np.flatnonzero(before[last_bytes] >= 0x80)
+    positions, partial = last_bytes[longer], values[longer]
+    while len(longer):
+        values[longer] = partial = partial << 7 | before[positions] & 0x7F
+        positions -= 1
+        continuing = _positions_of(before[positions] >= 0x80)
+        longer, positions, partial = longer[continuing], positions[continuing], partial[continuing]
     return values
+
+
+def _positions_of(chosen: np.ndarray) -> np.ndarray | slice:
+    return slice(None) if chosen.all() else np.flatnonzero(chosen)

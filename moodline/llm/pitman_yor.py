@@ -4,10 +4,10 @@ Each context word is a Chinese restaurant whose customers are the words that fol
 there sends one customer to a parent restaurant that all contexts share, and the parent's tables
 draw from a uniform distribution over the vocabulary and one unknown word.
 
-Seating customers one by one is sequential. This sampler draws two auxiliary variables first: a gamma
-variate for each restaurant and the parent's distribution over dishes. Given those, the seatings of
-all dishes are independent, so one sweep reseats them all in parallel. Predictions depend only on the
-numbers of customers and tables, so those are all that is kept of a seating.
+Seating customers one by one is sequential. This sampler draws two auxiliary variables first: a
+gamma variate for each restaurant and the parent's distribution over dishes. Given those, the
+seatings of all dishes are independent, so one sweep reseats them all in parallel. Predictions
+depend only on the numbers of customers and tables, so those are all that is kept of a seating.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class Parent(NamedTuple):
 
 
 class Seating(NamedTuple):
-    """What a sweep left for some words: their tables as a context, and their seats in the parent."""
+    """Some words after a sweep: their tables as a context, and their seats in the parent."""
 
     parent: Parent
     seeds: np.ndarray

@@ -6,6 +6,8 @@ it, and neither a retry nor another partitioning changes the result.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 
 # Up to this many customers of a dish, its number of tables is drawn from exact Stirling numbers.
@@ -14,15 +16,19 @@ EXACT_CUSTOMERS = 96
 
 # With a greater mean than this, a binomial number of tables is as good as normal.
 _FEW_TABLES = 16
-_DISHES_AT_ONCE = 2**14
+_DISHES_AT_ONCE = 2**15
+_NEWTON_STEPS = 6
 
 
 def mix(keys: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """New keys that are unrelated to the old ones, by the finaliser of SplitMix64."""
-    keys = keys * np.uint64(0x9E3779B97F4A7C15) + np.asarray(salt, np.uint64) + np.uint64(1)
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> 31)
+    mixed = keys * np.uint64(0x9E3779B97F4A7C15)
+    mixed += salt + 1
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def draw_gamma(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -50,23 +56,30 @@ def draw_tables(
     generalised Stirling number for the discount. The work per dish is bounded, however popular.
     """
     tables = np.minimum(customers, 1)
-    odds = np.maximum(odds, 1e-300)
-    stirling = _log_stirling_numbers(discount)
-    shared = np.flatnonzero(customers > 1)
-    classes = np.minimum(customers[shared], EXACT_CUSTOMERS + 1).astype(np.uint8)
-    by_class = np.split(shared[np.argsort(classes, kind="stable")], np.cumsum(np.bincount(classes)))
-    for count, members in enumerate(by_class):
+    odds = np.maximum(odds, 1e-100)
+    popular = np.flatnonzero(customers > EXACT_CUSTOMERS)
+    modest = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    modest = modest[np.argsort(customers[modest].astype(np.uint8), kind="stable")]
+    exactly = partial(_draw_exactly, _log_stirling_numbers(discount))
+    for members, draw in ((modest, exactly), (popular, partial(_draw_by_moments, discount))):
         for start in range(0, len(members), _DISHES_AT_ONCE):
             dishes = members[start : start + _DISHES_AT_ONCE]
-            if count <= EXACT_CUSTOMERS:
-                powers = np.outer(np.arange(count), np.log(odds[dishes]))
-                more = _draw_index(stirling[count, 1 : count + 1, None] + powers, keys[dishes])
-            else:
-                more = _draw_further_tables(customers[dishes], odds[dishes], discount, keys[dishes])
-            tables[dishes] += more
+            tables[dishes] += draw(customers[dishes], odds[dishes], keys[dishes])
     return tables
 
 
+def _draw_exactly(
+    stirling: np.ndarray, customers: np.ndarray, odds: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    """The tables beyond the first, for dishes in the order of their customers."""
+    dishes, ratios = np.bincount(customers), []
+    for t in range(1, customers[-1]):
+        fuller = stirling[t + 1 : len(dishes)]
+        ratio = np.repeat(np.exp(fuller[:, t + 1] - fuller[:, t]), dishes[t + 1 :])
+        ratios.append(ratio * odds[-len(ratio) :])
+    return _draw_steps(ratios, keys)
+
+
 def _log_stirling_numbers(discount: float) -> np.ndarray:
     """A new customer opens a table, or joins c - discount * t shares of the open ones."""
     table = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
@@ -78,39 +91,59 @@ def _log_stirling_numbers(discount: float) -> np.ndarray:
     return table
 
 
-def _draw_further_tables(
-    customers: np.ndarray, odds: np.ndarray, discount: float, keys: np.ndarray
+def _draw_by_moments(
+    discount: float, customers: np.ndarray, odds: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
     """The tables beyond the first of popular dishes, from a binomial with the right two moments."""
     mean, variance = _saddle_point_moments(customers, odds, discount)
     spread = np.clip(variance / mean, 1e-9, 1)
     further = np.rint(mean + np.sqrt(mean * spread) * _normal(keys)).astype(np.int64)
-    few, counts = mean < _FEW_TABLES, np.arange(3 * _FEW_TABLES)[:, None]
-    ratios = np.maximum(mean[few] - counts * (1 - spread[few]), 1e-300) / (counts + 1) / spread[few]
-    further[few] = _draw_index(np.log(np.insert(ratios, 0, 1, axis=0)).cumsum(axis=0), keys[few])
+    few = np.flatnonzero(mean < _FEW_TABLES)
+    first, fall = mean[few] / spread[few], 1 / spread[few] - 1
+    ratios = [np.maximum(first - n * fall, 0) / (n + 1) for n in range(3 * _FEW_TABLES)]
+    further[few] = _draw_steps(ratios, keys[few])
     return np.clip(further, 0, customers - 1)
 
 
 def _saddle_point_moments(
     customers: np.ndarray, odds: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Tilt the table sizes by z**size, with z chosen so that they add up to the customers."""
-    low, high = np.full(len(odds), -60.0), np.zeros(len(odds))
-    for _ in range(28):
-        log_gap = (low + high) / 2
-        gap, z = np.exp(log_gap), -np.expm1(log_gap)
-        at_further, at_first = odds * z * np.exp((discount - 1) * log_gap), (1 - discount) * z / gap
-        too_many = at_further + at_first > customers - 1
-        low, high = np.where(too_many, log_gap, low), np.where(too_many, high, log_gap)
+    """Tilt the table sizes by z**size, so that they add up to the customers.
+
+    Newton's method finds the logit of z, from where either kind of table would seat all alone.
+    """
+    log_others = np.log(customers - 1)
+    crowding = log_others - np.log(odds)
+    logit = np.maximum(crowding, crowding / (1 - discount))
+    logit = np.minimum(logit, log_others - np.log(1 - discount))
+    for _ in range(_NEWTON_STEPS):
+        z_to_gap = np.exp(logit)
+        log_gap, z = -np.log1p(z_to_gap), z_to_gap / (1 + z_to_gap)
+        at_first = (1 - discount) * z_to_gap
+        at_further = odds * z * np.exp((discount - 1) * log_gap)
+        seated, growth = at_further + at_first, at_further * (1 - discount * z) + at_first
+        logit -= (np.log(seated) - log_others) * seated / growth
     mean = odds / discount * -np.expm1(discount * log_gap)
-    return mean, mean - at_further**2 * gap / (at_further * (1 - discount * z) + at_first)
+    return mean, mean - at_further**2 / (1 + z_to_gap) / growth
 
 
-def _draw_index(log_weights: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """A row number for each column, in proportion to the weights."""
-    relative = np.maximum(log_weights - log_weights.max(axis=0), -80, dtype=np.float32)
-    cumulative = np.exp(relative).cumsum(axis=0)
-    return (cumulative < _uniform(keys, 3) * cumulative[-1]).sum(axis=0)
+def _draw_steps(ratios: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """Draw a count for each key, where count n + 1 is `ratios[n]` times as likely as n.
+
+    A shorter array of ratios is for the last keys; the others cannot get that far.
+    """
+    weight_onward, chances = np.ones(len(keys)), []
+    for ratio in reversed(ratios):
+        onward = weight_onward[len(keys) - len(ratio) :]
+        beyond = np.minimum(ratio * onward, 1e200)
+        np.add(beyond, 1, out=onward)
+        chances.append(np.divide(beyond, onward, out=beyond))
+    counts, slack = np.zeros(len(keys), np.uint8), 1 / _uniform(keys, 3)
+    for chance in reversed(chances):
+        reached = slice(len(keys) - len(chance), None)
+        slack[reached] *= chance
+        counts[reached] += slack[reached] > 1
+    return counts
 
 
 def _normal(keys: np.ndarray) -> np.ndarray:
