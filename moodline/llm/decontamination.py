@@ -14,17 +14,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.arrays import once
 from moodline.llm.columns import content_key, text_or_empty, whole_row
 from moodline.operators.joins import lookup
+from moodline.operators.pruning import probably_among
 from moodline.workspace import materialize
 
 # Kana and Chinese characters, which are written without spaces and so are one token each.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
-# The filter of benchmark seeds has at most 2**20 rows of 16 bytes, whatever the benchmark's size.
-_FILTER_ADDRESS_BITS = 20
-
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -92,10 +91,12 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     key = content_key(text_or_empty()).alias("key")
     wanted = _benchmark_seeds(benchmark, seeds)
     offered = _seeds(docs.select(key, _padded_tokens(seeds, pad=0)), seeds)
-    likely = _passing_filter(offered, wanted).select("key", "position", "seed", _context(seeds))
+    # A filter of bounded size drops nearly all seeds before anything is stored or shuffled.
+    likely = probably_among(offered, wanted, "seed")
+    likely = likely.select("key", "position", "seed", _context(seeds))
     overlaps = (
         lookup(materialize(likely), wanted, "seed", "inner")
-        .withColumn("equal", _equal_positions(seeds))
+        .withColumn("equal", once(_equal_positions(seeds)))
         .withColumn("matches", _best_window(seeds))
         .where(F.col("matches") >= F.col("needed"))
         .groupBy("key")
@@ -144,15 +145,6 @@ def _seeds(tokenized: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _passing_filter(offered: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most seeds that no item has, before any shuffle, by a Bloom filter of 64-bit cells."""
-    cell = F.shiftrightunsigned("seed", 64 - _FILTER_ADDRESS_BITS)
-    marks = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {at}) & 63))" for at in (0, 6, 12)))
-    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marked"))
-    probed = offered.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    return probed.where(F.col("marked").bitwiseAND(marks) == marks)
-
-
 def _context(seeds: SpacedSeeds) -> Column:
     start = F.col("position") - seeds.lead + 1
     return F.slice("tokens", start, seeds.lead + seeds.window).alias("context")

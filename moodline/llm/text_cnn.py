@@ -18,9 +18,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from moodline.llm.blocks import binaries_from, bytes_of, hash_words, offsets_of, split_words
+from moodline.llm.blocks import (
+    binaries_from,
+    block_slices,
+    bytes_of,
+    hash_words,
+    offsets_of,
+    split_words,
+)
 
 _POSITIONS_AT_ONCE = 2**13
+_TOKENIZED_AT_ONCE = 2 * 2**20
 # The mean vector is taken per so many words, and then squashed.
 _DENSITY_WORDS = 20
 _PUNCTUATION_TO_SPACE = np.frombuffer(
@@ -76,7 +84,7 @@ class TextCnn:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> Self:
         """Train on texts with labels 0 or 1. Both classes weigh the same; no texts give 0.5."""
-        tokens = _tokenize(texts, settings)
+        tokens = _tokenize_in_blocks(texts, settings)
         model = cls(settings, *_bucket_evidence(tokens, labels, settings.min_uses))
         if len(labels):
             model._train(tokens, labels)
@@ -166,6 +174,17 @@ class TextCnn:
         return np.vstack([np.where(is_stored, found, -1), [-1, -1]])
 
 
+def _tokenize_in_blocks(texts: pa.Array, settings: CnnSettings) -> _Tokens:
+    """`_tokenize` with little memory. A word that is in several blocks gets several codes."""
+    blocks = [slice(0, 0), *block_slices(texts, _TOKENIZED_AT_ONCE)]
+    parts = [_tokenize(texts[rows], settings) for rows in blocks]
+    for part, first_code in zip(parts, offsets_of([len(part.buckets) for part in parts])):
+        part.codes[part.codes >= 0] += first_code
+    buckets, codes, offsets = zip(*parts)
+    lengths = np.concatenate([np.diff(each) for each in offsets])
+    return _Tokens(np.concatenate(buckets), np.concatenate(codes), offsets_of(lengths))
+
+
 def _tokenize(texts: pa.Array, settings: CnnSettings) -> _Tokens:
     data, offsets = bytes_of(texts)
     words = split_words(binaries_from(_PUNCTUATION_TO_SPACE[data], offsets).view(pa.large_utf8()))
@@ -187,14 +206,14 @@ def _bucket_evidence(
     A word counts once per text. Starting one dimension at this evidence lets max pooling find the
     telling words in a few labelled texts.
     """
-    texts = zip(tokens.offsets, tokens.offsets[1:])
-    codes = (tokens.codes[start:stop] for start, stop in texts)
-    used = [tokens.buckets[np.unique(each[each >= 0])].ravel() for each in codes]
-    classes = np.repeat(labels, [len(each) for each in used])
-    all_used = np.concatenate([np.empty(0, np.int64), *used])
-    buckets, position, total = np.unique(all_used, return_inverse=True, return_counts=True)
-    prior = (classes.sum() + 1) / (len(classes) + 2)
-    share = np.clip(np.bincount(position, classes) / total, 1e-9, 1 - 1e-9)
+    uses = np.zeros((2, len(tokens.buckets) + 1))
+    for label, codes in zip(labels, np.split(tokens.codes, tokens.offsets[1:])):
+        uses[label, codes] += 1
+    buckets, position = np.unique(tokens.buckets.ravel(), return_inverse=True)
+    others, positives = (np.bincount(position, of_class[:-1].repeat(2)) for of_class in uses)
+    total = others + positives
+    prior = (positives.sum() + 1) / (total.sum() + 2)
+    share = np.clip(positives / total, 1e-9, 1 - 1e-9)
     divergence = share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior))
     # Among n buckets, chance alone gives a log likelihood ratio of up to about log(n).
     surprise = total * divergence - np.log(len(buckets) + 1)
