@@ -23,7 +23,7 @@ _ENCODED_AT_ONCE = 2**20
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_CHARS
+    docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_CHARS, round_trip: bool = False
 ) -> DataFrame:
     """(doc_id, ids) for each row of (doc_id, text), as if each text were encoded in one piece.
 
@@ -31,6 +31,9 @@ def encode_documents(
     enough. The pieces are dealt out, encoded in parallel and joined by `ByteBpe.concatenate`, once
     for all copies of the text. A shorter text is a single leaf and needs no shuffle.
 
+    `round_trip` adds the text that the ids are `decoded` to. That takes less memory than a later
+    `decode_ids`, for which each task would run a second Python worker.
+
     No special token is added, but one that is spelt out in a text gets its id. Null and empty texts
     have no ids. Document ids are only passed on, repeated rows stay repeated, other columns are
     ignored, and an empty table gives an empty result.
@@ -39,10 +42,13 @@ def encode_documents(
         raise ValueError("leaf_chars must be positive")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     is_long = F.length("text") > leaf_chars
-    short = _encode(texts.where(~is_long), tokenizer)
+    short = _encode(texts.where(~is_long), tokenizer, round_trip)
     long = texts.where(is_long).withColumn("key", content_key(F.col("text")))
     joined = _encode_trees(long.drop("doc_id").dropDuplicates(["key"]), tokenizer, leaf_chars)
-    return short.union(lookup(long, materialize(joined), "key").select("doc_id", "ids"))
+    long = lookup(long, materialize(joined), "key").select("doc_id", "ids")
+    if round_trip:
+        long = long.withColumn("decoded", decode_ids(F.col("ids"), tokenizer))
+    return short.union(long)
 
 
 def decode_ids(ids: Column, tokenizer: ByteBpe) -> Column:
@@ -55,16 +61,20 @@ def decode_ids(ids: Column, tokenizer: ByteBpe) -> Column:
     return apply_kernel(kernel, "string", F.coalesce(ids, F.array()))
 
 
-def _encode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Put `ids` in the place of `text`."""
+def _encode(rows: DataFrame, tokenizer: ByteBpe, round_trip: bool = False) -> DataFrame:
+    """Put `ids`, and for a round trip also `decoded`, in the place of `text`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _ENCODED_AT_ONCE):
             ids = [tokenizer.encode(text) for text in block["text"].to_pylist()]
-            yield block.drop_columns("text").append_column("ids", pa.array(ids, _ARROW_IDS))
-
-    others = rows.drop("text").schema
-    return rows.mapInArrow(encode, StructType([*others, *StructType.fromDDL(f"ids {_IDS}")]))
+            encoded = block.drop_columns("text").append_column("ids", pa.array(ids, _ARROW_IDS))
+            if round_trip:
+                decoded = pa.array(map(tokenizer.decode, ids), pa.string())
+                encoded = encoded.append_column("decoded", decoded)
+            yield encoded
+
+    added = StructType.fromDDL(f"ids {_IDS}, decoded string" if round_trip else f"ids {_IDS}")
+    return rows.mapInArrow(encode, StructType([*rows.drop("text").schema, *added]))
 
 
 def _encode_trees(texts: DataFrame, tokenizer: ByteBpe, leaf_chars: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.llm.byte_bpe import ByteBpe
 from moodline.llm.decontamination import flag_contamination
-from moodline.llm.encoding import decode_ids, encode_documents
+from moodline.llm.encoding import encode_documents
 from moodline.llm.language_model import score_documents
 from moodline.llm.quality import MEASURES, assess_quality
 from moodline.llm.secret_ledger import SecretLedger
@@ -143,11 +143,12 @@ def bpe_round_trips(
 ) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
     tokenizer = ByteBpe(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(_comma_list("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

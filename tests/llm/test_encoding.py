@@ -81,3 +81,13 @@ def test_no_documents(spark, tokenizer):
 def test_a_tokenizer_that_changes_its_text_is_refused():
     with pytest.raises(ValueError, match="not a byte-level"):
         ByteBpe(tokenizer_file("word_bpe_49k.json"))
+
+
+def test_a_round_trip_gives_back_short_and_halved_texts(spark):
+    rows = [(1, None), (2, ""), (3, "naïve 🙂"), (3, "naïve 🙂"), (None, "día  tras día " * 50)]
+    bpe = ByteBpe(tokenizer_file(BPE_FILE))
+
+    result = encode_documents(documents(spark, rows), bpe, leaf_chars=64, round_trip=True)
+
+    assert_same_rows(result.select("doc_id", "decoded"), [(n, text or "") for n, text in rows])
+    assert encode_documents(documents(spark, []), bpe, round_trip=True).collect() == []
