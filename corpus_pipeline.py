@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodline.llm.byte_bpe import ByteBpe
 from moodline.llm.decontamination import drop_contaminated
-from moodline.llm.encoding import decode_ids, encode_documents
+from moodline.llm.encoding import encode_documents
 from moodline.llm.quality import keep_good_documents
 from moodline.llm.secret_ledger import SecretLedger
 from moodline.llm.simhash import drop_near_duplicates
@@ -48,11 +48,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and a checksum of what they decode to. A null text has no ids."""
     tokenizer = ByteBpe(tokenizer_file(BPE_FILE))
-    return encode_documents(docs, tokenizer).select(
+    return encode_documents(docs, tokenizer, round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(decode_ids(F.col("ids"), tokenizer), 256).alias("text_sha256"),
+        F.sha2("decoded", 256).alias("text_sha256"),
     )
 
 
