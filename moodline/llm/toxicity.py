@@ -7,24 +7,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.blocks import block_slices
+from moodline.llm.blocks import BLOCK_BYTES, block_slices, inverse_of
 from moodline.llm.columns import apply_kernel, content_key, text_or_empty, whole_row
 from moodline.llm.text_cnn import CnnSettings, TextCnn
 from moodline.operators.joins import lookup
 from moodline.workspace import materialize
 
 THRESHOLD = 0.7
+MAX_TEXTS = 10_000
+MAX_BYTES = 24 * 2**20
 
 # Thresholds are searched in steps of one part in so many.
 _STEPS = 1_000
+_CALIBRATION_FOLDS = 3
+_SAMPLE_SCORED_AT_ONCE = 2 * 2**20
 
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     settings: CnnSettings = CnnSettings(),
-    max_texts: int = 10_000,
-    max_bytes: int = 24 * 2**20,
+    max_texts: int = MAX_TEXTS,
+    max_bytes: int = MAX_BYTES,
 ) -> TextCnn:
     """Fit the classifier to rows of (doc_id, text) that have a row of (doc_id, toxic).
 
@@ -32,35 +36,14 @@ def train_classifier(
     class, which are chosen by their hash. Null ids and null labels teach nothing, and where labels
     of one id or one text disagree, toxic wins. Without labels every score is 0.5.
     """
-    key = content_key(text_or_empty()).alias("key")
-    sized = docs.select("doc_id", key, F.octet_length(text_or_empty()).alias("bytes"))
-    candidates = materialize(
-        _with_label(sized, labels)
-        .groupBy("key", "bytes")
-        .agg(F.max("toxic").alias("toxic"))
-        .where(F.col("bytes") <= max_bytes // 2)
-    )
-    clean, toxic = (
-        candidates.where(F.col("toxic") == label).orderBy("key").limit(max_texts // 2)
-        for label in (0, 1)
-    )
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("key"))
-    chosen = clean.union(toxic).withColumn("fits", so_far <= max_bytes // 2).where("fits")
-    sample = (
-        docs.select(key, text_or_empty().alias("text"))
-        .join(F.broadcast(chosen.select("key", "toxic")), "key")
-        .dropDuplicates(["key"])
-        .toArrow()
-        .sort_by("key")
-    )
-    return TextCnn.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+    return _fit(_training_sample(docs, labels, max_texts, max_bytes), settings)
 
 
 def toxicity_score(text: Column, model: TextCnn) -> Column:
     """From 0 to 1, by the whole text and nothing else. A null text scores as the empty one."""
 
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.score(texts[rows]) for rows in block_slices(texts)]))
+        return pa.array(_score_in_blocks(texts, model))
 
     return apply_kernel(kernel, "double", F.coalesce(text, F.lit("")))
 
@@ -116,16 +99,75 @@ def flag_by_language(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def rate_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: CnnSettings = CnnSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: CnnSettings = CnnSettings(),
+    max_texts: int = MAX_TEXTS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Train, score and calibrate: (doc_id, lang, score, threshold, flagged) for each document.
 
+    Training is that of `train_classifier`. Thresholds come from all labelled rows. A model is too
+    sure of the texts that it has learnt, so there each of those counts with its score from a model
+    that was trained without it.
+
     Repeated rows stay repeated, other columns are ignored, and no documents give an empty result.
     """
-    model = train_classifier(docs, labels, settings)
-    score = toxicity_score(F.col("text"), model).alias("score")
-    scored = materialize(docs.select("doc_id", "lang", score))
-    return flag_by_language(scored, calibrate_thresholds(scored, labels))
+    sample = _training_sample(docs, labels, max_texts, max_bytes)
+    key = content_key(text_or_empty()).alias("key")
+    score = toxicity_score(F.col("text"), _fit(sample, settings)).alias("score")
+    scored = materialize(docs.select("doc_id", "lang", key, score))
+
+    unseen = docs.sparkSession.createDataFrame(_out_of_fold_scores(sample, settings))
+    fair = scored.join(F.broadcast(unseen), "key", "left")
+    fair = fair.withColumn("score", F.coalesce("unseen_score", "score"))
+    return flag_by_language(scored.drop("key"), calibrate_thresholds(fair, labels))
+
+
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int
+) -> pa.Table:
+    """(key, text, toxic), in the order of the texts' hashes."""
+    key = content_key(text_or_empty()).alias("key")
+    sized = docs.select("doc_id", key, F.octet_length(text_or_empty()).alias("bytes"))
+    candidates = materialize(
+        _with_label(sized, labels)
+        .groupBy("key", "bytes")
+        .agg(F.max("toxic").alias("toxic"))
+        .where(F.col("bytes") <= max_bytes // 2)
+    )
+    clean, toxic = (
+        candidates.where(F.col("toxic") == label).orderBy("key").limit(max_texts // 2)
+        for label in (0, 1)
+    )
+    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("key"))
+    chosen = clean.union(toxic).withColumn("fits", so_far <= max_bytes // 2).where("fits")
+    return (
+        docs.select(key, text_or_empty().alias("text"))
+        .join(F.broadcast(chosen.select("key", "toxic")), "key")
+        .dropDuplicates(["key"])
+        .toArrow()
+        .sort_by("key")
+    )
+
+
+def _fit(sample: pa.Table, settings: CnnSettings) -> TextCnn:
+    return TextCnn.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+
+
+def _out_of_fold_scores(sample: pa.Table, settings: CnnSettings) -> pa.Table:
+    """(key, unseen_score) for each text of the sample. Each class is dealt evenly to the folds."""
+    folds = inverse_of(np.argsort(sample["toxic"].to_numpy(), kind="stable")) % _CALIBRATION_FOLDS
+    scores = np.empty(len(sample))
+    for fold in np.unique(folds):
+        model = _fit(sample.filter(folds != fold), settings)
+        texts = sample["text"].filter(folds == fold).combine_chunks()
+        scores[folds == fold] = _score_in_blocks(texts, model, _SAMPLE_SCORED_AT_ONCE)
+    return pa.table({"key": sample["key"], "unseen_score": scores})
+
+
+def _score_in_blocks(texts: pa.Array, model: TextCnn, block_bytes: int = BLOCK_BYTES) -> np.ndarray:
+    return np.concatenate([model.score(texts[rows]) for rows in block_slices(texts, block_bytes)])
 
 
 def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:

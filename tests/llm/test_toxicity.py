@@ -91,6 +91,31 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     assert_same_rows(wrong.select("lang", "threshold"), [("rare", 0.7)])
 
 
+def test_thresholds_do_not_rest_on_scores_of_memorised_texts(spark, monkeypatch):
+    class Memoriser:
+        """Sure of the texts that it was shown, and only faintly right about others."""
+
+        def __init__(self, texts, labels, settings):
+            self.known = dict(zip(texts.to_pylist(), map(float, labels)))
+
+        def score(self, texts):
+            guesses = ((t, 0.25 if "grobnik" in t else 0.125) for t in texts.to_pylist())
+            return np.array([self.known.get(text, guess) for text, guess in guesses])
+
+    monkeypatch.setattr(toxicity.TextCnn, "fit", Memoriser)
+    docs = documents(spark, [(n, f"{n} {'grobnik' * (n % 2)}", "en") for n in range(60)])
+
+    rated = rate_toxicity(docs, frame(spark, LABELS, [(n, n % 2) for n in range(40)]))
+
+    assert_same_rows(rated.select("threshold").distinct(), [(0.25,)])
+    assert_same_rows(rated.select("doc_id", "flagged"), [(n, n % 2 == 1) for n in range(60)])
+
+
+def test_a_single_label_is_enough_to_score(spark):
+    rated = rate_toxicity(documents(spark, [(1, "a a"), (2, "b")]), frame(spark, LABELS, [(1, 1)]))
+    assert rated.where("score BETWEEN 0 AND 1 AND threshold = 0.7").count() == 2
+
+
 def test_without_labels_or_documents(spark):
     no_labels = frame(spark, LABELS, [])
     assert rate_toxicity(documents(spark, []), no_labels).collect() == []
