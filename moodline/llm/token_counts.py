@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import math
+from array import array
 from collections.abc import Iterator, Mapping
+from math import exp, inf, log1p
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -86,45 +87,51 @@ class Trie(NamedTuple):
         new_symbols = symbols[is_new_node].tobytes().decode("utf-32-le")
         return cls(new_symbols, depth[is_new_node].tolist(), terminals)
 
-    def segment(self, vocabulary: UnigramVocabulary) -> tuple[np.ndarray, np.ndarray]:
-        """The token count and the score of the best segmentation at each terminal.
+    def segment(self, vocabulary: UnigramVocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """At each terminal, the tokens and score of the best segmentation, and the score of all.
 
         The forward pass visits each node once, however many pre-tokens pass through it.
         """
         path = max(self.depths, default=0) + 1
-        tails, best, tokens = [""] * path, [0.0] * path, [0] * path
+        tails, tokens, best, forward = [""] * path, [0] * path, [0.0] * path, [0.0] * path
         steps: dict[str, tuple[str, list[Ending]]] = {}
-        node_tokens, node_scores = [], []
+        node_tokens, node_best, node_forward = array("q"), array("d"), array("d")
         for symbol, depth in zip(self.symbols, self.depths):
             tail = tails[depth - 1] + symbol
             if tail not in steps:
                 steps[tail] = vocabulary.advance(tail)
             tails[depth], endings = steps[tail]
-            top = -math.inf
+            top = summed = -inf
             for length, score, n_tokens in endings:
                 if (total := best[depth - length] + score) > top:
                     top, tokens[depth] = total, tokens[depth - length] + n_tokens
-            best[depth] = top
+                way = forward[depth - length] + score
+                summed = max(summed, way) + log1p(exp(-abs(summed - way)))
+            best[depth], forward[depth] = top, summed
             node_tokens.append(tokens[depth])
-            node_scores.append(top)
-        counts, scores = np.array(node_tokens, np.int64), np.array(node_scores)
-        return counts[self.terminals], scores[self.terminals]
+            node_best.append(top)
+            node_forward.append(summed)
+        by_node = map(np.asarray, (node_tokens, node_best, node_forward))
+        return tuple(figures[self.terminals] for figures in by_node)
 
 
 def count_tokens(
     docs: DataFrame, vocabulary: UnigramVocabulary, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """(doc_id, n_pre_tokens, n_tokens, log_probability) for each row of (doc_id, text).
+    """(doc_id, n_pre_tokens, n_tokens, log_probability, log_marginal) for rows of (doc_id, text).
 
     Pre-tokens are the words between ASCII white space, each behind `WORD_START`. Each is segmented
     in its most probable way; of equally probable ways the one with the longer last piece wins.
+    `log_probability` is that of this segmentation, and `log_marginal` that of all ways together.
     Every block of `block_bytes` builds a trie of its own, so memory is bounded, nothing is
     shuffled, and the counts do not depend on the blocks.
 
     Null and empty texts count zero. Ids are only passed on, repeated rows stay repeated, other
     columns are ignored, and an empty table gives an empty result.
     """
-    counts = StructType.fromDDL("n_pre_tokens bigint, n_tokens bigint, log_probability double")
+    counts = StructType.fromDDL(
+        "n_pre_tokens bigint, n_tokens bigint, log_probability double, log_marginal double"
+    )
     schema = StructType([docs.schema["doc_id"], *counts])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,22 +31,33 @@ def test_a_shared_prefix_is_one_path():
     assert trie.terminals.tolist() == [2, 5, 1, 4, 3]
 
 
-def test_the_forward_pass_finds_the_best_of_all_segmentations():
+def test_the_forward_pass_finds_the_best_and_the_sum_of_all_segmentations():
     pick = random.Random(0)
     words = sorted({"".join(pick.choices("abé", k=pick.randint(1, 9))) for _ in range(600)})
     scores = {piece: -pick.uniform(1, 9) for piece in ["a", "b", "é", *pick.sample(words, 150)]}
     pick.shuffle(words)
 
-    counts, best = Trie.of(pa.array(words)).segment(UnigramVocabulary(scores))
+    counts, best, summed = Trie.of(pa.array(words)).segment(UnigramVocabulary(scores))
 
-    ways = (segmentations(word, scores) for word in words)
+    ways = [list(segmentations(word, scores)) for word in words]
     expected = [max((sum(map(scores.get, way)), len(way)) for way in each) for each in ways]
     assert counts.tolist() == [count for _, count in expected]
     assert best.tolist() == pytest.approx([score for score, _ in expected])
+    chances = (sum(math.exp(sum(map(scores.get, way))) for way in each) for each in ways)
+    assert summed.tolist() == pytest.approx(list(map(math.log, chances)))
+
+
+def test_the_sum_over_a_very_long_word_stays_finite():
+    # Pieces of one and two letters cut n letters in Fibonacci(n + 1) equally probable ways.
+    letters, golden = 20_000, (1 + math.sqrt(5)) / 2
+    trie = Trie.of(pa.array(["a" * letters]))
+    _, (best,), (summed,) = trie.segment(UnigramVocabulary({"a": -1.0, "aa": -2.0}))
+    assert best == -letters
+    assert summed == pytest.approx(best + (letters + 1) * math.log(golden) - math.log(5) / 2)
 
 
 def test_a_tie_goes_to_the_longer_piece_and_an_unknown_character_to_its_bytes():
-    counts, _ = Trie.of(pa.array(["aa", "a€"])).segment(UnigramVocabulary({"a": -1.0, "aa": -2.0}))
+    counts, *_ = Trie.of(pa.array(["aa", "a€"])).segment(UnigramVocabulary({"a": -1.0, "aa": -2.0}))
     assert counts.tolist() == [1, 4]
 
 
@@ -66,7 +77,8 @@ def test_odd_rows_count_as_in_the_library(spark, vocabulary, block_bytes):
         (doc_id, len(words), sum(len(library.encode(WORD_START + word)) for word in words))
         for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in ODD_ROWS)
     ]
-    assert_same_rows(counted.drop("log_probability"), expected)
+    assert_same_rows(counted.drop("log_probability", "log_marginal"), expected)
+    assert counted.where("NOT log_marginal BETWEEN log_probability AND 0").isEmpty()
 
 
 def test_no_documents(spark, vocabulary):
