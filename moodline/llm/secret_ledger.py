@@ -12,6 +12,7 @@ from moodline.functions.arrays import let, record
 from moodline.llm.columns import text_or_empty, whole_row, with_new_text
 from moodline.llm.secret_rules import RULES, Rule
 from moodline.operators.joins import fits_broadcast, lookup
+from moodline.operators.pruning import probably_among
 from moodline.workspace import materialize, shared_root
 
 PLACEHOLDER = "[SECRET]"
@@ -27,6 +28,9 @@ class SecretLedger:
     A blob is a text, addressed by its SHA-256; the ledger never holds a text or a secret. It is
     only appended to. Each entry is complete in one row and repeats are ignored, so a run that
     failed halfway or ran twice does no harm. Without a `folder` the ledger lasts for the session.
+
+    Earlier entries pass a Bloom filter of a run's blobs before they are shuffled, so a small run
+    stays cheap however long the history has grown.
     """
 
     def __init__(
@@ -61,20 +65,32 @@ class SecretLedger:
 
     def _with_spans(self, versions: DataFrame) -> DataFrame:
         blob = F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
-        self._record_unseen(versions.select(blob, text_or_empty().alias("text")))
-        found = lookup(versions.select(blob, whole_row()), materialize(self._spans()), "blob")
+        addresses = versions.select(blob).distinct()
+        has_history = bool(self.entries().inputFiles())
+        if has_history:
+            addresses = materialize(addresses)
+
+        def relevant_entries() -> DataFrame:
+            entries = self.entries()
+            return probably_among(entries, addresses, "blob") if has_history else entries
+
+        pending = materialize(self._unseen(addresses, relevant_entries()))
+        self._record(versions.select(blob, text_or_empty().alias("text")), pending)
+        spans = materialize(self._spans(relevant_entries()))
+        found = lookup(versions.select(blob, whole_row()), spans, "blob")
         return found.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
-    def _record_unseen(self, blobs: DataFrame) -> None:
-        seen = self.entries().groupBy("blob").agg(F.collect_set("rule_versions").alias("seen"))
+    def _unseen(self, addresses: DataFrame, entries: DataFrame) -> DataFrame:
+        """(blob, rule_versions) for the blobs that some of the current rules have yet to see."""
+        seen = entries.groupBy("blob").agg(F.collect_set("rule_versions").alias("seen"))
         unseen = F.array_except(self._each("version"), F.coalesce(F.flatten("seen"), F.array()))
-        pending = materialize(
-            blobs.select("blob")
-            .distinct()
-            .join(seen, "blob", "left")
+        return (
+            addresses.join(seen, "blob", "left")
             .select("blob", unseen.alias("rule_versions"))
             .where(F.size("rule_versions") > 0)
         )
+
+    def _record(self, blobs: DataFrame, pending: DataFrame) -> None:
         if pending.isEmpty():
             return
         if fits_broadcast(pending):
@@ -82,7 +98,7 @@ class SecretLedger:
         work = blobs.dropDuplicates(["blob"]).join(pending, "blob")
         _scan_blobs(work, self._rules).write.mode("append").parquet(self._folder)
 
-    def _spans(self) -> DataFrame:
+    def _spans(self, entries: DataFrame) -> DataFrame:
         """(blob, spans) for the blobs in which the current rules have found something."""
         rule_no = F.array_position(self._each("version"), F.col("rule_version")).cast("int")
         ordered = F.sort_array(F.collect_set(F.struct("start", "rule_no", "end")))
@@ -92,8 +108,7 @@ class SecretLedger:
             return record(start=span.start, end=span.end, kind=kind)
 
         return (
-            self.entries()
-            .select("blob", F.inline("findings"))
+            entries.select("blob", F.inline("findings"))
             .withColumn("rule_no", rule_no)
             .where(F.col("rule_no") > 0)
             .groupBy("blob")

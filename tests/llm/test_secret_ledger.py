@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from moodline.llm import secret_ledger
 from moodline.llm.secret_ledger import SecretLedger
 from moodline.llm.secret_rules import BASE_RULES, Rule
+from moodline.workspace import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.rows import frame
@@ -108,5 +110,24 @@ def test_entries_that_were_written_twice_count_once(spark, tmp_path):
     assert_same_rows(ledger.scan(docs).select("spans"), [(plain_spans(HEX),)])
 
 
+def test_a_small_run_leaves_the_rest_of_the_history_alone(spark, tmp_path, monkeypatch):
+    ledger = SecretLedger(spark, f"{tmp_path}/ledger")
+    ledger.scan(documents(spark, [(n, f"{HEX} {n}") for n in range(500)]))
+    stored_rows = []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(secret_ledger, "materialize", counting)
+    today = [(1, f"{HEX} 7"), (2, f"new {ACCESS}"), (3, None)]
+
+    found = ledger.scan(documents(spark, today)).select("doc_id", "spans")
+
+    assert_same_rows(found, [(doc_id, plain_spans(text)) for doc_id, text in today])
+    assert max(stored_rows) == len(today)
+
+
 def test_no_documents(spark, tmp_path):
     assert SecretLedger(spark, f"{tmp_path}/ledger").scan(documents(spark, [])).collect() == []
