@@ -57,7 +57,7 @@ def test_the_sum_over_a_very_long_word_stays_finite():
 
 
 def test_a_tie_goes_to_the_longer_piece_and_an_unknown_character_to_its_bytes():
-    counts, *_ = Trie.of(pa.array(["aa", "a€"])).segment(UnigramVocabulary({"a": -1.0, "aa": -2.0}))
+    counts = Trie.of(pa.array(["aa", "a€"])).segment(UnigramVocabulary({"a": -1.0, "aa": -2.0}))[0]
     assert counts.tolist() == [1, 4]
 
 
