@@ -25,6 +25,9 @@ from moodline.workspace import Passes
 
 # The working arrays for this many keys take about a hundred megabytes.
 KEYS_PER_SHARD = 1_000_000
+# Integers are packed and unpacked in stretches whose working arrays stay in the processor's cache.
+_VALUES_AT_ONCE = 2**14
+_BYTES_AT_ONCE = 2**15
 
 OFFER_SCHEMA = "block bigint, shard bigint, keys binary, counts binary"
 _ANSWER_SCHEMA = "block bigint, shard bigint, answers binary, summary array<bigint>"
@@ -146,6 +149,27 @@ def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def pack(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
     """Runs of `sizes` unsigned integers, or all as one run, at seven bits a byte (LEB128)."""
     values = values.astype(np.uint64, copy=False)
+    starts = range(0, len(values) + 1, _VALUES_AT_ONCE)
+    stretches = (_encode(values[start : start + _VALUES_AT_ONCE]) for start in starts)
+    data, widths = map(np.concatenate, zip(*stretches))
+    ends = offsets_of([len(data)] if sizes is None else sum_runs(widths, sizes))
+    return binaries_from(data, ends).cast(pa.binary())
+
+
+def unpack(runs: pa.ChunkedArray) -> np.ndarray:
+    """The integers of all runs, end to end. Those of 64 bits come back as signed."""
+    data, _ = bytes_of(runs.combine_chunks())
+    values, filled = np.empty(np.count_nonzero(data < 0x80), np.int64), 0
+    while len(data):
+        last_bytes = np.flatnonzero(data[:_BYTES_AT_ONCE] < 0x80)
+        used = last_bytes[-1] + 1
+        _decode(data[:used], last_bytes, values[filled : filled + len(last_bytes)])
+        data, filled = data[used:], filled + len(last_bytes)
+    return values
+
+
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the values, and how many of them each takes."""
     widths = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << bits
@@ -156,24 +180,23 @@ def pack(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
         data[positions] = values.astype(np.uint8) | continues.view(np.uint8) << 7
         longer = _positions_of(continues)
         values, positions = values[longer] >> 7, positions[longer] + 1
-    ends = offsets[[0, -1] if sizes is None else offsets_of(sizes)]
-    return binaries_from(data, ends).cast(pa.binary())
+    return data, widths
 
 
-def unpack(runs: pa.ChunkedArray) -> np.ndarray:
-    """The integers of all runs, end to end. Those of 64 bits come back as signed."""
-    data, _ = bytes_of(runs.combine_chunks())
-    last_bytes = np.flatnonzero(data < 0x80)
-    values = data[last_bytes].astype(np.int64)
-    before = np.roll(data, 1)
-    longer = np.flatnonzero(before[last_bytes] >= 0x80)
+def _decode(data: np.ndarray, last_bytes: np.ndarray, values: np.ndarray) -> None:
+    """Fill `values` from their highest seven bits downwards. `data` ends with a last byte."""
+    values[:] = data.take(last_bytes)
+    before = np.concatenate([data[-1:], data[:-1]])
+    longer = np.flatnonzero(before.take(last_bytes) >= 0x80)
     positions, partial = last_bytes[longer], values[longer]
+    lower = before.take(positions)
     while len(longer):
-        values[longer] = partial = partial << 7 | before[positions] & 0x7F
+        values[longer] = partial = partial << 7 | lower & 0x7F
         positions -= 1
-        continuing = _positions_of(before[positions] >= 0x80)
-        longer, positions, partial = longer[continuing], positions[continuing], partial[continuing]
-    return values
+        lower = before.take(positions)
+        continuing = _positions_of(lower >= 0x80)
+        longer, positions = longer[continuing], positions[continuing]
+        partial, lower = partial[continuing], lower[continuing]
 
 
 def _positions_of(chosen: np.ndarray) -> np.ndarray | slice:

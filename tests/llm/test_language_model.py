@@ -38,6 +38,19 @@ def test_packed_integers_come_back(values):
     assert unpack(pa.chunked_array([packed])).view(np.uint64).tolist() == values
 
 
+@pytest.mark.parametrize("count", [2**14, 100_003])
+def test_long_runs_of_mixed_widths_come_back_whole_and_one_by_one(count):
+    pick = np.random.default_rng(count)
+    values = pick.integers(0, 2**64, count, np.uint64) >> pick.integers(0, 64, count, np.uint64)
+    sizes = np.array([0, 5, count - 1_005, 0, 1_000, 0])
+
+    runs = pa.chunked_array([pack(values, sizes)])
+
+    assert np.array_equal(unpack(runs).view(np.uint64), values)
+    for number, expected in enumerate(np.split(values, np.cumsum(sizes)[:-1])):
+        assert np.array_equal(unpack(runs[number : number + 1]).view(np.uint64), expected)
+
+
 @pytest.mark.parametrize("shape", [0.2, 1.0, 37.5])
 def test_gamma_draws_have_the_right_moments(shape):
     draws = draw_gamma(np.full(len(KEYS), shape), KEYS)
