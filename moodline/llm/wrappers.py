@@ -57,13 +57,11 @@ class Induction:
     """How much evidence it takes to call something template.
 
     Inside an article a text needs one page more than `min_pages`, since two articles may share a
-    line by chance. A layout that makes up less than `min_layout_share` of its host is no template;
-    that also bounds the number of wrappers of a host.
+    line by chance. Every layout with `min_pages` pages gets a wrapper, however large its host is.
     """
 
     min_pages: int = 2
     min_share: float = 0.8
-    min_layout_share: float = 0.01
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -79,14 +77,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     if wrappers is None:
         wrappers = induce_wrappers(pages)
-    hosted = pages.select("page_id", "url", "html", F.coalesce(_host(), F.lit("")).alias("host"))
-    as_json = wrappers.select("host", F.to_json("layouts").alias("layouts"))
-    text = apply_kernel(_extract_all, "string", text_or_empty("html"), F.col("layouts"))
-    return lookup(hosted, as_json, "host").select("page_id", "url", text.alias("text"))
+    layout = apply_kernel(_layout_all, "string", text_or_empty("html"))
+    site = F.struct(F.coalesce(_host(), F.lit("")).alias("host"), layout.alias("layout"))
+    sited = pages.select("page_id", "url", "html", site.alias("site"))
+    as_json = wrappers.select(
+        F.struct("host", "layout").alias("site"),
+        F.to_json(F.struct("reference", "template", "content")).alias("wrapper"),
+    )
+    text = apply_kernel(_extract_all, "string", text_or_empty("html"), F.col("wrapper"))
+    return lookup(sited, as_json, "site").select("page_id", "url", text.alias("text"))
 
 
 def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
-    """(host, layouts), where a layout maps to its (reference, template, content).
+    """(host, layout, reference, template, content), with one row for each layout of a host.
 
     Pages have one layout if their outermost containers have the same labels. Its reference is its
     richest outline, `template` lists the constant (slot, hash) pairs, and `content` maps a slot to
@@ -105,12 +108,10 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     references = _references(sketches, induction)
     slots = apply_kernel(_align_all, "array<int>", F.col("outline"), F.col("reference"))
     aligned = lookup(sketches, references, "site", "inner").withColumn("slots", slots)
-    wrapper = F.struct("reference", "template", "content")
     return materialize(
         _judge_slots(aligned, induction)
         .join(references, "site")
-        .groupBy("site.host")
-        .agg(F.map_from_entries(F.collect_list(F.struct("site.layout", wrapper))).alias("layouts"))
+        .select("site.host", "site.layout", "reference", "template", "content")
     )
 
 
@@ -120,18 +121,13 @@ def _host() -> Column:
 
 
 def _references(sketches: DataFrame, induction: Induction) -> DataFrame:
-    """(site, pages, reference) for the layouts that are common enough to have a template."""
+    """(site, pages, reference) for the layouts that have enough pages to show a template."""
     richest = F.max_by("outline", F.struct(F.regexp_count("outline", F.lit(" ")), "outline"))
-    sites = materialize(
+    return materialize(
         sketches.groupBy("site")
         .agg(F.count("*").alias("pages"), richest.alias("reference"))
         .where(F.col("pages") >= induction.min_pages)
-        .withColumn("host", F.col("site.host"))
     )
-    hosts = materialize(sites.groupBy("host").agg(F.sum("pages").alias("host_pages")))
-    is_common = F.col("pages") >= induction.min_layout_share * F.col("host_pages")
-    common = lookup(sites, hosts, "host", "inner").where(is_common)
-    return materialize(common.select("site", "pages", "reference"))
 
 
 def _judge_slots(aligned: DataFrame, induction: Induction) -> DataFrame:
@@ -193,16 +189,20 @@ def _aligner() -> Callable[[str, str], list[int]]:
     return align
 
 
-def _extract_all(htmls: pa.Array, host_wrappers: pa.Array) -> pa.Array:
+def _layout_all(htmls: pa.Array) -> pa.Array:
+    return pa.array([_layout(Page(html.as_py()).outline) for html in htmls], pa.string())
+
+
+def _extract_all(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
     align, load = _aligner(), lru_cache(maxsize=1_024)(json.loads)
     no_wrapper = {"reference": "", "template": [], "content": {}}
 
-    def extract(html: pa.Scalar, layouts: pa.Scalar) -> str:
+    def extract(html: pa.Scalar, as_json: pa.Scalar) -> str:
         page = Page(html.as_py())
-        wrapper = load(layouts.as_py() or "{}").get(_layout(page.outline), no_wrapper)
+        wrapper = load(as_json.as_py()) if as_json.is_valid else no_wrapper
         return _apply(wrapper, page, align(str(page.outline), wrapper["reference"]))
 
-    return pa.array(map(extract, htmls, host_wrappers), pa.string())
+    return pa.array(map(extract, htmls, wrappers), pa.string())
 
 
 def _apply(wrapper: dict, page: Page, slots: list[int]) -> str:

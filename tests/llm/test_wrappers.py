@@ -1,3 +1,5 @@
+from string import ascii_lowercase
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,6 +87,19 @@ def test_it_takes_the_wrapper_to_tell_a_long_notice_from_the_article(spark):
     assert_same_rows(extracted.drop("url"), [(1, article), (2, NOTICE)])
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_every_layout_of_a_host_gets_a_wrapper_however_small_its_share(session, request):
+    rows, expected = [], []
+    for n, name in enumerate(2 * [a + b for a in "jkqxz" for b in ascii_lowercase]):
+        (_, url, html), article = page("bare", n)
+        rows.append((n, url, f"<div class={name}>{html}</div>"))
+        expected.append((n, article))
+
+    extracted = extract_main_text(pages(request.getfixturevalue(session), rows))
+
+    assert_same_rows(extracted.drop("url"), expected)
+
+
 def test_copies_of_an_article_are_no_template(spark):
     body = "".join(f"<p>{line}</p>" for line in prose(0, 100).split("\n"))
     copies = [(n, "http://a.example.org", f"<nav>{n}</nav><article>{body}") for n in range(6)]
