@@ -212,12 +212,13 @@ def _apply(wrapper: dict, page: Page, slots: list[int]) -> str:
     anchors = _anchors(page)
     for block in varying:
         evidence[block.holder] += _weight(block, anchors)
-    article = _article_nodes(page.outline, core=evidence.index(max(evidence)))
+    article = _article_nodes(page.outline, evidence)
     return " ".join(block.text for block in varying if block.holder in article)
 
 
-def _article_nodes(outline: Outline, core: int) -> set[int]:
-    """The containers of the article whose greatest part is in `core`."""
+def _article_nodes(outline: Outline, evidence: list[int]) -> set[int]:
+    """The containers of the article, given how much varying, unlinked text each node holds."""
+    core = evidence.index(max(evidence))
     if (article := outline.article_around(core)) is not None:
         return outline.subtree(article)
     while core and _is_one_of_several_sections(outline, core):
@@ -225,10 +226,20 @@ def _article_nodes(outline: Outline, core: int) -> set[int]:
     nodes, parent = outline.subtree(core), outline.parents[core]
     if not core or any(map(outline.holds_headline, nodes)) or not outline.holds_headline(parent):
         return nodes
-    # The headline stands beside the core, and so may further parts that are built like it.
-    shape = outline.shape(core)
-    parts = (each for each in outline.children[parent] if outline.shape(each) == shape)
-    return {parent}.union(*map(outline.subtree, parts))
+    return {parent}.union(*map(outline.subtree, _parts_beside_headline(outline, core, evidence)))
+
+
+def _parts_beside_headline(outline: Outline, core: int, evidence: list[int]) -> list[int]:
+    """The core and those of its siblings that belong to the article too, such as a lead.
+
+    They are built like the core or hold varying text. Text in nested boxes counts only between the
+    headline and the last part, since comments and teasers follow an article in that form.
+    """
+    siblings, shape = outline.children[outline.parents[core]], outline.shape(core)
+    parts = [each for each in siblings if evidence[each] or outline.shape(each) == shape]
+    headline = next(each for each in siblings if outline.tag(each) == "h1")
+    inside = (each for each in siblings if headline < each < parts[-1])
+    return parts + [each for each in inside if any(evidence[n] for n in outline.subtree(each))]
 
 
 def _is_one_of_several_sections(outline: Outline, node: int) -> bool:

@@ -100,6 +100,20 @@ def test_every_layout_of_a_host_gets_a_wrapper_however_small_its_share(session,
     assert_same_rows(extracted.drop("url"), expected)
 
 
+def test_all_varying_parts_beside_the_headline_are_kept(spark):
+    rows, expected = [], []
+    for n in range(4):
+        lead, quote, body, end = (prose(100 * k + n, k, line_words=k) for k in (15, 8, 80, 10))
+        html = f"""<div><h1>Story {n}</h1><div class=lead><p>{lead}</p></div>
+            <div class=q1><a href=/>{prose(n, 3)}</a></div><div class=q2><p>Read on.</p></div>
+            <div class=q3><div><p>{quote}</p></div></div><div class=body><p>{body}</p></div>
+            <div class=q4><p>{end}</p></div></div>"""
+        rows.append((n, "http://a.example.org", html))
+        expected.append((n, f"Story {n} {lead} {quote} {body} {end}"))
+
+    assert_same_rows(extract_main_text(pages(spark, rows)).drop("url"), expected)
+
+
 def test_copies_of_an_article_are_no_template(spark):
     body = "".join(f"<p>{line}</p>" for line in prose(0, 100).split("\n"))
     copies = [(n, "http://a.example.org", f"<nav>{n}</nav><article>{body}") for n in range(6)]
