@@ -19,11 +19,17 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _SYMBOLS = b"#*$%&|<>"
 # ASCII white space and the continuation bytes of UTF-8: no code point of a word starts with one.
 _NOT_WORD_CHARS = b" \t\n\x0b\f\r" + bytes(range(0x80, 0xC0))
+# An edited line is recognised by so many words at its start or at its end.
+_END_WORDS = 5
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line is boilerplate if it is in more documents of its host than both limits allow."""
+    """A line is boilerplate if over `max_line_documents` documents of its host hold it.
+
+    A line of up to `max_chance_words` words recurs by chance on a large host, so it must also be in
+    over `max_line_share` of the host's documents.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -31,6 +37,8 @@ class QualityRules:
     max_line_share: float = 0.005
     min_words_left: int = 20
     min_share_left: float = 0.3
+    max_chance_words: int = 2
+    min_own_percent: int = 10
 
 
 def assess_quality(
@@ -46,9 +54,12 @@ def assess_quality(
     neither holds.
 
     Lines are compared without regard to case, spacing and the values of numbers. A line counts
-    once per document, and exact copies on a host are one document, so that copies alone never
-    empty each other. A null text is empty, rows without a host form one host, and ids are only
-    passed on. Other columns are ignored, and an empty table gives an empty result.
+    once per document, and exact or near copies on a host are one document, so that they do not
+    empty each other. A near copy has under `min_words_left` words, and under `min_own_percent` of
+    its words, in lines whose start and end the host does not repeat.
+
+    A null text is empty, rows without a host form one host, and ids are only passed on. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     verdict = ("base_failed", "n_removed_lines", "n_removed_words", "depleted", "kept")
     return _assess(docs, rules, host).select("row.doc_id", *MEASURES, *verdict, "clean_text")
@@ -89,40 +100,41 @@ def _assess(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
 
 
 def _lines() -> Column:
-    """The hash and the number of words of each normalised line."""
+    """For each normalised line, its number of words and the hashes of it and of its two ends."""
     spaced = F.regexp_replace(text_or_empty(), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
     lines = F.split(F.lower(F.regexp_replace(spaced, "[0-9]+", "0")), "\n")
 
     def describe(line: Column) -> Column:
         spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-        return record(hash=F.xxhash64(line), n_words=F.when(line == "", 0).otherwise(spaces + 1))
+        ends = (F.substring_index(line, " ", words) for words in (_END_WORDS, -_END_WORDS))
+        hashes = (F.xxhash64(F.lit(part), text) for part, text in enumerate((line, *ends)))
+        return record(hashes=F.array(*hashes), n_words=F.when(line == "", 0).otherwise(spaces + 1))
 
     return F.transform(F.transform(lines, lambda line: F.trim(line)), describe)
 
 
 def _removals(distinct_docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The positions of the boilerplate lines, for each document that has any."""
-    worded = F.filter("lines", lambda line: line.n_words > 0)
-    repeated = (
-        distinct_docs.select("host", F.explode(F.array_distinct(worded["hash"])).alias("hash"))
-        .groupBy("host", "hash")
-        .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > rules.max_line_documents)
+    repeats = _repeats(distinct_docs, rules)
+    whole_lines = repeats.where(F.col("part") == 0)
+    near_copies = _near_copies(repeats.where(F.col("part") > 0), rules)
+    original = F.coalesce(F.col("original").cast("string").cast("binary"), "key")
+    widespread = (
+        whole_lines.join(near_copies, "key", "left")
+        .groupBy("host_line", "n_words", "documents")
+        .agg(F.count_distinct(original).alias("originals"))
+        .where(F.col("originals") > rules.max_line_documents)
+        .withColumn("host", F.col("host_line.host"))
     )
     hosts = distinct_docs.groupBy("host").agg(F.count("*").alias("host_documents"))
-    host_line = F.struct("host", "hash").alias("host_line")
+    is_common = F.col("documents") > rules.max_line_share * F.col("host_documents")
     boilerplate = (
-        lookup(materialize(repeated), materialize(hosts), "host", "inner")
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-        .select(host_line)
-    )
-    each_line = (
-        distinct_docs.select("key", "host", F.posexplode("lines").alias("position", "line"))
-        .select("key", "host", "position", "line.*")
-        .select("key", "position", "n_words", host_line)
+        lookup(materialize(widespread), materialize(hosts), "host", "inner")
+        .where((F.col("n_words") > rules.max_chance_words) | is_common)
+        .select("host_line")
     )
     return materialize(
-        lookup(each_line, materialize(boilerplate), "host_line", "left_semi")
+        lookup(whole_lines, materialize(boilerplate), "host_line", "left_semi")
         .groupBy("key")
         .agg(
             F.collect_list("position").alias("removed"),
@@ -132,6 +144,47 @@ def _removals(distinct_docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _repeats(distinct_docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each place of a line (`part` 0), its start (1) or its end (2) that the host repeats."""
+    worded = F.filter("lines", lambda line: line.n_words > 0)
+    hashes = F.array_distinct(F.flatten(worded["hashes"]))
+    host_line = F.struct("host", "hash").alias("host_line")
+    repeated = (
+        distinct_docs.select("host", F.explode(hashes).alias("hash"))
+        .groupBy("host", "hash")
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > rules.max_line_documents)
+        .select(host_line, "documents")
+    )
+    doc_words = F.aggregate("lines", F.lit(0), lambda total, line: total + line.n_words)
+    each_part = (
+        distinct_docs.withColumn("doc_words", doc_words)
+        .select("key", "host", "doc_words", F.posexplode("lines").alias("position", "line"))
+        .where(F.col("line.n_words") > 0)
+        .select("*", F.posexplode("line.hashes").alias("part", "hash"))
+        .select("key", "doc_words", "position", "line.n_words", "part", host_line)
+    )
+    return materialize(lookup(each_part, materialize(repeated), "host_line", "inner"))
+
+
+def _near_copies(repeated_ends: DataFrame, rules: QualityRules) -> DataFrame:
+    """(key, original) for documents with hardly any text of their own.
+
+    Copies of one original are known by their longest repeated line, whether edited or not.
+    """
+    own_words = F.col("doc_words") - F.col("shared_words")
+    longest = F.max_by("end", F.struct("n_words", -F.col("position")))
+    return (
+        repeated_ends.groupBy("key", "doc_words", "position", "n_words")
+        .agg(F.min_by("host_line.hash", "part").alias("end"))
+        .groupBy("key", "doc_words")
+        .agg(F.sum("n_words").alias("shared_words"), longest.alias("original"))
+        .where(own_words < rules.min_words_left)
+        .where(100 * own_words < rules.min_own_percent * F.col("doc_words").cast("long"))
+        .select("key", "original")
+    )
+
+
 def _without_lines(text: Column, positions: Column) -> Column:
     def remaining(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)

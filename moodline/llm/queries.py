@@ -26,11 +26,27 @@ WITH docs AS (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 lines AS (
-    SELECT doc_id, source, md5(body) AS content, line,
+    SELECT doc_id, source, content, line, place,
         regexp_extract_all(lower(regexp_replace(line, '[0-9]+', '0', 'g')), '[^\x20\x09-\x0D]+')
-            AS normal
-    FROM docs, unnest(string_split(body, chr(10))) AS each_line(line)
+            AS normal,
+        'start ' || array_to_string(normal[:5], ' ') AS head,
+        'end ' || array_to_string(normal[greatest(len(normal) - 4, 1):], ' ') AS tail
+    FROM (
+        SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line,
+            generate_subscripts(string_split(body, chr(10)), 1) AS place
+        FROM docs)
     WHERE len(normal) > 0),
+ends AS (
+    SELECT *, CASE
+        WHEN count(DISTINCT content) OVER (PARTITION BY source, head) > 10 THEN head
+        WHEN count(DISTINCT content) OVER (PARTITION BY source, tail) > 10 THEN tail END AS shared
+    FROM lines),
+originals AS (
+    SELECT doc_id, coalesce(sum(len(normal)) FILTER (shared IS NULL), 0) AS own_words,
+        CASE WHEN own_words < 20 AND 10 * own_words < sum(len(normal))
+            THEN first(shared ORDER BY len(normal) DESC, place) FILTER (shared IS NOT NULL)
+            ELSE min(content) END AS original
+    FROM ends GROUP BY doc_id),
 hosts AS (SELECT source, count(DISTINCT body) AS host_documents FROM docs GROUP BY source),
 by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
@@ -38,9 +54,11 @@ by_line AS (
         sum(len(normal)) FILTER (removed) AS n_removed_words
     FROM (
         SELECT doc_id, line, normal,
-            count(DISTINCT content) OVER (PARTITION BY lines.source, normal)
-                > greatest(10, 0.005 * host_documents) AS removed
-        FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source)
+            count(DISTINCT original) OVER same_line > 10 AND (len(normal) > 2
+                OR count(DISTINCT content) OVER same_line > 0.005 * host_documents) AS removed
+        FROM lines JOIN originals USING (doc_id)
+            JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+        WINDOW same_line AS (PARTITION BY lines.source, normal))
     GROUP BY doc_id),
 windows AS (
     SELECT doc_id, place, [word, lead(word, 1) OVER onward, lead(word, 2) OVER onward] AS three

@@ -74,5 +74,28 @@ def test_the_limit_grows_with_the_host(spark, share, removed):
     assert result.where("n_removed_lines = 1").count() == removed
 
 
+def test_a_large_host_loses_its_rare_boilerplate_but_not_its_chance_lines(spark):
+    notice = prose(-1, 55, line_words=55)
+    texts = [f"{prose(n, 60)}\nYes.\nAll rights reserved." for n in range(11)]
+    texts += [f"{notice}\n{prose(n, 10)}" for n in range(11, 22)]
+    texts += [prose(n, 60) for n in range(22, 2_400)]
+
+    result = assess_quality(documents(spark, enumerate(texts))).where("n_removed_lines > 0")
+
+    expected = [(n, 3, True) for n in range(11)] + [(n, 55, False) for n in range(11, 22)]
+    assert_same_rows(result.select("doc_id", "n_removed_words", "kept"), expected)
+
+
+def test_near_copies_lose_the_footer_but_do_not_empty_each_other(spark):
+    article = prose(0, 80)
+    texts = [article.replace(word, "edited", 1) for word in article.split()]
+    texts += [prose(n, 60) for n in range(1, 11)]
+    rows = [(n, f"{text}\nAll rights reserved.") for n, text in enumerate(texts)]
+
+    kept = keep_good_documents(documents(spark, rows))
+
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(texts)))
+
+
 def test_no_documents(spark):
     assert assess_quality(documents(spark, [])).collect() == []
