@@ -31,29 +31,42 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """Masks that find every `window` of aligned tokens with at most so many `substitutions`."""
+    """Masks that find every `window` of aligned tokens with at most so many `substitutions`.
+
+    A shorter item may differ in proportion to its length. Finding those takes `short_masks` too.
+    """
 
     masks: tuple[str, ...] = ("111101", "1100111", "110001011")
     window: int = 13
     substitutions: int = 3
     min_item_tokens: int = 8
+    short_masks: tuple[str, ...] = ("101111", "11010011")
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_item_tokens <= self.window <= 31:
+        if not min(map(len, self.all_masks)) <= self.min_item_tokens <= self.window <= 31:
             raise ValueError("needs: shortest mask <= min_item_tokens <= window <= 31")
+        self._prove(self.masks, self.window)
+        for length in range(self.min_item_tokens, self.window):
+            self._prove(self.all_masks, length)
+
+    def _prove(self, masks: tuple[str, ...], length: int) -> None:
         placements = [
             {shift + offset for offset in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for mask in masks
+            for shift in range(length - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in combinations(range(length), self.substitutions * length // self.window):
             if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {changed}")
+                raise ValueError(f"the masks miss a window of {length} with changes at {changed}")
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return self.masks + self.short_masks
 
     @property
     def lead(self) -> int:
         """How many tokens before a seed a window that holds it may start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, self.all_masks))
 
 
 def flag_contamination(
@@ -63,8 +76,9 @@ def flag_contamination(
 
     `benchmark` has (item_id, text). Tokens are lower-cased runs of letters and digits. A document
     is contaminated if, laid against an item without gaps, some `window` of positions differs in at
-    most `substitutions`; positions beyond either text differ. An item shorter than the window must
-    occur whole, and one under `min_item_tokens` is too unspecific to count. `n_hits` counts the
+    most `substitutions`; positions beyond either text differ. An item shorter than the window is
+    compared whole and may differ in proportion, rounded down: by default in one of 8 tokens, or in
+    two of 9 to 12. One under `min_item_tokens` is too unspecific to count. `n_hits` counts the
     positions with a verified seed, and `best_match` the equal tokens of the best window. Where
     items share a passage, `item_ids` names only the least of them for it.
 
@@ -90,7 +104,8 @@ def drop_contaminated(
 def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     key = content_key(text_or_empty()).alias("key")
     wanted = _benchmark_seeds(benchmark, seeds)
-    offered = _seeds(docs.select(key, _padded_tokens(seeds, pad=0)), seeds)
+    masks = seeds.masks if _short_items(benchmark, seeds).isEmpty() else seeds.all_masks
+    offered = _seeds(docs.select(key, _padded_tokens(seeds, pad=0)), seeds, masks)
     # A filter of bounded size drops nearly all seeds before anything is stored or shuffled.
     likely = probably_among(offered, wanted, "seed")
     likely = likely.select("key", "position", "seed", _context(seeds))
@@ -110,16 +125,26 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    length = F.size("tokens") - seeds.lead - seeds.window
-    needed = F.when(length < seeds.window, length).otherwise(seeds.window - seeds.substitutions)
+    compared = F.least(_length(seeds), F.lit(seeds.window))
+    needed = compared - F.floor(seeds.substitutions * compared / seeds.window)
     items = benchmark.select("item_id", _padded_tokens(seeds, pad=1))
     return materialize(
-        _seeds(items.where(length >= seeds.min_item_tokens), seeds)
+        _seeds(items.where(_length(seeds) >= seeds.window), seeds, seeds.masks)
+        .unionByName(_seeds(_short_items(benchmark, seeds), seeds, seeds.all_masks))
         .groupBy("seed", _context(seeds).alias("item_context"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id"))
     )
 
 
+def _short_items(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    items = benchmark.select("item_id", _padded_tokens(seeds, pad=1))
+    return items.where(_length(seeds).between(seeds.min_item_tokens, seeds.window - 1))
+
+
+def _length(seeds: SpacedSeeds) -> Column:
+    return F.size("tokens") - seeds.lead - seeds.window
+
+
 def _padded_tokens(seeds: SpacedSeeds, pad: int) -> Column:
     """The hashes of the text's tokens, with room for a context at both ends."""
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)
@@ -131,12 +156,12 @@ def _padded_tokens(seeds: SpacedSeeds, pad: int) -> Column:
     ).alias("tokens")
 
 
-def _seeds(tokenized: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seeds(tokenized: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]) -> DataFrame:
     """Add a row for each token `position` and mask, with the hash `seed`."""
     position = F.col("position")
     hashes = [
         F.xxhash64(F.lit(number), *(F.get("tokens", position + offset) for offset in _ones(mask)))
-        for number, mask in enumerate(seeds.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
         tokenized.select("*", F.posexplode_outer("tokens").alias("position", "token"))

@@ -17,7 +17,7 @@ def benchmark(spark, *texts):
 
 def overlaps(text, item):
     ours, theirs = (regex.findall(r"[\p{L}\p{M}\p{N}]+", each.lower()) for each in (text, item))
-    needed = 10 if len(theirs) >= 13 else len(theirs)
+    needed = {8: 7, 9: 7, 10: 8, 11: 9}.get(len(theirs), 10)
     for shift in range(-len(theirs), len(ours)):
         equal = [0 <= shift + i < len(ours) and ours[shift + i] == w for i, w in enumerate(theirs)]
         if len(theirs) >= 8 and any(sum(equal[i : i + 13]) >= needed for i in range(len(equal))):
@@ -50,13 +50,29 @@ def test_texts_of_few_words_match_brute_force(session, request):
     assert_same_rows(flags.select("doc_id", "item_ids"), expected)
 
 
-def test_case_and_punctuation_hide_nothing_and_short_items_must_be_whole(spark):
+def test_case_and_punctuation_hide_nothing_and_short_items_must_be_nearly_whole(spark):
     items = benchmark(spark, None, "", "too short", "à b c d e f g h", "一二三四五六七八九十")
     texts = ["À, B;c\n(d) e-f g H!", "à b c d e f g x", "too short", "零一二三四五六七八九十百"]
+    texts.append("à b c d e f x x")
 
     flags = flag_contamination(documents(spark, enumerate(texts)), items)
 
-    assert_same_rows(flags.select("doc_id", "item_ids"), [(0, [3]), (1, []), (2, []), (3, [4])])
+    expected = [(0, [3]), (1, [3]), (2, []), (3, [4]), (4, [])]
+    assert_same_rows(flags.select("doc_id", "item_ids"), expected)
+
+
+def test_short_items_are_found_with_their_share_of_changes_and_no_more(spark):
+    # The items and their altered quotations are made up for the test.
+    allowed = {8: 1, 9: 2, 10: 2, 11: 2, 12: 2}
+    items, cases = [prose(length, length) for length in allowed], []
+    for item, (length, most) in enumerate(allowed.items()):
+        for c in (*combinations(range(length), most), *combinations(range(length), most + 1)):
+            words = ("x" if i in c else word for i, word in enumerate(items[item].split()))
+            cases.append((len(cases), " ".join(words), [item] * (len(c) == most)))
+
+    flags = flag_contamination(documents(spark, [c[:2] for c in cases]), benchmark(spark, *items))
+
+    assert_same_rows(flags.select("doc_id", "item_ids"), [(n, found) for n, _, found in cases])
 
 
 def test_odd_rows_go_by_their_own_text(spark):
