@@ -80,12 +80,22 @@ def flag_contamination(
     compared whole and may differ in proportion, rounded down: by default in one of 8 tokens, or in
     two of 9 to 12. One under `min_item_tokens` is too unspecific to count. `n_hits` counts the
     positions with a verified seed, and `best_match` the equal tokens of the best window. Where
-    items share a passage, `item_ids` names only the least of them for it.
+    items share a passage, `item_ids` names them all.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Ids are only
     passed on, repeated rows stay repeated, and other columns are ignored.
     """
-    return _with_overlaps(docs, benchmark, seeds).select(
+    item_seeds = _benchmark_seeds(benchmark, seeds)
+    hits = materialize(_verified_hits(docs, item_seeds, seeds))
+    overlaps = (
+        hits.groupBy("key")
+        .agg(
+            F.size(F.collect_set("position")).cast("long").alias("n_hits"),
+            F.max("matches").alias("best_match"),
+        )
+        .join(_leaked_items(hits, item_seeds), "key", "left")
+    )
+    return lookup(docs.select(_key(), whole_row()), materialize(overlaps), "key").select(
         "row.doc_id",
         F.col("n_hits").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -98,53 +108,61 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with all their columns."""
-    return _with_overlaps(docs, benchmark, seeds).where(F.isnull("n_hits")).select("row.*")
+    hits = _verified_hits(docs, _benchmark_seeds(benchmark, seeds), seeds)
+    leaked = materialize(hits.select("key").distinct())
+    return lookup(docs.select(_key(), whole_row()), leaked, "key", "left_anti").select("row.*")
 
 
-def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    key = content_key(text_or_empty()).alias("key")
-    wanted = _benchmark_seeds(benchmark, seeds)
-    masks = seeds.masks if _short_items(benchmark, seeds).isEmpty() else seeds.all_masks
-    offered = _seeds(docs.select(key, _padded_tokens(seeds, pad=0)), seeds, masks)
+def _key() -> Column:
+    return content_key(text_or_empty()).alias("key")
+
+
+def _verified_hits(docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """(key, position, passage, matches). A passage is compared once, however many items hold it."""
+    wanted = materialize(item_seeds.select("seed", "item_context", "needed", "passage").distinct())
+    masks = seeds.masks if item_seeds.where("short").isEmpty() else seeds.all_masks
+    offered = _seeds(docs.select(_key(), _padded_tokens(seeds, pad=0)), seeds, masks)
     # A filter of bounded size drops nearly all seeds before anything is stored or shuffled.
     likely = probably_among(offered, wanted, "seed")
     likely = likely.select("key", "position", "seed", _context(seeds))
-    overlaps = (
+    return (
         lookup(materialize(likely), wanted, "seed", "inner")
         .withColumn("equal", once(_equal_positions(seeds)))
         .withColumn("matches", _best_window(seeds))
         .where(F.col("matches") >= F.col("needed"))
+        .select("key", "position", "passage", "matches")
+    )
+
+
+def _leaked_items(hits: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """(key, item_ids): every item that holds one of the passages found in a document."""
+    holders = materialize(item_seeds.groupBy("passage").agg(F.collect_set("item_id").alias("ids")))
+    return (
+        lookup(hits.select("key", "passage").distinct(), holders, "passage", "inner")
+        .select("key", F.explode("ids").alias("item_id"))
         .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.size(F.collect_set("position")).cast("long").alias("n_hits"),
-            F.max("matches").alias("best_match"),
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return lookup(docs.select(key, whole_row()), materialize(overlaps), "key")
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    compared = F.least(_length(seeds), F.lit(seeds.window))
-    needed = compared - F.floor(seeds.substitutions * compared / seeds.window)
-    items = benchmark.select("item_id", _padded_tokens(seeds, pad=1))
+    """Each item's seeds. Those that are verified alike have the same `passage`."""
+    length = F.size("tokens") - seeds.lead - seeds.window
+    compared = F.least(length, F.lit(seeds.window))
+    items = (
+        benchmark.select("item_id", _padded_tokens(seeds, pad=1))
+        .where(length >= seeds.min_item_tokens)
+        .withColumn("short", length < seeds.window)
+        .withColumn("needed", compared - F.floor(seeds.substitutions * compared / seeds.window))
+    )
     return materialize(
-        _seeds(items.where(_length(seeds) >= seeds.window), seeds, seeds.masks)
-        .unionByName(_seeds(_short_items(benchmark, seeds), seeds, seeds.all_masks))
-        .groupBy("seed", _context(seeds).alias("item_context"), needed.alias("needed"))
-        .agg(F.min("item_id").alias("item_id"))
+        _seeds(items.where(~F.col("short")), seeds, seeds.masks)
+        .unionByName(_seeds(items.where("short"), seeds, seeds.all_masks))
+        .select("item_id", "short", "seed", _context(seeds).alias("item_context"), "needed")
+        .withColumn("passage", content_key(F.col("item_context"), F.col("needed")))
     )
 
 
-def _short_items(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    items = benchmark.select("item_id", _padded_tokens(seeds, pad=1))
-    return items.where(_length(seeds).between(seeds.min_item_tokens, seeds.window - 1))
-
-
-def _length(seeds: SpacedSeeds) -> Column:
-    return F.size("tokens") - seeds.lead - seeds.window
-
-
 def _padded_tokens(seeds: SpacedSeeds, pad: int) -> Column:
     """The hashes of the text's tokens, with room for a context at both ends."""
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)

@@ -75,6 +75,14 @@ def test_short_items_are_found_with_their_share_of_changes_and_no_more(spark):
     assert_same_rows(flags.select("doc_id", "item_ids"), [(n, found) for n, _, found in cases])
 
 
+def test_every_item_that_shares_a_leaked_passage_is_named(spark):
+    passage = prose(0, 60)
+    items = benchmark(spark, passage, passage, f"{prose(1, 9)} {passage}", prose(2, 60))
+    docs = documents(spark, [(1, " ".join(passage.split()[20:35]))])
+
+    assert_same_rows(flag_contamination(docs, items).select("item_ids"), [([0, 1, 2],)])
+
+
 def test_odd_rows_go_by_their_own_text(spark):
     docs = odd_documents(spark)
     leaked = (prose(1, 80), prose(2, 70), prose(5, 30_000), "again and " * 400)
