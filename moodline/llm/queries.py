@@ -11,7 +11,7 @@ from moodline.llm.encoding import encode_documents
 from moodline.llm.language_model import score_documents
 from moodline.llm.quality import MEASURES, assess_quality
 from moodline.llm.secret_ledger import SecretLedger
-from moodline.llm.secret_rules import BASE_RULES
+from moodline.llm.secret_rules import BASE_RULES, REPORT_RULES
 from moodline.llm.sharding import balance_shards
 from moodline.llm.simhash import group_near_duplicates
 from moodline.llm.tables import BPE_FILE, UNIGRAM_FILE, read_table, tokenizer_file
@@ -131,8 +131,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in every document. With a `ledger` folder, later runs scan only what is new."""
-    scanned = SecretLedger(spark, ledger).scan(read_table(spark, data_dir, "documents"))
+    """The secrets in every document. With a `ledger` folder, later runs scan only what is new.
+
+    The span of an assignment reaches from its name to the end of its value.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    scanned = SecretLedger(spark, ledger, REPORT_RULES).scan(docs)
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def spans_of(*kinds: str) -> Column:

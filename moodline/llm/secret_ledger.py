@@ -154,7 +154,7 @@ def _matches(rule: Rule) -> Column:
         return record(
             rule_version=F.lit(rule.version),
             advance=F.length(part.gap) + F.length(part.whole),
-            length=F.length(part.secret),
+            length=F.length(part.whole if rule.whole_match else part.secret),
             long_enough=F.length(part.secret) >= rule.min_length,
         )
 

@@ -12,10 +12,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from moodline.llm import queries
+from moodline.llm.secret_ledger import SecretLedger
 from moodline.llm.tables import BPE_FILE, SCHEMAS, tokenizer_file
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.llm.test_secret_ledger import HEX, plain_spans
+from tests.llm.test_secret_ledger import ACCESS, HEX, plain_spans
 from tests.llm.test_sharding import by_shard
 from tests.llm.test_simhash import plain_groups
 from tests.rows import frame
@@ -91,7 +92,7 @@ def test_quality_verdicts_match_their_sql(spark, sample_dir):
 
 def test_secret_findings_match_a_plain_search(spark, sample_dir, texts):
     def findings(text):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_match=True)
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         return *(listed.count(kind) for kind in ("assign", "access", "hex")), digest(listed), listed
 
@@ -99,6 +100,41 @@ def test_secret_findings_match_a_plain_search(spark, sample_dir, texts):
     assert_same_rows(queries.secret_findings(spark, sample_dir), expected)
 
 
+def test_secret_findings_span_an_assignment_from_its_name(spark, data_dir):
+    # The credentials are made up. A case is a text, its counts, its base spans and further spans.
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("password = 'abcde'", (0, 0, 0), "", ""),
+        ("secret: token: abcdef", (0, 0, 0), "", ""),
+        ("token=abcdef", (1, 0, 0), "assign:0:12", ""),
+        ('😀 token=ab "API_Key" : "abcdef"', (1, 0, 0), "assign:12:30", ""),
+        (f"passwd={ACCESS}", (1, 1, 0), "assign:0:27,access:7:27", ""),
+        (f"{HEX}apikey={HEX}", (1, 0, 2), "hex:0:33,assign:32:71,hex:39:71", ""),
+        ("token=abcdef db://me:madeup@h", (1, 0, 0), "assign:0:12", ",url_password:21:27"),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+
+    expected = [
+        (n, *counts, digest(base), base + further)
+        for n, (_, counts, base, further) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_findings(spark, data_dir), expected)
+
+
+def test_secret_findings_and_redaction_share_a_ledger(spark, data_dir):
+    # The token is made up.
+    docs, folder = documents(spark, [(1, "token=abcdef")]), f"{data_dir}/ledger"
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    ledger = SecretLedger(spark, folder)
+    ledger.scan(docs)
+
+    findings = queries.secret_findings(spark, data_dir, folder)
+
+    assert_same_rows(findings.select("spans"), [("assign:0:12",)])
+    assert_same_rows(ledger.redact(docs).select("text"), [("token=[SECRET]",)])
+
+
 def test_contaminated_documents_are_those_that_quote_an_item(spark, sample_dir, texts):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))

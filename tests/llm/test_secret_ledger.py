@@ -18,14 +18,14 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 
 
-def plain_spans(text):
+def plain_spans(text, whole_match=False):
     kinds = [
         ("assign", ASSIGNMENT, 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        {"start": match.start(group), "end": match.end(group), "kind": kind}
+        {"start": match.start(0 if whole_match else group), "end": match.end(group), "kind": kind}
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -103,6 +103,10 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(history, longer_pin, BASE_RULES[2]) == (9, [("new.env", 3)])
 
 
+def test_a_rule_keeps_the_version_that_stored_ledgers_know_it_by():
+    assert Rule("pin", r"pin (\d+)", 1, 4).version == "42309cfa48d5791a"
+
+
 def test_entries_that_were_written_twice_count_once(spark, tmp_path):
     ledger, docs = SecretLedger(spark, f"{tmp_path}/ledger"), documents(spark, [(1, HEX)])
     ledger.scan(docs)
